@@ -1,0 +1,117 @@
+"""Folders on the cluster's shared file system, reached through Spark's Hadoop client."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A location, given as a path or URI, that need not exist yet. ``folder / name`` is a child."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._location).toString()
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def stream_path(self) -> str:
+        """The path to stream from. Spark expects a folder or a pattern, so a file becomes one."""
+        is_file = self.exists() and self._files.getFileStatus(self._location).isFile()
+        return (self.parent / f"{{{self.name}}}").path if is_file else self.path
+
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
+    def children(self) -> list[str]:
+        """The names of the entries directly in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers N of the entries called ``<prefix>N``, ascending."""
+        endings = [name[len(prefix) :] for name in self.children() if name.startswith(prefix)]
+        return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+    def create(self) -> None:
+        if not self.exists():
+            self._files.mkdirs(self._location)
+
+    def publish_as(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden folder in this one. What is not published from it is discarded."""
+        draft = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            draft._files.delete(draft._location, True)
+
+    @contextmanager
+    def written_atomically(self) -> Iterator["Folder"]:
+        """A draft to write to, which becomes this folder only if the block succeeds."""
+        with self.parent.staging() as staging:
+            draft = staging / "draft"
+            yield draft
+            draft.publish_as(self)
+
+    @cached_property
+    def _location(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder for one run, under the shared checkpoint directory."""
+    return Folder(spark, _shared_root(spark)) / f"{purpose}_{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and saved where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
+    return context.getCheckpointDir()
