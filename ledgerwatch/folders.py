@@ -51,6 +51,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def count(self, pattern: str) -> int:
+        """How many entries under the folder match the glob ``pattern``."""
+        return len(self._files.globStatus((self / pattern)._location) or ())
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers N of the entries called ``<prefix>N``, ascending."""
         endings = [name[len(prefix) :] for name in self.children() if name.startswith(prefix)]

@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.functions.times import moment
 from ledgerwatch.operators.frames import cached, union_all
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.transactions import has_null, normalize, with_time
 from ledgerwatch.schemas import EXPORT_RECORD
 from ledgerwatch.session import shuffle_width
 from ledgerwatch.sources.archive import Archive
-from ledgerwatch.sources.folders import Folder
-from ledgerwatch.sources.stores import SnapshotTable, Versions
+from ledgerwatch.sources.stores import SnapshotTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -28,27 +28,48 @@ def preview(table: DataFrame, count: int = 10) -> DataFrame:
 
 
 def file_stats(archive: Archive) -> DataFrame:
-    """The rows, data files and bytes of each partition."""
-    return _file_stats(archive.read(), archive.partition_by)
+    """The rows, data files and bytes of each partition. No column of any file is read."""
+    files = archive.read().groupBy(*archive.partition_by, "_metadata.file_name", "_metadata.file_size")
+    return (
+        files.count()
+        .groupBy(*archive.partition_by)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("total_bytes"),
+        )
+    )
 
 
 def compact(
-    source: Archive, generations: Versions, target_bytes: int = TARGET_FILE_BYTES
-) -> Archive:
-    """Rewrite ``source`` as the next of ``generations``, and return that archive.
+    archive: Archive, source: Archive | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> list[str | None]:
+    """Give each partition one file per started ``target_bytes``, and return the dates rewritten.
+
+    Dates that are compact already are not read. The new files replace the old only after every
+    partition's row count has been checked. Nothing else may write to ``archive`` meanwhile.
 
-    A partition gets one file per started ``target_bytes``. Readers of the current generation are
-    switched only after every partition's row count has been checked, and ``source``, which may be
-    that generation or a stream's folder, is left as it is.
+    A stream's folder must not be changed. Name it as the ``source``, and those of its dates that
+    have gained rows since the last run are brought over into ``archive``.
     """
-    rows, keys = source.read(), source.partition_by
-    with cached(_file_stats(rows, keys)) as before, generations.draft() as draft:
-        _in_target_files(rows, before, keys, target_bytes).write.partitionBy(*keys).parquet(draft.path)
-        after = source.at(draft).read().select(*keys, F.lit(-1).alias("row_count"))
-        balance = union_all([before, after]).groupBy(*keys).agg(F.sum("row_count").alias("lost"))
-        if wrong := balance.where(F.col("lost") != 0).first():
-            raise CompactionError(f"row counts changed, for example in {wrong}")
-    return source.at(generations.current())
+    keys = archive.partition_by
+    archive.folder.create()
+    with archive.replacing_dates() as draft:
+        files_wanted = F.ceil(F.col("total_bytes") / target_bytes)
+        stats = checkpointed(file_stats(source or archive).withColumn("files_wanted", files_wanted))
+        if source:
+            due = _row_surplus(stats, archive).where(F.col("surplus") > 0)
+        else:
+            due = stats.where(F.col("file_count") > F.col("files_wanted"))
+        # One value per date folder, and Spark has listed those already.
+        dates = [row.txn_date for row in due.select("txn_date").distinct().collect()]
+        if dates:
+            is_due = F.coalesce("txn_date", F.lit("")).isin([date or "" for date in dates])
+            rows, stats = (source or archive).read().where(is_due), stats.where(is_due)
+            _in_target_files(rows, stats, keys).write.partitionBy(*keys).parquet(draft.folder.path)
+            if wrong := _row_surplus(stats, draft).where(F.col("surplus") != 0).first():
+                raise CompactionError(f"row counts changed, for example in {wrong}")
+    return dates
 
 
 def reload_days(archive: Archive, exported: DataFrame, rejects: Folder) -> None:
@@ -56,12 +77,10 @@ def reload_days(archive: Archive, exported: DataFrame, rejects: Folder) -> None:
 
     Records without a valid time name no date and are set aside in ``rejects``.
     """
-    if "txn_hour" in archive.partition_by:
-        raise ValueError("only an archive partitioned by date alone can have whole days replaced")
     is_dated = F.col("txn_time").isNotNull()
-    with cached(with_time(exported)) as records:
+    with cached(with_time(exported)) as records, archive.replacing_dates() as draft:
         SnapshotTable(rejects, EXPORT_RECORD).replace(records.where(~is_dated))
-        archive.replace_partitions(normalize(records.where(is_dated)))
+        draft.append(normalize(records.where(is_dated)))
 
 
 def audit_extract(archive: Archive, start: datetime, end: datetime) -> DataFrame:
@@ -74,24 +93,18 @@ def audit_extract(archive: Archive, start: datetime, end: datetime) -> DataFrame
     return with_time(days).where(is_in_range).select(*days.columns, has_null().alias("has_null"))
 
 
-def _file_stats(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    files = rows.groupBy(*keys, "_metadata.file_name", "_metadata.file_size").count()
-    return files.groupBy(*keys).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.sum("file_size").alias("total_bytes"),
-    )
+def _row_surplus(stats: DataFrame, archive: Archive) -> DataFrame:
+    """Per partition, how many rows ``stats`` count beyond those that ``archive`` holds."""
+    held = archive.read().select(*archive.partition_by, F.lit(-1).alias("row_count"))
+    return union_all([stats, held]).groupBy(*archive.partition_by).agg(F.sum("row_count").alias("surplus"))
 
 
-def _in_target_files(
-    rows: DataFrame, stats: DataFrame, keys: tuple[str, ...], target_bytes: int
-) -> DataFrame:
+def _in_target_files(rows: DataFrame, stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows, shuffled so that each file to be written lies in one task."""
     # Joining on a struct lets null partition values match.
     partition = F.struct(*keys).alias("partition")
-    plan = stats.select(partition, F.ceil(F.col("total_bytes") / target_bytes).alias("files"))
-    tasks = max(plan.agg(F.sum("files")).first()[0] or 0, shuffle_width(rows.sparkSession))
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("position")
-    placed = rows.select("*", partition, position)
-    planned = HotKeys.find(probe(placed), "partition").join(placed, plan)
-    return planned.repartition(tasks, *keys, F.pmod("position", "files")).select(*rows.columns)
+    plan = Lookup(stats.select(partition, "files_wanted"), "partition")
+    planned = plan.attach(rows.select("*", partition, position))
+    tasks = max(stats.agg(F.sum("files_wanted")).first()[0], shuffle_width(rows.sparkSession))
+    return planned.repartition(tasks, *keys, F.pmod("position", "files_wanted")).select(*rows.columns)

@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from ledgerwatch import vocabulary as words
+from ledgerwatch.folders import Folder
 from ledgerwatch.operators.rules import detect
 from ledgerwatch.operators.transactions import split
 from ledgerwatch.schemas import ALERT_DETAIL, TRANSACTION
 from ledgerwatch.session import concurrently
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.archive import BY_DATE
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.stores import SnapshotTable
 
 LIVE_RULES = (words.HIGH_AMOUNT, words.HIGH_TRANSACTION_COUNT)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.functions.fields import is_blank, parse_amount
 from ledgerwatch.operators.frames import cached, greatest_per_key
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.transactions import has_null
 from ledgerwatch.schemas import CORE_FIELDS, CORE_TEXT, EXPORT_RECORD, TEXT, record
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.stores import SnapshotTable
 
 LEDGER_ROW = record(CORE_TEXT, origin=TEXT)
@@ -43,16 +44,9 @@ class Ledger:
 
 
 def _upserted(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Both sides have one row per id, so the join cannot be skewed."""
-    both = stored.alias("old").join(corrections.alias("new"), "transaction_id", "full")
-    is_untouched = F.col("line_no").isNull()
-    fields = [
-        F.when(is_untouched, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
-        for name in PRECEDENCE
-    ]
-    origin = (
-        F.when(is_untouched, F.col("origin"))
-        .when(F.col("origin").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    return both.select("transaction_id", *fields, origin.alias("origin"))
+    """Unlike a full outer join, this leaves the stored rows unshuffled while corrections are few."""
+    corrections = checkpointed(corrections.select(*CORE_FIELDS))
+    corrected_ids = Lookup(corrections.select("transaction_id"), "transaction_id")
+    known = corrected_ids.attach(stored.select("transaction_id", F.lit("updated").alias("origin")))
+    applied = corrections.join(known, "transaction_id", "left").fillna({"origin": "inserted"})
+    return corrected_ids.attach(stored, "anti").unionByName(applied)

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.operators.frames import union_labelled
 from ledgerwatch.operators.reports import STANDING_REPORTS
 from ledgerwatch.session import concurrently
-from ledgerwatch.sources.folders import Folder, checkpointed
 from ledgerwatch.sources.parquet import append_parquet, read_parquet
 from ledgerwatch.sources.stores import Versions
 

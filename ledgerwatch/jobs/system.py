@@ -5,17 +5,15 @@
                           +-> clean topic -> amount rule, count rule -> alerts
 """
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.operators.quality import reconcile_stages
 from ledgerwatch.operators.transactions import decode_raw, decode_routed
-from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Paces
+from ledgerwatch.settings import DEFAULT_SETTINGS, Pace, Settings
 from ledgerwatch.sources.alert_stores import AlertStore, DatabaseAlertStore, FolderAlertStore
-from ledgerwatch.sources.archive import Archive
+from ledgerwatch.sources.archive import BY_DATE, BY_HOUR, Archive
 from ledgerwatch.sources.exports import Exports
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from ledgerwatch.streaming import detection, ingest
 from ledgerwatch.streaming.health import HealthLog
@@ -23,126 +21,95 @@ from ledgerwatch.streaming.runner import Stream, run_streams
 from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
 
-@dataclass(frozen=True)
-class Names:
-    """The names under which producers and readers know the topics and tables."""
+class System:
+    """One installation. A topic that is handed in takes the place of the one the settings name."""
+
+    def __init__(
+        self,
+        root: Folder,
+        settings: Settings = DEFAULT_SETTINGS,
+        raw: Topic | None = None,
+        clean: Topic | None = None,
+        invalid: Topic | None = None,
+    ) -> None:
+        self.root = root
+        self.settings = settings
+        names, paces = settings.names, settings.paces
+        self.raw = raw or self.topic(names.raw_topic, paces.archive, paces.split)
+        self.clean = clean or self.topic(names.clean_topic, paces.amount_rule, paces.count_rule)
+        self.invalid = invalid or self.topic(names.invalid_topic, paces.quarantine)
+        layout = BY_HOUR if settings.partition_by_hour else BY_DATE
+        self.archive = Archive(self.table(names.archive_table), layout)
+        self.quarantine = Archive(self.table(names.quarantine_table), layout)
+        self.alerts = self._alert_store()
+        self.health = HealthLog(self.table("stream_health"))
+
+    def topic(self, name: str, *readers: Pace) -> Topic:
+        """The topic called ``name``. In a folder, its files suit the batch limits of its ``readers``."""
+        if self.settings.kafka:
+            return KafkaTopic(self.root.spark, name, self.settings.kafka)
+        return FolderTopic.create(self.root / "topics" / name, [pace.max_messages for pace in readers])
+
+    def table(self, name: str) -> Folder:
+        return self.root / "tables" / name
+
+    def checkpoint(self, stream: str) -> Folder:
+        return self.root / "checkpoints" / stream
 
-    raw_topic: str = "bank-transactions"
-    clean_topic: str = "bank_transaction_clean"
-    invalid_topic: str = "bank_transaction_invalid"
-    archive_table: str = "transaction_raw"
-    quarantine_table: str = "bank_transaction_invalid"
-    alert_table: str = "fraud_alerts"
+    def loading(self, exports: Exports) -> Stream:
+        return ingest.load_stream(exports, self.raw, self.checkpoint("load"), self.settings.paces.load)
 
+    def archiving(self) -> Stream:
+        table, pace = self.settings.names.archive_table, self.settings.paces.archive
+        return ingest.archive_stream(self.raw, self.archive, table, self.checkpoint("archive"), pace)
 
-@dataclass(frozen=True)
-class System:
-    """One installation. Topics and alerts lie under ``root`` unless Kafka or a database is named."""
-
-    root: Folder
-    paces: Paces = LIVE
-    limits: Limits = DEFAULT_LIMITS
-    names: Names = Names()
-    lateness: str | None = None
-    kafka_servers: str | None = None
-    kafka_options: dict[str, str] = field(default_factory=dict, repr=False)
-    alert_jdbc_url: str | None = field(default=None, repr=False)
-    is_monitored: bool = False
-
-    @property
-    def raw(self) -> Topic:
-        return self._topic(self.names.raw_topic)
-
-    @property
-    def clean(self) -> Topic:
-        return self._topic(self.names.clean_topic)
-
-    @property
-    def invalid(self) -> Topic:
-        return self._topic(self.names.invalid_topic)
-
-    @property
-    def archive(self) -> Archive:
-        return Archive(self.root / "tables" / self.names.archive_table)
-
-    @property
-    def quarantine(self) -> Archive:
-        return Archive(self.root / "tables" / self.names.quarantine_table)
-
-    @property
-    def alerts(self) -> AlertStore:
-        table = self.names.alert_table
-        if self.alert_jdbc_url:
-            return DatabaseAlertStore.jdbc(self.root.spark, self.alert_jdbc_url, table)
-        return FolderAlertStore(self.root / "tables" / table)
-
-    @property
-    def health(self) -> HealthLog:
-        return HealthLog(self.root / "tables" / "stream_health")
-
-    def loading(self, exports: Exports) -> list[Stream]:
-        return [ingest.load_stream(exports, self.raw, self._checkpoint("load"), self.paces.load)]
-
-    def archiving(self, raw: Topic) -> list[Stream]:
-        table, checkpoint = self.names.archive_table, self._checkpoint("archive")
-        return [ingest.archive_stream(raw, self.archive, table, checkpoint, self.paces.archive)]
-
-    def splitting(self, raw: Topic) -> list[Stream]:
-        checkpoint = self._checkpoint("split")
-        return [ingest.split_stream(raw, self.clean, self.invalid, checkpoint, self.paces.split)]
-
-    def quarantining(self, invalid: Topic) -> list[Stream]:
-        table, checkpoint = self.names.quarantine_table, self._checkpoint("quarantine")
-        pace = self.paces.quarantine
-        return [ingest.quarantine_stream(invalid, self.quarantine, table, checkpoint, pace)]
-
-    def detecting(self, clean: Topic, invalid: Topic) -> list[Stream]:
-        """The fraud job: the quarantine and both live rules."""
+    def splitting(self) -> Stream:
+        pace = self.settings.paces.split
+        return ingest.split_stream(self.raw, self.clean, self.invalid, self.checkpoint("split"), pace)
+
+    def quarantining(self) -> Stream:
+        table, pace = self.settings.names.quarantine_table, self.settings.paces.quarantine
+        checkpoint = self.checkpoint("quarantine")
+        return ingest.quarantine_stream(self.invalid, self.quarantine, table, checkpoint, pace)
+
+    def detecting(self) -> list[Stream]:
+        """The fraud job: both live rules and the quarantine."""
         amount_rule = detection.amount_rule_stream(
-            clean,
+            self.clean,
             self.alerts.sink(HIGH_AMOUNT),
-            self._checkpoint("amount_rule"),
-            self.paces.amount_rule,
-            self.limits,
+            self.checkpoint("amount_rule"),
+            self.settings.paces.amount_rule,
+            self.settings.limits,
         )
         count_rule = detection.count_rule_stream(
-            clean,
+            self.clean,
             self.alerts.sink(HIGH_TRANSACTION_COUNT),
-            self._checkpoint("count_rule"),
-            self.paces.count_rule,
-            self.limits,
-            self.lateness,
+            self.checkpoint("count_rule"),
+            self.settings.paces.count_rule,
+            self.settings.limits,
+            self.settings.lateness,
         )
-        return [count_rule, amount_rule, *self.quarantining(invalid)]
+        return [count_rule, amount_rule, self.quarantining()]
 
-    def run(self, streams: list[Stream]) -> None:
+    def run(self, *streams: Stream) -> None:
         """Run some of the system's streams until they have drained or one of them ends."""
-        run_streams(*streams, watcher=self.health.record if self.is_monitored else None)
+        run_streams(*streams, watcher=self.health.record if self.settings.records_health else None)
 
     def run_all(self, exports: Exports) -> None:
         """Run everything from the exports to the alerts. A restart repeats none of its work."""
-        stages = [
-            self.loading(exports),
-            self.archiving(self.raw) + self.splitting(self.raw),
-            self.detecting(self.clean, self.invalid),
-        ]
-        streams = [stream for stage in stages for stream in stage]
+        stages = [[self.loading(exports)], [self.archiving(), self.splitting()], self.detecting()]
         # A stream that only drains must wait for its input; live ones all run at once.
         for stage in stages:
-            self.run([stream for stream in stage if not stream.pace.is_live])
-        self.run([stream for stream in streams if stream.pace.is_live])
+            self.run(*[stream for stream in stage if not stream.pace.is_live])
+        self.run(*[stream for stage in stages for stream in stage if stream.pace.is_live])
 
-    def reconcile(self, raw: Topic) -> DataFrame:
-        """Per date, the messages in ``raw`` against those in the archive and the routed topics."""
+    def reconcile(self) -> DataFrame:
+        """Per date, the raw messages against those in the archive and on the two routed topics."""
         routed = [decode_routed(topic.read()) for topic in (self.clean, self.invalid)]
-        return reconcile_stages(decode_raw(raw.read()), self.archive.read(), *routed)
+        return reconcile_stages(decode_raw(self.raw.read()), self.archive.read(), *routed)
 
-    def _topic(self, name: str) -> Topic:
-        if self.kafka_servers:
-            return KafkaTopic(self.root.spark, self.kafka_servers, name, self.kafka_options)
-        folder = self.root / "topics" / name
-        folder.create()
-        return FolderTopic.for_batches_of(folder, self.paces.smallest_batch)
-
-    def _checkpoint(self, stream: str) -> Folder:
-        return self.root / "checkpoints" / stream
+    def _alert_store(self) -> AlertStore:
+        table = self.settings.names.alert_table
+        if self.settings.alert_database:
+            return DatabaseAlertStore(self.root.spark, table, self.settings.alert_database)
+        return FolderAlertStore(self.table(table))

@@ -6,13 +6,13 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.fields import is_finite
 from ledgerwatch.functions.times import moment
 from ledgerwatch.models import classifier
 from ledgerwatch.models.habits import is_night, log_size
 from ledgerwatch.operators.cases import CASE_FACTS, STATUS
-from ledgerwatch.operators.skew import HotKeys, probe
-from ledgerwatch.sources.folders import checkpointed
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.vocabulary import CONFIRMED, DISMISSED
 
 # Hashing needs no list of rule names, so a new rule can be scored at once.
@@ -36,7 +36,7 @@ def case_priorities(versions: DataFrame, since: datetime) -> DataFrame:
         "lacks_total": F.col("size").isNull(),
         "lacks_account": F.col("account_id").isNull(),
     }
-    compared = HotKeys.find(probe(cases), "fraud_type").join(cases, typical, "left")
+    compared = Lookup(typical, "fraud_type").attach(cases, "left")
     described = compared.withColumns(
         {name: F.zeroifnull(value.cast("double")) for name, value in numbers.items()}
     )

@@ -8,8 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.operators.frames import union_all
-from ledgerwatch.sources.folders import checkpointed
 
 # The penalty weighs as much as this many examples, so it fades as verdicts accumulate.
 PRIOR_EXAMPLES = 10.0

@@ -7,13 +7,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.models import classifier
 from ledgerwatch.models.habits import is_night, prepared, with_habits
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.rules import is_high_amount
-from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.tuning import verdicts
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.folders import Folder, checkpointed
 from ledgerwatch.sources.stores import Versions
 from ledgerwatch.vocabulary import TRANSFER, WITHDRAWAL
 
@@ -28,7 +28,7 @@ def train_and_score(
     history, is_recent = prepared(records), F.col("txn_day") >= since
     recent_ids = history.where(is_recent).select("transaction_id").distinct()
     known = verdicts(labels).join(recent_ids, "transaction_id", "anti")
-    labelled = HotKeys.find(probe(history), "transaction_id").join(history, known, "left")
+    labelled = Lookup(known, "transaction_id").attach(history, "left")
     is_example = F.col("verdict").isNotNull()
     described = checkpointed(_described(labelled.where(is_example | is_recent), history, limits))
     inputs = list(_features(limits))

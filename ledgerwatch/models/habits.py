@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.operators.rules import is_high_amount
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import Limits
-from ledgerwatch.sources.folders import checkpointed
 
 NIGHT_ENDS_AT = 6
 

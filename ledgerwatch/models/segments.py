@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.models.habits import log_size
 from ledgerwatch.operators.rules import is_high_amount
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.session import concurrently
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.folders import checkpointed
 from ledgerwatch.vocabulary import DEPOSIT
 
 FEATURES = ("log_count", "mean_log_amount", "high_share", "deposit_share")

@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.models.habits import is_night, prepared, with_habits
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.rules import daily_stats
-from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.tuning import verdicts
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.folders import checkpointed
 
 BINS = 64
 
@@ -21,8 +21,8 @@ BINS = 64
 def unusual_days(records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each customer-day's ``anomaly_score``, beside the worst verdict on it to judge the score by."""
     history = prepared(records)
-    compared = with_habits(history, history, limits)
-    judged = HotKeys.find(probe(history), "transaction_id").join(compared, verdicts(labels), "left")
+    labelled = Lookup(verdicts(labels), "transaction_id").attach(history, "left")
+    judged = with_habits(labelled, history, limits)
     features = {
         "excess_bin": _bin(F.max("excess"), top=8.0),
         "burst_bin": _bin(F.max("burst"), top=8.0),

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.folders import checkpointed
 
 
 def baselines(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

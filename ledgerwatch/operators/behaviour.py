@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.functions.times import DAY, HOUR, MINUTE, epoch_seconds, whole_seconds_between
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.lookup import Lookup
+from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import MAX, MIN, SUM, Timeline, trailing
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
@@ -127,9 +128,9 @@ def dormant_accounts(records: DataFrame, idle_days: int = 30) -> DataFrame:
         .where(F.col("idle_days") >= idle_days)
         .withColumn("txn_day", F.explode(F.array("txn_day", F.date_add("txn_day", 1))))
     )
-    busy_days = HotKeys.find(usable(probe(records)), "customer_id", "txn_day")
     return (
-        busy_days.join(transactions, returns)
+        Lookup(returns, "customer_id", "txn_day")
+        .attach(transactions, probed=usable(probe(records)))
         .where(whole_seconds_between(F.col("woke_at"), F.col("txn_time")) < DAY)
         .groupBy("customer_id", "woke_at", "last_seen", "idle_days")
         .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.fields import is_finite
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.vocabulary import DAILY_TRANSACTION_ID
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 ROW_METRIC = "amount"
 DAILY_METRICS = ("daily_count", "daily_total")
 
+_ALL_TYPES = "all"
+
 
 def configured_alerts(records: DataFrame, settings: DataFrame) -> DataFrame:
     """One alert per enabled rule and transaction, or customer-day, above the rule's threshold.
@@ -24,13 +27,17 @@ def configured_alerts(records: DataFrame, settings: DataFrame) -> DataFrame:
     """
     for rule in inapplicable_rules(settings).toLocalIterator():
         log.warning("rule %d (%s) is skipped: %s", rule.rule_id, rule.fraud_type, rule.problem)
-    rules = settings.where(F.col("is_enabled") & _problem().isNull()).select(
+    applicable = settings.where(F.col("is_enabled") & _problem().isNull()).select(
         "rule_id", "fraud_type", "alert_level", "metric_name", "threshold", _scope().alias("scope")
     )
-    scoped = usable(records).withColumn("scope", F.explode(F.array(F.lit("all"), _scope())))
+    rules = Lookup(applicable, "metric_name", "scope")
+    daily_scopes = applicable.where(F.col("metric_name") != ROW_METRIC).select("scope").distinct()
+    scoped = usable(records).withColumn("scope", F.explode(F.array(F.lit(_ALL_TYPES), _scope())))
     per_row = scoped.withColumns({"metric_name": F.lit(ROW_METRIC), "metric_value": F.col("amount")})
     per_day = (
-        scoped.groupBy("customer_id", "txn_day", "scope")
+        Lookup(daily_scopes, "scope")
+        .attach(scoped)
+        .groupBy("customer_id", "txn_day", "scope")
         .agg(F.count("*").alias("daily_count"), money_sum("amount").alias("daily_total"))
         .unpivot(["customer_id", "txn_day", "scope"], DAILY_METRICS, "metric_name", "metric_value")
         .withColumn("transaction_id", F.lit(DAILY_TRANSACTION_ID))
@@ -51,11 +58,11 @@ def _problem() -> Column:
 
 def _scope() -> Column:
     """A join key for one transaction type or, where the type is null, for all of them."""
-    return F.coalesce(F.concat(F.lit("="), "transaction_type"), F.lit("all"))
+    return F.coalesce(F.concat(F.lit("="), "transaction_type"), F.lit(_ALL_TYPES))
 
 
-def _above_thresholds(values: DataFrame, rules: DataFrame) -> DataFrame:
-    matched = values.join(rules, ["metric_name", "scope"])
+def _above_thresholds(values: DataFrame, rules: Lookup) -> DataFrame:
+    matched = rules.attach(values)
     return matched.where(F.col("metric_value") > F.col("threshold")).select(
         "rule_id",
         "fraud_type",

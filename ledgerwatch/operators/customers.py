@@ -56,13 +56,11 @@ def running_balances(records: DataFrame) -> DataFrame:
     """Every usable transaction with the customer's exact balance at the end of its second."""
     amount, kind = F.col("amount"), F.col("transaction_type")
     signed = F.when(kind == DEPOSIT, amount).when(kind.isin(*OUTFLOW_TYPES), -amount).otherwise(0.0)
+    net_change = signed.cast(MONEY).alias("net_change")
 
     def entries(rows: DataFrame) -> DataFrame:
         bookable = usable(rows).where(F.abs(amount) < MONEY_BOUND)
-        return bookable.select("customer_id", "transaction_id", "txn_time", signed.alias("signed"))
+        return bookable.select("customer_id", "transaction_id", "txn_time", net_change)
 
-    net_change = F.col("signed").cast(MONEY)
     timeline = Timeline.plan(entries(probe(records)), ["customer_id"], ["txn_time"])
-    return timeline.running(entries(records), "balance", SUM, net_change).select(
-        "customer_id", "transaction_id", "txn_time", net_change.alias("net_change"), "balance"
-    )
+    return timeline.running(entries(records), "balance", SUM, F.col("net_change"))

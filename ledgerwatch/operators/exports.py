@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.formats import csv_cells
 from ledgerwatch.operators.frames import computed_once
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.schemas import CORE_FIELDS, WIRE
 
 
@@ -14,28 +14,28 @@ def export_records(lines: DataFrame) -> DataFrame:
 
     An empty cell is the empty string. A cell that the line or the header lacks is null.
     """
-    fields = [_cell(F.lit(heading)).alias(name) for heading, name in zip(WIRE.names, CORE_FIELDS)]
-    return _under_headers(lines).select("file_name", "line_no", *fields)
+    fields = [F.get("cells", F.col("positions")[at]).alias(name) for at, name in enumerate(CORE_FIELDS)]
+    return _under_headers(lines, F.lit(WIRE.names)).select("file_name", "line_no", *fields)
 
 
 def export_messages(lines: DataFrame) -> DataFrame:
     """One JSON ``payload`` per record, with all of its file's header names as keys."""
-    keys = F.array_distinct("headings")
-    payload = F.to_json(F.map_from_arrays(keys, F.transform(keys, _cell)))
-    return _under_headers(lines).select(payload.cast("binary").alias("payload"))
-
-
-def _under_headers(lines: DataFrame) -> DataFrame:
-    """Each non-empty line after a file's first, with its ``cells`` and the file's ``headings``."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"),
-        csv_cells(F.min_by("line_text", "line_no")).alias("headings"),
+    values = F.transform("positions", lambda position: F.get("cells", position))
+    payload = F.to_json(F.map_from_arrays("names", values)).cast("binary")
+    return _under_headers(lines, F.array_distinct("headings")).select(payload.alias("payload"))
+
+
+def _under_headers(lines: DataFrame, names: Column) -> DataFrame:
+    """Each non-empty line after a file's first, with its ``cells`` and the ``positions`` of ``names``."""
+    positions = F.transform(names, lambda name: F.array_position("headings", name).cast("int") - 1)
+    headers = (
+        lines.groupBy("file_name")
+        .agg(
+            F.min("line_no").alias("header_no"),
+            csv_cells(F.min_by("line_text", "line_no")).alias("headings"),
+        )
+        .select("file_name", "header_no", names.alias("names"), positions.alias("positions"))
     )
-    large_files = HotKeys.find(probe(lines), "file_name")
-    records = large_files.join(lines.where(F.col("line_text") != ""), headers)
-    records = records.where(F.col("line_no") > F.col("header_no"))
+    filled = Lookup(headers, "file_name").attach(lines.where(F.col("line_text") != ""))
+    records = filled.where(F.col("line_no") > F.col("header_no"))
     return computed_once(records, cells=csv_cells(F.col("line_text")))
-
-
-def _cell(heading: Column) -> Column:
-    return F.get("cells", F.array_position("headings", heading).cast("int") - 1)

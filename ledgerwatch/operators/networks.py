@@ -1,18 +1,17 @@
 """Customers connected through merchants: rings, and the spread of risk."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.functions.times import start_of_hour
 from ledgerwatch.operators.cases import confirmed_customers
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.rules import is_high_amount
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.folders import checkpointed
 
 _STEPS_PER_CHECKPOINT = 2
 
@@ -23,13 +22,15 @@ def linked_groups(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     visits = high.select("merchant", start_of_hour("txn_time").alias("hour"), "customer_id")
     visits = checkpointed(visits.distinct())
     # Linking everyone to the hour's first customer connects the same people as all pairs would.
-    firsts = visits.groupBy("merchant", "hour").agg(F.min("customer_id").alias("first_id"))
-    links = HotKeys.find(probe(visits), "merchant", "hour").join(visits, firsts)
+    hours = visits.groupBy("merchant", "hour").agg(
+        F.min("customer_id").alias("first_id"), (F.count("*") > 1).alias("is_shared")
+    )
+    links = Lookup(hours.where("is_shared"), "merchant", "hour").attach(visits)
     members = connected_components(links.select("customer_id", "first_id"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    named = HotKeys.find(probe(members), "component").join(members, groups)
+    named = Lookup(groups, "component").attach(members)
     return named.select(F.col("node").alias("customer_id"), "group_id", "group_size")
 
 
@@ -41,25 +42,27 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     takes a logarithmic number of steps.
     """
     edges = _both_ways(pairs.toDF("node", "peer"))
-    merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
-        merge = checkpointed(edges.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
-        merges.append(merge)
-        hubs = HotKeys.find(probe(edges), "node")
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        ends = [_ranked(end, seed=len(merges)) for end in edges.columns]
+        merge = Lookup(edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component")), "node")
+        merges.append(merge.table)
+        # Each edge is there both ways, so both ends have the same hot nodes.
+        probed = probe(edges)
         for _ in range(2):
-            edges = hubs.join(edges, merge).select("peer", "component").toDF("node", "peer")
+            edges = merge.attach(edges, probed=probed).select("peer", "component").toDF("node", "peer")
         edges = _both_ways(edges)
     labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        onward = labels.toDF("component", "final")
-        joined = HotKeys.find(probe(merge), "component").join(merge, onward, "left")
+    for earlier in reversed(merges):
+        joined = Lookup(labels.toDF("component", "final"), "component").attach(earlier, "left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return checkpointed(labels)
 
 
+def _ranked(name: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))
     proper = edges.where(F.col("node") != F.col("peer"))

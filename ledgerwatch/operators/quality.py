@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.aggregates import sum_where
 from ledgerwatch.functions.conditions import any_of
 from ledgerwatch.functions.fields import date_text, is_blank
@@ -13,13 +14,7 @@ from ledgerwatch.operators import rules
 from ledgerwatch.operators.frames import union_all, union_labelled
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.timeline import MIN, Timeline
-from ledgerwatch.operators.transactions import (
-    between_days,
-    decode_routed,
-    has_null,
-    normalize,
-    with_time,
-)
+from ledgerwatch.operators.transactions import between_days, decode_routed, has_null, normalize, with_time
 from ledgerwatch.schemas import CORE_FIELDS
 from ledgerwatch.vocabulary import TRANSACTION_TYPES
 
@@ -30,15 +25,21 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def deduplicate(records: DataFrame) -> DataFrame:
-    """The distinct records, with ``id_conflict`` where different ones share a transaction id."""
-    distinct = distinct_records(records)
-    # Counting `copies` and filtering last keep both uses of `distinct` on one shuffle.
-    variants = F.count_if(~is_blank("transaction_id") & (F.col("copies") > 0))
-    ids = distinct.groupBy("transaction_id").agg((variants > 1).alias("id_conflict"))
-    common_ids = HotKeys.find(probe(records), "transaction_id")
-    return common_ids.join(distinct, ids.where("id_conflict"), "left").select(
-        *CORE_FIELDS, "copies", F.col("id_conflict").isNotNull().alias("id_conflict")
-    )
+    """The distinct records, with ``id_conflict`` where different ones share a transaction id.
+
+    One shuffle by id both collapses and compares the records of ordinary ids. Those of an id that
+    is too common for one task, such as the empty one, are aggregated where they lie.
+    """
+    common = HotKeys.find(probe(records), "transaction_id")
+    ordinary = distinct_records(records.where(~common.is_hot).repartition("transaction_id"))
+    distinct = ordinary.withColumn("variants", F.count("*").over(Window.partitionBy("transaction_id")))
+    if common.parts:
+        spread_out = checkpointed(distinct_records(records.where(common.is_hot)))
+        # One row per hot id, and there are at most `skew.MAX_SLICES` of those.
+        variants = F.broadcast(spread_out.groupBy("transaction_id").agg(F.count("*").alias("variants")))
+        distinct = distinct.unionByName(spread_out.join(variants, "transaction_id", "left"))
+    is_conflict = ~is_blank("transaction_id") & (F.col("variants") > 1)
+    return distinct.select(*CORE_FIELDS, "copies", is_conflict.alias("id_conflict"))
 
 
 def scorecard(records: DataFrame) -> DataFrame:

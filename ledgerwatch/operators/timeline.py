@@ -17,6 +17,7 @@ from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.operators.skew import POINT_FORMAT, Cut, find_cuts
 
 _SLICE = "_slice"
+_PASSED = "_passed"
 
 
 class Fold(NamedTuple):
@@ -119,21 +120,25 @@ class Timeline:
         return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice, by a binary search of the cuts for rows of hot keys."""
-        point = F.struct(*self.keys, *self.order)
-        points = ArrayType(rows.select(*self.keys, *self.order).schema)
-        listed = F.lit("[" + ",".join(cut.point for cut in self.cuts) + "]")
-        cuts = F.from_json(listed, points, POINT_FORMAT)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
+        """Number each row's slice, by a binary search of the cuts for rows of hot keys.
 
-        def number(passed: Column) -> Column:
-            return 2 * passed - F.get(cuts, passed - 1).eqNullSafe(point).cast("int")
+        Each step of the search is a projection of its own, since Spark compiles those and would
+        interpret a loop. ``passed`` counts the cuts up to the row, and stays null for other keys.
+        """
+        point, passed = F.struct(*self.keys, *self.order), F.col(_PASSED)
+        points = ArrayType(rows.select(*self.keys, *self.order).schema)
 
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        found = F.aggregate(F.lit(steps), F.lit(0), advance, number)
-        return computed_once(rows, **{_SLICE: F.when(self._is_hot, found).otherwise(0)})
+        def cut_at(index: Column, cuts: Sequence[Cut]) -> Column:
+            listed = F.lit("[" + ",".join(cut.point for cut in cuts) + "]")
+            return F.get(F.from_json(listed, points, POINT_FORMAT), index)
+
+        searched = rows.withColumn(_PASSED, F.when(self._is_hot, 0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            step = 1 << bit
+            middle = cut_at(F.shiftright(passed, bit + 1), self.cuts[step - 1 :: 2 * step])
+            searched = searched.withColumn(_PASSED, F.when(middle <= point, passed + step).otherwise(passed))
+        number = 2 * passed - F.when(cut_at(passed - 1, self.cuts) == point, 1).otherwise(0)
+        return computed_once(searched, **{_SLICE: F.zeroifnull(number)}).drop(_PASSED)
 
 
 def trailing(

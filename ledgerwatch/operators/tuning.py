@@ -9,8 +9,9 @@ from ledgerwatch import vocabulary as words
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.conditions import any_of
 from ledgerwatch.operators import rules
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.quality import distinct_records
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 
@@ -65,17 +66,16 @@ def precision_recall(
     records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """How the three threshold rules fare against the verdicts, counted in transaction ids."""
-    transactions, breaches = usable(records), rules.day_breaches(limits)
+    breaches = rules.day_breaches(limits)
     alerted_days = (
-        rules.daily_stats(transactions)
+        rules.daily_stats(usable(records))
         .where(any_of(breaches.values()))
         .select("customer_id", "txn_day", *[flag.alias(rule) for rule, flag in breaches.items()])
     )
-    common_ids = HotKeys.find(probe(records), "transaction_id")
-    busy_days = HotKeys.find(usable(probe(records)), "customer_id", "txn_day")
-    labelled = common_ids.join(transactions, verdicts(labels))
+    labelled = usable(Lookup(verdicts(labels), "transaction_id").attach(records))
     judged = (
-        busy_days.join(labelled, alerted_days, "left")
+        Lookup(alerted_days, "customer_id", "txn_day")
+        .attach(labelled, "left", probed=usable(probe(records)))
         .withColumn(words.HIGH_AMOUNT, rules.is_high_amount(limits))
         .groupBy("transaction_id", "verdict")
         .agg(*[(F.count_if(rule) > 0).alias(rule) for rule in words.HIGH_LEVEL_RULES])

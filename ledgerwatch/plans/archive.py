@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.fields import is_finite
 from ledgerwatch.jobs import archive_care
@@ -17,8 +18,6 @@ from ledgerwatch.plans import sql
 from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, record
 from ledgerwatch.session import concurrently
 from ledgerwatch.sources.archive import BY_DATE, Archive, repair_table
-from ledgerwatch.sources.folders import scratch_folder
-from ledgerwatch.sources.stores import Versions
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming.replay import instalment_number
 
@@ -121,12 +120,13 @@ def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_archive_files(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Archive the raw topic in several appends, compact the files, and return the result."""
-    messages, work = read_table(spark, data_dir, "raw_messages"), scratch_folder(spark, "compaction")
-    fragmented = Archive(work / "appended")
+    messages = read_table(spark, data_dir, "raw_messages")
+    archive = Archive(scratch_folder(spark, "compaction"))
     instalment = instalment_number(messages, "received_at", appends)
     for number in range(appends):
-        fragmented.append(normalize(decode_raw(messages.where(instalment == number))))
-    return archive_care.compact(fragmented, Versions(work / "compacted")).read()
+        archive.append(normalize(decode_raw(messages.where(instalment == number))))
+    archive_care.compact(archive)
+    return archive.read()
 
 
 COMPACT_ARCHIVE_FILES_SQL = f"WITH {sql.RAW} SELECT {sql.AS_ARCHIVED} FROM raw"

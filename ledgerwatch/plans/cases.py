@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.operators import cases
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import stored
 from ledgerwatch.settings import DRAIN
-from ledgerwatch.sources.folders import scratch_folder
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming.replay import replay
 from ledgerwatch.streaming.runner import run_streams

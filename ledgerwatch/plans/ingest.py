@@ -2,23 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.jobs import monitors
 from ledgerwatch.operators import reports
 from ledgerwatch.operators.frames import union_labelled
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, has_null, normalize
 from ledgerwatch.plans import sql
-from ledgerwatch.plans.scratch import scratch_system
+from ledgerwatch.plans.scratch import monitored, scratch_system
 from ledgerwatch.schemas import CORE_FIELDS, TRANSACTION
-from ledgerwatch.settings import DRAIN
-from ledgerwatch.sources.folders import scratch_folder
-from ledgerwatch.sources.tables import read_table, recorded_exports, recorded_topic
-from ledgerwatch.sources.topics import FolderTopic
-from ledgerwatch.streaming.ingest import dedupe_stream
-from ledgerwatch.streaming.runner import run_streams
+from ledgerwatch.sources.tables import read_table, recorded_exports
 
 
 def csv_to_alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the CSV exports and report each rule's share of the alerts."""
-    system = scratch_system(spark, "whole_system")
+    system = scratch_system(spark, data_dir)
     system.run_all(recorded_exports(spark, data_dir))
     return reports.type_share(system.alerts.current())
 
@@ -36,7 +32,7 @@ alerts AS (
 
 def load_csv_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record of the CSV exports to the raw topic, and return the topic's records."""
-    system = scratch_system(spark, "load")
+    system = scratch_system(spark, data_dir)
     system.run(system.loading(recorded_exports(spark, data_dir)))
     return decode_raw(system.raw.read()).select(*CORE_FIELDS)
 
@@ -46,9 +42,9 @@ LOAD_CSV_TO_RAW_TOPIC_SQL = f"WITH {sql.EXPORTED} SELECT {sql.CORE} FROM export_
 
 def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into the archive by date and hour, and return the catalog's table."""
-    system = scratch_system(spark, "archive")
-    system.run(system.archiving(recorded_topic(spark, data_dir, "raw_messages")))
-    return spark.table(system.names.archive_table)
+    system = scratch_system(spark, data_dir, "raw")
+    system.run(system.archiving())
+    return spark.table(system.settings.names.archive_table)
 
 
 ARCHIVE_RAW_STREAM_SQL = f"WITH {sql.RAW} SELECT {sql.AS_ARCHIVED} FROM raw"
@@ -56,8 +52,8 @@ ARCHIVE_RAW_STREAM_SQL = f"WITH {sql.RAW} SELECT {sql.AS_ARCHIVED} FROM raw"
 
 def split_clean_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each raw message to the clean or the invalid topic, and return both topics."""
-    system = scratch_system(spark, "split")
-    system.run(system.splitting(recorded_topic(spark, data_dir, "raw_messages")))
+    system = scratch_system(spark, data_dir, "raw")
+    system.run(system.splitting())
     routed = union_labelled({"clean": system.clean.read(), "invalid": system.invalid.read()}, "route")
     return decode_routed(routed).select("route", *TRANSACTION.names)
 
@@ -81,9 +77,9 @@ WITH {sql.HISTORY} SELECT {sql.CORE}, txn_date, txn_hour, NOT {sql.IS_CLEAN} AS
 
 def quarantine_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invalid topic into the quarantine, and return the catalog's table."""
-    system = scratch_system(spark, "quarantine")
-    system.run(system.quarantining(recorded_topic(spark, data_dir, "invalid_messages")))
-    return spark.table(system.names.quarantine_table)
+    system = scratch_system(spark, data_dir, "invalid")
+    system.run(system.quarantining())
+    return spark.table(system.settings.names.quarantine_table)
 
 
 QUARANTINE_INVALID_STREAM_SQL = f"WITH {sql.INVALID} SELECT {sql.AS_ARCHIVED} FROM invalid"
@@ -91,12 +87,7 @@ QUARANTINE_INVALID_STREAM_SQL = f"WITH {sql.INVALID} SELECT {sql.AS_ARCHIVED} FR
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each transaction of the clean topic on once, and return what was passed on."""
-    work = scratch_folder(spark, "dedupe")
-    unique = FolderTopic(work / "unique")
-    unique.folder.create()
-    clean = recorded_topic(spark, data_dir, "clean_messages")
-    run_streams(dedupe_stream(clean, unique, work / "checkpoint", DRAIN))
-    return decode_routed(unique.read()).select(*CORE_FIELDS)
+    return monitored(scratch_system(spark, data_dir, "clean"), monitors.unique)
 
 
 STREAM_DEDUPE_MESSAGES_SQL = f"""
@@ -106,9 +97,9 @@ WITH {sql.CLEAN} SELECT DISTINCT {sql.CORE} FROM clean WHERE transaction_id IS N
 
 def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and split the raw topic, and count per date that no stage lost or added anything."""
-    system, raw = scratch_system(spark, "reconcile"), recorded_topic(spark, data_dir, "raw_messages")
-    system.run(system.archiving(raw) + system.splitting(raw))
-    return system.reconcile(raw)
+    system = scratch_system(spark, data_dir, "raw")
+    system.run(system.archiving(), system.splitting())
+    return system.reconcile()
 
 
 RECONCILE_STAGE_COUNTS_SQL = f"""

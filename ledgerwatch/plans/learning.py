@@ -4,12 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.models.case_priority import case_priorities
 from ledgerwatch.models.forecast import forecast_volumes
 from ledgerwatch.models.fraud import train_and_score
 from ledgerwatch.models.segments import customer_segments
 from ledgerwatch.models.unusual_days import unusual_days
-from ledgerwatch.sources.folders import scratch_folder
 from ledgerwatch.sources.tables import read_table
 
 SCORE_TRANSACTIONS_SINCE = date(2024, 12, 1)

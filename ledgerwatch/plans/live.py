@@ -3,28 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.baselines import baselines
+from ledgerwatch.folders import scratch_folder
+from ledgerwatch.jobs import monitors
 from ledgerwatch.plans import sql
-from ledgerwatch.plans.scratch import scratch_system
+from ledgerwatch.plans.scratch import monitored, monitored_in_instalments, scratch_system
 from ledgerwatch.schemas import ALERT
-from ledgerwatch.settings import DRAIN
 from ledgerwatch.sources.alert_stores import FolderAlertStore
-from ledgerwatch.sources.folders import scratch_folder
-from ledgerwatch.sources.stores import BatchLog, SnapshotTable
-from ledgerwatch.sources.tables import read_table, recorded_topic
-from ledgerwatch.sources.topics import FolderTopic
-from ledgerwatch.streaming import detection, drills
-from ledgerwatch.streaming.replay import replay
-from ledgerwatch.streaming.runner import run_streams
-from ledgerwatch.streaming.tables import DailyCloseTable, SessionTable, VelocityTable
-from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT, SUSPICIOUS_AMOUNT
+from ledgerwatch.sources.tables import read_table
+from ledgerwatch.streaming import drills
+from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fraud job, which quarantines and applies both rules, and return the stored alerts."""
-    system = scratch_system(spark, "detect")
-    clean = recorded_topic(spark, data_dir, "clean_messages")
-    system.run(system.detecting(clean, recorded_topic(spark, data_dir, "invalid_messages")))
+    system = scratch_system(spark, data_dir, "clean", "invalid")
+    system.run(*system.detecting())
     return system.alerts.current().drop("total_amount")
 
 
@@ -66,10 +59,7 @@ FROM clean WHERE amount > 1e8
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise data-quality alerts from the raw topic, each pointing to its message."""
-    work, raw = scratch_folder(spark, "quality"), recorded_topic(spark, data_dir, "raw_messages")
-    alerts = BatchLog(work / "alerts", detection.QUALITY_ALERT)
-    run_streams(detection.quality_stream(raw, alerts, work / "checkpoint", DRAIN))
-    return alerts.read().drop("batch_id")
+    return monitored(scratch_system(spark, data_dir, "raw"), monitors.quality).drop("batch_id")
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""
@@ -82,12 +72,7 @@ FROM raw
 
 def stream_daily_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily amount rule live, and return the alerts that no reversal has withdrawn."""
-    work = scratch_folder(spark, "daily_amount")
-    store, feed = FolderAlertStore(work / "alerts"), FolderTopic(work / "feed")
-    sink = store.sink(SUSPICIOUS_AMOUNT)
-    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, 2):
-        run_streams(detection.daily_amount_stream(feed, sink, work / "checkpoint", DRAIN))
-    return store.current().select(
+    return monitored_in_instalments(spark, data_dir, monitors.daily_amounts).select(
         "customer_id",
         F.col("txn_date").cast("date").alias("txn_day"),
         "fraud_type",
@@ -107,10 +92,7 @@ FROM live GROUP BY customer_id, txn_day HAVING total_amount > 1e8
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each customer's day after a day of grace, setting later messages aside."""
-    work = scratch_folder(spark, "daily_close")
-    table = DailyCloseTable(work / "totals", work / "late_messages")
-    run_streams(table.stream(recorded_topic(spark, data_dir, "clean_messages"), DRAIN))
-    return table.read()
+    return monitored(scratch_system(spark, data_dir, "clean"), monitors.daily_close)
 
 
 STREAM_DAILY_CLOSE_SQL = f"""
@@ -125,11 +107,7 @@ GROUP BY customer_id, txn_day
 
 def stream_pattern_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on amounts that deviate sharply from the customer's most recently received ones."""
-    work = scratch_folder(spark, "patterns")
-    alerts, feed = BatchLog(work / "alerts", detection.PATTERN_ALERT), FolderTopic(work / "feed")
-    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, 2):
-        run_streams(detection.pattern_stream(feed, alerts, work / "checkpoint", DRAIN))
-    return alerts.read().drop("batch_id")
+    return monitored_in_instalments(spark, data_dir, monitors.patterns).drop("batch_id")
 
 
 STREAM_PATTERN_ANOMALIES_SQL = f"""
@@ -142,9 +120,7 @@ FROM {sql.deviating("live", "received_at, partition_no, msg_offset")}
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on customers with more than ten transactions in ten minutes."""
-    table = VelocityTable(scratch_folder(spark, "velocity"))
-    run_streams(table.stream(recorded_topic(spark, data_dir, "clean_messages"), DRAIN))
-    return table.read()
+    return monitored(scratch_system(spark, data_dir, "clean"), monitors.velocity)
 
 
 STREAM_VELOCITY_WINDOWS_SQL = f"""
@@ -160,9 +136,7 @@ GROUP BY customer_id, window_start HAVING count(*) > 10
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's live transactions into spells of activity."""
-    table = SessionTable(scratch_folder(spark, "sessions"))
-    run_streams(table.stream(recorded_topic(spark, data_dir, "clean_messages"), DRAIN))
-    return table.read()
+    return monitored(scratch_system(spark, data_dir, "clean"), monitors.sessions)
 
 
 STREAM_ACTIVITY_SESSIONS_SQL = f"""
@@ -182,12 +156,9 @@ FROM numbered GROUP BY customer_id, spell
 
 def stream_baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check live transactions against each customer's usual amounts in the stored history."""
-    work, clean = scratch_folder(spark, "baselines"), recorded_topic(spark, data_dir, "clean_messages")
-    usual = SnapshotTable(work / "baselines", detection.BASELINE)
-    usual.replace(baselines(read_table(spark, data_dir, "bank_transactions")))
-    alerts = BatchLog(work / "alerts", detection.DEVIATION_ALERT)
-    run_streams(detection.baseline_stream(clean, usual, alerts, work / "checkpoint", DRAIN))
-    return alerts.read().drop("batch_id")
+    system = scratch_system(spark, data_dir, "clean")
+    monitors.store_baselines(system, read_table(spark, data_dir, "bank_transactions"))
+    return monitored(system, monitors.deviations).drop("batch_id")
 
 
 STREAM_BASELINE_DEVIATIONS_SQL = f"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.jobs.reporting import publish_reports
 from ledgerwatch.operators import reports
 from ledgerwatch.plans import sql
-from ledgerwatch.sources.folders import scratch_folder
 from ledgerwatch.sources.tables import read_table
 
 

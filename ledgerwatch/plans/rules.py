@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.jobs.backfill import backfill, store_alerts
 from ledgerwatch.operators import alerts, configured, rules
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.plans import sql
-from ledgerwatch.sources.folders import scratch_folder
 from ledgerwatch.sources.tables import read_table
 
 

@@ -1,18 +1,48 @@
 """Places of their own for the queries that store something."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.jobs.system import Names, System
-from ledgerwatch.settings import DRAIN_ALL
-from ledgerwatch.sources.folders import scratch_folder
+from ledgerwatch.folders import scratch_folder
+from ledgerwatch.jobs.monitors import Monitor
+from ledgerwatch.jobs.system import System
+from ledgerwatch.settings import DRAIN, DRAIN_ALL, Names, Settings
 from ledgerwatch.sources.stores import SnapshotTable
+from ledgerwatch.sources.tables import read_table, recorded_topic
+from ledgerwatch.sources.topics import FolderTopic
+from ledgerwatch.streaming.replay import replay
+
 
+def scratch_system(spark: SparkSession, data_dir: str, *recorded: str) -> System:
+    """A system whose streams drain and end, with a folder and catalog names of its own.
 
-def scratch_system(spark: SparkSession, purpose: str) -> System:
-    """A system whose streams drain and end, with a folder and catalog names of its own."""
-    root = scratch_folder(spark, purpose)
+    The topics named as ``recorded``, among raw, clean and invalid, are those of the data folder.
+    """
+    root = scratch_folder(spark, "system")
     names = Names(archive_table=f"{root.name}_archive", quarantine_table=f"{root.name}_quarantine")
-    return System(root, DRAIN_ALL, names=names)
+    topics = {name: recorded_topic(spark, data_dir, f"{name}_messages") for name in recorded}
+    return System(root, Settings(paces=DRAIN_ALL, names=names), **topics)
+
+
+def monitored(system: System, make_monitor: Callable[[System], Monitor]) -> DataFrame:
+    """What a monitor has stored once it has worked off the system's topics."""
+    monitor = make_monitor(system)
+    system.run(monitor.stream(DRAIN))
+    return monitor.read()
+
+
+def monitored_in_instalments(
+    spark: SparkSession, data_dir: str, make_monitor: Callable[[System], Monitor], instalments: int = 2
+) -> DataFrame:
+    """The same for a clean topic that fills over time, with the stream stopped in between."""
+    root = scratch_folder(spark, "system")
+    feed = FolderTopic(root / "feed")
+    system = System(root, clean=feed)
+    monitor = make_monitor(system)
+    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, instalments):
+        system.run(monitor.stream(DRAIN))
+    return monitor.read()
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,21 +1,14 @@
 """Watching the three topics and the streams that read them."""
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.jobs import monitors
 from ledgerwatch.operators import messages
 from ledgerwatch.plans import sql
-from ledgerwatch.plans.scratch import scratch_system
+from ledgerwatch.plans.scratch import monitored, scratch_system
 from ledgerwatch.schemas import WIRE
-from ledgerwatch.session import concurrently
-from ledgerwatch.settings import DRAIN
-from ledgerwatch.sources.folders import scratch_folder
-from ledgerwatch.sources.tables import TOPIC_TABLES, read_table, recorded_topic
-from ledgerwatch.streaming.replay import instalment_number
+from ledgerwatch.sources.tables import TOPIC_TABLES, read_table
 from ledgerwatch.streaming.runner import run_streams
-from ledgerwatch.streaming.tables import ThroughputTable
 
 
 def peek_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +66,7 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the three topics and keep their messages and bytes per minute."""
-    table = ThroughputTable(scratch_folder(spark, "throughput"))
-    topics = {name: recorded_topic(spark, data_dir, name) for name in TOPIC_TABLES}
-    run_streams(table.stream(topics, DRAIN))
-    return table.read()
+    return monitored(scratch_system(spark, data_dir, "raw", "clean", "invalid"), monitors.throughput)
 
 
 STREAM_TOPIC_THROUGHPUT_SQL = f"""
@@ -88,21 +78,12 @@ FROM {sql.with_object("messages")} GROUP BY ALL
 """
 
 
-def stream_health_metrics(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
-    """Send the recorded messages through the standing streams anew, and return each batch's health."""
-    producers = scratch_system(spark, "health_input")
-    system = replace(scratch_system(spark, "health"), is_monitored=True)
-    raw, clean, invalid = topics = producers.raw, producers.clean, producers.invalid
-    recorded = [read_table(spark, data_dir, name) for name in TOPIC_TABLES]
-    numbers = [instalment_number(rows, "received_at", instalments) for rows in recorded]
-    for current in range(instalments):
-        deliveries = [
-            partial(topic.publish, rows.where(number == current), str(current))
-            for topic, rows, number in zip(topics, recorded, numbers)
-        ]
-        concurrently(spark, *deliveries)
-        system.run(system.archiving(raw) + system.splitting(raw) + system.detecting(clean, invalid))
-    return system.health.read()
+def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standing streams on the three topics, and return what each of their batches did."""
+    intake = scratch_system(spark, data_dir, "raw")
+    rules = scratch_system(spark, data_dir, "clean", "invalid")
+    run_streams(intake.archiving(), intake.splitting(), *rules.detecting(), watcher=intake.health.record)
+    return intake.health.read()
 
 
 def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:

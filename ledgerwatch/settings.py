@@ -1,11 +1,19 @@
-"""Rule limits and stream pacing, with the defaults of the live system."""
+"""Rule limits, stream pacing and names, with the defaults of the live system."""
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, is_dataclass, replace
+from typing import Any, TypeVar
+
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
 class Limits:
-    """What the fraud rules tolerate. A rule fires strictly above its limit."""
+    """What the fraud rules tolerate. A rule fires strictly above its limit.
+
+    The pattern rule compares an amount with up to ``history`` earlier ones, needs ``min_history``
+    of them, and tolerates ``deviations`` standard deviations from their mean.
+    """
 
     amount: float = 100_000_000
     daily_count: int = 100
@@ -15,25 +23,26 @@ class Limits:
     deviations: float = 3.0
 
     def __post_init__(self) -> None:
+        for limit in fields(self):
+            if not isinstance(getattr(self, limit.name), int | float):
+                raise ValueError(f"{limit.name} must be a number")
         if not 2 <= self.min_history <= self.history:
             raise ValueError("min_history must be at least 2 and at most history")
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How often a stream takes a batch, and how many messages at most.
+    """How often a stream takes a batch, and how many messages at most; 0 is no limit.
 
     Without an interval the stream works off what has arrived and then ends.
     """
 
     interval_seconds: float | None = None
-    max_messages: int | None = None
+    max_messages: int = 0
 
     def __post_init__(self) -> None:
-        if self.interval_seconds is not None and self.interval_seconds < 0:
-            raise ValueError("interval_seconds must not be negative")
-        if self.max_messages is not None and self.max_messages < 1:
-            raise ValueError("max_messages must be at least 1")
+        if (self.interval_seconds or 0) < 0 or self.max_messages < 0:
+            raise ValueError("interval_seconds and max_messages must not be negative")
 
     @property
     def is_live(self) -> bool:
@@ -42,7 +51,7 @@ class Pace:
 
 @dataclass(frozen=True)
 class Paces:
-    """The pace of each standing stream."""
+    """The pace of each standing stream, and the one that the optional ``monitors`` share."""
 
     load: Pace = Pace(30)
     archive: Pace = Pace(30, 5000)
@@ -50,19 +59,77 @@ class Paces:
     quarantine: Pace = Pace(30)
     amount_rule: Pace = Pace(20)
     count_rule: Pace = Pace(60)
+    monitors: Pace = Pace(60)
 
     @classmethod
     def uniform(cls, pace: Pace) -> "Paces":
         return cls(**{stream.name: pace for stream in fields(cls)})
 
-    @property
-    def smallest_batch(self) -> int | None:
-        """The lowest batch limit of any stream, if there is one."""
-        limits = [getattr(self, stream.name).max_messages for stream in fields(self)]
-        return min(filter(None, limits), default=None)
+    def draining(self) -> "Paces":
+        """The same batch limits, with every stream ending once it has caught up."""
+        return Paces(**{name: Pace(None, pace.max_messages) for name, pace in vars(self).items()})
+
+
+@dataclass(frozen=True)
+class Names:
+    """The names under which producers and readers know the topics and tables."""
+
+    raw_topic: str = "bank-transactions"
+    clean_topic: str = "bank_transaction_clean"
+    invalid_topic: str = "bank_transaction_invalid"
+    unique_topic: str = "bank_transaction_unique"
+    archive_table: str = "transaction_raw"
+    quarantine_table: str = "bank_transaction_invalid"
+    alert_table: str = "fraud_alerts"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything about one installation but its place.
+
+    ``kafka`` and ``alert_database`` are options for Spark's Kafka and JDBC connectors. While they
+    are empty, topics and alerts are kept in folders. ``lateness`` lets the count rule forget old
+    days, and ``records_health`` keeps a table of what every batch did.
+    """
+
+    limits: Limits = Limits()
+    paces: Paces = Paces()
+    names: Names = Names()
+    partition_by_hour: bool = True
+    lateness: str | None = None
+    records_health: bool = False
+    kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
+    alert_database: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+
+def overridden(settings: T, changes: Mapping[str, Any]) -> T:
+    """``settings`` with nested ``changes``, such as a parsed TOML file. Unknown names are errors."""
+    known = {setting.name: getattr(settings, setting.name) for setting in fields(settings)}
+    values = {}
+    for name, value in changes.items():
+        if name not in known:
+            raise ValueError(f"unknown setting {name}; choose from {', '.join(known)}")
+        is_section = is_dataclass(known[name]) or isinstance(known[name], Mapping)
+        if is_section != isinstance(value, Mapping):
+            raise ValueError(f"setting {name} must be {'a section' if is_section else 'a single value'}")
+        if is_dataclass(known[name]):
+            value = overridden(known[name], value)
+        elif is_section:
+            value = {**known[name], **_dotted(value)}
+        values[name] = value
+    return replace(settings, **values)
+
+
+def _dotted(options: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:
+    """Connector options have dots in their names, which TOML reads as nesting."""
+    flat = {}
+    for name, value in options.items():
+        flat |= _dotted(value, f"{prefix}{name}.") if isinstance(value, Mapping) else {prefix + name: value}
+    return flat
 
 
 DEFAULT_LIMITS = Limits()
+DEFAULT_SETTINGS = Settings()
 LIVE = Paces()
 DRAIN = Pace()
 DRAIN_ALL = Paces.uniform(DRAIN)

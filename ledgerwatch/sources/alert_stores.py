@@ -12,10 +12,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.frames import cached, greatest_per_key, union_all
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.folders import Folder, checkpointed
+from ledgerwatch.operators.frames import greatest_per_key, union_all
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.schemas import ALERT_DETAIL, ALERT_VERSION, LONG, record
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import no_rows
 from ledgerwatch.sources.stores import BatchLog, BatchSink, MergingTable
 from ledgerwatch.vocabulary import DAILY_RULES
@@ -66,41 +66,46 @@ class FolderAlertStore:
 
 @dataclass(frozen=True)
 class DatabaseAlertStore:
-    """An append-only table behind a Spark connector, written by the executors in parallel.
+    """An append-only ``table`` in an analytics database, written by the executors over JDBC.
 
-    A failed batch may leave some of its rows behind. Each row therefore names the ``attempt`` that
-    wrote it, and only a batch's last attempt is read.
+    ``options`` go to Spark's JDBC connector and must name the ``url``. A failed batch may leave
+    some of its rows behind, and a task that is run again may insert its rows twice. Each row
+    therefore has a ``row_no`` and names the ``attempt`` that wrote it. Readers take a batch's last
+    attempt, and each of its rows once.
     """
 
     spark: SparkSession
-    connector: str
+    table: str
     options: Mapping[str, str] = field(repr=False)
 
-    @classmethod
-    def jdbc(cls, spark: SparkSession, url: str, table: str, **options: str) -> "DatabaseAlertStore":
-        timeout = str(DATABASE_TIMEOUT_SECONDS)
-        return cls(spark, "jdbc", {"url": url, "dbtable": table, "queryTimeout": timeout, **options})
-
     def sink(self, rule: str) -> BatchSink:
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows.select(*ALERT_VERSION.names)) as alerts:
-            if alerts.count():
-                marks = {"batch_id": F.lit(batch_id).cast(LONG), "attempt": F.lit(time.time_ns())}
-                writer = alerts.withColumns(marks).write.format(self.connector).mode("append")
-                writer.options(**self.options).save()
+        marks = {
+            "batch_id": F.lit(batch_id).cast(LONG),
+            "attempt": F.lit(time.time_ns()),
+            "row_no": F.monotonically_increasing_id(),
+        }
+        alerts = checkpointed(rows.select(*ALERT_VERSION.names).withColumns(marks))
+        if not alerts.isEmpty():
+            alerts.write.format("jdbc").options(**self._options).mode("append").save()
 
     def log(self) -> DataFrame:
-        written = self.spark.read.format(self.connector).options(**self.options).load()
+        # One look at a table that keeps growing, so that attempts and rows belong together.
+        written = checkpointed(self.spark.read.format("jdbc").options(**self._options).load())
         last = written.groupBy("fraud_type", "batch_id").agg(F.max("attempt").alias("attempt"))
-        large_batches = HotKeys.find(probe(written), *last.columns)
-        return large_batches.join(written, last).select(*ALERT_VERSION.names, "batch_id")
+        stored = Lookup(last, *last.columns).attach(written).dropDuplicates([*last.columns, "row_no"])
+        return stored.select(*ALERT_VERSION.names, "batch_id")
 
     def current(self) -> DataFrame:
         log, is_daily = self.log(), F.col("fraud_type").isin(*DAILY_RULES)
         return _standing(log.where(~is_daily).unionByName(_latest_per_day(log.where(is_daily))))
 
+    @property
+    def _options(self) -> dict[str, object]:
+        return {"dbtable": self.table, "queryTimeout": DATABASE_TIMEOUT_SECONDS, **self.options}
+
 
 def _latest_per_day(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["fraud_type", "customer_id", "txn_date"], ["batch_id"])

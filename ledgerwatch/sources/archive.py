@@ -1,25 +1,24 @@
 """Partitioned Parquet tables of transactions, and their entries in the catalog."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.schemas import TRANSACTION
-from ledgerwatch.session import preferring
-from ledgerwatch.sources.folders import Folder
-from ledgerwatch.sources.parquet import (
-    PARTITIONED_WRITE_SETTINGS,
-    append_parquet,
-    clustered,
-    read_parquet,
-)
+from ledgerwatch.sources.parquet import append_parquet, clustered, read_parquet
 
 BY_DATE = ("txn_date",)
 BY_HOUR = ("txn_date", "txn_hour")
 
+_DATE_PREFIX = "txn_date="
+_REPLACED = "_replaced"
+
 
 class Archive:
     """Transactions in a folder, by date or by date and hour. The quarantine is one too.
@@ -38,9 +37,12 @@ class Archive:
         self.partition_by = partition_by
         self.schema = schema
 
-    def at(self, folder: Folder) -> "Archive":
-        """An archive with the same layout in another folder."""
-        return Archive(folder, self.partition_by, self.schema)
+    @classmethod
+    def open(cls, folder: Folder) -> "Archive":
+        """The archive in ``folder``, with the partitioning that it has."""
+        if not is_archive(folder):
+            raise FileNotFoundError(f"{folder.path} holds no archive")
+        return cls(folder, BY_HOUR if folder.count(f"{_DATE_PREFIX}*/txn_hour=*") else BY_DATE)
 
     def read(self) -> DataFrame:
         return read_parquet(self.folder, self.schema)
@@ -49,17 +51,31 @@ class Archive:
         self._require_batch_written()
         append_parquet(rows.select(*self.schema.names), self.folder, self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` name, and leave the files of all others alone."""
+    @contextmanager
+    def replacing_dates(self) -> Iterator["Archive"]:
+        """A draft archive. If the block succeeds, its dates take the place of the same dates here.
+
+        The files of other dates are not touched. Those of replaced dates are kept in a numbered
+        folder under ``_replaced``, from which an interrupted replacement is also undone.
+        """
         self._require_batch_written()
-        with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
-            writer = self._clustered(rows).write.partitionBy(*self.partition_by)
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.path)
+        self._undo_interruption()
+        with self.folder.staging() as draft:
+            yield Archive(draft, self.partition_by, self.schema)
+            dates = [name for name in draft.children() if name.startswith(_DATE_PREFIX)]
+            former = self._replacement(self._last_replacement() + 1)
+            try:
+                for name in dates:
+                    if (self.folder / name).exists():
+                        former.create()
+                        (self.folder / name).publish_as(former / name)
+                    (draft / name).publish_as(self.folder / name)
+            finally:
+                self._undo_interruption()
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
-        writer = self._clustered(rows).writeStream.format("parquet")
+        writer = clustered(rows.select(*self.schema.names), self.partition_by).writeStream.format("parquet")
         return writer.partitionBy(*self.partition_by).option("path", self.folder.path)
 
     def register(self, table: str) -> None:
@@ -75,8 +91,18 @@ class Archive:
         self.folder.create()
         repair_table(spark, table)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows.select(*self.schema.names), self.partition_by)
+    def _last_replacement(self) -> int:
+        return max((self.folder / _REPLACED).numbered(""), default=0)
+
+    def _replacement(self, number: int) -> Folder:
+        return self.folder / _REPLACED / str(number)
+
+    def _undo_interruption(self) -> None:
+        """Bring back a date that was moved aside and whose successor never arrived."""
+        former = self._replacement(self._last_replacement())
+        for name in former.children():
+            if not (self.folder / name).exists():
+                (former / name).publish_as(self.folder / name)
 
     def _require_batch_written(self) -> None:
         # Readers of a stream's folder follow its file log and would miss any other write.
@@ -84,6 +110,10 @@ class Archive:
             raise ValueError(f"{self.folder.path} is written by a stream")
 
 
+def is_archive(folder: Folder) -> bool:
+    return folder.count(f"{_DATE_PREFIX}*") > 0
+
+
 @dataclass(frozen=True)
 class TableDescription:
     """What the catalog knows about a table: column types by name, partitioning and place."""

@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.positions import row_in_task
 from ledgerwatch.schemas import EXPORT_LINE
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import read_parquet, stream_parquet
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.session import preferring
-from ledgerwatch.sources.folders import Folder
 
 # A task opens its files one after another, so many small partitions are best left in many tasks.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.schemas import LONG, record
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import append_parquet, no_rows, read_parquet
 
 
@@ -111,7 +111,7 @@ class MergingTable:
     """A table that a stream upserts into, at a cost that follows the batch and not the table.
 
     A batch stores only its changes. ``merge`` reduces changes, which carry their ``batch_id``, to
-    the table's rows and must accept its own output again. Every ``fold_every`` stored batches the
+    the table's rows and must accept its own output again. Every ``fold_every`` batches the
     merged rows are saved, so a reader never merges more than that many batches.
     """
 
@@ -132,8 +132,7 @@ class MergingTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self.log.write(rows, batch_id)
-        _, unfolded = self._parts(before=None)
-        if len(unfolded) >= self._fold_every:
+        if (batch_id + 1) % self._fold_every == 0:
             self.fold()
 
     def fold(self) -> None:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
+from ledgerwatch.folders import Folder
+from ledgerwatch.sources.archive import Archive, is_archive
 from ledgerwatch.sources.exports import ExportTable
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import read_parquet
 from ledgerwatch.sources.topics import FolderTopic
 
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(table_folder(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
+def read_history(folder: Folder) -> DataFrame:
+    """The transactions of an archive, or those of a table in the form of ``bank_transactions``."""
+    return Archive.open(folder).read() if is_archive(folder) else read_parquet(folder, schemas.HISTORY)
+
+
 def recorded_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of recorded messages, as a topic to read from."""
     return FolderTopic(table_folder(spark, data_dir, name))

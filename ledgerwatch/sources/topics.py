@@ -1,7 +1,8 @@
 """Message topics, on Kafka or in a folder. Both give rows of ``schemas.MESSAGE``."""
 
-import json
+import ast
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.positions import row_in_task
 from ledgerwatch.functions.times import in_utc, utc_now
 from ledgerwatch.schemas import MESSAGE
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import read_parquet, stream_parquet
 
 log = logging.getLogger(__name__)
 
 DELIVERY_RETRIES = 3
+MAX_MESSAGES_PER_FILE = 5_000_000
 
 _PARTITIONS_PER_DELIVERY = 10_000_000
 
@@ -32,7 +34,7 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Everything that the topic holds now, as a bounded table."""
 
-    def read_stream(self, max_messages: int | None = None, skip_lost: bool = False) -> DataFrame:
+    def read_stream(self, max_messages: int = 0, skip_lost: bool = False) -> DataFrame:
         """The topic from its start. With ``skip_lost``, vanished messages are no error."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -46,67 +48,42 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. A repeated delivery repeats its messages.
 
-    ``options`` go to the connector as they are, for example ``kafka.security.protocol``.
+    ``options`` go to the ``connector`` as they are, and must name ``kafka.bootstrap.servers``.
     """
 
     spark: SparkSession
-    servers: str
     name: str
-    options: dict[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(repr=False)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
-        options = self.read_options(skip_lost=True)
-        return kafka_messages(self.spark.read.format("kafka").options(**options).load())
+        reader = self.spark.read.format(self.connector)
+        return _as_messages(reader.options(**self._read_options(0, skip_lost=True)).load())
 
-    def read_stream(self, max_messages: int | None = None, skip_lost: bool = False) -> DataFrame:
-        options = self.read_options(max_messages, skip_lost)
-        return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
+    def read_stream(self, max_messages: int = 0, skip_lost: bool = False) -> DataFrame:
+        reader = self.spark.readStream.format(self.connector)
+        return _as_messages(reader.options(**self._read_options(max_messages, skip_lost)).load())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
+        options = {"topic": self.name, "kafka.acks": "all", "kafka.retries": DELIVERY_RETRIES, **self.options}
         values = messages.select(F.col("payload").alias("value"))
         try:
-            values.write.format("kafka").options(**self.write_options()).mode("append").save()
+            values.write.format(self.connector).options(**options).mode("append").save()
         except (PySparkException, Py4JJavaError) as error:
             raise DeliveryError(f"delivery {delivery} to {self.name} failed") from error
 
     def backlog(self, progress: SourceProgress, consumed: int) -> int:
+        # PySpark hands offsets over as the text of a Python dictionary, not as JSON.
         latest, reached = (
-            json.loads(offsets).get(self.name, {})
+            (ast.literal_eval(offsets) or {}).get(self.name, {})
             for offsets in (progress.latestOffset, progress.endOffset)
         )
         return sum(max(0, offset - reached.get(part, 0)) for part, offset in latest.items())
 
-    def read_options(
-        self, max_messages: int | None = None, skip_lost: bool = False
-    ) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "failOnDataLoss": str(not skip_lost).lower(),
-            **limit,
-            **self.options,
-        }
-
-    def write_options(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.name,
-            "kafka.acks": "all",
-            "kafka.retries": str(DELIVERY_RETRIES),
-            **self.options,
-        }
-
-
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as messages."""
-    return records.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").cast("bigint").alias("partition_no"),
-        in_utc(F.col("timestamp")).alias("received_at"),
-        F.col("value").alias("payload"),
-    )
+    def _read_options(self, max_messages: int, skip_lost: bool) -> dict[str, object]:
+        limit = {"maxOffsetsPerTrigger": max_messages} if max_messages else {}
+        start = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": not skip_lost}
+        return {**start, **limit, **self.options}
 
 
 @dataclass(frozen=True)
@@ -118,17 +95,18 @@ class FolderTopic:
     """
 
     folder: Folder
-    messages_per_file: int = 5_000_000
+    messages_per_file: int = MAX_MESSAGES_PER_FILE
 
     @classmethod
-    def for_batches_of(cls, folder: Folder, max_messages: int | None) -> "FolderTopic":
-        """A topic whose files are small enough for readers with this batch limit."""
-        return cls(folder, max_messages) if max_messages else cls(folder)
+    def create(cls, folder: Folder, batch_limits: Iterable[int] = ()) -> "FolderTopic":
+        """The topic in ``folder``, which is made if need be, with files no larger than any batch limit."""
+        folder.create()
+        return cls(folder, min([MAX_MESSAGES_PER_FILE, *filter(None, batch_limits)]))
 
     def read(self) -> DataFrame:
         return read_parquet(self.folder, MESSAGE, recursiveFileLookup=True)
 
-    def read_stream(self, max_messages: int | None = None, skip_lost: bool = False) -> DataFrame:
+    def read_stream(self, max_messages: int = 0, skip_lost: bool = False) -> DataFrame:
         options: dict[str, object] = {"ignoreMissingFiles": skip_lost}
         if max_messages:
             options["maxFilesPerTrigger"] = max(1, max_messages // self.messages_per_file)
@@ -150,12 +128,22 @@ class FolderTopic:
     def _deliver(self, messages: DataFrame, target: Folder) -> None:
         if target.exists():
             return
-        earlier = sum(name.startswith("delivery-") for name in self.folder.children())
+        earlier = self.folder.count("delivery-*")
         with target.written_atomically() as draft:
             writer = _addressed(messages, earlier).write
             writer.option("maxRecordsPerFile", self.messages_per_file).parquet(draft.path)
 
 
+def _as_messages(records: DataFrame) -> DataFrame:
+    """The Kafka connector's rows as messages."""
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("bigint").alias("partition_no"),
+        in_utc(F.col("timestamp")).alias("received_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def _was_stopped(error: Exception) -> bool:
     """Whether the write ended because its stream was told to stop, which no retry should undo."""
     return any(sign in str(error) for sign in ("Interrupt", "SPARK_JOB_CANCELLED"))

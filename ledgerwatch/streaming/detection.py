@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwatch import vocabulary as words
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.times import HOUR, epoch_seconds, utc_now, whole_seconds_between
 from ledgerwatch.operators import rules
@@ -17,7 +18,6 @@ from ledgerwatch.operators.timeline import Timeline, last_rows
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, usable_messages, with_time
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.stores import BatchSink, MergingTable, SnapshotTable
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runner import Stream, subscribe

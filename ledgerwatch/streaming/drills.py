@@ -5,8 +5,8 @@ import logging
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, Limits
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.stores import BatchSink
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.detection import amount_rule_stream, count_rule_stream

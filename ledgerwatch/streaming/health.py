@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import append_parquet, no_rows, read_parquet
 from ledgerwatch.streaming.runner import ARRIVALS, Stream
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.operators.exports import export_messages
 from ledgerwatch.operators.frames import cached
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, encode, normalize, split
@@ -12,7 +13,6 @@ from ledgerwatch.schemas import CORE_FIELDS, TRANSACTION
 from ledgerwatch.settings import LIVE, Pace
 from ledgerwatch.sources.archive import Archive
 from ledgerwatch.sources.exports import Exports
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.stores import running_stream_id
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runner import Stream, subscribe

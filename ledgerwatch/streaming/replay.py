@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.times import epoch_seconds
-from ledgerwatch.sources.folders import Folder
 
 _PREFIX = "instalment="
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.times import EPOCH, moment, seconds_between
 from ledgerwatch.session import preferring
 from ledgerwatch.settings import Pace
-from ledgerwatch.sources.folders import Folder
 from ledgerwatch.sources.parquet import PARTITIONED_WRITE_SETTINGS
 from ledgerwatch.sources.topics import Topic
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import Folder
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.times import MINUTE
 from ledgerwatch.operators import behaviour, messages
@@ -13,15 +14,12 @@ from ledgerwatch.operators.cases import current_cases
 from ledgerwatch.operators.frames import cached, greatest_per_key
 from ledgerwatch.operators.transactions import usable_messages
 from ledgerwatch.schemas import CASE_VERSION, DATE, DOUBLE, FLAG, LONG, TEXT, TIME, TRANSACTION, record
-from ledgerwatch.settings import DEFAULT_LIMITS, Limits, Pace
-from ledgerwatch.sources.folders import Folder
+from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
 from ledgerwatch.sources.parquet import stream_parquet
 from ledgerwatch.sources.stores import BatchLog, MergingTable
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runner import Stream, subscribe
 
-EVERY_MINUTE = Pace(60)
-
 TOTALS = record(transaction_count=LONG, total_amount=DOUBLE)
 VELOCITY_WINDOW = record(record(customer_id=TEXT, window_start=TIME, window_end=TIME), TOTALS)
 SESSION = record(record(customer_id=TEXT, session_start=TIME, session_end=TIME), TOTALS)
@@ -48,7 +46,7 @@ class CaseTable(LiveTable):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, CASE_VERSION, current_cases)
 
-    def stream(self, versions: Folder, pace: Pace = EVERY_MINUTE) -> Stream:
+    def stream(self, versions: Folder, pace: Pace = LIVE.monitors) -> Stream:
         def upsert(batch: DataFrame, batch_id: int) -> None:
             self.write(current_cases(batch), batch_id)
 
@@ -64,7 +62,7 @@ class VelocityTable(LiveTable):
         super().__init__(folder, VELOCITY_WINDOW, latest)
         self.limit = limit
 
-    def stream(self, clean: Topic, pace: Pace = EVERY_MINUTE) -> Stream:
+    def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
         windows = behaviour.velocity_windows(usable_messages(subscribe(clean, pace)), self.limit)
         writer = windows.writeStream.outputMode("update").foreachBatch(self.write)
         return Stream("velocity", writer, self.checkpoint, pace, clean)
@@ -81,7 +79,7 @@ class SessionTable(LiveTable):
         super().__init__(folder, SESSION, partial(behaviour.merge_sessions, gap_seconds=gap_seconds))
         self.gap_seconds = gap_seconds
 
-    def stream(self, clean: Topic, pace: Pace = EVERY_MINUTE) -> Stream:
+    def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
         def upsert(batch: DataFrame, batch_id: int) -> None:
             self.write(behaviour.sessions(batch, self.gap_seconds), batch_id)
 
@@ -105,7 +103,7 @@ class DailyCloseTable(LiveTable):
         self.grace_days = grace_days
         self.limits = limits
 
-    def stream(self, clean: Topic, pace: Pace = EVERY_MINUTE) -> Stream:
+    def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
         is_late = F.date_diff(F.col("received_at").cast("date"), "txn_day") > self.grace_days
         shares = {
             "transaction_count": (~is_late).cast("int"),
@@ -138,7 +136,7 @@ class ThroughputTable(LiveTable):
         latest = partial(greatest_per_key, keys=["topic_name", "minute_start"], order=["batch_id"])
         super().__init__(folder, TOPIC_MINUTE, latest)
 
-    def stream(self, topics: Mapping[str, Topic], pace: Pace = EVERY_MINUTE) -> Stream:
+    def stream(self, topics: Mapping[str, Topic], pace: Pace = LIVE.monitors) -> Stream:
         feeds = {name: topic.read_stream(pace.max_messages) for name, topic in sorted(topics.items())}
         writer = messages.throughput(messages.all_messages(feeds)).writeStream.outputMode("update")
         return Stream("throughput", writer.foreachBatch(self.write), self.checkpoint, pace)

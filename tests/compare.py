@@ -23,10 +23,12 @@ def run_sql(data_dir: Path | str, statement: str) -> tuple[list[str], list[tuple
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: Path | str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame, data_dir: Path | str, statement: str) -> int:
+    """Check that both give the same columns and rows, and tell how many rows that was."""
     columns, expected = run_sql(data_dir, statement)
     assert actual.columns == columns
     assert_same_rows(actual, expected)
+    return len(expected)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
