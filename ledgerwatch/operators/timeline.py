@@ -15,9 +15,11 @@ from pyspark.sql.types import ArrayType
 from ledgerwatch.functions.times import epoch_seconds
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.operators.skew import POINT_FORMAT, Cut, find_cuts
+from ledgerwatch.session import shuffle_width
 
 _SLICE = "_slice"
 _PASSED = "_passed"
+_TASK = "_task"
 
 
 class Fold(NamedTuple):
@@ -76,13 +78,12 @@ class Timeline:
             .withColumns({"_is_own": F.col("_target") == own, _SLICE: F.col("_target")})
             .drop("_target")
         )
+        inner = sliced.where(~self._is_on_cut).withColumn("_is_own", F.lit(True))
         return (
-            sliced.where(~self._is_on_cut)
-            .withColumn("_is_own", F.lit(True))
-            .unionByName(handed_on)
-            .withColumns(columns(self._window(_SLICE)))
+            self._dealt(inner.unionByName(handed_on))
+            .withColumns(columns(self._window(_TASK, _SLICE)))
             .where("_is_own")
-            .drop("_is_own", _SLICE)
+            .drop("_is_own", _TASK, _SLICE)
         )
 
     def running(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
@@ -101,8 +102,8 @@ class Timeline:
         # The carry is all that rows on a cut need, so they may stay spread over many tasks.
         within = fold.aggregate(F.when(~self._is_on_cut, value))
         return (
-            sliced.withColumn("_spread", F.when(self._is_on_cut, F.spark_partition_id()))
-            .withColumn(name, within.over(self._window(_SLICE, "_spread")))
+            self._dealt(sliced, F.when(self._is_on_cut, F.spark_partition_id()).otherwise(0))
+            .withColumn(name, within.over(self._window(_TASK, _SLICE)))
             .withColumn("_key", F.struct(*self.keys))
             .join(carries, ["_key", _SLICE], "left")
             .select(*rows.columns, fold.combine(F.col("_carry"), F.col(name)).alias(name))
@@ -119,6 +120,12 @@ class Timeline:
     def _window(self, *parts: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *parts).orderBy(*self.order)
 
+    def _dealt(self, sliced: DataFrame, further: Column | int = 0) -> DataFrame:
+        """Deal each key's slices to the tasks in turn. Hashing them would give some tasks many."""
+        width = shuffle_width(sliced.sparkSession)
+        turn = F.hash(*self.keys).cast("bigint") + F.shiftright(_SLICE, 1) + further
+        return sliced.withColumn(_TASK, F.pmod(turn, F.lit(width)).cast("int")).repartitionById(width, _TASK)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, by a binary search of the cuts for rows of hot keys.
 

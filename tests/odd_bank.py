@@ -42,7 +42,7 @@ ODD_PAYLOADS = [
     b'{"Amount": "200000000", "body": {"amount": "200000000"}, "note": null, "": 1}',
 ]
 
-_BUSY_DAYS = [datetime(2024, 11, day) for day in (1, 3, 8)] + [datetime(2024, 12, day) for day in (21, 22, 24)]
+_BUSY_DAYS = [datetime(2024, *day) for day in ((11, 1), (11, 3), (11, 8), (12, 21), (12, 22), (12, 24))]
 
 
 def write_odd_bank(folder: Path) -> str:
@@ -127,12 +127,13 @@ def _export_lines(random: Random, history: list[dict]) -> list[dict]:
 def _messages(random: Random, records: list[dict], encode) -> list[dict]:
     with_number = json.dumps(json.loads(encode(txn())) | {"amount": 2.5e8, "channel": "app"}).encode()
     payloads = [*map(encode, records), *ODD_PAYLOADS, with_number]
+    arrivals = [0, 0.25, 61, 86_400]
     offsets = random.sample(range(65_000, 65_000 + len(payloads) * 2), len(payloads))
     return [
         {
             "msg_offset": offset,
             "partition_no": random.choice([0, 0, 0, 1, 7]),
-            "received_at": random.choice(_BUSY_DAYS) + timedelta(seconds=random.choice([0, 0.25, 61, 86_400])),
+            "received_at": random.choice(_BUSY_DAYS) + timedelta(seconds=random.choice(arrivals)),
             "payload": payload,
         }
         for offset, payload in zip(offsets, payloads)
