@@ -156,7 +156,9 @@ def compact(call: Call) -> None:
 
 def reload(call: Call) -> None:
     """Replace the dates of an archive that CSV exports carry."""
-    archive_care.reload_days(Archive.open(call.folder("archive")), _exported(call), call.folder("rejects"))
+    table = Archive.open(call.folder("archive"))
+    rejected = archive_care.reload_days(table, _exported(call), call.folder("rejects"))
+    print(f"{rejected.count()} records rejected")
 
 
 def extract(call: Call) -> None:

@@ -72,15 +72,16 @@ def compact(
     return dates
 
 
-def reload_days(archive: Archive, exported: DataFrame, rejects: Folder) -> None:
+def reload_days(archive: Archive, exported: DataFrame, rejects: Folder) -> DataFrame:
     """Replace each date that ``exported`` records carry by them; other dates' files stay.
 
-    Records without a valid time name no date and are set aside in ``rejects``.
+    Records without a valid time name no date. They are set aside in ``rejects`` and returned.
     """
-    is_dated = F.col("txn_time").isNotNull()
+    is_dated, rejected = F.col("txn_time").isNotNull(), SnapshotTable(rejects, EXPORT_RECORD)
     with cached(with_time(exported)) as records, archive.replacing_dates() as draft:
-        SnapshotTable(rejects, EXPORT_RECORD).replace(records.where(~is_dated))
+        rejected.replace(records.where(~is_dated))
         draft.append(normalize(records.where(is_dated)))
+    return rejected.read()
 
 
 def audit_extract(archive: Archive, start: datetime, end: datetime) -> DataFrame:

@@ -21,6 +21,20 @@ def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return system.alerts.current().drop("total_amount")
 
 
+# The same alerts, with null for the processing time that a count alert shows.
+LIVE_ALERTS_WITHOUT_CLOCK_SQL = f"""
+WITH {sql.CLEAN}
+SELECT transaction_id, customer_id, transaction_type, amount, {sql.ALERT_CURRENCY},
+    'HIGH_AMOUNT' AS fraud_type, txn_timestamp AS fraud_timestamp, txn_date,
+    1::BIGINT AS transaction_count
+FROM clean WHERE amount > 1e8
+UNION ALL
+SELECT 'DAILY_AGG', customer_id, 'MULTIPLE_TXNS', 0, 'IRR', 'HIGH_TRANSACTION_COUNT', NULL, txn_date, count(*)
+FROM clean WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+GROUP BY customer_id, txn_date HAVING count(*) > 100
+"""
+
+
 def resume_count_rule_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the count rule halfway through the clean topic, resume it, and return its alerts."""
     alerts = _count_alerts_after_runs(spark, data_dir, runs=2).current()

@@ -1,6 +1,7 @@
 """Building small inputs. All customers, ids and amounts are made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -62,12 +63,13 @@ def column(rows: DataFrame, name: str) -> list:
 
 
 def add_file(folder: Path | str, rows: Iterable[Mapping], schema: StructType) -> None:
-    """Add one Parquet file to a folder, in such a way that a running stream never sees half of it."""
+    """Add one Parquet file to a folder, so that a stream sees it whole and after the earlier ones."""
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(arrow_table(rows, schema), folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+    number, draft = len(list(folder.iterdir())), folder / ".draft"
+    pq.write_table(arrow_table(rows, schema), draft)
+    os.utime(draft, (draft.stat().st_atime, draft.stat().st_mtime + number))
+    draft.rename(folder / f"part-{number:04d}.parquet")
 
 
 def data_files(folder: Folder) -> set[Path]:
