@@ -39,6 +39,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``, for aggregates of text or structs, which Spark sorts for.
+
+    Its sort is fast while keys differ in their first eight bytes. Ids seldom do, so a hash leads.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_lead"), *keys).agg(*aggregates).drop("_lead")
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -50,7 +58,7 @@ def greatest_per_key(
     winner = F.max(F.struct(*order, *others)).alias("winner")
     extras = [value.alias(name) for name, value in aggregates.items()]
     columns = [name if name in keys else f"winner.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(winner, *extras).select(*columns, *aggregates)
+    return sorted_aggregate(rows, keys, winner, *extras).select(*columns, *aggregates)
 
 
 def one_row_per_match(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerwatch.functions.formats import payload_keys
 from ledgerwatch.functions.times import seconds_between, start_of_hour, start_of_minute
 from ledgerwatch.operators.frames import union_labelled
 from ledgerwatch.operators.transactions import decode, with_time
-from ledgerwatch.schemas import TEXT, WIRE, record
+from ledgerwatch.schemas import WIRE
 
 PARTITION = ("topic_name", "partition_no")
 
@@ -97,7 +97,7 @@ def key_drift(raw_messages: DataFrame) -> DataFrame:
 
 def ingest_delays(raw_messages: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per hour of arrival, the seconds from transaction to topic; ranks are off by 1/accuracy."""
-    stamped = decode(raw_messages, record(timestamp=TEXT))
+    stamped = decode(raw_messages, ["timestamp"])
     timed = with_time(stamped.withColumnRenamed("timestamp", "txn_timestamp"))
     delay = seconds_between(F.col("txn_time"), F.col("received_at")).cast("double")
     delays = timed.dropna(subset="txn_time").select(

@@ -12,8 +12,8 @@ from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
 def type_share(alerts: DataFrame) -> DataFrame:
     """How many alerts each rule raised, and its percentage of all; the busiest rule first."""
-    total = alerts.agg(F.count("*")).scalar()
     counts = alerts.groupBy("fraud_type").agg(F.count("*").alias("alert_count"))
+    total = counts.agg(F.sum("alert_count")).scalar()
     shares = counts.withColumn("percentage", F.bround(F.col("alert_count") * 100 / total, 2))
     return shares.orderBy(F.desc("alert_count"), "fraud_type")
 

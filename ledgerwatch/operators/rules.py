@@ -13,7 +13,7 @@ from ledgerwatch import vocabulary as words
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.conditions import any_of, names_where
 from ledgerwatch.functions.fields import is_blank, is_finite, parse_time
-from ledgerwatch.operators.frames import one_row_per_match, union_all
+from ledgerwatch.operators.frames import one_row_per_match, sorted_aggregate, union_all
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import Timeline
 from ledgerwatch.operators.transactions import has_null, normalize, split, usable, with_time
@@ -178,7 +178,7 @@ def day_alerts(
 
     if words.SUSPICIOUS_AMOUNT in rules:
         clean = with_time(clean)
-    days = clean.groupBy(*CUSTOMER_DAY).agg(F.array(*map(figures, rules)).alias("by_rule"))
+    days = sorted_aggregate(clean, CUSTOMER_DAY, F.array(*map(figures, rules)).alias("by_rule"))
     is_breach = any_of(
         (F.col("fraud_type") == rule) & breach for rule, breach in day_breaches(limits).items()
     )

@@ -9,32 +9,28 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerwatch.functions.conditions import any_of
 from ledgerwatch.functions.fields import date_text, hour_text, is_finite, parse_amount, parse_time
 from ledgerwatch.operators.frames import computed_once
-from ledgerwatch.schemas import CORE_FIELDS, CORE_TEXT, TEXT, TRANSACTION, WIRE
+from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, WIRE
 
-# The same leniency as `payload_keys`, so that both call the same payloads undecodable.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowUnquotedControlChars": "true"}
 
-
-def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Replace each JSON ``payload`` by the schema's fields; all are null if it is undecodable."""
-    fields = F.from_json(F.col("payload").cast("string"), schema, _JSON_OPTIONS)
-    # A generator makes Spark parse each payload once, however many filters read its fields.
-    return messages.select("*", F.inline(F.array(fields))).drop("payload")
+def decode(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each JSON ``payload`` by the text under its ``keys``; all are null if it is undecodable."""
+    # Unlike from_json, this parses a payload once, however many filters read its fields.
+    fields = F.json_tuple(F.col("payload").cast("string"), *keys).alias(*keys)
+    return messages.select("*", fields).drop("payload")
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
     """The records in messages of the raw topic."""
-    return decode(messages, WIRE).withColumnRenamed("timestamp", "txn_timestamp")
+    return decode(messages, WIRE.names).withColumnRenamed("timestamp", "txn_timestamp")
 
 
 def decode_routed(messages: DataFrame) -> DataFrame:
     """The transactions in messages of the clean or the invalid topic; undoes `encode`."""
-    return normalize(decode(messages, CORE_TEXT))
+    return normalize(decode(messages, CORE_FIELDS))
 
 
 def encode(transactions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.positions import row_in_task
 from ledgerwatch.schemas import EXPORT_LINE
-from ledgerwatch.sources.parquet import read_parquet, stream_parquet
+from ledgerwatch.sources.parquet import FILES_OF_ANY_AGE, read_parquet, stream_parquet
 
 
 class Exports(Protocol):
@@ -36,7 +36,8 @@ class ExportFiles:
         return self.numbered(self._located(self.folder.spark.read.text(self.folder.path)))
 
     def read_stream(self) -> DataFrame:
-        return self._located(self.folder.spark.readStream.text(self.folder.stream_path()))
+        reader = self.folder.spark.readStream.options(**FILES_OF_ANY_AGE)
+        return self._located(reader.text(self.folder.stream_path()))
 
     def numbered(self, batch: DataFrame) -> DataFrame:
         # A split has no more lines than bytes, so these numbers rise through a file, with gaps.

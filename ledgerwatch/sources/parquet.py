@@ -12,6 +12,9 @@ from ledgerwatch.session import preferring
 # A task opens its files one after another, so many small partitions are best left in many tasks.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# By default a stream skips a file that is moved in over a week after its last change.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -26,8 +29,8 @@ def read_parquet(folder: Folder, schema: StructType, **options: object) -> DataF
 
 def stream_parquet(folder: Folder, schema: StructType, **options: object) -> DataFrame:
     """The rows of a file, or of all present and future files under a folder, as a stream."""
-    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder.stream_path())
+    reader = folder.spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE, **options)
+    return reader.parquet(folder.stream_path(), recursiveFileLookup=True)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

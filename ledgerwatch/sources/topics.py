@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 DELIVERY_RETRIES = 3
 MAX_MESSAGES_PER_FILE = 5_000_000
+# Readers can divide a file among tasks only between its row groups.
+MESSAGES_PER_ROW_GROUP = 50_000
+# A busy Kafka partition is read by several tasks, each taking this many messages at most.
+MESSAGES_PER_TASK = 1_000_000
 
 _PARTITIONS_PER_DELIVERY = 10_000_000
 
@@ -83,7 +87,7 @@ class KafkaTopic:
     def _read_options(self, max_messages: int, skip_lost: bool) -> dict[str, object]:
         limit = {"maxOffsetsPerTrigger": max_messages} if max_messages else {}
         start = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": not skip_lost}
-        return {**start, **limit, **self.options}
+        return {**start, **limit, "maxRecordsPerPartition": MESSAGES_PER_TASK, **self.options}
 
 
 @dataclass(frozen=True)
@@ -129,9 +133,12 @@ class FolderTopic:
         if target.exists():
             return
         earlier = self.folder.count("delivery-*")
+        layout = {
+            "maxRecordsPerFile": self.messages_per_file,
+            "parquet.block.row.count.limit": MESSAGES_PER_ROW_GROUP,
+        }
         with target.written_atomically() as draft:
-            writer = _addressed(messages, earlier).write
-            writer.option("maxRecordsPerFile", self.messages_per_file).parquet(draft.path)
+            _addressed(messages, earlier).write.options(**layout).parquet(draft.path)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

@@ -3,12 +3,17 @@
 import csv
 import gzip
 import json
+import os
 from itertools import product
 
 from ledgerwatch.operators.exports import export_messages, export_records
 from ledgerwatch.schemas import CORE_FIELDS
 from ledgerwatch.session import preferring
+from ledgerwatch.settings import DRAIN
 from ledgerwatch.sources.exports import ExportFiles
+from ledgerwatch.sources.topics import FolderTopic
+from ledgerwatch.streaming.ingest import load_stream
+from ledgerwatch.streaming.runner import run_streams
 from tests.compare import assert_same_rows
 from tests.rows import column
 
@@ -55,3 +60,14 @@ def test_a_file_that_is_read_in_many_splits_keeps_its_header_and_order(spark, fo
         lines = ExportFiles(folder / "large.csv").read()
         assert lines.rdd.getNumPartitions() > 5
         assert column(export_records(lines).orderBy("line_no"), "transaction_id") == ids
+
+
+def test_an_old_export_that_is_moved_in_late_is_loaded_too(folder, tmp_path):
+    exports, raw = folder / "exports", FolderTopic.create(folder / "raw")
+    exports.create()
+    for name, changed_at in (("new", None), ("old", (1e9, 1e9))):
+        file = tmp_path / "exports" / f"{name}.csv"
+        file.write_text(f"id\n{name}\n")
+        os.utime(file, changed_at)
+        run_streams(load_stream(ExportFiles(exports), raw, folder / "checkpoint", DRAIN))
+    assert sorted(column(raw.read(), "payload")) == [b'{"id":"new"}', b'{"id":"old"}']

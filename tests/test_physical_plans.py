@@ -50,7 +50,7 @@ def test_a_query_keeps_its_budget_and_stays_in_the_jvm(spark, odd_bank, as_if_hu
 
 def test_a_payload_its_amount_and_its_time_are_each_parsed_once(spark, bank):
     plan = physical_plan(usable(decode_raw(read_table(spark, bank, "raw_messages"))))
-    assert [plan.count(step) for step in ("from_json(", " as double)", " as timestamp_ntz)")] == [1, 1, 1]
+    assert [plan.count(step) for step in ("json_tuple(", " as double)", " as timestamp_ntz)")] == [1, 1, 1]
 
 
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, bank):

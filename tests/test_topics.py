@@ -102,6 +102,7 @@ def test_kafka_records_are_read_from_the_start_as_messages_in_utc(kafka):
     options = json.loads(message.payload)
     assert options.items() >= {"subscribe": "payments", "startingoffsets": "earliest"}.items()
     assert options["failondataloss"] == "false" and "maxoffsetspertrigger" not in options
+    assert options["maxrecordsperpartition"] == "1000000"
 
 
 def test_kafka_gets_keyless_messages_with_full_acknowledgement_and_three_retries(spark, kafka, tmp_path):
