@@ -17,6 +17,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def duration(seconds: float) -> str:
+    """A length of time as triggers, windows and watermarks take it."""
+    return f"{round(seconds * 1000)} milliseconds"
+
+
 def in_utc(instant: Column) -> Column:
     """A zoned timestamp as the time that a UTC clock showed."""
     return moment(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

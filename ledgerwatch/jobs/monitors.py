@@ -35,15 +35,21 @@ def quality(system: System) -> Monitor:
 def unique(system: System) -> Monitor:
     """A further topic that carries each clean transaction only once."""
     topic = system.topic(system.settings.names.unique_topic)
-    stream = partial(ingest.dedupe_stream, system.clean, topic, system.checkpoint("dedupe"))
+    checkpoint, days = system.checkpoint("dedupe"), system.settings.lateness_days
+    stream = partial(ingest.dedupe_stream, system.clean, topic, checkpoint, lateness_days=days)
     return Monitor(stream, lambda: decode_routed(topic.read()).select(*CORE_FIELDS))
 
 
 def daily_amounts(system: System) -> Monitor:
     """The daily amount rule, whose alerts join those of the standing rules."""
-    sink, checkpoint = system.alerts.sink(SUSPICIOUS_AMOUNT), system.checkpoint("daily_amount_rule")
-    limits = system.settings.limits
-    stream = partial(detection.daily_amount_stream, system.clean, sink, checkpoint, limits=limits)
+    stream = partial(
+        detection.daily_amount_stream,
+        system.clean,
+        system.alerts.sink(SUSPICIOUS_AMOUNT),
+        system.checkpoint("daily_amount_rule"),
+        limits=system.settings.limits,
+        lateness_days=system.settings.lateness_days,
+    )
     return Monitor(stream, lambda: system.alerts.current().where(F.col("fraud_type") == SUSPICIOUS_AMOUNT))
 
 
@@ -67,7 +73,8 @@ def deviations(system: System) -> Monitor:
 def velocity(system: System) -> Monitor:
     """The ten-minute windows in which a customer was unusually busy."""
     table = tables.VelocityTable(system.table("velocity_windows"))
-    return Monitor(partial(table.stream, system.clean), table.read)
+    limits, days = system.settings.limits, system.settings.lateness_days
+    return Monitor(partial(table.stream, system.clean, limits=limits, lateness_days=days), table.read)
 
 
 def sessions(system: System) -> Monitor:

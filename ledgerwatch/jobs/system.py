@@ -87,7 +87,7 @@ class System:
             self.checkpoint("count_rule"),
             self.settings.paces.count_rule,
             self.settings.limits,
-            self.settings.lateness,
+            self.settings.lateness_days,
         )
         return [count_rule, amount_rule, self.quarantining()]
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.fields import is_blank
-from ledgerwatch.functions.times import DAY, HOUR, MINUTE, epoch_seconds, whole_seconds_between
+from ledgerwatch.functions.times import DAY, HOUR, MINUTE, epoch_seconds, in_utc, whole_seconds_between
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import MAX, MIN, SUM, Timeline, trailing
-from ledgerwatch.operators.transactions import usable
+from ledgerwatch.operators.transactions import usable, watermarked
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.vocabulary import DEPOSIT, OUTFLOW_TYPES
 
@@ -176,16 +176,18 @@ def merge_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def velocity_windows(
-    transactions: DataFrame, limit: int = 10, length: str = "10 minutes", step: str = "5 minutes"
+    transactions: DataFrame, limits: Limits = DEFAULT_LIMITS, lateness_days: float | None = None
 ) -> DataFrame:
-    """The sliding windows in which a customer made more than ``limit`` usable transactions."""
-    windows = transactions.groupBy("customer_id", F.window("txn_time", length, step)).agg(
-        F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount")
+    """The ten-minute windows, one starting every five, with too many of a customer's transactions."""
+    windows = (
+        watermarked(transactions, lateness_days)
+        .groupBy("customer_id", F.window("event_time", "10 minutes", "5 minutes"))
+        .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount"))
     )
-    return windows.where(F.col("transaction_count") > limit).select(
+    return windows.where(F.col("transaction_count") > limits.ten_minute_count).select(
         "customer_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        in_utc(F.col("window.start")).alias("window_start"),
+        in_utc(F.col("window.end")).alias("window_end"),
         "transaction_count",
         "total_amount",
     )

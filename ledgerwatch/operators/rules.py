@@ -121,9 +121,12 @@ def high_count(
     return about_day(busy.withColumn("fraud_type", F.lit(words.HIGH_TRANSACTION_COUNT)))
 
 
-def daily_stats(transactions: DataFrame, **extras: Column) -> DataFrame:
-    """Each customer's figures per day of usable ``transactions``: the base of the daily rules."""
-    return transactions.groupBy("customer_id", "txn_day").agg(
+def daily_stats(transactions: DataFrame, also_by: Sequence[Column] = (), **extras: Column) -> DataFrame:
+    """Each customer's figures per day of usable ``transactions``: the base of the daily rules.
+
+    ``also_by`` is as in `high_count`, and ``extras`` are further aggregates.
+    """
+    return transactions.groupBy("customer_id", "txn_day", *also_by).agg(
         F.count("*").alias("transaction_count"),
         money_sum("amount").alias("total_amount"),
         F.max("amount").alias("max_amount"),

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.conditions import any_of
 from ledgerwatch.functions.fields import date_text, hour_text, is_finite, parse_amount, parse_time
+from ledgerwatch.functions.times import DAY, HOUR, duration, epoch_seconds, whole_seconds_between
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, WIRE
 
+# How far a transaction's time may lie ahead of its arrival and still move a watermark.
+CLOCK_TOLERANCE_SECONDS = HOUR
+
 
 def decode(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace each JSON ``payload`` by the text under its ``keys``; all are null if it is undecodable."""
@@ -71,6 +75,20 @@ def with_time(transactions: DataFrame) -> DataFrame:
     return timed.withColumn("txn_day", F.col("txn_time").cast("date"))
 
 
+def watermarked(transactions: DataFrame, lateness_days: float | None) -> DataFrame:
+    """Add ``txn_time`` as ``event_time``, whose windows a stream forgets after ``lateness_days``.
+
+    With a lateness, messages whose time is invalid or lies ahead of their arrival are left out:
+    a single time in the far future would make every message after it late.
+    """
+    timed = transactions.withColumn("event_time", F.timestamp_seconds(epoch_seconds("txn_time")))
+    if lateness_days is None:
+        return timed
+    ahead = whole_seconds_between(F.col("received_at"), F.col("txn_time"))
+    plausible = timed.where(ahead <= CLOCK_TOLERANCE_SECONDS)
+    return plausible.withWatermark("event_time", duration(lateness_days * DAY))
+
+
 def between_days(records: DataFrame, first: date, last: date) -> DataFrame:
     """The rows with a valid time on the days from ``first`` to ``last``, with ``txn_time``."""
     # Valid times sort like their text, and a filter on the text reaches the scan.

@@ -18,6 +18,7 @@ class Limits:
     amount: float = 100_000_000
     daily_count: int = 100
     daily_total: float = 100_000_000
+    ten_minute_count: int = 10
     history: int = 20
     min_history: int = 10
     deviations: float = 3.0
@@ -88,19 +89,28 @@ class Settings:
     """Everything about one installation but its place.
 
     ``kafka`` and ``alert_database`` are options for Spark's Kafka and JDBC connectors. While they
-    are empty, topics and alerts are kept in folders. ``lateness`` lets the count rule forget old
-    days, and ``records_health`` keeps a table of what every batch did.
+    are empty, topics and alerts are kept in folders. ``records_health`` keeps a table of what
+    every batch did.
+
+    Without ``lateness_days`` no message is too late, which suits the replay of an unordered
+    history, but the streams' state keeps growing. With it, they forget what is older than that.
+    The choice is part of a stream's state, so it must be made before the first start.
     """
 
     limits: Limits = Limits()
     paces: Paces = Paces()
     names: Names = Names()
     partition_by_hour: bool = True
-    lateness: str | None = None
+    lateness_days: float | None = None
     records_health: bool = False
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     alert_database: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        days = self.lateness_days
+        if days is not None and not (isinstance(days, int | float) and days > 0):
+            raise ValueError("lateness_days must be a positive number")
+
 
 def overridden(settings: T, changes: Mapping[str, Any]) -> T:
     """``settings`` with nested ``changes``, such as a parsed TOML file. Unknown names are errors."""

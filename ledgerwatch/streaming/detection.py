@@ -2,20 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwatch import vocabulary as words
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.aggregates import money_sum
-from ledgerwatch.functions.times import HOUR, epoch_seconds, utc_now, whole_seconds_between
+from ledgerwatch.functions.times import utc_now
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.baselines import baseline_deviations
 from ledgerwatch.operators.frames import cached, union_all
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import Timeline, last_rows
-from ledgerwatch.operators.transactions import decode_raw, decode_routed, usable_messages, with_time
+from ledgerwatch.operators.transactions import (
+    decode_raw,
+    decode_routed,
+    usable_messages,
+    watermarked,
+    with_time,
+)
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
 from ledgerwatch.sources.stores import BatchSink, MergingTable, SnapshotTable
@@ -40,9 +46,6 @@ RECENT_AMOUNT = record(MESSAGE_PLACE, received_at=TIME, customer_id=TEXT, amount
 
 ARRIVAL_ORDER = ("received_at", "partition_no", "msg_offset")
 
-# How far a transaction's time may lie ahead of its arrival and still move a watermark.
-CLOCK_TOLERANCE_SECONDS = HOUR
-
 
 def amount_rule_stream(
     clean: Topic,
@@ -62,18 +65,16 @@ def count_rule_stream(
     checkpoint: Folder,
     pace: Pace = LIVE.count_rule,
     limits: Limits = DEFAULT_LIMITS,
-    lateness: str | None = None,
+    lateness_days: float | None = None,
 ) -> Stream:
     """Count each customer's messages per day, and alert in every batch that adds to a busy day.
 
-    By default no message is too late and every day's count is kept, which suits the replay of an
-    unordered history. With a ``lateness`` such as ``"3 days"``, older days are forgotten; their
-    stragglers then no longer count, nor do messages without a valid and plausible time.
+    By default no message is too late and every day's count is kept. With ``lateness_days``, older
+    days are forgotten; their stragglers then no longer count, nor do messages without a valid and
+    plausible time.
     """
-    transactions, day = decode_routed(subscribe(clean, pace)), []
-    if lateness:
-        transactions, day = _watermarked(transactions, lateness), [F.window("event_time", "1 day")]
-    raised = rules.high_count(transactions, limits, clock=utc_now(), also_by=day)
+    transactions = watermarked(with_time(decode_routed(subscribe(clean, pace))), lateness_days)
+    raised = rules.high_count(transactions, limits, clock=utc_now(), also_by=_day_window(lateness_days))
     writer = _never_withdrawn(raised, alerts).outputMode("update")
     return Stream("count_rule", writer, checkpoint, pace, clean)
 
@@ -84,14 +85,16 @@ def daily_amount_stream(
     checkpoint: Folder,
     pace: Pace = LIVE.count_rule,
     limits: Limits = DEFAULT_LIMITS,
+    lateness_days: float | None = None,
 ) -> Stream:
     """Keep an alert standing while a customer's total of the day is above the limit.
 
     Only a day whose positive amounts pass the limit can have had an alert, so all other days are
     left out of the store without looking into it.
     """
+    transactions = watermarked(usable_messages(subscribe(clean, pace)), lateness_days)
     gross = money_sum(F.greatest("amount", F.lit(0.0)))
-    days = rules.daily_stats(usable_messages(subscribe(clean, pace)), gross_amount=gross)
+    days = rules.daily_stats(transactions, _day_window(lateness_days), gross_amount=gross)
     concerned = {words.SUSPICIOUS_AMOUNT: F.col("gross_amount") > limits.daily_total}
     stands = rules.day_breaches(limits)[words.SUSPICIOUS_AMOUNT]
     versions = rules.alerts_on_stats(days, concerned).withColumn("is_withdrawn", ~stands)
@@ -99,9 +102,7 @@ def daily_amount_stream(
     return Stream("daily_amount_rule", writer, checkpoint, pace, clean)
 
 
-def quality_stream(
-    raw: Topic, alerts: BatchSink, checkpoint: Folder, pace: Pace = LIVE.split
-) -> Stream:
+def quality_stream(raw: Topic, alerts: BatchSink, checkpoint: Folder, pace: Pace = LIVE.split) -> Stream:
     """Raise a ``QUALITY_ALERT`` for each raw message and data-quality rule that it breaks."""
     raised = rules.row_alerts(decode_raw(subscribe(raw, pace, skip_lost=True)), words.QUALITY_RULES)
     writer = raised.select(*QUALITY_ALERT.names).writeStream.foreachBatch(alerts.write)
@@ -163,9 +164,6 @@ def _never_withdrawn(raised: DataFrame, alerts: BatchSink) -> DataStreamWriter:
     return raised.withColumn("is_withdrawn", F.lit(False)).writeStream.foreachBatch(alerts.write)
 
 
-def _watermarked(transactions: DataFrame, lateness: str) -> DataFrame:
-    # One time in the far future would otherwise make every message after it late.
-    ahead = whole_seconds_between(F.col("received_at"), F.col("txn_time"))
-    plausible = with_time(transactions).where(ahead <= CLOCK_TOLERANCE_SECONDS)
-    event_time = F.timestamp_seconds(epoch_seconds("txn_time"))
-    return plausible.withColumn("event_time", event_time).withWatermark("event_time", lateness)
+def _day_window(lateness_days: float | None) -> list[Column]:
+    """The grouping key by which a watermark finds the days to forget, if there is one."""
+    return [F.window("event_time", "1 day")] if lateness_days else []

@@ -1,11 +1,13 @@
 """The streams that take transactions in: load, archive, split, quarantine and deduplicate."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.functions.times import DAY, duration, seconds_between
 from ledgerwatch.operators.exports import export_messages
 from ledgerwatch.operators.frames import cached
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, encode, normalize, split
@@ -64,11 +66,17 @@ def quarantine_stream(
     return Stream("quarantine", writer, checkpoint, pace, invalid, register)
 
 
-def dedupe_stream(clean: Topic, unique: Topic, checkpoint: Folder, pace: Pace = LIVE.split) -> Stream:
-    """Pass each transaction with an id on to ``unique`` once, however late its repeats come.
+def dedupe_stream(
+    clean: Topic,
+    unique: Topic,
+    checkpoint: Folder,
+    pace: Pace = LIVE.split,
+    lateness_days: float | None = None,
+) -> Stream:
+    """Pass each transaction with an id on to ``unique`` once.
 
-    ``dropDuplicates`` would shuffle every copy of a transaction to one task. An aggregate merges
-    the copies first, and a transaction is new if its first and last batch are the same one.
+    A repeat is recognised however late it comes, or for at least ``lateness_days`` after the last
+    copy was read. Those days run on the clock, so no transaction is ever dropped for being old.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -78,15 +86,26 @@ def dedupe_stream(clean: Topic, unique: Topic, checkpoint: Folder, pace: Pace =
                 unique.publish(encode(normalize(batch)), _delivery(batch, batch_id))
 
     identified = decode_routed(subscribe(clean, pace)).dropna(subset="transaction_id")
-    first_sightings = (
-        # Adding zero turns -0.0 into 0.0, so that equal amounts are equal keys of the state.
-        identified.withColumns({"amount": F.col("amount") + 0.0, "seen_at": F.current_timestamp()})
-        .groupBy(*CORE_FIELDS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-    )
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(publish)
-    return Stream("dedupe", writer, checkpoint, pace, clean)
+    writer = _first_sightings(identified, lateness_days).writeStream.outputMode("update")
+    return Stream("dedupe", writer.foreachBatch(publish), checkpoint, pace, clean)
+
+
+def _first_sightings(transactions: DataFrame, lateness_days: float | None) -> DataFrame:
+    """The transactions whose first batch is also their latest.
+
+    ``dropDuplicates`` would shuffle every copy of a transaction to one task. An aggregate merges
+    the copies first.
+    """
+    # Adding zero turns -0.0 into 0.0, so that equal amounts are equal keys of the state.
+    seen = transactions.withColumns({"amount": F.col("amount") + 0.0, "seen_at": F.current_timestamp()})
+    keys, is_new = list(CORE_FIELDS), F.min("seen_at") == F.max("seen_at")
+    if lateness_days:
+        # Each moment lies in two of these windows, and the older one looks back far enough.
+        memory = math.ceil(lateness_days * DAY)
+        seen = seen.withWatermark("seen_at", duration(memory))
+        keys.append(F.window("seen_at", duration(2 * memory), duration(memory)))
+        is_new &= seconds_between(F.col("window.start"), F.max("seen_at")) >= memory
+    return seen.groupBy(*keys).agg(is_new.alias("is_new")).where("is_new")
 
 
 def _delivery(batch: DataFrame, batch_id: int) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
-from ledgerwatch.functions.times import EPOCH, moment, seconds_between
+from ledgerwatch.functions.times import EPOCH, duration, moment, seconds_between
 from ledgerwatch.session import preferring
 from ledgerwatch.settings import Pace
 from ledgerwatch.sources.parquet import PARTITIONED_WRITE_SETTINGS
@@ -53,8 +53,7 @@ class Stream:
 
     def start(self) -> StreamingQuery:
         if self.pace.is_live:
-            interval = f"{round(self.pace.interval_seconds * 1000)} milliseconds"
-            writer = self.writer.trigger(processingTime=interval)
+            writer = self.writer.trigger(processingTime=duration(self.pace.interval_seconds))
         else:
             writer = self.writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
@@ -72,8 +71,7 @@ Watcher = Callable[[Stream, list[StreamingQueryProgress]], None]
 def subscribe(topic: Topic, pace: Pace, skip_lost: bool = False) -> DataFrame:
     """The topic as a stream whose progress tells when each batch's messages had arrived."""
     oldest, newest = (
-        seconds_between(moment(EPOCH), extreme("received_at")).cast("double")
-        for extreme in (F.min, F.max)
+        seconds_between(moment(EPOCH), extreme("received_at")).cast("double") for extreme in (F.min, F.max)
     )
     messages = topic.read_stream(pace.max_messages, skip_lost)
     return messages.observe(ARRIVALS, oldest.alias("oldest"), newest.alias("newest"))

@@ -23,9 +23,7 @@ from ledgerwatch.streaming.runner import Stream, subscribe
 TOTALS = record(transaction_count=LONG, total_amount=DOUBLE)
 VELOCITY_WINDOW = record(record(customer_id=TEXT, window_start=TIME, window_end=TIME), TOTALS)
 SESSION = record(record(customer_id=TEXT, session_start=TIME, session_end=TIME), TOTALS)
-CLOSED_DAY = record(
-    record(customer_id=TEXT, txn_day=DATE), TOTALS, late_count=LONG, over_count_limit=FLAG
-)
+CLOSED_DAY = record(record(customer_id=TEXT, txn_day=DATE), TOTALS, late_count=LONG, over_count_limit=FLAG)
 LATE_MESSAGE = record(TRANSACTION, partition_no=LONG, msg_offset=LONG, received_at=TIME)
 TOPIC_MINUTE = record(
     topic_name=TEXT, minute_start=TIME, message_count=LONG, payload_bytes=LONG, undecodable_count=LONG
@@ -55,15 +53,20 @@ class CaseTable(LiveTable):
 
 
 class VelocityTable(LiveTable):
-    """The ten-minute windows in which a customer made more than ``limit`` transactions."""
+    """The ten-minute windows in which a customer made more transactions than the limits allow."""
 
-    def __init__(self, folder: Folder, limit: int = 10) -> None:
+    def __init__(self, folder: Folder) -> None:
         latest = partial(greatest_per_key, keys=["customer_id", "window_start"], order=["batch_id"])
         super().__init__(folder, VELOCITY_WINDOW, latest)
-        self.limit = limit
 
-    def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
-        windows = behaviour.velocity_windows(usable_messages(subscribe(clean, pace)), self.limit)
+    def stream(
+        self,
+        clean: Topic,
+        pace: Pace = LIVE.monitors,
+        limits: Limits = DEFAULT_LIMITS,
+        lateness_days: float | None = None,
+    ) -> Stream:
+        windows = behaviour.velocity_windows(usable_messages(subscribe(clean, pace)), limits, lateness_days)
         writer = windows.writeStream.outputMode("update").foreachBatch(self.write)
         return Stream("velocity", writer, self.checkpoint, pace, clean)
 

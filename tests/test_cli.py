@@ -117,12 +117,12 @@ def test_single_settings_override_the_file_and_once_keeps_only_batch_limits(tmp_
     lines = ["[limits]", "amount = 5", "daily_count = 7", "[paces.split]", "max_messages = 9"]
     lines += ["[kafka]", 'kafka.bootstrap.servers = "broker.invalid:9092"']
     (tmp_path / "bank.toml").write_text("\n".join(lines))
-    single = ["limits.amount=6e7", "lateness=3 days", "alert_database.password=made-up"]
+    single = ["limits.amount=6e7", "lateness_days=3", "alert_database.password=made-up"]
     settings = settings_of("--settings", tmp_path / "bank.toml", "--once", *[f"--set={one}" for one in single])
-    assert (settings.limits.amount, settings.limits.daily_count, settings.lateness) == (6e7, 7, "3 days")
+    assert (settings.limits.amount, settings.limits.daily_count, settings.lateness_days) == (6e7, 7, 3)
     assert (settings.paces.split, settings.paces.archive) == (Pace(None, 9), Pace())
     assert settings.kafka == {"kafka.bootstrap.servers": "broker.invalid:9092"}
-    assert "made-up" not in repr(settings)
+    assert settings.alert_database == {"password": "made-up"} and "made-up" not in repr(settings)
 
 
 @pytest.mark.parametrize(
@@ -132,7 +132,8 @@ def test_single_settings_override_the_file_and_once_keeps_only_batch_limits(tmp_
         ("limits.amount=much", "amount must be a number"),
         ("limits=5", "must be a section"),
         ("paces.split.max_messages=-1", "must not be negative"),
-        ("lateness", "is not NAME=VALUE"),
+        ("lateness_days=3 days", "must be a positive number"),
+        ("lateness_days", "is not NAME=VALUE"),
     ],
 )
 def test_a_bad_setting_is_refused_before_anything_runs(setting, complaint, capsys):

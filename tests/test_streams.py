@@ -2,12 +2,14 @@
 
 import shutil
 from datetime import UTC, datetime
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerwatch import vocabulary as words
+from ledgerwatch.functions.times import DAY
 from ledgerwatch.jobs import monitors
 from ledgerwatch.jobs.system import System
 from ledgerwatch.plans import ingest, live, sql, topics
@@ -109,8 +111,9 @@ def test_counts_survive_restarts_and_only_a_changed_day_is_written_again(folder,
 
 
 def test_with_a_lateness_old_days_are_forgotten_but_not_because_of_a_wild_time(folder, clean):
-    system = system_in(folder, {"clean": clean}, lateness="1 day", records_health=True)
-    for day, times in ((0, [START, "2037-01-01 00:00:00"]), (0, [START] * 2), (9, [after(days=9)]), (9, [START])):
+    system = system_in(folder, {"clean": clean}, lateness_days=1, records_health=True)
+    runs = [(0, [START, "2037-01-01 00:00:00"]), (0, [START] * 2), (9, [after(days=9)]), (9, [START])]
+    for day, times in runs:
         clean.send(*[txn(time=time) for time in times], received_at=after(days=day))
         system.run(system.detecting()[0])
     assert column(system.alerts.current(), "transaction_count") == [3]
@@ -118,6 +121,36 @@ def test_with_a_lateness_old_days_are_forgotten_but_not_because_of_a_wild_time(f
     assert (health[-1].state_rows, sum(batch.dropped_late_rows for batch in health)) == (1, 1)
 
 
+@pytest.mark.parametrize(("make_monitor", "windows"), [(monitors.daily_amounts, 1), (monitors.velocity, 2)])
+def test_with_a_lateness_monitors_keep_old_alerts_but_not_their_state(folder, clean, make_monitor, windows):
+    system = system_in(folder, {"clean": clean}, lateness_days=1, records_health=True)
+    monitor = make_monitor(system)
+    for day, records in ((0, [txn(2e8)] * 11), (9, [txn(time=after(days=9))]), (9, [txn(2e8)])):
+        clean.send(*records, received_at=after(days=day))
+        system.run(monitor.stream(DRAIN))
+    assert column(monitor.read(), "transaction_count") == [11] * windows
+    assert system.health.read().orderBy(F.desc("batch_id")).first().state_rows == windows
+
+
+def test_within_a_lateness_repeats_are_dropped_and_no_transaction_is_too_old(folder, clean):
+    monitor = monitors.unique(system_in(folder, {"clean": clean}, lateness_days=1))
+    for times in ([START, START], [START, "1970-01-01 00:00:00", "no time"]):
+        clean.send(*[txn(time=time) for time in times])
+        run_streams(monitor.stream(DRAIN))
+    assert sorted(column(monitor.read(), "txn_timestamp")) == ["1970-01-01 00:00:00", str(START), "no time"]
+
+
+def test_after_a_lateness_a_transaction_is_no_longer_remembered(folder, clean):
+    system = system_in(folder, {"clean": clean}, lateness_days=1 / DAY, records_health=True)
+    monitor = monitors.unique(system)
+    for pause, amounts in ((0, [1, 2, 3]), (3.1, [1])):
+        sleep(pause)
+        clean.send(*map(txn, amounts))
+        system.run(monitor.stream(DRAIN))
+    assert sorted(column(monitor.read(), "amount")) == [1, 1, 2, 3]
+    assert system.health.read().orderBy(F.desc("batch_id")).first().state_rows == 2
+
+
 @pytest.mark.parametrize("make_stream", [detection.count_rule_stream, detection.daily_amount_stream])
 def test_a_batch_that_is_redone_after_a_failed_write_is_counted_once(folder, clean, make_stream):
     store = system_in(folder, {}).alerts
