@@ -1,7 +1,8 @@
 """What each command does. The first line of a docstring is the command's help text."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.jobs.reporting import publish_reports
 from ledgerwatch.jobs.system import System
 from ledgerwatch.models import fraud
-from ledgerwatch.operators import alerts, cases, messages
+from ledgerwatch.operators import alerts, cases, messages, quality
 from ledgerwatch.operators.exports import export_records
 from ledgerwatch.plans.catalog import named_queries
 from ledgerwatch.session import build_session
@@ -25,6 +26,8 @@ from ledgerwatch.sources.parquet import read_parquet
 from ledgerwatch.sources.tables import read_history
 from ledgerwatch.streaming.tables import CaseTable
 
+TOPICS = ("raw", "clean", "invalid")
+
 
 class Call:
     """One use of the command line. Spark is started when a command first needs it."""
@@ -60,6 +63,11 @@ VIEWS: dict[str, Callable[[System], DataFrame]] = {
     "new-cases": lambda system: cases.as_cases(system.alerts.current()),
     "cases": lambda system: _case_table(system).read(),
     "reconciliation": System.reconcile,
+    "verification": System.verify,
+    "quarantine-reasons": lambda system: quality.quarantine_reasons(system.invalid.read()),
+    "offset-gaps": lambda system: messages.offset_gaps(_messages_of(system, TOPICS)),
+    "key-drift": lambda system: messages.key_drift(system.raw.read()),
+    "ingest-delays": lambda system: messages.ingest_delays(system.raw.read()),
     "health": lambda system: system.health.read(),
 }
 
@@ -107,12 +115,11 @@ def baselines(call: Call) -> None:
 
 def peek(call: Call) -> None:
     """Show the first messages and the size of each partition of the topics."""
-    topics = {name: getattr(call.system, name).read() for name in call.options.topics}
-    call.emit(messages.first_messages(messages.all_messages(topics), call.options.messages))
+    call.emit(messages.first_messages(_messages_of(call.system, call.options.topics), call.options.messages))
 
 
 def show(call: Call) -> None:
-    """Show or export what the streams have stored."""
+    """Show or export what the streams have stored, or a check of it."""
     name = call.options.table
     call.emit(VIEWS[name](call.system) if name in VIEWS else monitors.MONITORS[name](call.system).read())
 
@@ -189,7 +196,12 @@ def score(call: Call) -> None:
 
 def query(call: Call) -> None:
     """Run one of the ready-made queries on a data folder."""
-    call.emit(named_queries()[call.options.name].run(call.spark, call.options.data))
+    named, given = named_queries()[call.options.name], dict(ChainMap(*reversed(call.options.param)))
+    if unknown := given.keys() - (named.defaults.keys() - {"limits"}):
+        raise SystemExit(f"{call.options.name} has no parameter {', '.join(sorted(unknown))}")
+    if "limits" in named.defaults:
+        given["limits"] = call.settings.limits
+    call.emit(named.run(call.spark, call.options.data, **given))
 
 
 def queries(call: Call) -> None:
@@ -198,9 +210,21 @@ def queries(call: Call) -> None:
         print(f"{name:35} {named.purpose}")
 
 
+def describe(call: Call) -> None:
+    """Tell what a ready-made query returns, and which parameters it takes."""
+    named = named_queries()[call.options.name]
+    print(named.description, end="\n\n")
+    for name, default in named.defaults.items():
+        print("--set limits.NAME=VALUE" if name == "limits" else f"--param {name}=VALUE (default: {default})")
+
+
 def _case_table(system: System) -> CaseTable:
     return CaseTable(system.table("cases"))
 
 
+def _messages_of(system: System, topics: Iterable[str]) -> DataFrame:
+    return messages.all_messages({name: getattr(system, name).read() for name in topics})
+
+
 def _exported(call: Call) -> DataFrame:
     return export_records(ExportFiles(call.folder("exports")).read())

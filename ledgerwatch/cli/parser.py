@@ -25,6 +25,8 @@ _ROOT_HELP = "the folder with the system's tables, checkpoints and folder topics
 _EXPORTS_HELP = "a CSV file, or a folder of them"
 _HISTORY_HELP = "a Parquet table of transactions"
 
+_REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails raises, so the process ends with an error."""
@@ -64,6 +66,7 @@ def build_parser() -> ArgumentParser:
     _add_stream_commands(add)
     _add_alert_commands(add)
     _add_archive_commands(add)
+    _add_query_commands(add)
     return parser
 
 
@@ -78,7 +81,7 @@ def _add_stream_commands(add: AddCommand) -> None:
     add(commands.baselines, _root_option).add_argument("history", help=f"{_HISTORY_HELP}, or an archive")
 
     peek = add(commands.peek, _root_option, _result_options)
-    peek.add_argument("topics", nargs="+", choices=["raw", "clean", "invalid"])
+    peek.add_argument("topics", nargs="+", choices=commands.TOPICS)
     peek.add_argument("--messages", type=int, default=10, help="how many of each partition")
 
     add(commands.show, _root_option, _result_options).add_argument("table", choices=commands.VIEWS | MONITORS)
@@ -102,10 +105,14 @@ def _add_alert_commands(add: AddCommand) -> None:
     score.add_argument("--since", type=date.fromisoformat, required=True, help="the first day to score")
     score.add_argument("--labels", help="a Parquet table of verdicts to learn from")
 
-    query = add(commands.query, _result_options)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the queries command")
-    query.add_argument("data", help="the folder with the bank's tables")
+
+def _add_query_commands(add: AddCommand) -> None:
     add(commands.queries)
+    add(commands.describe, _query_argument)
+
+    query = add(commands.query, _query_argument, _result_options)
+    query.add_argument("data", help="the folder with the bank's tables")
+    query.add_argument("--param", type=_setting, help="one parameter, such as last=2025-01-31", **_REPEATABLE)
 
 
 def _add_archive_commands(add: AddCommand) -> None:
@@ -142,16 +149,19 @@ def _archive_argument(command: ArgumentParser) -> None:
     command.add_argument("archive", help="the folder of an archive or a quarantine")
 
 
+def _query_argument(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="name", help="see the queries command")
+
+
 def _result_options(command: ArgumentParser) -> None:
     command.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     command.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
 
 def _settings_options(command: ArgumentParser) -> None:
-    repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     command.add_argument("--settings", type=Path, help="a TOML file of settings")
-    command.add_argument("--set", type=_setting, help="one setting, such as limits.amount=5e7", **repeatable)
-    command.add_argument("--conf", type=_pair, help="one Spark setting", **repeatable)
+    command.add_argument("--set", type=_setting, help="one setting, such as limits.amount=5e7", **_REPEATABLE)
+    command.add_argument("--conf", type=_pair, help="one Spark setting", **_REPEATABLE)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, as an array in the order given."""
     named = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]

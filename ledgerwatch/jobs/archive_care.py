@@ -9,7 +9,7 @@ from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.functions.times import moment
 from ledgerwatch.operators.frames import cached, union_all
 from ledgerwatch.operators.lookup import Lookup
-from ledgerwatch.operators.transactions import has_null, normalize, with_time
+from ledgerwatch.operators.transactions import decode_raw, has_null, normalize, stored_date, with_time
 from ledgerwatch.schemas import EXPORT_RECORD
 from ledgerwatch.session import shuffle_width
 from ledgerwatch.sources.archive import Archive
@@ -41,6 +41,21 @@ def file_stats(archive: Archive) -> DataFrame:
     )
 
 
+def space_saving(archive: Archive, raw_messages: DataFrame) -> DataFrame:
+    """Per date, the bytes of the archive's files against those of the messages that it was made of."""
+    sized = raw_messages.withColumn("payload_bytes", F.octet_length("payload"))
+    sent = decode_raw(sized).select(stored_date(), "payload_bytes")
+    return (
+        union_all([sent, file_stats(archive)])
+        .groupBy("txn_date")
+        .agg(
+            F.zeroifnull(F.sum("payload_bytes")).alias("payload_bytes"),
+            F.zeroifnull(F.sum("total_bytes")).alias("archive_bytes"),
+        )
+        .withColumn("saved_share", 1 - F.try_divide("archive_bytes", "payload_bytes"))
+    )
+
+
 def compact(
     archive: Archive, source: Archive | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[str | None]:

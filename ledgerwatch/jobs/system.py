@@ -8,7 +8,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerwatch.folders import Folder
-from ledgerwatch.operators.quality import reconcile_stages
+from ledgerwatch.operators.quality import compare_stages, reconcile_stages
 from ledgerwatch.operators.transactions import decode_raw, decode_routed
 from ledgerwatch.settings import DEFAULT_SETTINGS, Pace, Settings
 from ledgerwatch.sources.alert_stores import AlertStore, DatabaseAlertStore, FolderAlertStore
@@ -105,8 +105,15 @@ class System:
 
     def reconcile(self) -> DataFrame:
         """Per date, the raw messages against those in the archive and on the two routed topics."""
+        return reconcile_stages(*self._stages())
+
+    def verify(self) -> DataFrame:
+        """Per date, whether the archive and the routed topics hold the raw messages' very values."""
+        return compare_stages(*self._stages())
+
+    def _stages(self) -> list[DataFrame]:
         routed = [decode_routed(topic.read()) for topic in (self.clean, self.invalid)]
-        return reconcile_stages(decode_raw(self.raw.read()), self.archive.read(), *routed)
+        return [decode_raw(self.raw.read()), self.archive.read(), *routed]
 
     def _alert_store(self) -> AlertStore:
         table = self.settings.names.alert_table

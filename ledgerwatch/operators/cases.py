@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwatch import vocabulary as words
-from ledgerwatch.functions.times import moment
+from ledgerwatch.functions.times import HOUR, moment, whole_seconds_between
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.frames import greatest_per_key
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import SUM, Timeline
 from ledgerwatch.operators.transactions import usable
@@ -42,6 +43,22 @@ def as_cases(alerts: DataFrame) -> DataFrame:
     )
 
 
+def daily_evidence(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The usable transactions of every day that breaks a daily rule, with those ``fraud_types``."""
+    days = Lookup(rules.alerted_days(records, limits), "customer_id", "txn_day")
+    return days.attach(usable(records), probed=usable(probe(records))).select(
+        "customer_id",
+        "txn_day",
+        "fraud_types",
+        "transaction_id",
+        "txn_time",
+        "transaction_type",
+        "amount",
+        "merchant",
+        "txn_location",
+    )
+
+
 def current_cases(versions: DataFrame, *columns: str) -> DataFrame:
     """The highest version of each case, with the given ``columns`` or with all."""
     wanted = versions.select("case_id", "version_no", *columns) if columns else versions
@@ -67,6 +84,26 @@ def confirmed_customers(versions: DataFrame) -> DataFrame:
     return confirmed.select(F.col("account_id").alias("customer_id")).distinct()
 
 
+def rule_outcomes(versions: DataFrame) -> DataFrame:
+    """Per rule: how its cases stand, the share of verdicts that confirm it, and how long they took."""
+    status = F.col(STATUS)
+    is_decided = status.isin(words.CONFIRMED, words.DISMISSED)
+    confirmed = F.count_if(status == words.CONFIRMED)
+    hours = F.when(is_decided, whole_seconds_between(F.col("alert_timestamp"), F.col("updated_at")) / HOUR)
+    return (
+        current_cases(versions, "fraud_type", "alert_timestamp", STATUS, "updated_at")
+        .groupBy("fraud_type")
+        .agg(
+            F.count("*").alias("case_count"),
+            F.count_if(status.isin(words.OPEN, words.IN_REVIEW)).alias("waiting_cases"),
+            F.count_if(is_decided).alias("decided_cases"),
+            F.try_divide(confirmed, F.count_if(is_decided)).alias("confirmed_share"),
+            F.avg(hours).alias("mean_hours_to_verdict"),
+            F.max(hours).alias("max_hours_to_verdict"),
+        )
+    )
+
+
 def status_periods(versions: DataFrame) -> DataFrame:
     """Each unbroken run of a case's versions with one status, and from when to when it held."""
     stated = versions.select("case_id", "version_no", STATUS, "updated_at").dropna(subset=STATUS)

@@ -1,4 +1,4 @@
-"""Views of a customer: their risk profile and their account statement."""
+"""Risk profiles of customers and merchants, and each customer's account statement."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.cases import STATUS, current_cases
 from ledgerwatch.operators.frames import union_all
+from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import SUM, Timeline
 from ledgerwatch.operators.transactions import usable
+from ledgerwatch.operators.tuning import verdicts
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.vocabulary import CONFIRMED, DEPOSIT, OUTFLOW_TYPES
 
@@ -52,6 +54,23 @@ def risk_profiles(
     )
 
 
+def merchant_profiles(records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """One row per merchant from its usable transactions and the verdicts on them."""
+    named = records.where(~is_blank("merchant"))
+    return (
+        usable(Lookup(verdicts(labels), "transaction_id").attach(named, "left"))
+        .groupBy("merchant")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            money_sum("amount").alias("total_amount"),
+            F.count_if(rules.is_high_amount(limits)).alias("high_amount_count"),
+            F.count("verdict").alias("judged_count"),
+            F.avg("verdict").alias("fraud_share"),
+        )
+    )
+
+
 def running_balances(records: DataFrame) -> DataFrame:
     """Every usable transaction with the customer's exact balance at the end of its second."""
     amount, kind = F.col("amount"), F.col("transaction_type")

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.aggregates import sum_where
-from ledgerwatch.functions.conditions import any_of
-from ledgerwatch.functions.fields import date_text, is_blank
+from ledgerwatch.functions.conditions import any_of, names_where
+from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.functions.times import EPOCH, moment, seconds_between
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.frames import union_all, union_labelled
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.timeline import MIN, Timeline
-from ledgerwatch.operators.transactions import between_days, decode_routed, has_null, normalize, with_time
+from ledgerwatch.operators.transactions import (
+    between_days,
+    decode_routed,
+    has_null,
+    normalize,
+    stored_date,
+    with_time,
+)
 from ledgerwatch.schemas import CORE_FIELDS
 from ledgerwatch.vocabulary import TRANSACTION_TYPES
 
@@ -65,6 +72,20 @@ def scorecard(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reasons(invalid_messages: DataFrame) -> DataFrame:
+    """Per day of arrival, the invalid messages by the list of core fields that they lack."""
+    null_fields = names_where({name: F.col(name).isNull() for name in CORE_FIELDS})
+    return (
+        decode_routed(invalid_messages)
+        .groupBy(F.col("received_at").cast("date").alias("received_day"), null_fields.alias("null_fields"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
 def resolve_quarantined(invalid_messages: DataFrame, clean_messages: DataFrame) -> DataFrame:
     """For each invalid message, the first clean one with its transaction id that is not earlier."""
     # Running backwards in time, the smallest correction so far is the next one to arrive.
@@ -98,13 +119,10 @@ def resolve_quarantined(invalid_messages: DataFrame, clean_messages: DataFrame)
     )
 
 
-def reconcile_stages(
-    raw: DataFrame, archived: DataFrame, clean: DataFrame, invalid: DataFrame
-) -> DataFrame:
+def reconcile_stages(raw: DataFrame, archived: DataFrame, clean: DataFrame, invalid: DataFrame) -> DataFrame:
     """Per date, the rows at each stage, and the ``surplus`` of the two routes over the input."""
     stages = {"raw": raw, "archived": archived, "clean": clean, "invalid": invalid}
-    txn_date = F.nullif(date_text("txn_timestamp"), F.lit("")).alias("txn_date")
-    dates = union_labelled({name: rows.select(txn_date) for name, rows in stages.items()}, "stage")
+    dates = union_labelled({name: rows.select(stored_date()) for name, rows in stages.items()}, "stage")
     counts = dates.groupBy("txn_date").agg(
         *[F.count_if(F.col("stage") == name).alias(f"{name}_count") for name in stages]
     )
@@ -112,6 +130,28 @@ def reconcile_stages(
     return counts.withColumn("surplus", routed - F.col("raw_count"))
 
 
+def compare_stages(raw: DataFrame, archived: DataFrame, clean: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Per date, whether the archive and the two routes hold the raw transactions unchanged.
+
+    Each stage is summed up by a hash of its rows' core fields, so no row is shuffled.
+    """
+    stages = {"raw": raw, "archive": archived, "routes": clean.unionByName(invalid)}
+    # A hash skips nulls, so each field goes in behind its name.
+    fields = [part for name in CORE_FIELDS for part in (F.lit(name), F.col(name))]
+    checksum = F.xxhash64(*fields).cast("decimal(28,0)").alias("checksum")
+    hashed = {name: normalize(rows).select(stored_date(), checksum) for name, rows in stages.items()}
+    sums = {name: F.sum(F.when(F.col("stage") == name, F.col("checksum"))) for name in stages}
+    return (
+        union_labelled(hashed, "stage")
+        .groupBy("txn_date")
+        .agg(
+            F.count_if(F.col("stage") == "raw").alias("raw_count"),
+            sums["archive"].eqNullSafe(sums["raw"]).alias("archive_agrees"),
+            sums["routes"].eqNullSafe(sums["raw"]).alias("routes_agree"),
+        )
+    )
+
+
 def reconcile_exports(history: DataFrame, exported: DataFrame, first: date, last: date) -> DataFrame:
     """The transaction ids of the period on whose records the history and the exports disagree."""
     sides = {"history": history.select(*CORE_FIELDS), "export": exported.select(*CORE_FIELDS)}

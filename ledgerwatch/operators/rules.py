@@ -45,9 +45,7 @@ def detect(
     return union_all(part.select(*ALERT_DETAIL.names, "alert_level") for part in alerts)
 
 
-def row_alerts(
-    records: DataFrame, rules: Sequence[str], limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def row_alerts(records: DataFrame, rules: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One alert per record and rule that it breaks, among the amount and data-quality rules."""
     breaks = {
         words.HIGH_AMOUNT: lambda: ~has_null() & is_high_amount(limits),
@@ -144,6 +142,13 @@ def day_breaches(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     }
 
 
+def alerted_days(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The customer-days of usable records that break a daily rule, with those ``fraud_types``."""
+    breaches = day_breaches(limits)
+    days = daily_stats(usable(records)).where(any_of(breaches.values()))
+    return days.select("customer_id", "txn_day", names_where(breaches).alias("fraud_types"))
+
+
 def alerts_on_stats(stats: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """One alert per row of `daily_stats` and rule whose condition it meets."""
     alerted = one_row_per_match(stats, "fraud_type", conditions)
@@ -157,9 +162,7 @@ def suspicious_amount(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     return alerts_on_stats(daily_stats(usable(records)), {rule: day_breaches(limits)[rule]})
 
 
-def day_alerts(
-    records: DataFrame, rules: Sequence[str], limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def day_alerts(records: DataFrame, rules: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The alerts of `high_count` and `suspicious_amount` from one aggregation.
 
     The count rule sees all clean transactions of a date, the amount rule only the usable ones.

@@ -58,6 +58,11 @@ def normalize(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_date() -> Column:
+    """``txn_date`` as an archive gives it back, which has null in place of the empty text."""
+    return F.nullif(date_text("txn_timestamp"), F.lit("")).alias("txn_date")
+
+
 def has_null(required: Sequence[str] = CORE_FIELDS) -> Column:
     """Whether a transaction fails validation. Empty text, odd values and repeats all pass."""
     return any_of(F.col(name).isNull() for name in required)

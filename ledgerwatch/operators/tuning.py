@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import vocabulary as words
-from ledgerwatch.functions.aggregates import money_sum
-from ledgerwatch.functions.conditions import any_of
+from ledgerwatch.functions.aggregates import money_sum, sum_where
+from ledgerwatch.functions.conditions import names_where
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.quality import distinct_records
@@ -62,23 +62,16 @@ def threshold_sweep(
     return customers.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def precision_recall(
-    records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def precision_recall(records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """How the three threshold rules fare against the verdicts, counted in transaction ids."""
-    breaches = rules.day_breaches(limits)
-    alerted_days = (
-        rules.daily_stats(usable(records))
-        .where(any_of(breaches.values()))
-        .select("customer_id", "txn_day", *[flag.alias(rule) for rule, flag in breaches.items()])
-    )
+    flags = {rule: F.array_contains("fraud_types", rule) for rule in words.DAILY_RULES}
+    flags[words.HIGH_AMOUNT] = rules.is_high_amount(limits)
     labelled = usable(Lookup(verdicts(labels), "transaction_id").attach(records))
     judged = (
-        Lookup(alerted_days, "customer_id", "txn_day")
+        Lookup(rules.alerted_days(records, limits), "customer_id", "txn_day")
         .attach(labelled, "left", probed=usable(probe(records)))
-        .withColumn(words.HIGH_AMOUNT, rules.is_high_amount(limits))
         .groupBy("transaction_id", "verdict")
-        .agg(*[(F.count_if(rule) > 0).alias(rule) for rule in words.HIGH_LEVEL_RULES])
+        .agg(*[(F.count_if(flag) > 0).alias(rule) for rule, flag in flags.items()])
     )
 
     def scores(rule: str) -> Column:
@@ -97,6 +90,46 @@ def precision_recall(
     return judged.agg(by_rule.alias("by_rule")).select(F.inline("by_rule"))
 
 
+def rule_overlap(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The customer-days and their transactions by the set of threshold rules that they break."""
+    breaches = {words.HIGH_AMOUNT: F.col("max_amount") > limits.amount, **rules.day_breaches(limits)}
+    return (
+        rules.daily_stats(usable(records))
+        .groupBy(names_where(breaches).alias("fraud_types"))
+        .agg(F.count("*").alias("day_count"), F.sum("transaction_count").alias("transaction_count"))
+    )
+
+
+def amount_drift(records: DataFrame) -> DataFrame:
+    """Per transaction type and week, the population stability index against the week before.
+
+    Amounts fall into bands of half a power of ten, with one band for all below 1. A week without
+    a predecessor has no index.
+    """
+    band = F.when(F.col("amount") >= 1, F.rint(2 * F.log10("amount"))).alias("band")
+    is_own = F.col("week") == F.col("week_start")
+    paired = (
+        usable(records)
+        .groupBy("transaction_type", F.trunc("txn_day", "week").alias("week"), band)
+        .count()
+        .withColumn("week_start", F.explode(F.array("week", F.date_add("week", 7))))
+        .groupBy("transaction_type", "week_start", "band")
+        .agg(sum_where(is_own, "count").alias("now"), sum_where(~is_own, "count").alias("before"))
+    )
+    week = Window.partitionBy("transaction_type", "week_start")
+    # Half a transaction more in every band keeps an empty one from making the index infinite.
+    now, before = ((F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(week) for side in ("now", "before"))
+    return (
+        paired.withColumn("shift", (now - before) * F.log(now / before))
+        .groupBy("transaction_type", "week_start")
+        .agg(
+            F.sum("now").alias("transaction_count"),
+            F.when(F.sum("before") > 0, F.sum("shift")).alias("stability_index"),
+        )
+        .where(F.col("transaction_count") > 0)
+    )
+
+
 def repeat_inflated(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The daily alerts that would not exist had every transaction been delivered only once."""
 

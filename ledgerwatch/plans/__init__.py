@@ -1,7 +1,11 @@
 """Ready-made queries over the bank's data folder.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stores anything
-does so in a new folder under ``spark.checkpoint.dir`` and returns what it stored, read back.
-Where SQL can state the result, the constant beside the function does so for DuckDB, and the
-tests compare the two.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame; the figures in its docstring
+are the defaults of its further parameters. One that stores anything does so in a new folder under
+``spark.checkpoint.dir`` and returns what it stored, read back. Where SQL can state the result,
+the constant beside the function does so for DuckDB, and the tests compare the two.
+
+Transactions are *clean* if no core field is null and the amount is a number, and *usable* if that
+number is also finite and the time is valid. Unless a query says otherwise, repeated rows count,
+text is matched exactly, and currencies are not converted.
 """

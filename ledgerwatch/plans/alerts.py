@@ -14,7 +14,10 @@ VOLUMES_LAST = date(2024, 9, 30)
 
 
 def store_alerts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the alerts sorted by time and rule, so that a report on a period skips most files."""
+    """Store the alerts sorted by time and rule, so that a report on a period skips most files.
+
+    The files cover ranges that do not overlap. The table is returned with every row of the log.
+    """
     return stored(alerts.sorted_by_time(read_table(spark, data_dir, "alert_log")), "sorted_alerts")
 
 
@@ -22,7 +25,11 @@ STORE_ALERTS_SORTED_SQL = "SELECT * EXCLUDE (batch_id) FROM alert_log"
 
 
 def replace_alert_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest version of each alert as a table; the log stays as the audit trail."""
+    """Store the latest version of each alert as a table; the log stays as the audit trail.
+
+    Rows of the log are versions of one alert if rule, customer, transaction and day agree. The
+    highest batch wins, and ``version_count`` tells how many there were.
+    """
     return stored(alerts.latest_versions(read_table(spark, data_dir, "alert_log")), "current_alerts")
 
 
@@ -37,7 +44,11 @@ QUALIFY row_number() OVER (
 
 
 def alert_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many alerts each rule wrote in each batch, and how many of them were new."""
+    """Show how many alerts each rule wrote in each batch, and how many of them were new.
+
+    An alert is new in the first batch that wrote it, so a replay shows as batches that write much
+    and add nothing. ``written_so_far`` is the rule's running total.
+    """
     return alerts.batch_audit(read_table(spark, data_dir, "alert_log"))
 
 
@@ -56,7 +67,11 @@ GROUP BY fraud_type, batch_id
 def alert_volume_spikes(
     spark: SparkSession, data_dir: str, first: date = VOLUMES_FIRST, last: date = VOLUMES_LAST
 ) -> DataFrame:
-    """Follow each rule's daily alerts, and flag days far above the four weeks before."""
+    """Follow each rule's daily alerts, and flag days far above the four weeks before.
+
+    Every day from ``first`` to ``last`` has a row, also without alerts. Its ``baseline`` is the
+    daily mean of the 28 days before, and a spike is more than twice that.
+    """
     return alerts.volume_spikes(read_table(spark, data_dir, "alert_log"), first, last)
 
 

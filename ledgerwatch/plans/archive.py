@@ -29,7 +29,11 @@ AUDIT_END = datetime(2024, 11, 8, 9)
 def register_and_repair_archive(
     spark: SparkSession, data_dir: str, second_load_from: str = SECOND_LOAD_FROM
 ) -> DataFrame:
-    """Register an archive as a table, load later dates behind its back, repair it and count."""
+    """Register an archive as a table, load later dates behind its back, repair it and count.
+
+    A catalog does not notice partitions that are written straight into a table's folder. The rows
+    and null amounts per date are read through the table's name, so they show that it sees all.
+    """
     transactions = normalize(read_table(spark, data_dir, "bank_transactions"))
     is_later = (F.col("txn_date") >= second_load_from).eqNullSafe(True)
     archive = Archive(scratch_folder(spark, "repaired_archive"), BY_DATE)
@@ -54,7 +58,11 @@ FROM history GROUP BY 1
 
 
 def reload_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the history, replace the days that the exports carry, and sum up each date."""
+    """Archive the history, replace the days that the exports carry, and sum up each date.
+
+    A date is replaced as a whole, so a rerun changes nothing, and the files of other dates are not
+    touched. Exported records without a valid time are set aside.
+    """
     # Each row names the export that it came from, which tells a reloaded date from the others.
     traced = record(TRANSACTION, file_name=TEXT)
     work = scratch_folder(spark, "reload")
@@ -85,7 +93,11 @@ FROM (FROM fresh UNION ALL FROM kept) GROUP BY ALL
 
 
 def upsert_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per transaction of the history, and merge the exports' records into it."""
+    """Store one row per transaction of the history, and merge the exports' records into it.
+
+    The last valid record of an id wins, in the order of files and lines. ``origin`` tells whether a
+    row is still that of the history, was updated or was inserted.
+    """
     ledger = Ledger(scratch_folder(spark, "ledger"))
     ledger.load_history(read_table(spark, data_dir, "bank_transactions"))
     ledger.merge(export_records(read_table(spark, data_dir, "csv_lines")))
@@ -112,14 +124,33 @@ FROM fixes
 
 
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw topic by date and hour, and count each partition's rows, files and bytes."""
+    """Archive the raw topic by date and hour, and count each partition's rows, files and bytes.
+
+    Many files with few rows mean that the partition should be compacted.
+    """
     archive = Archive(scratch_folder(spark, "file_stats"))
     archive.append(normalize(decode_raw(read_table(spark, data_dir, "raw_messages"))))
     return archive_care.file_stats(archive)
 
 
+def archive_space_saving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw topic, and show per date how much smaller the files are than the messages.
+
+    This sizes the storage that a retention period needs. Each file has a fixed overhead, so
+    ``saved_share`` is negative for a date with only a few rows.
+    """
+    messages = read_table(spark, data_dir, "raw_messages")
+    archive = Archive(scratch_folder(spark, "space_saving"))
+    archive.append(normalize(decode_raw(messages)))
+    return archive_care.space_saving(archive, messages)
+
+
 def compact_archive_files(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Archive the raw topic in several appends, compact the files, and return the result."""
+    """Archive the raw topic in several appends, compact the files, and return the result.
+
+    Every append leaves small files, which slow readers down. Compaction gives a partition one file
+    per started 128 MB and keeps its rows as they are.
+    """
     messages = read_table(spark, data_dir, "raw_messages")
     archive = Archive(scratch_folder(spark, "compaction"))
     instalment = instalment_number(messages, "received_at", appends)
@@ -135,7 +166,11 @@ COMPACT_ARCHIVE_FILES_SQL = f"WITH {sql.RAW} SELECT {sql.AS_ARCHIVED} FROM raw"
 def archive_audit_extract(
     spark: SparkSession, data_dir: str, start: datetime = AUDIT_START, end: datetime = AUDIT_END
 ) -> DataFrame:
-    """Archive the history by date, and give auditors every transaction of a time range."""
+    """Archive the history by date, and give auditors every transaction of a time range.
+
+    The range runs from ``start`` until before ``end``, and only its days are read. Repeats and
+    invalid rows are part of the extract; the latter are marked with ``has_null``.
+    """
     archive = Archive(scratch_folder(spark, "audit"), BY_DATE)
     archive.append(normalize(read_table(spark, data_dir, "bank_transactions")))
     return archive_care.audit_extract(archive, start, end)
@@ -149,7 +184,10 @@ WHERE txn_time >= TIMESTAMP '{AUDIT_START}' AND txn_time < TIMESTAMP '{AUDIT_END
 
 
 def preview_archive_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history into an archive and a quarantine, and show ten rows and the size of each."""
+    """Load the history into an archive and a quarantine, and show ten rows and the size of each.
+
+    This is the quick look after a load. The rows shown are whichever Spark reads first.
+    """
     transactions = normalize(read_table(spark, data_dir, "bank_transactions"))
     contents = {"archive": transactions, "quarantine": transactions.where(has_null())}
     work = scratch_folder(spark, "preview")

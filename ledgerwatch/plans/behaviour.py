@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import behaviour
 from ledgerwatch.plans import sql
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table
 
 
-def rolling_day_count_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch more than 100 transactions in any 24 hours, also across midnight."""
-    return behaviour.rolling_day_counts(read_table(spark, data_dir, "bank_transactions"))
+def rolling_day_count_alerts(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Catch more than 100 transactions in any 24 hours, also across midnight.
+
+    The daily rule misses a burst that midnight cuts in two. One row per customer and day with a
+    breach gives its first moment, the highest rolling count and the calendar day's own count.
+    """
+    return behaviour.rolling_day_counts(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 ROLLING_DAY_COUNT_ALERTS_SQL = f"""
@@ -25,9 +32,13 @@ FROM counted GROUP BY ALL HAVING peak_count > 100
 """
 
 
-def just_under_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch three or more amounts just under the limit within 72 hours."""
-    return behaviour.just_under_limit(read_table(spark, data_dir, "bank_transactions"))
+def just_under_limit_alerts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Catch three or more amounts just under the limit within 72 hours.
+
+    Splitting a payment is the plain way around the amount rule. Amounts from 90% of the limit up to
+    it count, and each moment that completes such a run gives one row.
+    """
+    return behaviour.just_under_limit(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 JUST_UNDER_LIMIT_ALERTS_SQL = f"""
@@ -43,9 +54,13 @@ QUALIFY transaction_count >= 3
 """
 
 
-def quick_outflow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a large deposit that leaves the account again within the hour."""
-    return behaviour.quick_outflows(read_table(spark, data_dir, "bank_transactions"))
+def quick_outflow_alerts(spark: SparkSession, data_dir: str, min_deposit: float = 10_000_000) -> DataFrame:
+    """Catch a large deposit that leaves the account again within the hour.
+
+    Each withdrawal or transfer is set against the customer's latest deposit. It alerts if that was
+    at least ``min_deposit`` and it takes out between nine tenths and all of it.
+    """
+    return behaviour.quick_outflows(read_table(spark, data_dir, "bank_transactions"), min_deposit)
 
 
 QUICK_OUTFLOW_ALERTS_SQL = f"""
@@ -67,9 +82,13 @@ WHERE deposit_amount >= 1e7 AND gap_seconds <= 3600
 """
 
 
-def location_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch an account that is used in two towns within ten minutes."""
-    return behaviour.location_changes(read_table(spark, data_dir, "bank_transactions"))
+def location_change_alerts(spark: SparkSession, data_dir: str, within_seconds: int = 600) -> DataFrame:
+    """Catch an account that is used in two towns within ten minutes.
+
+    Each usable transaction with a location is compared with the customer's previous one. Towns are
+    matched without regard to case or padding.
+    """
+    return behaviour.location_changes(read_table(spark, data_dir, "bank_transactions"), within_seconds)
 
 
 LOCATION_CHANGE_ALERTS_SQL = f"""
@@ -85,9 +104,13 @@ QUALIFY town <> previous_town AND gap_seconds <= 600
 """
 
 
-def dormant_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch an account that wakes after 30 days of silence, with what it moved in the first day."""
-    return behaviour.dormant_accounts(read_table(spark, data_dir, "bank_transactions"))
+def dormant_account_alerts(spark: SparkSession, data_dir: str, idle_days: int = 30) -> DataFrame:
+    """Catch an account that wakes after 30 days of silence, with what it moved in the first day.
+
+    One row per return gives the length of the silence and the number and total of the usable
+    transactions in the next 24 hours. A new customer's first transaction is no return.
+    """
+    return behaviour.dormant_accounts(read_table(spark, data_dir, "bank_transactions"), idle_days)
 
 
 DORMANT_ACCOUNT_ALERTS_SQL = f"""

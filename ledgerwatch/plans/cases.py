@@ -8,7 +8,7 @@ from ledgerwatch.folders import scratch_folder
 from ledgerwatch.operators import cases
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import stored
-from ledgerwatch.settings import DRAIN
+from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, Limits
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming.replay import replay
 from ledgerwatch.streaming.runner import run_streams
@@ -19,9 +19,13 @@ BACKLOG_FIRST = date(2024, 7, 1)
 BACKLOG_LAST = date(2024, 10, 31)
 
 
-def open_cases_from_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an open case for each rule hit in the history."""
-    return stored(cases.open_cases(read_table(spark, data_dir, "bank_transactions")), "open_cases")
+def open_cases_from_alerts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Store an open case for each rule hit in the history.
+
+    Usable transactions are checked one by one for high and negative amounts, and per customer and
+    day for their count and total. Each case carries the number and sum of its transactions.
+    """
+    return stored(cases.open_cases(read_table(spark, data_dir, "bank_transactions"), limits), "open_cases")
 
 
 OPEN_CASES_FROM_ALERTS_SQL = f"""
@@ -41,8 +45,29 @@ FROM hits
 """
 
 
+def daily_alert_evidence(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """List the transactions behind every daily alert, for those who investigate it.
+
+    A daily alert names no transaction. This gives each usable transaction of such a customer-day
+    once, with the ``fraud_types`` that the day broke.
+    """
+    return cases.daily_evidence(read_table(spark, data_dir, "bank_transactions"), limits)
+
+
+DAILY_ALERT_EVIDENCE_SQL = f"""
+WITH {sql.CUSTOMER_DAYS},
+alerted AS (SELECT customer_id, txn_day, {sql.names_where(sql.DAILY_RULES)} AS fraud_types FROM days)
+SELECT alerted.*, transaction_id, txn_time, transaction_type, amount, merchant, txn_location
+FROM usable JOIN alerted USING (customer_id, txn_day) WHERE len(fraud_types) > 0
+"""
+
+
 def stream_upsert_cases(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Stream the case versions into a table in which each case's highest version stands."""
+    """Stream the case versions into a table in which each case's highest version stands.
+
+    The versions arrive in several ``batches``, with a restart between them. One that comes late or
+    twice changes nothing, and closed cases stay in the table.
+    """
     work = scratch_folder(spark, "cases")
     table, feed = CaseTable(work / "cases"), work / "feed"
     for _ in replay(read_table(spark, data_dir, "case_versions"), "updated_at", feed, batches):
@@ -54,9 +79,12 @@ def stream_upsert_cases(spark: SparkSession, data_dir: str, batches: int = 3) ->
 STREAM_UPSERT_CASES_SQL = f"WITH {sql.CURRENT_CASES} SELECT * FROM cases"
 
 
-def latest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten most recently alerted cases in their current state."""
-    return cases.latest_cases(read_table(spark, data_dir, "case_versions"))
+def latest_cases(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Show the ten most recently alerted cases in their current state.
+
+    The current state is the highest version as a whole. Cases without an alert time come last.
+    """
+    return cases.latest_cases(read_table(spark, data_dir, "case_versions"), k)
 
 
 LATEST_CASES_SQL = f"""
@@ -67,7 +95,11 @@ ORDER BY alert_timestamp DESC NULLS LAST, case_id LIMIT 10
 
 
 def recent_case_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """List the cases alerted in the last seven days, the largest total first."""
+    """List the cases alerted in the last seven days, the largest total first.
+
+    The period starts at midnight seven days before ``as_of`` and has no end. Cases are shown in
+    their current state, whatever their status.
+    """
     return cases.recent_cases(read_table(spark, data_dir, "case_versions"), as_of)
 
 
@@ -79,7 +111,11 @@ WHERE alert_timestamp >= DATE '{REPORT_DATE}' - 7 ORDER BY total_amount DESC NUL
 
 
 def case_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each case's audit history: which status it had from when to when."""
+    """Build each case's audit history: which status it had from when to when.
+
+    Consecutive versions with one status form a period, which lasts until the next begins; the last
+    has no ``valid_to``. Versions without a status are passed over.
+    """
     return cases.status_periods(read_table(spark, data_dir, "case_versions"))
 
 
@@ -100,7 +136,11 @@ WINDOW runs AS (PARTITION BY case_id ORDER BY version_no)
 def daily_case_backlog(
     spark: SparkSession, data_dir: str, first: date = BACKLOG_FIRST, last: date = BACKLOG_LAST
 ) -> DataFrame:
-    """Show per day and rule how many cases were waiting, and how long the oldest had waited."""
+    """Show per day and rule how many cases were waiting, and how long the oldest had waited.
+
+    A case waits if the highest version known by the end of the day is OPEN or IN_REVIEW, so a
+    reopened one waits again. Its age counts from its earliest update.
+    """
     return cases.daily_backlog(read_table(spark, data_dir, "case_versions"), first, last)
 
 
@@ -117,3 +157,27 @@ SELECT report_day, fraud_type, count(*) FILTER (investigation_status = 'OPEN') A
     max(report_day - opened_on) AS oldest_days
 FROM states WHERE investigation_status IN ('OPEN', 'IN_REVIEW') GROUP BY ALL
 """
+
+
+def rule_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per rule how its cases stand, how often they are confirmed and how long that takes.
+
+    A rule with a low ``confirmed_share`` wastes the investigators' time. The time to a verdict runs
+    from the alert to the current version of a confirmed or dismissed case.
+    """
+    return cases.rule_outcomes(read_table(spark, data_dir, "case_versions"))
+
+
+RULE_CASE_OUTCOMES_SQL = f"""
+WITH {sql.CURRENT_CASES},
+timed AS (
+    SELECT *, investigation_status IN ('CONFIRMED', 'DISMISSED') AS is_decided,
+        if(is_decided, trunc(epoch(updated_at - alert_timestamp)) / 3600, NULL) AS took
+    FROM cases)
+SELECT fraud_type, count(*) AS case_count,
+    count(*) FILTER (investigation_status IN ('OPEN', 'IN_REVIEW')) AS waiting_cases,
+    count(*) FILTER (is_decided) AS decided_cases,
+    avg((investigation_status = 'CONFIRMED')::INT) FILTER (is_decided) AS confirmed_share,
+    avg(took) AS mean_hours_to_verdict, max(took) AS max_hours_to_verdict
+FROM timed GROUP BY fraud_type
+"""

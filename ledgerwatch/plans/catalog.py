@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerwatch.plans import (
     alerts,
@@ -41,15 +41,28 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class NamedQuery:
-    run: Callable[[SparkSession, str], DataFrame]
-    purpose: str
+    run: Callable[..., DataFrame]
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        return inspect.getdoc(self.run) or ""
+
+    @property
+    def purpose(self) -> str:
+        return self.description.partition("\n")[0]
+
+    @property
+    def defaults(self) -> dict[str, object]:
+        """The parameters after the session and the data folder, with their default values."""
+        _, _, *further = inspect.signature(self.run).parameters.values()
+        return {parameter.name: parameter.default for parameter in further}
+
 
 def named_queries() -> dict[str, NamedQuery]:
     """Every public function of the query modules, with its SQL if it has any."""
     return {
-        name: NamedQuery(value, inspect.getdoc(value), getattr(module, f"{name.upper()}_SQL", None))
+        name: NamedQuery(value, getattr(module, f"{name.upper()}_SQL", None))
         for module in _MODULES
         for name, value in vars(module).items()
         if inspect.isfunction(value) and inspect.getmodule(value) is module and name[0] != "_"

@@ -1,18 +1,24 @@
-"""Customers: their profiles, balances, usual amounts and connections."""
+"""Customers and merchants: profiles, balances, usual amounts and connections."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import baselines, customers, networks
 from ledgerwatch.plans import sql
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table
 
 
-def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give risk managers one row per customer from transactions, alerts and case outcomes."""
+def customer_risk_profile(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Give risk managers one row per customer from transactions, alerts and case outcomes.
+
+    A customer appears if any of the three knows their id, and has zeros for the others. Blank ids
+    are left out, and cases count in their current state.
+    """
     return customers.risk_profiles(
         read_table(spark, data_dir, "bank_transactions"),
         read_table(spark, data_dir, "alert_log"),
         read_table(spark, data_dir, "case_versions"),
+        limits,
     )
 
 
@@ -36,8 +42,31 @@ WHERE NOT {sql.blank("customer_id")}
 """
 
 
+def merchant_risk_profile(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Give risk managers one row per merchant, with its volume, high amounts and share of fraud.
+
+    ``fraud_share`` is taken among the ``judged_count`` usable transactions whose id has a verdict,
+    and is null if there are none.
+    """
+    history = read_table(spark, data_dir, "bank_transactions")
+    return customers.merchant_profiles(history, read_table(spark, data_dir, "fraud_labels"), limits)
+
+
+MERCHANT_RISK_PROFILE_SQL = f"""
+WITH {sql.USABLE}, {sql.VERDICTS}
+SELECT merchant, count(*) AS transaction_count, count(DISTINCT customer_id) AS customer_count,
+    fsum(amount) AS total_amount, count(*) FILTER (amount > 1e8) AS high_amount_count,
+    count(verdict) AS judged_count, avg(verdict) AS fraud_share
+FROM usable LEFT JOIN verdicts USING (transaction_id) WHERE NOT {sql.blank("merchant")} GROUP BY merchant
+"""
+
+
 def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce every customer's complete history with a running net balance, for compliance."""
+    """Produce every customer's complete history with a running net balance, for compliance.
+
+    Deposits add, withdrawals and transfers subtract, and other types change nothing. Balances start
+    at zero and are exact to the cent; transactions of one second show the same balance.
+    """
     return customers.running_balances(read_table(spark, data_dir, "bank_transactions"))
 
 
@@ -53,9 +82,15 @@ SELECT *, sum(net_change) OVER (PARTITION BY customer_id ORDER BY txn_time) AS b
 """
 
 
-def trimmed_customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each customer's usual amount without outliers, so that old fraud cannot hide new."""
-    return baselines.trimmed_baselines(read_table(spark, data_dir, "bank_transactions"))
+def trimmed_customer_baselines(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Find each customer's usual amount without outliers, so that old fraud cannot hide new.
+
+    For customers with at least ten usable amounts, up to ten passes each drop the amounts that lie
+    over three standard deviations from the mean of those still kept.
+    """
+    return baselines.trimmed_baselines(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 _TRIMMING_PASS_SQL = """
@@ -76,9 +111,13 @@ FROM kept_10 GROUP BY customer_id, all_count
 """
 
 
-def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rings: customers linked by high amounts at the same merchant in the same hour."""
-    return networks.linked_groups(read_table(spark, data_dir, "bank_transactions"))
+def linked_customer_groups(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Find rings: customers linked by high amounts at the same merchant in the same hour.
+
+    A group holds everyone whom a chain of such links connects, and is named after its lowest
+    customer id. Customers without a link are left out.
+    """
+    return networks.linked_groups(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 LINKED_CUSTOMER_GROUPS_SQL = f"""
@@ -100,7 +139,11 @@ FROM (SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY ALL)
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread risk from customers with confirmed fraud to others who use the same merchants."""
+    """Spread risk from customers with confirmed fraud to others who use the same merchants.
+
+    Scores from 0 to 1 pass from customers to their merchants and back, for ten steps. Each time a
+    customer takes 85% from their merchants and 15% from their own verdict.
+    """
     return networks.propagate_risk(
         read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "case_versions")
     )

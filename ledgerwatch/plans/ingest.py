@@ -9,12 +9,17 @@ from ledgerwatch.operators.transactions import decode_raw, decode_routed, has_nu
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import monitored, scratch_system
 from ledgerwatch.schemas import CORE_FIELDS, TRANSACTION
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table, recorded_exports
 
 
-def csv_to_alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system on the CSV exports and report each rule's share of the alerts."""
-    system = scratch_system(spark, data_dir)
+def csv_to_alert_share(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Run the whole system on the CSV exports and report each rule's share of the alerts.
+
+    Every record is published, archived and validated, and then either quarantined or checked by the
+    amount and the count rule. The report is made from the alerts that the rules stored.
+    """
+    system = scratch_system(spark, data_dir, limits=limits)
     system.run_all(recorded_exports(spark, data_dir))
     return reports.type_share(system.alerts.current())
 
@@ -31,7 +36,11 @@ alerts AS (
 
 
 def load_csv_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every record of the CSV exports to the raw topic, and return the topic's records."""
+    """Publish every record of the CSV exports to the raw topic, and return the topic's records.
+
+    Each file is read by its own header, and nothing is trimmed or converted. An empty cell stays
+    empty, while a cell that the line or the header lacks comes back as null.
+    """
     system = scratch_system(spark, data_dir)
     system.run(system.loading(recorded_exports(spark, data_dir)))
     return decode_raw(system.raw.read()).select(*CORE_FIELDS)
@@ -41,7 +50,11 @@ LOAD_CSV_TO_RAW_TOPIC_SQL = f"WITH {sql.EXPORTED} SELECT {sql.CORE} FROM export_
 
 
 def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw topic into the archive by date and hour, and return the catalog's table."""
+    """Stream the raw topic into the archive by date and hour, and return the catalog's table.
+
+    The archive is the complete record of what arrived: invalid and repeated messages each get a row,
+    and an undecodable one gets a row of nulls.
+    """
     system = scratch_system(spark, data_dir, "raw")
     system.run(system.archiving())
     return spark.table(system.settings.names.archive_table)
@@ -51,7 +64,11 @@ ARCHIVE_RAW_STREAM_SQL = f"WITH {sql.RAW} SELECT {sql.AS_ARCHIVED} FROM raw"
 
 
 def split_clean_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each raw message to the clean or the invalid topic, and return both topics."""
+    """Route each raw message to the clean or the invalid topic, and return both topics.
+
+    A message is invalid if a core field is null once its amount has been read as a number. The
+    ``route`` column tells from which topic a row was read back.
+    """
     system = scratch_system(spark, data_dir, "raw")
     system.run(system.splitting())
     routed = union_labelled({"clean": system.clean.read(), "invalid": system.invalid.read()}, "route")
@@ -65,7 +82,11 @@ SELECT if({sql.IS_CLEAN}, 'clean', 'invalid') AS route, {sql.CORE}, txn_date, tx
 
 
 def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the stored history as the splitter would, flagging the rows that fail validation."""
+    """Type the stored history as the splitter would, flagging the rows that fail validation.
+
+    This is the batch form of the split: one row per transaction, with ``has_null`` where the stream
+    would have sent it to the invalid topic.
+    """
     transactions = normalize(read_table(spark, data_dir, "bank_transactions"))
     return transactions.select(*TRANSACTION.names, has_null().alias("has_null"))
 
@@ -76,7 +97,11 @@ WITH {sql.HISTORY} SELECT {sql.CORE}, txn_date, txn_hour, NOT {sql.IS_CLEAN} AS
 
 
 def quarantine_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the invalid topic into the quarantine, and return the catalog's table."""
+    """Stream the invalid topic into the quarantine, and return the catalog's table.
+
+    Each message gives one row, filed under its own date and hour so that investigators can find it.
+    Only rows without a time share the default partition.
+    """
     system = scratch_system(spark, data_dir, "invalid")
     system.run(system.quarantining())
     return spark.table(system.settings.names.quarantine_table)
@@ -86,7 +111,11 @@ QUARANTINE_INVALID_STREAM_SQL = f"WITH {sql.INVALID} SELECT {sql.AS_ARCHIVED} FR
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each transaction of the clean topic on once, and return what was passed on."""
+    """Pass each transaction of the clean topic on once, and return what was passed on.
+
+    Redeliveries would inflate the daily rules. Messages are repeats if all core fields agree,
+    amounts by value; sharing an id is not enough. Messages without an id are left out.
+    """
     return monitored(scratch_system(spark, data_dir, "clean"), monitors.unique)
 
 
@@ -96,7 +125,11 @@ WITH {sql.CLEAN} SELECT DISTINCT {sql.CORE} FROM clean WHERE transaction_id IS N
 
 
 def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and split the raw topic, and count per date that no stage lost or added anything."""
+    """Archive and split the raw topic, and count per date that no stage lost or added anything.
+
+    Each stage is counted from what it stored. All is well if ``archived_count`` equals ``raw_count``
+    and ``surplus``, the routed messages beyond the raw ones, is 0.
+    """
     system = scratch_system(spark, data_dir, "raw")
     system.run(system.archiving(), system.splitting())
     return system.reconcile()
@@ -109,3 +142,21 @@ SELECT nullif(txn_date, '') AS txn_date, count(*) AS raw_count, count(*) AS arch
     count(*) FILTER (NOT {sql.IS_CLEAN}) AS invalid_count, 0::BIGINT AS surplus
 FROM raw GROUP BY 1
 """
+
+
+def verify_stage_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and split the raw topic, and check per date that no stage changed a value.
+
+    Counts cannot show a field that was lost on the way, so this compares checksums of the core
+    fields. All is well if ``archive_agrees`` and ``routes_agree`` are true.
+    """
+    system = scratch_system(spark, data_dir, "raw")
+    system.run(system.archiving(), system.splitting())
+    return system.verify()
+
+
+VERIFY_STAGE_CONTENTS_SQL = f"""
+WITH {sql.RAW}
+SELECT nullif(txn_date, '') AS txn_date, count(*) AS raw_count, true AS archive_agrees, true AS routes_agree
+FROM raw GROUP BY 1
+"""

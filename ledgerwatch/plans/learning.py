@@ -10,6 +10,7 @@ from ledgerwatch.models.forecast import forecast_volumes
 from ledgerwatch.models.fraud import train_and_score
 from ledgerwatch.models.segments import customer_segments
 from ledgerwatch.models.unusual_days import unusual_days
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table
 
 SCORE_TRANSACTIONS_SINCE = date(2024, 12, 1)
@@ -19,38 +20,58 @@ FORECAST_FROM_LAST = date(2024, 9, 2)
 
 
 def learn_fraud_scores(
-    spark: SparkSession, data_dir: str, since: date = SCORE_TRANSACTIONS_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    since: date = SCORE_TRANSACTIONS_SINCE,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Learn from the verdicts on earlier transactions to score later ones for fraud."""
+    """Learn from the verdicts on earlier transactions to score later ones for fraud.
+
+    Each transaction id seen on or after ``since`` gets a probability from a logistic regression on
+    how it departs from its customer's habits. No verdict on those ids is used. The model is saved.
+    """
     history = read_table(spark, data_dir, "bank_transactions")
     labels = read_table(spark, data_dir, "fraud_labels")
-    return train_and_score(history, labels, since, scratch_folder(spark, "fraud_model"))
+    return train_and_score(history, labels, since, scratch_folder(spark, "fraud_model"), limits)
 
 
-def learn_unusual_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what a normal customer-day looks like, and score how far each departs from it."""
+def learn_unusual_customer_days(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Learn what a normal customer-day looks like, and score how far each departs from it.
+
+    Large amounts, bursts, night hours and other towns raise ``anomaly_score`` by how rare they are.
+    Verdicts play no part in it; ``day_verdict`` is there only to judge the score by.
+    """
     return unusual_days(
-        read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "fraud_labels")
+        read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "fraud_labels"), limits
     )
 
 
-def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers into five segments by their behaviour."""
-    return customer_segments(read_table(spark, data_dir, "bank_transactions"))
+def learn_customer_segments(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Group the customers into five segments by their behaviour.
 
+    A customer can then be judged against their peers. Those with at least ten usable transactions
+    are clustered by activity, typical amount, and their shares of high amounts and deposits.
+    """
+    return customer_segments(read_table(spark, data_dir, "bank_transactions"), limits=limits)
 
-def learn_case_priority(
-    spark: SparkSession, data_dir: str, since: datetime = SCORE_CASES_SINCE
-) -> DataFrame:
-    """Learn from closed cases which new ones will be confirmed, so that those are taken first."""
+
+def learn_case_priority(spark: SparkSession, data_dir: str, since: datetime = SCORE_CASES_SINCE) -> DataFrame:
+    """Learn from closed cases which new ones will be confirmed, so that those are taken first.
+
+    Each case alerted at or after ``since`` gets a probability from its first version alone. The
+    model learns from the outcomes of the cases alerted before.
+    """
     return case_priorities(read_table(spark, data_dir, "case_versions"), since)
 
 
 def forecast_alert_volume(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = FORECAST_FROM_FIRST,
-    last: date = FORECAST_FROM_LAST,
+    spark: SparkSession, data_dir: str, first: date = FORECAST_FROM_FIRST, last: date = FORECAST_FROM_LAST
 ) -> DataFrame:
-    """Forecast each rule's daily alerts for four weeks, to plan the investigators' workload."""
+    """Forecast each rule's daily alerts for four weeks, to plan the investigators' workload.
+
+    A trend and a weekly pattern are learned from the days ``first`` to ``last``, and no others, and
+    carried on over the 28 days after them.
+    """
     return forecast_volumes(read_table(spark, data_dir, "alert_log"), first, last)

@@ -8,15 +8,21 @@ from ledgerwatch.jobs import monitors
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import monitored, monitored_in_instalments, scratch_system
 from ledgerwatch.schemas import ALERT
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.alert_stores import FolderAlertStore
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming import drills
 from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
 
-def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fraud job, which quarantines and applies both rules, and return the stored alerts."""
-    system = scratch_system(spark, data_dir, "clean", "invalid")
+def detect_fraud_stream(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Run the fraud job, which quarantines and applies both rules, and return the stored alerts.
+
+    Each clean message above the amount limit gives a HIGH_AMOUNT alert. Each customer and date with
+    too many messages gives one HIGH_TRANSACTION_COUNT alert, which later batches replace and which
+    shows the processing time. Invalid messages go to the quarantine and raise nothing.
+    """
+    system = scratch_system(spark, data_dir, "clean", "invalid", limits=limits)
     system.run(*system.detecting())
     return system.alerts.current().drop("total_amount")
 
@@ -35,9 +41,15 @@ GROUP BY customer_id, txn_date HAVING count(*) > 100
 """
 
 
-def resume_count_rule_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the count rule halfway through the clean topic, resume it, and return its alerts."""
-    alerts = _count_alerts_after_runs(spark, data_dir, runs=2).current()
+def resume_count_rule_after_stop(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Stop the count rule halfway through the clean topic, resume it, and return its alerts.
+
+    This rehearses a deployment or an outage. Running counts are kept in the checkpoint, so the
+    alerts are those of a run that was never stopped.
+    """
+    alerts = _count_alerts_after_runs(spark, data_dir, runs=2, limits=limits).current()
     return alerts.select("customer_id", "txn_date", "fraud_type", "transaction_count")
 
 
@@ -49,17 +61,29 @@ GROUP BY customer_id, txn_date HAVING count(*) > 100
 """
 
 
-def stream_count_alert_updates(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Return every version of every count alert: one for each batch that added to a busy day."""
-    versions = _count_alerts_after_runs(spark, data_dir, batches).log()
+def stream_count_alert_updates(
+    spark: SparkSession, data_dir: str, batches: int = 4, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Return every version of every count alert: one for each batch that added to a busy day.
+
+    This is the audit trail behind the current alerts. Each version has the count so far, its
+    ``batch_id`` and that batch's processing time.
+    """
+    versions = _count_alerts_after_runs(spark, data_dir, batches, limits).log()
     return versions.select(*ALERT.names, "txn_date", "transaction_count", "batch_id")
 
 
-def deliver_alerts_after_sink_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the high-amount alerts although a write fails on the way, and return the store."""
+def deliver_alerts_after_sink_failure(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Deliver the high-amount alerts although a write fails on the way, and return the store.
+
+    This rehearses an outage of the alert store: a batch fails after its rows were written, and the
+    job is started again. The store ends up with exactly one alert per message above the limit.
+    """
     work = scratch_folder(spark, "sink_failure")
     store, messages = FolderAlertStore(work / "alerts"), read_table(spark, data_dir, "clean_messages")
-    drills.fail_and_restart(messages, store.sink(HIGH_AMOUNT), work)
+    drills.fail_and_restart(messages, store.sink(HIGH_AMOUNT), work, limits=limits)
     return store.current().select(*ALERT.names)
 
 
@@ -72,7 +96,11 @@ FROM clean WHERE amount > 1e8
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise data-quality alerts from the raw topic, each pointing to its message."""
+    """Raise data-quality alerts from the raw topic, each pointing to its message.
+
+    A message gets one alert for each of MISSING_FIELD, INVALID_TYPE and NEGATIVE_AMOUNT that
+    applies. The raw topic is read because splitting discards the text of a bad amount.
+    """
     return monitored(scratch_system(spark, data_dir, "raw"), monitors.quality).drop("batch_id")
 
 
@@ -84,9 +112,15 @@ FROM raw
 """
 
 
-def stream_daily_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the daily amount rule live, and return the alerts that no reversal has withdrawn."""
-    return monitored_in_instalments(spark, data_dir, monitors.daily_amounts).select(
+def stream_daily_amount_alerts(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Apply the daily amount rule live, and return the alerts that no reversal has withdrawn.
+
+    An alert stands while the customer's signed total of the day is above the limit, and follows that
+    total as messages come. The stream is stopped and resumed once on the way.
+    """
+    return monitored_in_instalments(spark, data_dir, monitors.daily_amounts, limits=limits).select(
         "customer_id",
         F.col("txn_date").cast("date").alias("txn_day"),
         "fraud_type",
@@ -104,9 +138,13 @@ FROM live GROUP BY customer_id, txn_day HAVING total_amount > 1e8
 """
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close each customer's day after a day of grace, setting later messages aside."""
-    return monitored(scratch_system(spark, data_dir, "clean"), monitors.daily_close)
+def stream_daily_close(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Close each customer's day after a day of grace, setting later messages aside.
+
+    Totals that were reported must not change afterwards. A message that arrives 48 hours or more
+    after its day began adds only to ``late_count`` and is kept in a table of late messages.
+    """
+    return monitored(scratch_system(spark, data_dir, "clean", limits=limits), monitors.daily_close)
 
 
 STREAM_DAILY_CLOSE_SQL = f"""
@@ -119,9 +157,15 @@ GROUP BY customer_id, txn_day
 """
 
 
-def stream_pattern_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on amounts that deviate sharply from the customer's most recently received ones."""
-    return monitored_in_instalments(spark, data_dir, monitors.patterns).drop("batch_id")
+def stream_pattern_anomalies(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Alert on amounts that deviate sharply from the customer's most recently received ones.
+
+    This is the pattern rule in order of arrival instead of transaction time. The stream is stopped
+    and resumed once on the way, and each customer's last twenty amounts carry over.
+    """
+    return monitored_in_instalments(spark, data_dir, monitors.patterns, limits=limits).drop("batch_id")
 
 
 STREAM_PATTERN_ANOMALIES_SQL = f"""
@@ -132,9 +176,13 @@ FROM {sql.deviating("live", "received_at, partition_no, msg_offset")}
 """
 
 
-def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on customers with more than ten transactions in ten minutes."""
-    return monitored(scratch_system(spark, data_dir, "clean"), monitors.velocity)
+def stream_velocity_windows(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Alert on customers with more than ten transactions in ten minutes.
+
+    This notices a burst long before the daily count does. A window of transaction time starts every
+    five minutes, and overlapping windows each give a row.
+    """
+    return monitored(scratch_system(spark, data_dir, "clean", limits=limits), monitors.velocity)
 
 
 STREAM_VELOCITY_WINDOWS_SQL = f"""
@@ -149,7 +197,11 @@ GROUP BY customer_id, window_start HAVING count(*) > 10
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each customer's live transactions into spells of activity."""
+    """Group each customer's live transactions into spells of activity.
+
+    Investigators then see a burst as one event. A pause of over 30 minutes in transaction time ends
+    a session, and a late message may extend one or join two.
+    """
     return monitored(scratch_system(spark, data_dir, "clean"), monitors.sessions)
 
 
@@ -168,9 +220,15 @@ FROM numbered GROUP BY customer_id, spell
 """
 
 
-def stream_baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check live transactions against each customer's usual amounts in the stored history."""
-    system = scratch_system(spark, data_dir, "clean")
+def stream_baseline_deviations(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Check live transactions against each customer's usual amounts in the stored history.
+
+    A message alerts, with its ``z_score``, if its amount lies over three standard deviations from
+    the customer's mean. Customers with fewer than ten stored amounts, or only equal ones, never do.
+    """
+    system = scratch_system(spark, data_dir, "clean", limits=limits)
     monitors.store_baselines(system, read_table(spark, data_dir, "bank_transactions"))
     return monitored(system, monitors.deviations).drop("batch_id")
 

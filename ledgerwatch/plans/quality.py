@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import quality, rules
 from ledgerwatch.operators.exports import export_records
 from ledgerwatch.plans import sql
-from ledgerwatch.schemas import ALERT
+from ledgerwatch.schemas import ALERT, CORE_FIELDS
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.vocabulary import NEGATIVE_AMOUNT
 
@@ -17,7 +17,11 @@ OVERLAP_LAST = date(2024, 12, 23)
 
 
 def missing_field_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each transaction that lacks a required field."""
+    """Alert on each transaction that lacks a required field.
+
+    ``missing_fields`` names the core fields that are null, empty or only spaces. This is stricter
+    than validation, which lets empty text pass.
+    """
     alerts = rules.missing_field_alerts(read_table(spark, data_dir, "bank_transactions"))
     return alerts.select(*ALERT.names, "alert_level", "missing_fields")
 
@@ -32,7 +36,11 @@ FROM history WHERE {sql.HAS_BLANK}
 
 
 def invalid_type_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each transaction whose amount or time is there but cannot be read."""
+    """Alert on each transaction whose amount or time is there but cannot be read.
+
+    ``bad_fields`` names an amount that is no finite number and a time that is not valid. Both are
+    shown as they were written, so that the producer can be told.
+    """
     return rules.invalid_type_alerts(read_table(spark, data_dir, "bank_transactions")).select(
         "transaction_id",
         "customer_id",
@@ -54,7 +62,10 @@ FROM history WHERE {sql.BAD_AMOUNT} OR {sql.BAD_TIME}
 
 
 def negative_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each transaction with a negative amount."""
+    """Alert on each transaction with a negative amount.
+
+    Invalid transactions are checked too. Neither negative zero nor NaN is below zero.
+    """
     alerts = rules.row_alerts(read_table(spark, data_dir, "bank_transactions"), [NEGATIVE_AMOUNT])
     return alerts.select(*ALERT.names, "alert_level")
 
@@ -68,7 +79,11 @@ FROM history WHERE amount < 0
 
 
 def daily_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how many transactions fail validation and which defects occur."""
+    """Show per day how many transactions fail validation and which defects occur.
+
+    It also counts what validation lets through: blank fields, negative amounts, unknown types and
+    repeats. A row may have several defects. Rows without a valid time share a null day.
+    """
     return quality.scorecard(read_table(spark, data_dir, "bank_transactions"))
 
 
@@ -87,7 +102,11 @@ FROM history GROUP BY txn_day
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse redelivered transactions, and flag ids that stand for different ones."""
+    """Collapse redelivered transactions, and flag ids that stand for different ones.
+
+    Rows are ``copies`` of each other if their core fields are the same text. Different rows with one
+    id are all kept and marked with ``id_conflict``, unless that id is blank.
+    """
     return quality.deduplicate(read_table(spark, data_dir, "bank_transactions"))
 
 
@@ -99,7 +118,11 @@ FROM (SELECT {sql.CORE}, count(*) AS copies FROM bank_transactions GROUP BY ALL)
 
 
 def resolve_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which invalid messages were later corrected and which still need investigation."""
+    """Tell which invalid messages were later corrected and which still need investigation.
+
+    A correction is the first clean message with the same transaction id that did not arrive earlier.
+    ``resolution`` is corrected, open, or no_id where there is nothing to match by.
+    """
     return quality.resolve_quarantined(
         read_table(spark, data_dir, "invalid_messages"), read_table(spark, data_dir, "clean_messages")
     )
@@ -123,7 +146,11 @@ QUALIFY row_number() OVER (
 def reconcile_exports_with_history(
     spark: SparkSession, data_dir: str, first: date = OVERLAP_FIRST, last: date = OVERLAP_LAST
 ) -> DataFrame:
-    """List the transactions on which the CSV exports and the stored history disagree."""
+    """List the transactions on which the CSV exports and the stored history disagree.
+
+    For the days from ``first`` to ``last``, an id's distinct records on both sides are compared as
+    text. The ``finding`` is only_history, only_export or changed; repeats alone are no finding.
+    """
     history = read_table(spark, data_dir, "bank_transactions")
     exported = export_records(read_table(spark, data_dir, "csv_lines"))
     return quality.reconcile_exports(history, exported, first, last)
@@ -145,3 +172,21 @@ SELECT transaction_id,
 FROM used GROUP BY transaction_id
 HAVING count(DISTINCT row(is_export, fields)) < 2 * count(DISTINCT fields)
 """
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day why messages failed validation, so that the commonest cause is fixed first.
+
+    Messages are grouped by ``null_fields``, the core fields that they lack. An unreadable amount is
+    one of those, and an undecodable message lacks all six.
+    """
+    return quality.quarantine_reasons(read_table(spark, data_dir, "invalid_messages"))
+
+
+QUARANTINE_REASONS_SQL = f"""
+WITH {sql.INVALID}
+SELECT received_at::DATE AS received_day,
+    {sql.names_where({name: name + " IS NULL" for name in CORE_FIELDS})} AS null_fields,
+    count(*) AS message_count, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM invalid GROUP BY ALL
+"""

@@ -10,16 +10,23 @@ from ledgerwatch.sources.tables import read_table
 
 
 def alert_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many alerts each rule raised, and its percentage of all alerts."""
+    """Report how many alerts each rule raised, and its percentage of all alerts.
+
+    Every row of the log counts, repeats too. Percentages have two decimals, with halves going to
+    even, and the busiest rule comes first.
+    """
     return reports.type_share(read_table(spark, data_dir, "alert_log"))
 
 
 ALERT_TYPE_SHARE_SQL = sql.type_share("alert_log")
 
 
-def top_alerted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten customers with the most alerts, and the rules that they broke."""
-    return reports.top_customers(read_table(spark, data_dir, "alert_log"))
+def top_alerted_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Report the ten customers with the most alerts, and the rules that they broke.
+
+    Among customers with equally many alerts, the lower id comes first.
+    """
+    return reports.top_customers(read_table(spark, data_dir, "alert_log"), k)
 
 
 TOP_ALERTED_CUSTOMERS_SQL = """
@@ -28,9 +35,12 @@ FROM alert_log GROUP BY ALL ORDER BY alert_count DESC, customer_id LIMIT 10
 """
 
 
-def high_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the high-amount alerts per million, for the fifteen highest millions."""
-    return reports.amount_histogram(read_table(spark, data_dir, "alert_log"))
+def high_amount_histogram(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Report the high-amount alerts per million, for the fifteen highest millions.
+
+    An amount counts under the nearest million, and a half goes to the even one.
+    """
+    return reports.amount_histogram(read_table(spark, data_dir, "alert_log"), k)
 
 
 HIGH_AMOUNT_HISTOGRAM_SQL = """
@@ -41,7 +51,10 @@ FROM alert_log WHERE fraud_type = 'HIGH_AMOUNT' GROUP BY ALL ORDER BY amount_mil
 
 
 def alert_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the number and mean amount of alerts by transaction type and rule."""
+    """Report the number and mean amount of alerts by transaction type and rule.
+
+    Alerts on a whole day appear under the type MULTIPLE_TXNS. The largest group comes first.
+    """
     return reports.type_breakdown(read_table(spark, data_dir, "alert_log"))
 
 
@@ -51,9 +64,12 @@ FROM alert_log GROUP BY ALL ORDER BY alert_count DESC, transaction_type, fraud_t
 """
 
 
-def multi_rule_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten most alerted customers among those hit by both live rules."""
-    return reports.multi_rule_customers(read_table(spark, data_dir, "alert_log"))
+def multi_rule_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Report the ten most alerted customers among those hit by both live rules.
+
+    Each rule's alerts are counted apart, beside the total by which the customers are ranked.
+    """
+    return reports.multi_rule_customers(read_table(spark, data_dir, "alert_log"), k)
 
 
 MULTI_RULE_CUSTOMERS_SQL = """
@@ -66,12 +82,19 @@ ORDER BY total_alerts DESC, customer_id LIMIT 10
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the alerts in one row, with an estimate of the alerted customers."""
+    """Sum up the alerts in one row, with an estimate of the alerted customers.
+
+    The estimate is usually within 2%, and the other figures are exact. The mean amount includes the
+    zeros of daily alerts.
+    """
     return reports.summary(read_table(spark, data_dir, "alert_log"))
 
 
 def alert_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the alerts in one row, with the exact number of alerted customers."""
+    """Sum up the alerts in one row, with the exact number of alerted customers.
+
+    This suits figures that are filed, at the price of shuffling every customer id.
+    """
     return reports.summary(read_table(spark, data_dir, "alert_log"), exact=True)
 
 
@@ -82,9 +105,13 @@ FROM alert_log
 """
 
 
-def daily_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the alerts per day and rule for the most recent days."""
-    return reports.daily_trend(read_table(spark, data_dir, "alert_log"))
+def daily_alert_trend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Report the alerts per day and rule for the most recent days.
+
+    The ten newest counts are shown. Alerts without a time are left out, and those whose time starts
+    with no real date come last.
+    """
+    return reports.daily_trend(read_table(spark, data_dir, "alert_log"), k)
 
 
 DAILY_ALERT_TREND_SQL = f"""
@@ -95,7 +122,11 @@ ORDER BY alert_date DESC NULLS LAST, daily_count DESC, fraud_type LIMIT 10
 
 
 def publish_alert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all seven standing reports in one run, and return the size of each."""
+    """Save all seven standing reports in one run, and return the size of each.
+
+    All are made from the same state of the alert table and appear together as a new edition, so
+    readers never see a mix of two runs.
+    """
     return publish_reports(read_table(spark, data_dir, "alert_log"), scratch_folder(spark, "reports"))
 
 

@@ -1,5 +1,7 @@
 """The fraud rules, applied to the stored history."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.folders import scratch_folder
@@ -7,13 +9,21 @@ from ledgerwatch.jobs.backfill import backfill, store_alerts
 from ledgerwatch.operators import alerts, configured, rules
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.plans import sql
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.vocabulary import ALL_RULES
+
 
+def backfill_alerts_from_history(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Validate the history, quarantine what fails, and store the alerts of both live rules.
 
-def backfill_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the history, quarantine what fails, and store the alerts of both live rules."""
+    The alerts are those that the streams would have raised. A count alert shows its day's latest
+    transaction time instead of the clock, so that reruns agree.
+    """
     history = read_table(spark, data_dir, "bank_transactions")
-    return backfill(history, scratch_folder(spark, "backfill")).drop("total_amount")
+    return backfill(history, scratch_folder(spark, "backfill"), limits=limits).drop("total_amount")
 
 
 BACKFILL_ALERTS_FROM_HISTORY_SQL = f"""
@@ -30,16 +40,26 @@ FROM clean GROUP BY customer_id, txn_date HAVING count(*) > 100
 
 
 def customer_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each customer's figures per day, on which the daily rules rest."""
+    """Compute each customer's figures per day, on which the daily rules rest.
+
+    These are the number, signed total and greatest amount of the day's usable transactions, and the
+    times of the first and the last.
+    """
     return rules.daily_stats(usable(read_table(spark, data_dir, "bank_transactions")))
 
 
 CUSTOMER_DAILY_STATS_SQL = f"WITH {sql.CUSTOMER_DAYS} SELECT * FROM days"
 
 
-def suspicious_daily_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on customers who move more than 100 million in one day."""
-    return rules.suspicious_amount(read_table(spark, data_dir, "bank_transactions")).select(
+def suspicious_daily_amount_alerts(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Alert on customers who move more than 100 million in one day.
+
+    Usable amounts add up with their signs, so several modest ones can raise an alert and a reversal
+    on the same day can prevent one.
+    """
+    return rules.suspicious_amount(read_table(spark, data_dir, "bank_transactions"), limits).select(
         "customer_id",
         "txn_day",
         "fraud_type",
@@ -58,9 +78,13 @@ FROM days WHERE total_amount > 1e8
 """
 
 
-def pattern_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on amounts that deviate sharply from the same customer's last twenty."""
-    return rules.pattern_anomalies(read_table(spark, data_dir, "bank_transactions")).select(
+def pattern_anomaly_alerts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Alert on amounts that deviate sharply from the same customer's last twenty.
+
+    An amount is unusual if it lies over three standard deviations from the mean of the usable ones
+    just before it, given at least ten that are not all equal. Ties in time go by id and amount.
+    """
+    return rules.pattern_anomalies(read_table(spark, data_dir, "bank_transactions"), limits).select(
         "transaction_id",
         "customer_id",
         "amount",
@@ -80,7 +104,11 @@ FROM {sql.deviating("usable", "txn_time, transaction_id, amount")}
 
 
 def configured_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rules in the settings table, so that they can change without new code."""
+    """Apply the rules in the settings table, so that they can change without new code.
+
+    A rule sets a threshold on the amount, the daily count or the daily total of usable transactions,
+    of one type or of all. Enabled rules that cannot be applied are logged and skipped.
+    """
     return configured.configured_alerts(
         read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "fraud_rules")
     )
@@ -103,10 +131,16 @@ HAVING metric_value > threshold
 """
 
 
-def detect_all_rule_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all seven rules into one alert table, and count each rule's alerts and customers."""
+def detect_all_rule_families(
+    spark: SparkSession, data_dir: str, chosen: Collection[str] = ALL_RULES, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Run all seven rules into one alert table, and count each rule's alerts and customers.
+
+    The data-quality rules see every row, the amount and the count rule the clean ones, and the daily
+    amount and the pattern rule the usable ones.
+    """
     history = read_table(spark, data_dir, "bank_transactions")
-    return alerts.rule_totals(store_alerts(history, scratch_folder(spark, "all_rules")))
+    return alerts.rule_totals(store_alerts(history, scratch_folder(spark, "all_rules"), chosen, limits))
 
 
 DETECT_ALL_RULE_FAMILIES_SQL = f"""

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.folders import scratch_folder
 from ledgerwatch.jobs.monitors import Monitor
 from ledgerwatch.jobs.system import System
-from ledgerwatch.settings import DRAIN, DRAIN_ALL, Names, Settings
+from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, DRAIN_ALL, Limits, Names, Settings
 from ledgerwatch.sources.stores import SnapshotTable
 from ledgerwatch.sources.tables import read_table, recorded_topic
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.replay import replay
 
 
-def scratch_system(spark: SparkSession, data_dir: str, *recorded: str) -> System:
+def scratch_system(
+    spark: SparkSession, data_dir: str, *recorded: str, limits: Limits = DEFAULT_LIMITS
+) -> System:
     """A system whose streams drain and end, with a folder and catalog names of its own.
 
     The topics named as ``recorded``, among raw, clean and invalid, are those of the data folder.
@@ -22,7 +24,7 @@ def scratch_system(spark: SparkSession, data_dir: str, *recorded: str) -> System
     root = scratch_folder(spark, "system")
     names = Names(archive_table=f"{root.name}_archive", quarantine_table=f"{root.name}_quarantine")
     topics = {name: recorded_topic(spark, data_dir, f"{name}_messages") for name in recorded}
-    return System(root, Settings(paces=DRAIN_ALL, names=names), **topics)
+    return System(root, Settings(limits, DRAIN_ALL, names), **topics)
 
 
 def monitored(system: System, make_monitor: Callable[[System], Monitor]) -> DataFrame:
@@ -33,12 +35,16 @@ def monitored(system: System, make_monitor: Callable[[System], Monitor]) -> Data
 
 
 def monitored_in_instalments(
-    spark: SparkSession, data_dir: str, make_monitor: Callable[[System], Monitor], instalments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    make_monitor: Callable[[System], Monitor],
+    instalments: int = 2,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The same for a clean topic that fills over time, with the stream stopped in between."""
     root = scratch_folder(spark, "system")
     feed = FolderTopic(root / "feed")
-    system = System(root, clean=feed)
+    system = System(root, Settings(limits), clean=feed)
     monitor = make_monitor(system)
     for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, instalments):
         system.run(monitor.stream(DRAIN))

@@ -27,6 +27,7 @@ QUALITY_RULES = {
     "INVALID_TYPE": f"{BAD_AMOUNT} OR {BAD_TIME}",
     "NEGATIVE_AMOUNT": "amount < 0",
 }
+DAILY_RULES = {"HIGH_TRANSACTION_COUNT": "transaction_count > 100", "SUSPICIOUS_AMOUNT": "total_amount > 1e8"}
 
 ALERT_DATE = r"""CASE WHEN regexp_matches(fraud_timestamp, '^\d{4}-\d\d-\d\d')
     AND fraud_timestamp NOT LIKE '0000%' THEN try_cast(left(fraud_timestamp, 10) AS DATE) END"""

@@ -12,7 +12,10 @@ from ledgerwatch.streaming.runner import run_streams
 
 
 def peek_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first ten messages and the size of every partition of every topic."""
+    """Show the first ten messages and the size of every partition of every topic.
+
+    Payloads are shown as text and not parsed, so that broken ones can be seen as they are.
+    """
     return messages.first_messages(_all_messages(spark, data_dir))
 
 
@@ -26,7 +29,11 @@ QUALIFY row_number() OVER (PARTITION BY topic_name, partition_no ORDER BY msg_of
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offsets that are missing from each topic, since streams carry on past them."""
+    """List the offsets that are missing from each topic, since streams carry on past them.
+
+    One row is one run of missing offsets. The arrival times of the messages on either side tell when
+    the loss happened.
+    """
     return messages.offset_gaps(_all_messages(spark, data_dir))
 
 
@@ -42,7 +49,11 @@ QUALIFY missing_count > 0
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that producers send each day, and which of them the schema would drop."""
+    """Find the keys that producers send each day, and which of them the schema would drop.
+
+    One row per day of arrival and top-level key, with its share of that day's messages. Undecodable
+    payloads count under a null key.
+    """
     return messages.key_drift(read_table(spark, data_dir, "raw_messages"))
 
 
@@ -60,12 +71,20 @@ FROM keyed GROUP BY received_day, key_name, day_messages
 
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per hour how long transactions take to reach the raw topic."""
+    """Estimate per hour how long transactions take to reach the raw topic.
+
+    A delay runs in seconds from a message's valid transaction time to its arrival, and is negative
+    if a clock was ahead. The count and the maximum are exact; the percentiles come from a sketch.
+    """
     return messages.ingest_delays(read_table(spark, data_dir, "raw_messages"))
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the three topics and keep their messages and bytes per minute."""
+    """Follow the three topics and keep their messages and bytes per minute.
+
+    Messages count in the minute of their arrival, however late the stream reads them. A rise in
+    ``undecodable_count`` points to a broken producer.
+    """
     return monitored(scratch_system(spark, data_dir, "raw", "clean", "invalid"), monitors.throughput)
 
 
@@ -79,7 +98,11 @@ FROM {sql.with_object("messages")} GROUP BY ALL
 
 
 def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standing streams on the three topics, and return what each of their batches did."""
+    """Run the standing streams on the three topics, and return what each of their batches did.
+
+    One row per stream and batch: its size and duration, the messages still waiting, the size of the
+    state, and the delay from a message's arrival until the batch's output was stored.
+    """
     intake = scratch_system(spark, data_dir, "raw")
     rules = scratch_system(spark, data_dir, "clean", "invalid")
     run_streams(intake.archiving(), intake.splitting(), *rules.detecting(), watcher=intake.health.record)

@@ -1,15 +1,27 @@
 """Analyses that help to set the rules' limits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import estimates, tuning
 from ledgerwatch.plans import sql
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.tables import read_table
 
 
-def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many alerts and customers each rule would give at other limits."""
-    return tuning.threshold_sweep(read_table(spark, data_dir, "bank_transactions"))
+def rule_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    amounts: Sequence[int] = tuning.AMOUNT_THRESHOLDS,
+    counts: Sequence[int] = tuning.COUNT_THRESHOLDS,
+) -> DataFrame:
+    """Show how many alerts and customers each rule would give at other limits.
+
+    The amount and the daily amount rule are tried at each of ``amounts``, and the count rule at each
+    of ``counts``, so that the workload is known before a limit is changed.
+    """
+    return tuning.threshold_sweep(read_table(spark, data_dir, "bank_transactions"), amounts, counts)
 
 
 RULE_THRESHOLD_SWEEP_SQL = f"""
@@ -29,10 +41,14 @@ GROUP BY ALL
 """
 
 
-def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the three threshold rules against the investigators' verdicts."""
+def rule_precision_recall(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Measure the three threshold rules against the investigators' verdicts.
+
+    Only transaction ids with a verdict are judged, by the latest one. A daily rule flags all usable
+    transactions of the day that broke it.
+    """
     return tuning.precision_recall(
-        read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "fraud_labels")
+        read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "fraud_labels"), limits
     )
 
 
@@ -54,9 +70,61 @@ GROUP BY fraud_type
 """
 
 
-def repeat_inflated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the daily alerts that exist only because transactions were delivered more than once."""
-    return tuning.repeat_inflated(read_table(spark, data_dir, "bank_transactions"))
+def rule_overlap(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Show which threshold rules fire together, to tell what each adds to the others.
+
+    Customer-days are counted by the ``fraud_types`` that they break. The empty list stands for the
+    days that break none.
+    """
+    return tuning.rule_overlap(read_table(spark, data_dir, "bank_transactions"), limits)
+
+
+RULE_OVERLAP_SQL = f"""
+WITH {sql.CUSTOMER_DAYS}
+SELECT {sql.names_where({"HIGH_AMOUNT": "max_amount > 1e8", **sql.DAILY_RULES})} AS fraud_types,
+    count(*) AS day_count, sum(transaction_count)::BIGINT AS transaction_count
+FROM days GROUP BY 1
+"""
+
+
+def weekly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per type and week how far the amounts have shifted, since limits and models age.
+
+    ``stability_index`` is the population stability index against the week before, with weeks
+    starting on Monday. Below 0.1 is commonly read as stable, and above 0.25 as a real shift.
+    """
+    return tuning.amount_drift(read_table(spark, data_dir, "bank_transactions"))
+
+
+WEEKLY_AMOUNT_DRIFT_SQL = f"""
+WITH {sql.USABLE},
+bands AS (
+    SELECT transaction_type, date_trunc('week', txn_day)::DATE AS week_start,
+        if(amount >= 1, round(2 * log10(amount)), -1) AS band, count(*) AS made
+    FROM usable GROUP BY ALL),
+paired AS (
+    SELECT transaction_type, week_start, coalesce(made, 0) AS this_week, coalesce(earlier, 0) AS last_week
+    FROM bands FULL JOIN (
+        SELECT transaction_type, week_start + 7 AS week_start, band, made AS earlier FROM bands)
+    USING (transaction_type, week_start, band)),
+shares AS (
+    SELECT *, (this_week + 0.5::DOUBLE) / sum(this_week + 0.5) OVER whole AS this_share,
+        (last_week + 0.5::DOUBLE) / sum(last_week + 0.5) OVER whole AS last_share
+    FROM paired WINDOW whole AS (PARTITION BY transaction_type, week_start))
+SELECT transaction_type, week_start, sum(this_week)::BIGINT AS transaction_count,
+    if(sum(last_week) > 0, sum((this_share - last_share) * ln(this_share / last_share)), NULL)
+        AS stability_index
+FROM shares GROUP BY transaction_type, week_start HAVING transaction_count > 0
+"""
+
+
+def repeat_inflated_alerts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Find the daily alerts that exist only because transactions were delivered more than once.
+
+    Each daily rule is worked out with and without the repeats. A row gives both values where only
+    the first is above the limit.
+    """
+    return tuning.repeat_inflated(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 REPEAT_INFLATED_ALERTS_SQL = f"""
@@ -74,9 +142,13 @@ HAVING delivered_value > allowed AND distinct_value <= allowed
 """
 
 
-def high_amount_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where high amounts concentrate, by type, town and hour, with all subtotals."""
-    return tuning.high_amount_cube(read_table(spark, data_dir, "bank_transactions"))
+def high_amount_rate_cube(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Show where high amounts concentrate, by type, town and hour, with all subtotals.
+
+    A subtotal has null for what it sums over. ``rollup_level`` tells that from a missing town: it
+    adds 4 for the type, 2 for the town and 1 for the hour.
+    """
+    return tuning.high_amount_cube(read_table(spark, data_dir, "bank_transactions"), limits)
 
 
 HIGH_AMOUNT_RATE_CUBE_SQL = f"""
@@ -90,16 +162,28 @@ GROUP BY CUBE (transaction_type, txn_location, hour_of_day) HAVING count(*) > 0
 """
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the active and the high-amount customers per day and per trailing week."""
-    return estimates.active_customers(read_table(spark, data_dir, "bank_transactions"))
+def approx_active_customers(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Estimate the active and the high-amount customers per day and per trailing week.
+
+    Each day's usable transactions are read once into sketches, and a week merges those of its seven
+    days. Estimates are usually within 2%; the number of transactions is exact.
+    """
+    return estimates.active_customers(read_table(spark, data_dir, "bank_transactions"), limits)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Estimate each transaction type's amount percentiles, to judge where the limit should lie.
 
+    The percentiles of the usable amounts come from a sketch. The number of transactions, and of
+    those above the limit, are exact.
+    """
+    return estimates.amount_quantiles(read_table(spark, data_dir, "bank_transactions"), limits)
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each transaction type's amount percentiles, to judge where the limit should lie."""
-    return estimates.amount_quantiles(read_table(spark, data_dir, "bank_transactions"))
 
+def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+    """Find the few customers and merchants behind a large share of all transactions.
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few customers and merchants behind a large share of all transactions."""
-    return estimates.heavy_hitters(read_table(spark, data_dir, "bank_transactions"))
+    These are the keys that skew other jobs. Every one in at least ``min_share`` of all rows, valid
+    or not, is listed with its number of rows.
+    """
+    return estimates.heavy_hitters(read_table(spark, data_dir, "bank_transactions"), min_share)

@@ -147,12 +147,14 @@ def _create_table(spark: SparkSession, table: str, declared: TableDescription) -
     # Over a stream's folder, CREATE TABLE ignores the declared partition columns and guesses
     # them. The table is therefore created over a place without files and then pointed at its own.
     columns = ", ".join(f"{name} {kind}" for name, kind in declared.columns.items())
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
-        f"PARTITIONED BY ({', '.join(declared.partition_by)}) LOCATION :location",
-        args={"table": table, "location": f"{declared.location}/_declared"},
-    )
-    spark.sql(
-        "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
-        args={"table": table, "location": declared.location},
-    )
+    with Folder(spark, declared.location).staging() as empty:
+        empty.create()
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(declared.partition_by)}) LOCATION :location",
+            args={"table": table, "location": empty.uri},
+        )
+        spark.sql(
+            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
+            args={"table": table, "location": declared.location},
+        )

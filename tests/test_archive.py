@@ -11,8 +11,8 @@ import pytest
 from ledgerwatch.folders import Folder
 from ledgerwatch.jobs import archive_care
 from ledgerwatch.operators.transactions import normalize
-from ledgerwatch.plans import sql
 from ledgerwatch.plans import archive as plans
+from ledgerwatch.plans import sql
 from ledgerwatch.schemas import EXPORT_RECORD
 from ledgerwatch.settings import DRAIN
 from ledgerwatch.sources.archive import BY_DATE, BY_HOUR, Archive, describe_table, repair_table
@@ -22,6 +22,8 @@ from ledgerwatch.streaming.runner import run_streams
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import Producer, after, column, data_files, frame, raw_payload, txn
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def load(archive: Archive, *records: dict) -> None:
     archive.append(normalize(frame(archive.folder.spark, records)))
@@ -74,7 +76,7 @@ def test_file_statistics_are_those_on_disk(spark, odd_bank, folder):
     expected = []
     for partition in {file.parent for file in files}:
         values = [unquote(part.split("=")[1]) for part in partition.parts[-2:]]
-        keys = [None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values]
+        keys = [None if value == NULL_PARTITION else value for value in values]
         own = [file for file in files if file.parent == partition]
         rows = sum(pq.read_metadata(file).num_rows for file in own)
         expected.append((*keys, rows, len(own), sum(file.stat().st_size for file in own)))
@@ -82,11 +84,24 @@ def test_file_statistics_are_those_on_disk(spark, odd_bank, folder):
 
 
 def test_file_statistics_count_every_raw_message(spark, odd_bank):
-    counts = f"WITH {sql.RAW} SELECT nullif(txn_date, ''), nullif(txn_hour, ''), count(*) FROM raw GROUP BY ALL"
+    partition = "nullif(txn_date, ''), nullif(txn_hour, '')"
+    counts = f"WITH {sql.RAW} SELECT {partition}, count(*) FROM raw GROUP BY ALL"
     stats = plans.archive_file_stats(spark, odd_bank)
     assert_same_rows(stats.select("txn_date", "txn_hour", "row_count"), run_sql(odd_bank, counts)[1])
 
 
+def test_the_space_saving_sets_the_bytes_sent_against_those_on_disk(spark, odd_bank, folder, monkeypatch):
+    monkeypatch.setattr(plans, "scratch_folder", lambda *_: folder)
+    saving = plans.archive_space_saving(spark, odd_bank)
+    stored = Counter()
+    for file in data_files(folder):
+        stored[unquote(file.parts[-3].removeprefix("txn_date="))] += file.stat().st_size
+    statement = f"""WITH {sql.RAW} SELECT nullif(txn_date, ''), sum(octet_length(payload))
+        FROM raw JOIN raw_messages USING (partition_no, msg_offset) GROUP BY ALL"""
+    sizes = [(date, sent, stored[date or NULL_PARTITION]) for date, sent in run_sql(odd_bank, statement)[1]]
+    assert_same_rows(saving, [(date, sent, kept, 1 - kept / sent) for date, sent, kept in sizes])
+
+
 def test_compaction_rewrites_only_fragmented_dates_and_keeps_the_rows(archive):
     rows = archive.read().collect()
     untouched = {file for file in data_files(archive.folder) if "2024-12-03" in str(file)}

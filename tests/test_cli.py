@@ -45,7 +45,9 @@ def test_the_whole_system_loads_each_export_once(result_of, tmp_path):
     for _ in range(2):
         command("run", tmp_path / "exports", "--once", *system)
     assert_same_rows(result_of("show", "reconciliation", *system), [("2024-12-01", 4, 4, 3, 1, 0)])
+    assert_same_rows(result_of("show", "verification", *system), [("2024-12-01", 4, True, True)])
     assert column(result_of("show", "quarantine", *system), "txn_hour") == ["00"]
+    assert column(result_of("show", "quarantine-reasons", *system), "null_fields") == [["amount"]]
     cases = result_of("show", "new-cases", *system).select("fraud_type", "transaction_count")
     assert_same_rows(cases, [("HIGH_AMOUNT", 1), ("HIGH_TRANSACTION_COUNT", 3)])
     sizes = dict(result_of("reports", tmp_path / "reports", *system).collect())
@@ -62,6 +64,7 @@ def test_the_stages_and_monitors_run_as_separate_jobs(result_of, tmp_path, odd_b
         command(*job, "--once", *system)
     command("follow-cases", f"{odd_bank}/case_versions.parquet", "--once", *system)
     sizes = {"archive": 3, "alerts": 2, "quality": 2, "deviations": 1, "cases": 65}
+    sizes |= {"offset-gaps": 0, "key-drift": 6, "ingest-delays": 1}
     assert {table: result_of("show", table, *system).count() for table in sizes} == sizes
     assert column(result_of("peek", "raw", "--messages", 1, *system), "partition_messages") == [3]
     command("compact", tmp_path / "bank/tables/a", "--into", tmp_path / "compacted")
@@ -106,6 +109,21 @@ def test_queries_are_listed_and_run_by_name(spark, odd_bank, capsys):
     assert "Report the ten customers with the most alerts" in printed and "|busy" in printed
 
 
+def test_a_query_takes_parameters_and_the_limits(result_of, odd_bank):
+    period = ["--param", "first=2024-05-01", "--param", "last=2024-05-02"]
+    days = column(result_of("query", "alert_volume_spikes", odd_bank, *period), "alert_date")
+    assert set(map(str, days)) == {"2024-05-01", "2024-05-02"}
+    alerts = result_of("query", "suspicious_daily_amount_alerts", odd_bank, "--set", "limits.daily_total=1e9")
+    assert min(column(alerts, "total_amount")) > 1e9
+
+
+def test_a_query_names_its_parameters_and_refuses_others(capsys):
+    command("describe", "recent_case_report")
+    assert "--param as_of=VALUE (default: 2024-09-30)" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="has no parameter since"):
+        command("query", "recent_case_report", "unused", "--param", "since=2024-01-01")
+
+
 def test_the_live_defaults():
     paces = settings_of().paces
     assert (paces.archive, paces.split) == (Pace(30, 5000), Pace(30, 5000))
@@ -118,7 +136,8 @@ def test_single_settings_override_the_file_and_once_keeps_only_batch_limits(tmp_
     lines += ["[kafka]", 'kafka.bootstrap.servers = "broker.invalid:9092"']
     (tmp_path / "bank.toml").write_text("\n".join(lines))
     single = ["limits.amount=6e7", "lateness_days=3", "alert_database.password=made-up"]
-    settings = settings_of("--settings", tmp_path / "bank.toml", "--once", *[f"--set={one}" for one in single])
+    overrides = [f"--set={setting}" for setting in single]
+    settings = settings_of("--settings", tmp_path / "bank.toml", "--once", *overrides)
     assert (settings.limits.amount, settings.limits.daily_count, settings.lateness_days) == (6e7, 7, 3)
     assert (settings.paces.split, settings.paces.archive) == (Pace(None, 9), Pace())
     assert settings.kafka == {"kafka.bootstrap.servers": "broker.invalid:9092"}

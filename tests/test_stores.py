@@ -71,9 +71,14 @@ def test_an_alert_store_keeps_repeated_alerts_but_not_repeated_batches(spark, al
 
 def test_the_latest_version_of_a_daily_alert_counts(spark, alert_store):
     def version(customer, count, is_withdrawn=False):
-        return alert(customer, SUSPICIOUS_AMOUNT, txn_date="", transaction_count=count, is_withdrawn=is_withdrawn)
-
-    batches = [[version("grows", 1), version("reversed", 1)], [], [version("grows", 2), version("reversed", 2, True)]]
+        state = {"txn_date": "", "transaction_count": count, "is_withdrawn": is_withdrawn}
+        return alert(customer, SUSPICIOUS_AMOUNT, **state)
+
+    batches = [
+        [version("grows", 1), version("reversed", 1)],
+        [],
+        [version("grows", 2), version("reversed", 2, is_withdrawn=True)],
+    ]
     for batch_id, versions in enumerate(batches):
         alert_store.sink(SUSPICIOUS_AMOUNT).write(frame(spark, versions, ALERT_VERSION), batch_id)
     assert_same_rows(alert_store.current().select("customer_id", "transaction_count"), [("grows", 2)])

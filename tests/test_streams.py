@@ -221,7 +221,8 @@ def test_new_baselines_apply_from_the_next_batch(spark, folder, clean):
 def test_a_late_version_of_a_case_changes_nothing(folder):
     table, feed = CaseTable(folder / "cases"), folder / "feed"
     for number, status in ((1, words.OPEN), (3, None), (2, words.IN_REVIEW)):
-        add_file(feed.path, [{"case_id": 1, "version_no": number, "investigation_status": status}], CASE_VERSION)
+        version = {"case_id": 1, "version_no": number, "investigation_status": status}
+        add_file(feed.path, [version], CASE_VERSION)
         run_streams(table.stream(feed, DRAIN))
     assert_same_rows(table.read().select("version_no", "investigation_status"), [(3, None)])
 
@@ -277,13 +278,14 @@ def test_health_shows_each_batchs_size_backlog_state_and_delay(folder, clean):
     figures = health.select("batch_id", "input_rows", "backlog_messages", "state_rows")
     assert_same_rows(figures, [(0, 2, 3, 2), (1, 3, 0, 4), (2, 1, 0, 5)])
     elapsed = (utc_clock() - started).total_seconds()
-    assert all(0 < batch.duration_ms / 1000 <= batch.max_delay_seconds < elapsed for batch in health.collect())
+    for batch in health.collect():
+        assert 0 < batch.duration_ms / 1000 <= batch.max_delay_seconds < elapsed
 
 
 def test_health_accounts_for_every_message_of_every_standing_stream(spark, odd_bank):
     counts = ", ".join(f"(SELECT count(*) FROM {name}_messages)" for name in ("raw", "clean", "invalid"))
     [(raw, clean, invalid)] = run_sql(odd_bank, f"SELECT {counts}")[1]
-    expected = {"archive": raw, "split": raw, "amount_rule": clean, "count_rule": clean, "quarantine": invalid}
+    expected = dict(archive=raw, split=raw, amount_rule=clean, count_rule=clean, quarantine=invalid)
     health = topics.stream_health_metrics(spark, odd_bank)
     assert_same_rows(health.select("stream_name", "input_rows"), expected.items())
     assert None not in column(health, "max_delay_seconds")

@@ -42,7 +42,8 @@ def kafka(spark, tmp_path) -> KafkaTopic:
             self.options = dict(options)
 
         def read(self, partition):
-            yield None, json.dumps(self.options).encode(), "topic", 2, 7, datetime(2024, 7, 1, 12, tzinfo=UTC), 0
+            arrival = datetime(2024, 7, 1, 12, tzinfo=UTC)
+            yield None, json.dumps(self.options).encode(), "topic", 2, 7, arrival, 0
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -126,5 +127,6 @@ def test_the_kafka_backlog_is_the_offsets_not_yet_reached(spark):
 def test_payloads_come_back_byte_for_byte(spark, folder):
     # Made-up payloads that are no text at all.
     sent = [None, b"", b"\xff\x00\n"]
-    FolderTopic(folder).publish(spark.createDataFrame([(payload,) for payload in sent], "payload binary"), "only")
+    messages = spark.createDataFrame([(payload,) for payload in sent], "payload binary")
+    FolderTopic(folder).publish(messages, "only")
     assert sorted(column(FolderTopic(folder).read(), "payload"), key=repr) == sent
