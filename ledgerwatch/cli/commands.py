@@ -180,7 +180,7 @@ def merge(call: Call) -> None:
     if call.options.history:
         ledger.load_history(read_parquet(call.folder("history"), schemas.HISTORY))
     ledger.merge(_exported(call))
-    call.emit(ledger.table.read().groupBy("origin").count())
+    call.emit(ledger.read().groupBy("origin").count())
 
 
 def score(call: Call) -> None:

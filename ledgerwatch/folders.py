@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.session import is_one_machine
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,6 +57,10 @@ class Folder:
         """How many entries under the folder match the glob ``pattern``."""
         return len(self._files.globStatus((self / pattern)._location) or ())
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers N of the entries called ``<prefix>N``, ascending."""
         endings = [name[len(prefix) :] for name in self.children() if name.startswith(prefix)]
@@ -115,7 +121,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
     return context.getCheckpointDir()

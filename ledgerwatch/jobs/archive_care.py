@@ -76,10 +76,9 @@ def compact(
             due = _row_surplus(stats, archive).where(F.col("surplus") > 0)
         else:
             due = stats.where(F.col("file_count") > F.col("files_wanted"))
-        # One value per date folder, and Spark has listed those already.
-        dates = [row.txn_date for row in due.select("txn_date").distinct().collect()]
+        dates = archive.dates_of(due)
         if dates:
-            is_due = F.coalesce("txn_date", F.lit("")).isin([date or "" for date in dates])
+            is_due = archive.is_among(dates)
             rows, stats = (source or archive).read().where(is_due), stats.where(is_due)
             _in_target_files(rows, stats, keys).write.partitionBy(*keys).parquet(draft.folder.path)
             if wrong := _row_surplus(stats, draft).where(F.col("surplus") != 0).first():

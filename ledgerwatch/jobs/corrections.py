@@ -7,46 +7,66 @@ from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.functions.fields import is_blank, parse_amount
 from ledgerwatch.operators.frames import cached, greatest_per_key
 from ledgerwatch.operators.lookup import Lookup
-from ledgerwatch.operators.transactions import has_null
+from ledgerwatch.operators.transactions import has_null, stored_date
 from ledgerwatch.schemas import CORE_FIELDS, CORE_TEXT, EXPORT_RECORD, TEXT, record
-from ledgerwatch.sources.stores import SnapshotTable
+from ledgerwatch.sources.archive import Archive
+from ledgerwatch.sources.stores import SnapshotTable, Versions
 
-LEDGER_ROW = record(CORE_TEXT, origin=TEXT)
+LEDGER_ROW = record(CORE_TEXT, origin=TEXT, filed_date=TEXT)
 
 # Which of several stored rows with one id is kept: the greatest by these texts.
 PRECEDENCE = ("txn_timestamp", "customer_id", "transaction_type", "amount", "currency")
 
 
 class Ledger:
-    """The ``table`` of transactions, and the records that the last merge ``rejected``.
+    """The transactions, and the records that the last merge ``rejected``.
 
-    A merge writes a new version of the table, so a failed one leaves the earlier version in place.
+    A transaction stays in the partition of the date that it first came with. Corrections mostly
+    concern recent days, so a merge reads only the ids of the others and leaves their files alone.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.table = SnapshotTable(folder / "transactions", LEDGER_ROW)
+        self._loads = Versions(folder / "transactions")
         self.rejected = SnapshotTable(folder / "rejected", EXPORT_RECORD)
 
+    def read(self) -> DataFrame:
+        """The core fields of every transaction as text, with the row's ``origin``."""
+        return _table_in(self._loads.current()).read().drop("filed_date")
+
     def load_history(self, history: DataFrame) -> None:
-        """Start the table from the stored records that have an id."""
+        """Start the table afresh from the stored records that have an id."""
         identified = history.select(*CORE_FIELDS).where(~is_blank("transaction_id"))
         rows = greatest_per_key(identified, ["transaction_id"], PRECEDENCE)
-        self.table.replace(rows.withColumn("origin", F.lit("history")))
+        marks = {"origin": F.lit("history"), "filed_date": stored_date()}
+        with self._loads.draft() as draft:
+            _table_in(draft).append(rows.withColumns(marks))
 
     def merge(self, exported: DataFrame) -> None:
-        """Let the last valid record of each id replace the stored row, or insert it."""
+        """Let the last valid record of each id replace the stored row, or insert it.
+
+        If the merge fails, the table stays as it was.
+        """
+        table, corrections = _table_in(self._loads.current()), self._accepted(exported)
+        stored, corrected_ids = table.read(), Lookup(corrections.select("transaction_id"), "transaction_id")
+        known = corrected_ids.attach(stored.select("transaction_id", "origin", "filed_date"))
+        is_new = F.col("origin").isNull()
+        marks = {
+            "origin": F.when(is_new, "inserted").otherwise("updated"),
+            "filed_date": F.when(is_new, stored_date()).otherwise(F.col("filed_date")),
+        }
+        applied = checkpointed(corrections.join(known, "transaction_id", "left").withColumns(marks))
+        concerned = stored.where(table.is_among(table.dates_of(applied)))
+        with table.replacing_dates() as draft:
+            draft.append(corrected_ids.attach(concerned, "anti").unionByName(applied))
+
+    def _accepted(self, exported: DataFrame) -> DataFrame:
+        """The last valid record of each id. The invalid ones are set aside."""
         is_valid = ~is_blank("transaction_id") & ~has_null() & parse_amount("amount").isNotNull()
         with cached(exported):
             self.rejected.replace(exported.where(~is_valid))
-            valid = exported.where(is_valid)
-            latest = greatest_per_key(valid, ["transaction_id"], ["file_name", "line_no"])
-            self.table.replace(_upserted(self.table.read(), latest))
-
-
-def _upserted(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Unlike a full outer join, this leaves the stored rows unshuffled while corrections are few."""
-    corrections = checkpointed(corrections.select(*CORE_FIELDS))
-    corrected_ids = Lookup(corrections.select("transaction_id"), "transaction_id")
-    known = corrected_ids.attach(stored.select("transaction_id", F.lit("updated").alias("origin")))
-    applied = corrections.join(known, "transaction_id", "left").fillna({"origin": "inserted"})
-    return corrected_ids.attach(stored, "anti").unionByName(applied)
+            latest = greatest_per_key(exported.where(is_valid), ["transaction_id"], ["file_name", "line_no"])
+            return checkpointed(latest.select(*CORE_FIELDS))
+
+
+def _table_in(folder: Folder) -> Archive:
+    return Archive(folder, ("filed_date",), LEDGER_ROW)

@@ -101,7 +101,7 @@ def upsert_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFra
     ledger = Ledger(scratch_folder(spark, "ledger"))
     ledger.load_history(read_table(spark, data_dir, "bank_transactions"))
     ledger.merge(export_records(read_table(spark, data_dir, "csv_lines")))
-    return ledger.table.read()
+    return ledger.read()
 
 
 UPSERT_CORRECTED_TRANSACTIONS_SQL = f"""

@@ -9,7 +9,7 @@ from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import monitored, monitored_in_instalments, scratch_system
 from ledgerwatch.schemas import ALERT
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
-from ledgerwatch.sources.alert_stores import FolderAlertStore
+from ledgerwatch.sources.alert_stores import AlertStore, FolderAlertStore
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming import drills
 from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
@@ -244,8 +244,8 @@ FROM live JOIN usual USING (customer_id) WHERE abs(amount - usual_mean) > 3 * us
 """
 
 
-def _count_alerts_after_runs(spark: SparkSession, data_dir: str, runs: int) -> FolderAlertStore:
+def _count_alerts_after_runs(spark: SparkSession, data_dir: str, runs: int, limits: Limits) -> AlertStore:
     work = scratch_folder(spark, "count_rule")
     store, messages = FolderAlertStore(work / "alerts"), read_table(spark, data_dir, "clean_messages")
-    drills.stop_and_resume(messages, store.sink(HIGH_TRANSACTION_COUNT), work, runs)
+    drills.stop_and_resume(messages, store.sink(HIGH_TRANSACTION_COUNT), work, runs, limits)
     return store

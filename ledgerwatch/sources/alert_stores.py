@@ -21,6 +21,8 @@ from ledgerwatch.sources.stores import BatchLog, BatchSink, MergingTable
 from ledgerwatch.vocabulary import DAILY_RULES
 
 DATABASE_TIMEOUT_SECONDS = 15
+DATABASE_CONNECTIONS = 16
+DATABASE_SHARDS = 1024
 
 
 class AlertStore(Protocol):
@@ -71,7 +73,8 @@ class DatabaseAlertStore:
     ``options`` go to Spark's JDBC connector and must name the ``url``. A failed batch may leave
     some of its rows behind, and a task that is run again may insert its rows twice. Each row
     therefore has a ``row_no`` and names the ``attempt`` that wrote it. Readers take a batch's last
-    attempt, and each of its rows once.
+    attempt, and each of its rows once. They divide the table among their connections by ``shard``;
+    the option ``numPartitions`` sets how many there are.
     """
 
     spark: SparkSession
@@ -86,14 +89,16 @@ class DatabaseAlertStore:
             "batch_id": F.lit(batch_id).cast(LONG),
             "attempt": F.lit(time.time_ns()),
             "row_no": F.monotonically_increasing_id(),
+            "shard": F.floor(F.rand(seed=batch_id) * DATABASE_SHARDS),
         }
         alerts = checkpointed(rows.select(*ALERT_VERSION.names).withColumns(marks))
         if not alerts.isEmpty():
             alerts.write.format("jdbc").options(**self._options).mode("append").save()
 
     def log(self) -> DataFrame:
+        by_shard = {"partitionColumn": "shard", "lowerBound": 0, "upperBound": DATABASE_SHARDS}
         # One look at a table that keeps growing, so that attempts and rows belong together.
-        written = checkpointed(self.spark.read.format("jdbc").options(**self._options).load())
+        written = checkpointed(self.spark.read.format("jdbc").options(**by_shard | self._options).load())
         last = written.groupBy("fraud_type", "batch_id").agg(F.max("attempt").alias("attempt"))
         stored = Lookup(last, *last.columns).attach(written).dropDuplicates([*last.columns, "row_no"])
         return stored.select(*ALERT_VERSION.names, "batch_id")
@@ -104,7 +109,8 @@ class DatabaseAlertStore:
 
     @property
     def _options(self) -> dict[str, object]:
-        return {"dbtable": self.table, "queryTimeout": DATABASE_TIMEOUT_SECONDS, **self.options}
+        bounds = {"queryTimeout": DATABASE_TIMEOUT_SECONDS, "numPartitions": DATABASE_CONNECTIONS}
+        return {"dbtable": self.table, **bounds, **self.options}
 
 
 def _latest_per_day(versions: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Partitioned Parquet tables of transactions, and their entries in the catalog."""
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -51,27 +52,26 @@ class Archive:
         self._require_batch_written()
         append_parquet(rows.select(*self.schema.names), self.folder, self.partition_by)
 
+    def dates_of(self, rows: DataFrame) -> list[str | None]:
+        """The dates under which ``rows`` are filed: one value per folder, as in any listing."""
+        return [date for (date,) in rows.select(self.partition_by[0]).distinct().collect()]
+
+    def is_among(self, dates: Iterable[str | None]) -> Column:
+        """Whether a row is filed under one of ``dates``. A scan with this filter skips all others."""
+        return F.coalesce(self.partition_by[0], F.lit("")).isin([date or "" for date in dates])
+
     @contextmanager
     def replacing_dates(self) -> Iterator["Archive"]:
         """A draft archive. If the block succeeds, its dates take the place of the same dates here.
 
         The files of other dates are not touched. Those of replaced dates are kept in a numbered
-        folder under ``_replaced``, from which an interrupted replacement is also undone.
+        folder under ``_replaced``. If the switch fails, all dates get their former files back.
         """
         self._require_batch_written()
         self._undo_interruption()
         with self.folder.staging() as draft:
             yield Archive(draft, self.partition_by, self.schema)
-            dates = [name for name in draft.children() if name.startswith(_DATE_PREFIX)]
-            former = self._replacement(self._last_replacement() + 1)
-            try:
-                for name in dates:
-                    if (self.folder / name).exists():
-                        former.create()
-                        (self.folder / name).publish_as(former / name)
-                    (draft / name).publish_as(self.folder / name)
-            finally:
-                self._undo_interruption()
+            self._switch_to(draft)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
@@ -91,6 +91,20 @@ class Archive:
         self.folder.create()
         repair_table(spark, table)
 
+    def _switch_to(self, draft: Folder) -> None:
+        dates = [name for name in draft.children() if name.startswith(f"{self.partition_by[0]}=")]
+        former = self._replacement(self._last_replacement() + 1)
+        with ExitStack() as undo:
+            for name in dates:
+                place = self.folder / name
+                if place.exists():
+                    former.create()
+                    place.publish_as(former / name)
+                    undo.callback((former / name).publish_as, place)
+                (draft / name).publish_as(place)
+                undo.callback(place.publish_as, draft / name)
+            undo.pop_all()
+
     def _last_replacement(self) -> int:
         return max((self.folder / _REPLACED).numbered(""), default=0)
 
@@ -98,7 +112,7 @@ class Archive:
         return self.folder / _REPLACED / str(number)
 
     def _undo_interruption(self) -> None:
-        """Bring back a date that was moved aside and whose successor never arrived."""
+        """Bring back a date that a killed job moved aside, and whose successor never arrived."""
         former = self._replacement(self._last_replacement())
         for name in former.children():
             if not (self.folder / name).exists():

@@ -76,24 +76,28 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the batch, unless it has no rows or an earlier attempt already did."""
         self._claim(running_stream_id(rows.sparkSession))
-        name = f"{self.PREFIX}{batch_id}"
+        target = self.folder_of(batch_id)
         # A repeated batch is computed all the same, since that is what commits a stream's state.
         with self.folder.staging() as staging:
             numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
             numbered.write.partitionBy("batch_id").parquet(staging.path)
-            if (staging / name).exists() and not (self.folder / name).exists():
-                (staging / name).publish_as(self.folder / name)
+            written = staging / target.name
+            if written.exists() and not target.exists():
+                written.publish_as(target)
 
     def batch_ids(self) -> list[int]:
         return self.folder.numbered(self.PREFIX)
 
+    def folder_of(self, batch_id: int) -> Folder:
+        return self.folder / f"{self.PREFIX}{batch_id}"
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
         spark, schema = self.folder.spark, record(self.schema, batch_id=LONG)
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             return no_rows(spark, schema)
-        paths = [(self.folder / f"{self.PREFIX}{batch_id}").path for batch_id in batch_ids]
+        paths = [self.folder_of(batch_id).path for batch_id in batch_ids]
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def _claim(self, stream_id: str | None) -> None:
@@ -111,11 +115,13 @@ class MergingTable:
     """A table that a stream upserts into, at a cost that follows the batch and not the table.
 
     A batch stores only its changes. ``merge`` reduces changes, which carry their ``batch_id``, to
-    the table's rows and must accept its own output again. Every ``fold_every`` batches the
-    merged rows are saved, so a reader never merges more than that many batches.
+    the table's rows and must accept its own output again. Every ``fold_every`` batches the merged
+    rows are saved for readers to start from, if the changes have reached a share of the table.
+    All that rewriting therefore stays in proportion to the changes, however large the table gets.
     """
 
     FOLD_PREFIX = "through-"
+    FOLD_AT_SHARE = 0.25
 
     def __init__(
         self,
@@ -132,7 +138,7 @@ class MergingTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self.log.write(rows, batch_id)
-        if (batch_id + 1) % self._fold_every == 0:
+        if (batch_id + 1) % self._fold_every == 0 and self._is_worth_folding():
             self.fold()
 
     def fold(self) -> None:
@@ -149,6 +155,11 @@ class MergingTable:
         """The table as batch ``before`` found it, not yet merged, to be narrowed down first."""
         return self._changes(*self._parts(before))
 
+    def _is_worth_folding(self) -> bool:
+        fold, unfolded = self._parts(before=None)
+        changes = sum(self.log.folder_of(batch_id).size() for batch_id in unfolded)
+        return fold is None or changes >= self.FOLD_AT_SHARE * self._fold_folder(fold).size()
+
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest fold and the batches after it."""
 

@@ -1,10 +1,10 @@
 """The streams that take transactions in: load, archive, split, quarantine and deduplicate."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.times import DAY, duration, seconds_between
@@ -33,9 +33,9 @@ def archive_stream(
     raw: Topic, archive: Archive, table: str, checkpoint: Folder, pace: Pace = LIVE.archive
 ) -> Stream:
     """Archive every raw message, valid or not, and keep the catalog's ``table`` up to date."""
-    transactions = normalize(decode_raw(subscribe(raw, pace, skip_lost=True)))
-    writer = archive.stream_writer(transactions)
-    return Stream("archive", writer, checkpoint, pace, raw, partial(archive.register, table))
+    entry = _CatalogEntry(archive, table)
+    transactions = entry.observed(normalize(decode_raw(subscribe(raw, pace, skip_lost=True))))
+    return Stream("archive", archive.stream_writer(transactions), checkpoint, pace, raw, entry.update)
 
 
 def split_stream(
@@ -61,9 +61,9 @@ def quarantine_stream(
     invalid: Topic, quarantine: Archive, table: str, checkpoint: Folder, pace: Pace = LIVE.quarantine
 ) -> Stream:
     """Store every invalid message for investigation, and keep the catalog's ``table`` up to date."""
-    writer = quarantine.stream_writer(decode_routed(subscribe(invalid, pace)))
-    register = partial(quarantine.register, table)
-    return Stream("quarantine", writer, checkpoint, pace, invalid, register)
+    entry = _CatalogEntry(quarantine, table)
+    writer = quarantine.stream_writer(entry.observed(decode_routed(subscribe(invalid, pace))))
+    return Stream("quarantine", writer, checkpoint, pace, invalid, entry.update)
 
 
 def dedupe_stream(
@@ -90,6 +90,34 @@ def dedupe_stream(
     return Stream("dedupe", writer.foreachBatch(publish), checkpoint, pace, clean)
 
 
+class _CatalogEntry:
+    """The catalog's ``table`` over an archive that a stream writes.
+
+    Repairing it lists the whole archive, so that is done only when a batch has written to a
+    partition which this run has not seen before.
+    """
+
+    def __init__(self, archive: Archive, table: str) -> None:
+        self._archive = archive
+        self._table = table
+        self._is_registered = False
+        self._seen: set[int] = set()
+
+    def observed(self, transactions: DataFrame) -> DataFrame:
+        """The same stream, with each batch reporting the partitions that it writes to."""
+        return transactions.observe("partitions", F.collect_set(F.xxhash64(*self._archive.partition_by)))
+
+    def update(self, batches: list[StreamingQueryProgress]) -> None:
+        reports = [batch.observedMetrics["partitions"] for batch in batches if batch.numInputRows]
+        written = {partition for (partitions,) in reports for partition in partitions}
+        if written - self._seen or not self._is_registered:
+            self._archive.register(self._table)
+            self._is_registered = True
+            self._seen |= written
+        elif written:
+            self._archive.folder.spark.catalog.refreshTable(self._table)
+
+
 def _first_sightings(transactions: DataFrame, lateness_days: float | None) -> DataFrame:
     """The transactions whose first batch is also their latest.
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.times import EPOCH, duration, moment, seconds_between
-from ledgerwatch.session import preferring
+from ledgerwatch.session import is_one_machine, preferring
 from ledgerwatch.settings import Pace
 from ledgerwatch.sources.parquet import PARTITIONED_WRITE_SETTINGS
 from ledgerwatch.sources.topics import Topic
@@ -41,7 +41,8 @@ _POLL_SECONDS = 0.5
 class Stream:
     """A stream that is ready to start, or to resume from its ``checkpoint``.
 
-    ``after_batch`` is called once new batches are committed; ``topic`` is what the stream reads.
+    ``topic`` is what the stream reads. ``on_commit`` is given the batches as they are committed,
+    and is called a last time when the stream ends.
     """
 
     name: str
@@ -49,7 +50,7 @@ class Stream:
     checkpoint: Folder
     pace: Pace
     topic: Topic | None = None
-    after_batch: Callable[[], None] | None = None
+    on_commit: Callable[[list[StreamingQueryProgress]], None] | None = None
 
     def start(self) -> StreamingQuery:
         if self.pace.is_live:
@@ -58,11 +59,17 @@ class Stream:
             writer = self.writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
         writer = writer.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.path.encode()):08x}")
-        settings = STATE_SETTINGS | PARTITIONED_WRITE_SETTINGS
+        with preferring(self.checkpoint.spark, self._settings()):
+            return writer.start()
+
+    def _settings(self) -> dict[str, str]:
+        spark, settings = self.checkpoint.spark, STATE_SETTINGS | PARTITIONED_WRITE_SETTINGS
         if self.checkpoint.is_local():
             settings |= LOCAL_DISK_SETTINGS
-        with preferring(self.checkpoint.spark, settings):
-            return writer.start()
+        if is_one_machine(spark):
+            # Every partition has a state store of its own, which each batch opens and saves.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return settings
 
 
 Watcher = Callable[[Stream, list[StreamingQueryProgress]], None]
@@ -101,17 +108,30 @@ class _Running:
         self.query = query
         self._watcher = watcher
         self._reported_batch = -1
+        self._reported_at: str | None = None
 
     def check(self) -> bool:
         """Report new batches, raise the stream's error if it has one, and tell if it still runs."""
         is_active = self.query.isActive
-        if self.stream.after_batch or self._watcher:
+        if self.stream.on_commit or self._watcher:
             self._report(is_last=not is_active)
         if error := self.query.exception():
             raise error
         return is_active
 
     def _report(self, is_last: bool) -> None:
+        batches = self._new_batches()
+        if self._watcher and batches:
+            self._watcher(self.stream, batches)
+        if self.stream.on_commit and (batches or is_last):
+            self.stream.on_commit(batches)
+
+    def _new_batches(self) -> list[StreamingQueryProgress]:
+        # Fetching the whole list of recent reports is slow, so the newest is looked at first.
+        newest = self.query.lastProgress
+        if newest is None or newest.timestamp == self._reported_at:
+            return []
+        self._reported_at = newest.timestamp
         batches = [
             progress
             for progress in self.query.recentProgress
@@ -119,7 +139,4 @@ class _Running:
         ]
         if batches:
             self._reported_batch = batches[-1].batchId
-            if self._watcher:
-                self._watcher(self.stream, batches)
-        if self.stream.after_batch and (batches or is_last):
-            self.stream.after_batch()
+        return batches

@@ -128,11 +128,12 @@ def test_a_compaction_that_loses_rows_changes_nothing(archive, monkeypatch):
     assert data_files(archive.folder) == files
 
 
-def test_a_switch_that_fails_halfway_is_undone(archive, monkeypatch):
-    rows, publish_as = archive.read().collect(), Folder.publish_as
+@pytest.mark.parametrize("failing_date", ["", "2024-12-01"], ids=["at once", "halfway"])
+def test_a_switch_that_fails_is_undone(archive, monkeypatch, failing_date):
+    rows, files, publish_as = archive.read().collect(), data_files(archive.folder), Folder.publish_as
 
     def failing_for_new_files(source: Folder, target: Folder) -> None:
-        if "_staging" in source.path:
+        if "_staging" in source.path and source.path.endswith(failing_date):
             raise OSError("disk full")
         publish_as(source, target)
 
@@ -140,6 +141,7 @@ def test_a_switch_that_fails_halfway_is_undone(archive, monkeypatch):
     with pytest.raises(OSError, match="disk full"):
         archive_care.compact(archive)
     assert_same_rows(archive.read(), rows)
+    assert data_files(archive.folder) == files
 
 
 def test_a_date_that_a_killed_job_left_aside_comes_back(archive):

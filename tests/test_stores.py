@@ -11,12 +11,12 @@ from ledgerwatch.jobs.backfill import backfill, quarantine_table
 from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.schemas import ALERT_VERSION, EXPORT_RECORD, LONG, record
 from ledgerwatch.settings import Limits
-from ledgerwatch.sources import stores
 from ledgerwatch.sources.alert_stores import DatabaseAlertStore, FolderAlertStore
+from ledgerwatch.sources.archive import Archive
 from ledgerwatch.sources.stores import BatchLog, MergingTable, SnapshotTable
 from ledgerwatch.vocabulary import HIGH_AMOUNT, SUSPICIOUS_AMOUNT
 from tests.compare import assert_same_rows
-from tests.rows import alert, column, frame, txn
+from tests.rows import START, after, alert, column, data_files, frame, txn
 
 NUMBER = record(id=LONG)
 
@@ -25,6 +25,11 @@ def failing_at_the_end(spark):
     return spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99).isNull())
 
 
+def exported(spark, *records):
+    placed = [record | {"file_name": "a.csv", "line_no": at} for at, record in enumerate(records)]
+    return frame(spark, placed, EXPORT_RECORD)
+
+
 def embedded_database(spark) -> DatabaseAlertStore:
     """A store in the Derby that Spark ships, which runs inside this process and needs no server."""
     return DatabaseAlertStore(spark, "alerts", {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
@@ -62,6 +67,14 @@ def test_folding_changes_no_rows_and_spares_readers_the_old_batches(spark, folde
     assert sorted(column(table.changes(before=3), "id")) == [11, 100]
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, folder):
+    table = MergingTable(folder, NUMBER, lambda rows: rows.select("id").distinct(), fold_every=1)
+    for batch_id, size in enumerate([50_000, 1, 1, 20_000]):
+        table.write(spark.range(0, size, 1, 1), batch_id)
+    assert (folder / "_folds").numbered(table.FOLD_PREFIX) == [0, 3]
+    assert table.read().count() == 50_000
+
+
 def test_an_alert_store_keeps_repeated_alerts_but_not_repeated_batches(spark, alert_store):
     twice = frame(spark, [alert(is_withdrawn=False)] * 2, ALERT_VERSION)
     for batch_id in (0, 1, 1):
@@ -101,28 +114,36 @@ def test_a_second_backfill_replaces_both_of_its_tables(spark, folder):
 
 
 def test_a_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark, folder, monkeypatch):
-    def exported(*amounts):
-        records = [txn(amount, transaction_id=name) for name, amount in amounts]
-        placed = [record | {"file_name": "a.csv", "line_no": at} for at, record in enumerate(records)]
-        return frame(spark, placed, EXPORT_RECORD)
+    def corrections(*amounts):
+        return exported(spark, *[txn(amount, transaction_id=name) for name, amount in amounts])
 
-    def failing_after_the_table_is_written(rows, target, partition_by):
-        append_parquet(rows, target, partition_by)
-        if "origin" in rows.columns:
-            raise OSError("disk full")
+    def failing_after_the_rows_are_written(table, rows):
+        append(table, rows)
+        raise OSError("disk full")
 
-    ledger, append_parquet = Ledger(folder), stores.append_parquet
+    ledger, append = Ledger(folder), Archive.append
     ledger.load_history(frame(spark, [txn(1, transaction_id="kept"), txn(1, transaction_id="fixed")]))
     for _ in range(2):
-        ledger.merge(exported(("fixed", 3), ("fixed", 2), ("fixed", "n/a"), ("new", 4)))
+        ledger.merge(corrections(("fixed", 3), ("fixed", 2), ("fixed", "n/a"), ("new", 4)))
     assert column(ledger.rejected.read(), "amount") == ["n/a"]
-    monkeypatch.setattr(stores, "append_parquet", failing_after_the_table_is_written)
+    monkeypatch.setattr(Archive, "append", failing_after_the_rows_are_written)
     with pytest.raises(OSError, match="disk full"):
-        ledger.merge(exported(("kept", 9)))
-    amounts = ledger.table.read().select("transaction_id", "amount")
+        ledger.merge(corrections(("kept", 9)))
+    amounts = ledger.read().select("transaction_id", "amount")
     assert_same_rows(amounts, [("kept", "1"), ("fixed", "2"), ("new", "4")])
 
 
+def test_a_merge_rewrites_only_the_dates_concerned_also_when_it_corrects_a_date(spark, folder):
+    times = {"old": after(days=-30), "misdated": after(days=1), "undated": None}
+    ledger = Ledger(folder)
+    ledger.load_history(frame(spark, [txn(time=time, transaction_id=name) for name, time in times.items()]))
+    before = data_files(folder)
+    ledger.merge(exported(spark, txn(transaction_id="misdated"), txn(transaction_id="undated")))
+    assert [file.parent.name for file in before & data_files(folder)] == ["filed_date=2024-11-01"]
+    corrected = [(name, str(time if name == "old" else START)) for name, time in times.items()]
+    assert_same_rows(ledger.read().select("transaction_id", "txn_timestamp"), corrected)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_directory(spark):
     one, other = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -3,6 +3,7 @@
 import shutil
 from datetime import UTC, datetime
 from time import sleep
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -238,6 +239,22 @@ def test_the_archive_table_grows_across_restarts_and_ignores_a_lost_tasks_file(s
     assert sorted(column(spark.table(system.settings.names.archive_table), "txn_hour")) == ["00", "07"]
 
 
+def test_a_live_archive_is_repaired_only_for_new_partitions_and_always_shows_all_rows(spark, folder, raw):
+    system = system_in(folder, {"raw": raw}, paces=Paces.uniform(Pace(0.1)))
+    system.archive.register = repair = Mock(wraps=system.archive.register)
+    stream, figures = system.archiving(), []
+    query = stream.start()
+    try:
+        for hour in (0, 0, 7):
+            raw.send(txn(time=after(hours=hour)))
+            query.processAllAvailable()
+            stream.on_commit(query.recentProgress)
+            figures.append((repair.call_count, spark.table(system.settings.names.archive_table).count()))
+    finally:
+        query.stop()
+    assert figures == [(1, 1), (1, 2), (2, 3)]
+
+
 def test_if_one_route_fails_the_job_ends_and_a_restart_repeats_nothing(folder, raw, tmp_path):
     system = system_in(folder, {"raw": raw}, paces=Paces.uniform(Pace(0.1)))
     raw.send(txn(), txn(""))
