@@ -46,3 +46,12 @@ def date_text(name: str) -> Column:
 def hour_text(name: str) -> Column:
     """The hour part of a time's text, unchecked and with its leading zero."""
     return F.substring(name, 12, 2)
+
+
+def as_partition(text: Column) -> Column:
+    """The text, or null if no folder can be named after it.
+
+    File systems refuse a name with a NUL character, and Spark takes one that ends in
+    ``._COPYING_`` for an unfinished upload.
+    """
+    return F.when(~text.isin("", "._COPYING_") & ~text.contains("\0"), text)

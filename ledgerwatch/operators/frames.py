@@ -39,12 +39,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(aggregates)``, for aggregates of text or structs, which Spark sorts for.
+def sort_lead(*keys: str) -> Column:
+    """A key to put before ``keys`` where Spark sorts only to bring equal ones together.
 
-    Its sort is fast while keys differ in their first eight bytes. Ids seldom do, so a hash leads.
+    Its sort is fast while keys differ in their first eight bytes. Ids seldom do; their hashes do.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_lead"), *keys).agg(*aggregates).drop("_lead")
+    return F.xxhash64(*keys)
+
+
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``, for aggregates of text or structs, which Spark sorts for."""
+    return rows.groupBy(sort_lead(*keys).alias("_lead"), *keys).agg(*aggregates).drop("_lead")
 
 
 def greatest_per_key(

@@ -11,7 +11,7 @@ from ledgerwatch.functions.conditions import any_of, names_where
 from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.functions.times import EPOCH, moment, seconds_between
 from ledgerwatch.operators import rules
-from ledgerwatch.operators.frames import union_all, union_labelled
+from ledgerwatch.operators.frames import sort_lead, union_all, union_labelled
 from ledgerwatch.operators.skew import HotKeys, probe
 from ledgerwatch.operators.timeline import MIN, Timeline
 from ledgerwatch.operators.transactions import (
@@ -39,7 +39,8 @@ def deduplicate(records: DataFrame) -> DataFrame:
     """
     common = HotKeys.find(probe(records), "transaction_id")
     ordinary = distinct_records(records.where(~common.is_hot).repartition("transaction_id"))
-    distinct = ordinary.withColumn("variants", F.count("*").over(Window.partitionBy("transaction_id")))
+    same_id = Window.partitionBy(sort_lead("transaction_id"), "transaction_id")
+    distinct = ordinary.withColumn("variants", F.count("*").over(same_id))
     if common.parts:
         spread_out = checkpointed(distinct_records(records.where(common.is_hot)))
         # One row per hot id, and there are at most `skew.MAX_SLICES` of those.

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.conditions import any_of
-from ledgerwatch.functions.fields import date_text, hour_text, is_finite, parse_amount, parse_time
+from ledgerwatch.functions.fields import (
+    as_partition,
+    date_text,
+    hour_text,
+    is_finite,
+    parse_amount,
+    parse_time,
+)
 from ledgerwatch.functions.times import DAY, HOUR, duration, epoch_seconds, whole_seconds_between
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, WIRE
@@ -60,7 +67,7 @@ def normalize(records: DataFrame) -> DataFrame:
 
 def stored_date() -> Column:
     """``txn_date`` as an archive gives it back, which has null in place of the empty text."""
-    return F.nullif(date_text("txn_timestamp"), F.lit("")).alias("txn_date")
+    return as_partition(date_text("txn_timestamp")).alias("txn_date")
 
 
 def has_null(required: Sequence[str] = CORE_FIELDS) -> Column:

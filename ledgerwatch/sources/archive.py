@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.functions.fields import as_partition
 from ledgerwatch.schemas import TRANSACTION
 from ledgerwatch.sources.parquet import append_parquet, clustered, read_parquet
 
@@ -24,8 +25,8 @@ _REPLACED = "_replaced"
 class Archive:
     """Transactions in a folder, by date or by date and hour. The quarantine is one too.
 
-    Rows with a null or empty partition value lie in the default partition and read back as null.
-    An archive is filled either by one stream or by batch writes, never by both.
+    A partition value that is null, empty or unfit for a folder's name goes to the default partition
+    and reads back as null. An archive is filled by one stream or by batch writes, never by both.
     """
 
     def __init__(
@@ -50,7 +51,7 @@ class Archive:
 
     def append(self, rows: DataFrame) -> None:
         self._require_batch_written()
-        append_parquet(rows.select(*self.schema.names), self.folder, self.partition_by)
+        append_parquet(self._as_stored(rows), self.folder, self.partition_by)
 
     def dates_of(self, rows: DataFrame) -> list[str | None]:
         """The dates under which ``rows`` are filed: one value per folder, as in any listing."""
@@ -75,7 +76,7 @@ class Archive:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
-        writer = clustered(rows.select(*self.schema.names), self.partition_by).writeStream.format("parquet")
+        writer = clustered(self._as_stored(rows), self.partition_by).writeStream.format("parquet")
         return writer.partitionBy(*self.partition_by).option("path", self.folder.path)
 
     def register(self, table: str) -> None:
@@ -91,6 +92,10 @@ class Archive:
         self.folder.create()
         repair_table(spark, table)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        values = {name: as_partition(F.col(name)) for name in self.partition_by}
+        return rows.withColumns(values).select(*self.schema.names)
+
     def _switch_to(self, draft: Folder) -> None:
         dates = [name for name in draft.children() if name.startswith(f"{self.partition_by[0]}=")]
         former = self._replacement(self._last_replacement() + 1)

@@ -54,6 +54,13 @@ def test_later_partitions_show_in_the_table_once_it_is_repaired(spark, archive):
     assert (described.columns["amount"], described.columns["txn_hour"]) == ("double", "string")
 
 
+def test_a_time_that_cannot_name_a_folder_goes_to_the_default_partition(folder):
+    # Times that were corrupted for this test.
+    times, archive = ["20\x0024", "._COPYING_"], Archive(folder)
+    load(archive, *[txn(time=time) for time in times])
+    assert_same_rows(archive.read().select("txn_timestamp", "txn_date"), [(time, None) for time in times])
+
+
 def test_a_name_that_belongs_to_another_folder_is_refused(folder):
     Archive(folder / "first").register("taken")
     with pytest.raises(ValueError, match="already exists"):

@@ -255,6 +255,21 @@ def test_a_live_archive_is_repaired_only_for_new_partitions_and_always_shows_all
     assert figures == [(1, 1), (1, 2), (2, 3)]
 
 
+def test_no_message_can_stop_a_stream(spark, folder, raw):
+    # Made-up extremes: texts that cannot name a folder, and the ends of the calendar and of numbers.
+    times = ["20\x0024-12-01 1\x00", "._COPYING_", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
+    records = [txn(amount, time) for time in times for amount in ("", 1.7e308, -1.7e308, 5e-324)] * 4
+    system = system_in(folder, {"raw": raw})
+    monitors.store_baselines(system, frame(spark, records))
+    watching = [make_monitor(system) for make_monitor in monitors.MONITORS.values()]
+    raw.send(*records)
+    system.run(system.archiving(), system.splitting())
+    system.run(*system.detecting(), *[monitor.stream(DRAIN) for monitor in watching])
+    assert sorted(column(system.archive.read(), "txn_timestamp")) == sorted(times * 16)
+    assert sorted(column(system.quarantine.read(), "txn_timestamp")) == sorted(times * 4)
+    assert column(monitors.sessions(system).read(), "transaction_count") == [12, 12]
+
+
 def test_if_one_route_fails_the_job_ends_and_a_restart_repeats_nothing(folder, raw, tmp_path):
     system = system_in(folder, {"raw": raw}, paces=Paces.uniform(Pace(0.1)))
     raw.send(txn(), txn(""))
