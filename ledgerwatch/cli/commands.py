@@ -124,6 +124,11 @@ def show(call: Call) -> None:
     call.emit(VIEWS[name](call.system) if name in VIEWS else monitors.MONITORS[name](call.system).read())
 
 
+def sql(call: Call) -> None:
+    """Run a Spark SQL statement over the archive, the quarantine and the alerts."""
+    call.emit(call.system.sql(call.options.statement))
+
+
 def reports(call: Call) -> None:
     """Publish the seven standing reports on a system's alerts or on an alert table."""
     if call.options.alerts:

@@ -85,6 +85,7 @@ def _add_stream_commands(add: AddCommand) -> None:
     peek.add_argument("--messages", type=int, default=10, help="how many of each partition")
 
     add(commands.show, _root_option, _result_options).add_argument("table", choices=commands.VIEWS | MONITORS)
+    add(commands.sql, _root_option, _result_options).add_argument("statement")
 
 
 def _add_alert_commands(add: AddCommand) -> None:

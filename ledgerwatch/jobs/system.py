@@ -5,6 +5,8 @@
                           +-> clean topic -> amount rule, count rule -> alerts
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from ledgerwatch.folders import Folder
@@ -103,6 +105,22 @@ class System:
             self.run(*[stream for stream in stage if not stream.pace.is_live])
         self.run(*[stream for stage in stages for stream in stage if stream.pace.is_live])
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the archive, the quarantine and the current alerts, by their names."""
+        spark, names = self.root.spark, self.settings.names
+        tables = {
+            names.archive_table: self.archive.read,
+            names.quarantine_table: self.quarantine.read,
+            names.alert_table: self.alerts.current,
+        }
+        with ExitStack() as views:
+            for name, read in tables.items():
+                # Opening a table lists its files, so those that cannot be meant stay closed.
+                if name.lower() in statement.lower():
+                    read().createTempView(name)
+                    views.callback(spark.catalog.dropTempView, name)
+            return spark.sql(statement)
+
     def reconcile(self) -> DataFrame:
         """Per date, the raw messages against those in the archive and on the two routed topics."""
         return reconcile_stages(*self._stages())

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.folders import scratch_folder
+from ledgerwatch.folders import Folder, scratch_folder
 from ledgerwatch.jobs.monitors import Monitor
 from ledgerwatch.jobs.system import System
 from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, DRAIN_ALL, Limits, Names, Settings
@@ -14,6 +14,11 @@ from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.replay import replay
 
 
+def own_names(root: Folder) -> Names:
+    """Catalog names that no system in another scratch folder has."""
+    return Names(archive_table=f"{root.name}_archive", quarantine_table=f"{root.name}_quarantine")
+
+
 def scratch_system(
     spark: SparkSession, data_dir: str, *recorded: str, limits: Limits = DEFAULT_LIMITS
 ) -> System:
@@ -22,9 +27,8 @@ def scratch_system(
     The topics named as ``recorded``, among raw, clean and invalid, are those of the data folder.
     """
     root = scratch_folder(spark, "system")
-    names = Names(archive_table=f"{root.name}_archive", quarantine_table=f"{root.name}_quarantine")
     topics = {name: recorded_topic(spark, data_dir, f"{name}_messages") for name in recorded}
-    return System(root, Settings(limits, DRAIN_ALL, names), **topics)
+    return System(root, Settings(limits, DRAIN_ALL, own_names(root)), **topics)
 
 
 def monitored(system: System, make_monitor: Callable[[System], Monitor]) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.folders import scratch_folder
 from ledgerwatch.jobs import monitors
+from ledgerwatch.jobs.system import System
 from ledgerwatch.operators import messages
 from ledgerwatch.plans import sql
-from ledgerwatch.plans.scratch import monitored, scratch_system
+from ledgerwatch.plans.scratch import monitored, own_names, scratch_system
 from ledgerwatch.schemas import WIRE
+from ledgerwatch.settings import Paces, Settings
 from ledgerwatch.sources.tables import TOPIC_TABLES, read_table
+from ledgerwatch.streaming.replay import as_backlog
 from ledgerwatch.streaming.runner import run_streams
 
 
@@ -97,14 +101,29 @@ FROM {sql.with_object("messages")} GROUP BY ALL
 """
 
 
-def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_health_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Run the standing streams on the three topics, and return what each of their batches did.
 
-    One row per stream and batch: its size and duration, the messages still waiting, the size of the
-    state, and the delay from a message's arrival until the batch's output was stored.
+    The streams catch up as after an outage, in about so many ``batches``. One row per stream and
+    batch gives its size and duration, the messages still waiting, the size of the state, and the
+    delay from a message's arrival until the output was stored. For recorded messages that delay is
+    mostly their age; ``delay_in_run_seconds`` is the part since the streams were started.
     """
-    intake = scratch_system(spark, data_dir, "raw")
-    rules = scratch_system(spark, data_dir, "clean", "invalid")
+    work = scratch_folder(spark, "backlog")
+    (raw, raw_pace), (clean, clean_pace), (invalid, invalid_pace) = (
+        as_backlog(read_table(spark, data_dir, name), work / name, batches) for name in TOPIC_TABLES
+    )
+    paces = Paces(
+        archive=raw_pace,
+        split=raw_pace,
+        quarantine=invalid_pace,
+        amount_rule=clean_pace,
+        count_rule=clean_pace,
+    )
+    settings = Settings(paces=paces, names=own_names(work))
+    # The recorded routes do not stem from the recorded raw topic, so the split gets its own.
+    intake = System(work / "intake", settings, raw=raw)
+    rules = System(work / "rules", settings, clean=clean, invalid=invalid)
     run_streams(intake.archiving(), intake.splitting(), *rules.detecting(), watcher=intake.health.record)
     return intake.health.read()
 

@@ -20,6 +20,7 @@ from ledgerwatch.sources.parquet import no_rows
 from ledgerwatch.sources.stores import BatchLog, BatchSink, MergingTable
 from ledgerwatch.vocabulary import DAILY_RULES
 
+DATABASE_ROW = record(ALERT_VERSION, batch_id=LONG, attempt=LONG, row_no=LONG, shard=LONG)
 DATABASE_TIMEOUT_SECONDS = 15
 DATABASE_CONNECTIONS = 16
 DATABASE_SHARDS = 1024
@@ -82,6 +83,8 @@ class DatabaseAlertStore:
     options: Mapping[str, str] = field(repr=False)
 
     def sink(self, rule: str) -> BatchSink:
+        # Made here, before the streams start, because their first batches would race to make it.
+        self._save(no_rows(self.spark, DATABASE_ROW), "ignore")
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -93,7 +96,7 @@ class DatabaseAlertStore:
         }
         alerts = checkpointed(rows.select(*ALERT_VERSION.names).withColumns(marks))
         if not alerts.isEmpty():
-            alerts.write.format("jdbc").options(**self._options).mode("append").save()
+            self._save(alerts, "append")
 
     def log(self) -> DataFrame:
         by_shard = {"partitionColumn": "shard", "lowerBound": 0, "upperBound": DATABASE_SHARDS}
@@ -107,6 +110,9 @@ class DatabaseAlertStore:
         log, is_daily = self.log(), F.col("fraud_type").isin(*DAILY_RULES)
         return _standing(log.where(~is_daily).unionByName(_latest_per_day(log.where(is_daily))))
 
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._options).mode(mode).save()
+
     @property
     def _options(self) -> dict[str, object]:
         bounds = {"queryTimeout": DATABASE_TIMEOUT_SECONDS, "numPartitions": DATABASE_CONNECTIONS}

@@ -1,5 +1,6 @@
 """A table of what every batch of every stream did, for monitoring."""
 
+import time
 from datetime import datetime
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ BATCH_HEALTH = record(
     dropped_late_rows=LONG,
     min_delay_seconds=DOUBLE,
     max_delay_seconds=DOUBLE,
+    delay_in_run_seconds=DOUBLE,
 )
 
 
@@ -33,11 +35,13 @@ class HealthLog:
     """Pass `record` to `run_streams` as its watcher to get one ``BATCH_HEALTH`` row per batch.
 
     The delays run from a message's arrival on its topic until its batch's output is stored. For a
-    rule, that is the time from message to stored alert.
+    rule, that is the time from message to stored alert. ``delay_in_run_seconds`` is the longest one
+    without the time before this log was opened, which tells slow work from an outage.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self._opened_at = time.time()
         self._consumed: dict[str, int] | None = None
 
     def read(self) -> DataFrame:
@@ -56,12 +60,13 @@ class HealthLog:
             consumed = self._consumed.get(stream.name, 0) + batch.numInputRows
             self._consumed[stream.name] = consumed
             backlog = stream.topic.backlog(batch.sources[0], consumed)
-            rows.append({"stream_name": stream.name, "backlog_messages": backlog, **_figures(batch)})
+            figures = _figures(batch, self._opened_at)
+            rows.append({"stream_name": stream.name, "backlog_messages": backlog, **figures})
         table = pa.Table.from_pylist(rows, to_arrow_schema(BATCH_HEALTH))
         append_parquet(self.folder.spark.createDataFrame(table, BATCH_HEALTH).coalesce(1), self.folder)
 
 
-def _figures(batch: StreamingQueryProgress) -> dict[str, object]:
+def _figures(batch: StreamingQueryProgress, opened_at: float) -> dict[str, object]:
     started = datetime.fromisoformat(batch.timestamp)
     stored = started.timestamp() + batch.batchDuration / 1000
     oldest, newest = batch.observedMetrics.get(ARRIVALS, (None, None))
@@ -76,4 +81,5 @@ def _figures(batch: StreamingQueryProgress) -> dict[str, object]:
         "dropped_late_rows": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
         "min_delay_seconds": None if newest is None else stored - newest,
         "max_delay_seconds": None if oldest is None else stored - oldest,
+        "delay_in_run_seconds": None if oldest is None else stored - max(oldest, opened_at),
     }

@@ -1,5 +1,6 @@
-"""Playing recorded rows back as a feed that arrives over time."""
+"""Playing recorded rows back unchanged, as a feed that arrives over time or as a backlog."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.times import epoch_seconds
+from ledgerwatch.settings import Pace
+from ledgerwatch.sources.topics import FolderTopic
 
 _PREFIX = "instalment="
 
@@ -32,3 +35,11 @@ def replay(rows: DataFrame, arrival: str, feed: Folder, instalments: int) -> Ite
             if number in filled:
                 (waiting / f"{_PREFIX}{number}").publish_as(feed / f"instalment-{number}")
             yield number
+
+
+def as_backlog(messages: DataFrame, feed: Folder, batches: int) -> tuple[FolderTopic, Pace]:
+    """A topic in ``feed`` with all ``messages``, and a pace that takes about so many ``batches``."""
+    count = max(1, messages.count())
+    limit = math.ceil(count / batches)
+    messages.write.option("maxRecordsPerFile", limit).parquet(feed.path)
+    return FolderTopic(feed, max(1, count // feed.count("*.parquet"))), Pace(max_messages=limit)

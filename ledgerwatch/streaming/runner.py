@@ -1,5 +1,6 @@
 """Describing streams, and running several of them as one job."""
 
+import logging
 import zlib
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -17,6 +18,8 @@ from ledgerwatch.settings import Pace
 from ledgerwatch.sources.parquet import PARTITIONED_WRITE_SETTINGS
 from ledgerwatch.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Keyed state grows with the number of customers, so it is kept on disk rather than on the heap.
@@ -94,6 +97,7 @@ def run_streams(*streams: Stream, watcher: Watcher | None = None) -> None:
         for stream in streams:
             running.append(_Running(stream, stream.start(), watcher))
             started.callback(running[-1].query.stop)
+            log.info("%s: started from %s", stream.name, stream.checkpoint.path)
         while running:
             running[0].query.awaitTermination(_POLL_SECONDS)
             ended = [job for job in running if not job.check()]
@@ -113,7 +117,7 @@ class _Running:
     def check(self) -> bool:
         """Report new batches, raise the stream's error if it has one, and tell if it still runs."""
         is_active = self.query.isActive
-        if self.stream.on_commit or self._watcher:
+        if self.stream.on_commit or self._watcher or log.isEnabledFor(logging.INFO):
             self._report(is_last=not is_active)
         if error := self.query.exception():
             raise error
@@ -121,6 +125,9 @@ class _Running:
 
     def _report(self, is_last: bool) -> None:
         batches = self._new_batches()
+        for batch in batches:
+            figures = batch.batchId, batch.numInputRows, batch.batchDuration
+            log.info("%s: batch %d took %d rows in %d ms", self.stream.name, *figures)
         if self._watcher and batches:
             self._watcher(self.stream, batches)
         if self.stream.on_commit and (batches or is_last):

@@ -37,13 +37,17 @@ def settings_of(*arguments):
     return load_settings(build_parser().parse_args(["detect", "--root", "unused", *map(str, arguments)]))
 
 
-def test_the_whole_system_loads_each_export_once(result_of, tmp_path):
+def test_the_whole_system_loads_each_export_once(result_of, tmp_path, caplog):
     system = ["--root", tmp_path / "bank", "--set", "limits.daily_count=2"]
     export(tmp_path / "exports" / "a.csv", txn(2e8), txn(""), txn())
     command("run", tmp_path / "exports", "--once", *system)
     export(tmp_path / "exports" / "b.csv", txn())
     for _ in range(2):
         command("run", tmp_path / "exports", "--once", *system)
+    assert "split: batch 0 took 3 rows" in caplog.text and "split: batch 2" not in caplog.text
+    tables = ("transaction_raw", "bank_transaction_invalid", "FRAUD_ALERTS")
+    statement = "SELECT " + ", ".join(f"(SELECT count(*) FROM {table}) AS {table}" for table in tables)
+    assert_same_rows(result_of("sql", statement, *system), [(4, 1, 2)])
     assert_same_rows(result_of("show", "reconciliation", *system), [("2024-12-01", 4, 4, 3, 1, 0)])
     assert_same_rows(result_of("show", "verification", *system), [("2024-12-01", 4, True, True)])
     assert column(result_of("show", "quarantine", *system), "txn_hour") == ["00"]

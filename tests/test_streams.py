@@ -14,9 +14,9 @@ from ledgerwatch.functions.times import DAY
 from ledgerwatch.jobs import monitors
 from ledgerwatch.jobs.system import System
 from ledgerwatch.plans import ingest, live, sql, topics
-from ledgerwatch.plans.scratch import monitored_in_instalments, scratch_system
+from ledgerwatch.plans.scratch import monitored_in_instalments, own_names, scratch_system
 from ledgerwatch.schemas import CASE_VERSION
-from ledgerwatch.settings import DRAIN, DRAIN_ALL, Limits, Names, Pace, Paces, Settings
+from ledgerwatch.settings import DRAIN, DRAIN_ALL, Limits, Pace, Paces, Settings
 from ledgerwatch.sources.stores import BatchLog
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming import detection
@@ -41,8 +41,7 @@ def clean(folder) -> Producer:
 
 def system_in(folder, topics: dict, **settings) -> System:
     """A system that allows two transactions a day, with catalog names of its own."""
-    names = Names(archive_table=f"{folder.name}_archive", quarantine_table=f"{folder.name}_quarantine")
-    defaults = {"paces": DRAIN_ALL, "limits": Limits(daily_count=2), "names": names}
+    defaults = {"paces": DRAIN_ALL, "limits": Limits(daily_count=2), "names": own_names(folder)}
     given = {name: producer.topic for name, producer in topics.items()}
     return System(folder / "system", Settings(**defaults | settings), **given)
 
@@ -101,6 +100,16 @@ def test_the_fraud_job_quarantines_every_invalid_message(spark, odd_bank):
     assert_matches_sql(system.quarantine.read(), odd_bank, statement)
 
 
+def test_both_rules_share_a_table_in_a_database(folder, clean):
+    # The Derby that Spark ships runs inside this process and needs no server.
+    database = {"url": f"jdbc:derby:memory:{folder.name};create=true"}
+    system = system_in(folder, {"clean": clean}, alert_database=database)
+    for amounts, raised in (([5.0], []), ([6.0, 2e8], [words.HIGH_AMOUNT, words.HIGH_TRANSACTION_COUNT])):
+        clean.send(*map(txn, amounts))
+        system.run(*system.detecting())
+        assert sorted(column(system.alerts.current(), "fraud_type")) == raised
+
+
 def test_counts_survive_restarts_and_only_a_changed_day_is_written_again(folder, clean):
     system = system_in(folder, {"clean": clean}, paces=Paces.uniform(FILE_BY_FILE))
     for run in ([[0, 0], [0], [0]], [[4], [5], [0]], []):
@@ -318,6 +327,12 @@ def test_health_accounts_for_every_message_of_every_standing_stream(spark, odd_b
     counts = ", ".join(f"(SELECT count(*) FROM {name}_messages)" for name in ("raw", "clean", "invalid"))
     [(raw, clean, invalid)] = run_sql(odd_bank, f"SELECT {counts}")[1]
     expected = dict(archive=raw, split=raw, amount_rule=clean, count_rule=clean, quarantine=invalid)
+    started = utc_clock()
     health = topics.stream_health_metrics(spark, odd_bank)
-    assert_same_rows(health.select("stream_name", "input_rows"), expected.items())
-    assert None not in column(health, "max_delay_seconds")
+    elapsed = (utc_clock() - started).total_seconds()
+    assert_same_rows(health.groupBy("stream_name").sum("input_rows"), expected.items())
+    assert min(column(health.groupBy("stream_name").count(), "count")) >= 3
+    for batch in health.orderBy("batch_id").collect():
+        expected[batch.stream_name] -= batch.input_rows
+        assert batch.backlog_messages == expected[batch.stream_name]
+        assert 0 < batch.delay_in_run_seconds < elapsed < batch.max_delay_seconds
