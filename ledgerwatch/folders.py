@@ -45,6 +45,7 @@ class Folder:
         return (self.parent / f"{{{self.name}}}").path if is_file else self.path
 
     def is_local(self) -> bool:
+        """Whether the folder is on a mounted disk, and not on HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
     def children(self) -> list[str]:

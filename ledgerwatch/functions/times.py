@@ -33,6 +33,7 @@ def utc_now() -> Column:
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from ``start`` to ``end``, with any fraction cut off."""
     return (end - start).cast("bigint")
 
 

@@ -18,10 +18,12 @@ LIVE_RULES = (words.HIGH_AMOUNT, words.HIGH_TRANSACTION_COUNT)
 
 
 def alert_table(folder: Folder) -> SnapshotTable:
+    """The alerts that the last backfill into ``folder`` raised."""
     return SnapshotTable(folder / "alerts", ALERT_DETAIL)
 
 
 def quarantine_table(folder: Folder) -> SnapshotTable:
+    """The transactions that the last backfill into ``folder`` found invalid, by date."""
     return SnapshotTable(folder / "quarantine", TRANSACTION, BY_DATE)
 
 

@@ -53,23 +53,29 @@ class System:
         return FolderTopic.create(self.root / "topics" / name, [pace.max_messages for pace in readers])
 
     def table(self, name: str) -> Folder:
+        """The folder of the table called ``name``."""
         return self.root / "tables" / name
 
     def checkpoint(self, stream: str) -> Folder:
+        """The folder in which ``stream`` keeps its progress and state."""
         return self.root / "checkpoints" / stream
 
     def loading(self, exports: Exports) -> Stream:
+        """The stream from ``exports`` to the raw topic."""
         return ingest.load_stream(exports, self.raw, self.checkpoint("load"), self.settings.paces.load)
 
     def archiving(self) -> Stream:
+        """The stream from the raw topic to the archive."""
         table, pace = self.settings.names.archive_table, self.settings.paces.archive
         return ingest.archive_stream(self.raw, self.archive, table, self.checkpoint("archive"), pace)
 
     def splitting(self) -> Stream:
+        """The stream from the raw topic to the clean and the invalid one."""
         pace = self.settings.paces.split
         return ingest.split_stream(self.raw, self.clean, self.invalid, self.checkpoint("split"), pace)
 
     def quarantining(self) -> Stream:
+        """The stream from the invalid topic to the quarantine."""
         table, pace = self.settings.names.quarantine_table, self.settings.paces.quarantine
         checkpoint = self.checkpoint("quarantine")
         return ingest.quarantine_stream(self.invalid, self.quarantine, table, checkpoint, pace)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder, checkpointed
-from ledgerwatch.models import classifier
-from ledgerwatch.models.habits import is_night, prepared, with_habits
+from ledgerwatch.models import classifier, habits
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.rules import is_high_amount
+from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.transactions import usable
 from ledgerwatch.operators.tuning import verdicts
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.stores import Versions
@@ -25,12 +26,11 @@ def train_and_score(
 
     The model learns from the verdicts on the other ids only, and is saved under ``models``.
     """
-    history, is_recent = prepared(records), F.col("txn_day") >= since
-    recent_ids = history.where(is_recent).select("transaction_id").distinct()
+    recent_ids = _usable_since(records, since).select("transaction_id").distinct()
     known = verdicts(labels).join(recent_ids, "transaction_id", "anti")
-    labelled = Lookup(known, "transaction_id").attach(history, "left")
-    is_example = F.col("verdict").isNotNull()
-    described = checkpointed(_described(labelled.where(is_example | is_recent), history, limits))
+    labelled = Lookup(known, "transaction_id").attach(usable(records), "left", probed=probe(records))
+    is_example, is_recent = F.col("verdict").isNotNull(), F.col("txn_day") >= since
+    described = checkpointed(_described(labelled.where(is_example | is_recent), records, limits))
     inputs = list(_features(limits))
     examples = described.where(is_example).withColumnRenamed("verdict", "label")
     model = classifier.fit(examples, inputs, VectorAssembler(inputCols=inputs, outputCol="features"))
@@ -39,16 +39,20 @@ def train_and_score(
     return _scores(model, described.where(is_recent))
 
 
-def score(
-    records: DataFrame, since: date, models: Folder, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def score(records: DataFrame, since: date, models: Folder, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The same scores from the newest saved model, without training."""
-    model, history = PipelineModel.load(Versions(models).current().path), prepared(records)
-    return _scores(model, _described(history.where(F.col("txn_day") >= since), history, limits))
+    model = PipelineModel.load(Versions(models).current().path)
+    return _scores(model, _described(_usable_since(records, since), records, limits))
+
+
+def _usable_since(records: DataFrame, since: date) -> DataFrame:
+    # Valid times sort like their text, and a filter on the text reaches the scan.
+    return usable(records.where(F.col("txn_timestamp") >= str(since)))
 
 
 def _features(limits: Limits) -> dict[str, Column]:
-    amount, excess, kind = F.col("amount"), F.col("excess"), F.col("transaction_type")
+    amount, kind = F.col("amount"), F.col("transaction_type")
+    excess = habits.excess(habits.log_size("amount"))
     return {
         "moderate_excess": F.least(excess, F.lit(3.0)),
         "far_above_usual": excess > 2,
@@ -57,16 +61,19 @@ def _features(limits: Limits) -> dict[str, Column]:
         "whole_figure": amount % 100_000 == 0,
         "transfer": kind == TRANSFER,
         "withdrawal": kind == WITHDRAWAL,
-        "at_night": is_night("txn_time"),
-        "away_from_home": F.col("is_away"),
+        "at_night": habits.is_night("txn_time"),
+        "away_from_home": habits.is_away(habits.town()),
         "in_burst": F.col("burst") > 2,
     }
 
 
-def _described(rows: DataFrame, history: DataFrame, limits: Limits) -> DataFrame:
+def _described(rows: DataFrame, records: DataFrame, limits: Limits) -> DataFrame:
+    """The features of usable ``rows``, against the habits in the ``records`` that they are among."""
+    days = habits.daily_habits(usable(records), habits.home_towns(records), limits)
+    busy_days = HotKeys.find(usable(probe(records)), "customer_id", "txn_day")
     features = [value.cast("double").alias(name) for name, value in _features(limits).items()]
     carried = [name for name in ("transaction_id", "txn_day", "verdict") if name in rows.columns]
-    return with_habits(rows, history, limits).select(*carried, *features)
+    return busy_days.join(rows, days).select(*carried, *features)
 
 
 def _scores(model: PipelineModel, described: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""How each transaction compares with its customer's habits. No verdict enters these features."""
+"""What is usual for each customer: how much, how often and where. No verdict enters these."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.fields import is_blank
-from ledgerwatch.operators.rules import is_high_amount
-from ledgerwatch.operators.skew import HotKeys, probe
+from ledgerwatch.operators.rules import daily_stats, is_high_amount
 from ledgerwatch.operators.transactions import usable
 from ledgerwatch.settings import Limits
 
@@ -14,6 +12,7 @@ NIGHT_ENDS_AT = 6
 
 
 def log_size(name: str) -> Column:
+    """An amount's order of magnitude, whatever its sign."""
     return F.log1p(F.abs(name))
 
 
@@ -21,41 +20,44 @@ def is_night(name: str) -> Column:
     return F.hour(name) < NIGHT_ENDS_AT
 
 
-def prepared(records: DataFrame) -> DataFrame:
-    """The usable transactions in the few columns that the models read several times."""
-    town = F.when(~is_blank("txn_location"), F.xxhash64(F.lower(F.trim("txn_location"))))
-    columns = ["transaction_id", "customer_id", "transaction_type", "amount", "txn_time", "txn_day"]
-    return checkpointed(usable(records).select(*columns, town.alias("town")))
+def town() -> Column:
+    """A number for a transaction's town, whatever its case and padding; null if it names none."""
+    return F.when(~is_blank("txn_location"), F.xxhash64(F.lower(F.trim("txn_location"))))
 
 
-def with_habits(rows: DataFrame, history: DataFrame, limits: Limits) -> DataFrame:
-    """Compare ``rows`` with the `prepared` ``history`` that they are part of.
+def excess(size: Column) -> Column:
+    """How far a `log_size` lies above the customer's ``usual_size``."""
+    return F.greatest(size - F.col("usual_size"), F.lit(0.0))
 
-    ``excess`` is how much larger the amount is than the customer's ordinary ones, and ``burst``
-    how much busier the day, both as logarithms. ``is_away`` tells a town other than the usual one.
+
+def is_away(place: Column) -> Column:
+    """Whether a `town` is known and is not the customer's ``home``."""
+    return (place != F.col("home")).eqNullSafe(True)
+
+
+def home_towns(records: DataFrame) -> DataFrame:
+    """Each customer's ``home``: the `town` of most of their usable transactions."""
+    visits = usable(records).groupBy("customer_id", town().alias("town")).count().dropna(subset="town")
+    return visits.groupBy("customer_id").agg(F.max(F.struct("count", "town"))["town"].alias("home"))
+
+
+def daily_habits(transactions: DataFrame, homes: DataFrame, limits: Limits, **extras: Column) -> DataFrame:
+    """The `daily_stats` of usable ``transactions``, with ``extras``, beside the customer's habits.
+
+    ``usual_size`` is the mean `log_size` of their amounts within the limit. ``burst`` tells how much
+    busier than usual the day was, also as a logarithm. A window holds one row per active day.
     """
     is_ordinary = ~is_high_amount(limits)
-    customer = Window.partitionBy("customer_id")
-    days = history.groupBy("customer_id", "txn_day").agg(
-        F.log(F.count("*")).alias("log_rows"),
-        F.count_if(is_ordinary).alias("ordinary_rows"),
-        F.sum(F.when(is_ordinary, log_size("amount"))).alias("ordinary_size"),
-    )
-    habits = days.select(
-        "customer_id",
-        "txn_day",
-        (F.col("log_rows") - F.avg("log_rows").over(customer)).alias("burst"),
-        F.try_divide(
-            F.sum("ordinary_size").over(customer), F.sum("ordinary_rows").over(customer)
-        ).alias("usual_size"),
-    )
-    visits = history.dropna(subset="town").groupBy("customer_id", "town").count()
-    homes = visits.groupBy("customer_id").agg(F.max(F.struct("count", "town"))["town"].alias("home"))
-    busy_days = HotKeys.find(probe(history), "customer_id", "txn_day")
-    compared = busy_days.join(rows, habits.join(homes, "customer_id", "left"))
-    return compared.select(
-        *rows.columns,
-        F.greatest(log_size("amount") - F.col("usual_size"), F.lit(0.0)).alias("excess"),
-        F.greatest("burst", F.lit(0.0)).alias("burst"),
-        (F.col("town") != F.col("home")).eqNullSafe(True).alias("is_away"),
+    days = daily_stats(
+        transactions,
+        ordinary_rows=F.count_if(is_ordinary),
+        ordinary_size=F.sum(F.when(is_ordinary, log_size("amount"))),
+        **extras,
     )
+    customer, activity = Window.partitionBy("customer_id"), F.log("transaction_count")
+    size, rows = (F.sum(name).over(customer) for name in ("ordinary_size", "ordinary_rows"))
+    habits = {
+        "usual_size": F.try_divide(size, rows),
+        "burst": F.greatest(activity - F.avg(activity).over(customer), F.lit(0.0)),
+    }
+    return days.withColumns(habits).join(homes, "customer_id", "left")

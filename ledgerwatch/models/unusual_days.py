@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import checkpointed
-from ledgerwatch.models.habits import is_night, prepared, with_habits
+from ledgerwatch.models import habits
 from ledgerwatch.operators.lookup import Lookup
-from ledgerwatch.operators.rules import daily_stats
+from ledgerwatch.operators.skew import probe
+from ledgerwatch.operators.transactions import usable
 from ledgerwatch.operators.tuning import verdicts
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 
@@ -20,26 +21,29 @@ BINS = 64
 
 def unusual_days(records: DataFrame, labels: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each customer-day's ``anomaly_score``, beside the worst verdict on it to judge the score by."""
-    history = prepared(records)
-    labelled = Lookup(verdicts(labels), "transaction_id").attach(history, "left")
-    judged = with_habits(labelled, history, limits)
+    described = habits.daily_habits(
+        Lookup(verdicts(labels), "transaction_id").attach(usable(records), "left", probed=probe(records)),
+        habits.home_towns(records),
+        limits,
+        largest_size=F.max(habits.log_size("amount")),
+        night_share=F.avg(habits.is_night("txn_time").cast("double")),
+        # The day was spent at home only if both of these are, so its rows need no join.
+        one_town=F.min(habits.town()),
+        other_town=F.max(habits.town()),
+        day_verdict=F.max("verdict"),
+    )
+    towns_away = sum(habits.is_away(F.col(name)).cast("int") for name in ("one_town", "other_town"))
     features = {
-        "excess_bin": _bin(F.max("excess"), top=8.0),
-        "burst_bin": _bin(F.max("burst"), top=8.0),
-        "night_bin": _bin(F.avg(is_night("txn_time").cast("double")), top=1.0),
-        "away_bin": _bin(F.avg(F.col("is_away").cast("double")), top=1.0),
+        "excess_bin": _bin(habits.excess(F.col("largest_size")), top=8.0),
+        "burst_bin": _bin(F.col("burst"), top=8.0),
+        "night_bin": _bin(F.col("night_share"), top=1.0),
+        "away_bin": _bin(towns_away, top=2.0),
     }
-    days = checkpointed(daily_stats(judged, day_verdict=F.max("verdict"), **features))
+    figures = ["customer_id", "txn_day", "transaction_count", "total_amount"]
+    days = checkpointed(described.withColumns(features).select(*figures, *features, "day_verdict"))
     surprises = _learn_surprises(days, list(features))
     score = sum((F.lit(values)[F.col(name)] for name, values in surprises.items()), F.lit(0.0))
-    return days.select(
-        "customer_id",
-        "txn_day",
-        "transaction_count",
-        "total_amount",
-        score.alias("anomaly_score"),
-        "day_verdict",
-    )
+    return days.select(*figures, score.alias("anomaly_score"), "day_verdict")
 
 
 def _bin(value: Column, top: float) -> Column:
@@ -47,11 +51,11 @@ def _bin(value: Column, top: float) -> Column:
     return F.least(F.floor(value / top * BINS), F.lit(BINS - 1)).cast("int")
 
 
-def _learn_surprises(days: DataFrame, features: list[str]) -> dict[str, list[float]]:
+def _learn_surprises(days: DataFrame, features: list[str]) -> dict[str, np.ndarray]:
     """The surprise of each bin of each feature. The histograms have ``BINS`` rows per feature."""
     counts = {name: np.zeros(BINS) for name in features}
     histograms = days.unpivot([], features, "feature", "bin").groupBy("feature", "bin").count()
     for feature, at, count in histograms.collect():
         counts[feature][at] = count
     tails = {name: np.cumsum(histogram[::-1])[::-1] + 1 for name, histogram in counts.items()}
-    return {name: np.log(tail[0] / tail).tolist() for name, tail in tails.items()}
+    return {name: np.log(tail[0] / tail) for name, tail in tails.items()}

@@ -25,9 +25,7 @@ def baseline_deviations(
     return compared.where(_is_outlier(limits)).withColumn("z_score", z_score)
 
 
-def trimmed_baselines(
-    records: DataFrame, limits: Limits = DEFAULT_LIMITS, max_passes: int = 10
-) -> DataFrame:
+def trimmed_baselines(records: DataFrame, limits: Limits = DEFAULT_LIMITS, max_passes: int = 10) -> DataFrame:
     """Each customer's baseline after outliers have been removed, again and again.
 
     Ordinary customers go through all passes behind a single shuffle. Those too large for one task

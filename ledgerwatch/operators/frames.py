@@ -44,7 +44,7 @@ def sort_lead(*keys: str) -> Column:
 
     Its sort is fast while keys differ in their first eight bytes. Ids seldom do; their hashes do.
     """
-    return F.xxhash64(*keys)
+    return F.hash(*keys)
 
 
 def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

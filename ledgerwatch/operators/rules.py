@@ -24,6 +24,7 @@ CUSTOMER_DAY = ("customer_id", "txn_date")
 
 
 def alert_level() -> Column:
+    """HIGH for the rules on amounts and counts, MEDIUM for those on patterns and data quality."""
     return F.when(F.col("fraud_type").isin(*words.HIGH_LEVEL_RULES), "HIGH").otherwise("MEDIUM")
 
 

@@ -70,11 +70,13 @@ class HotKeys:
 
     @classmethod
     def find(cls, probed: DataFrame, *keys: str) -> "HotKeys":
+        """The hot values of ``keys`` according to ``probed``, a `probe` of the rows."""
         cuts = Counter(cut.key_hash for cut in find_cuts(probed, keys))
         return cls(keys, {key_hash: count + 1 for key_hash, count in cuts.most_common()})
 
     @property
     def is_hot(self) -> Column:
+        """Whether a row has a hot key. Another key with the same hash is merely divided too."""
         return F.xxhash64(*self.keys).isin(list(self.parts))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

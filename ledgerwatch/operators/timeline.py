@@ -148,9 +148,7 @@ class Timeline:
         return computed_once(searched, **{_SLICE: F.zeroifnull(number)}).drop(_PASSED)
 
 
-def trailing(
-    moments: DataFrame, key: str, time: str, seconds: int, **columns: tuple[Fold, str]
-) -> DataFrame:
+def trailing(moments: DataFrame, key: str, time: str, seconds: int, **columns: tuple[Fold, str]) -> DataFrame:
     """Add ``columns``, each a fold of a column over the ``seconds`` that end with the row's own.
 
     ``moments`` has one row per key and whole second, so a block of that many seconds is bounded.

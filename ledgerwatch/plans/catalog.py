@@ -41,6 +41,8 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class NamedQuery:
+    """A query's function, and the DuckDB statement for its result if there is one."""
+
     run: Callable[..., DataFrame]
     sql: str | None
 

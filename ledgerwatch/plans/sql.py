@@ -10,10 +10,12 @@ AS_ARCHIVED = f"{CORE}, nullif(txn_date, '') AS txn_date, nullif(txn_hour, '') A
 
 
 def blank(text: str) -> str:
+    """A condition for text that is null, empty or only spaces."""
     return f"(coalesce(trim({text}, ' '), '') = '')"
 
 
 def names_where(conditions: dict[str, str]) -> str:
+    """An expression for the list of the names whose condition holds."""
     named = ", ".join(f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
     return f"list_filter([{named}], lambda name: name IS NOT NULL)"
 

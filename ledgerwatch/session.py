@@ -42,6 +42,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def is_one_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -64,6 +64,7 @@ class Paces:
 
     @classmethod
     def uniform(cls, pace: Pace) -> "Paces":
+        """The same ``pace`` for every stream."""
         return cls(**{stream.name: pace for stream in fields(cls)})
 
     def draining(self) -> "Paces":

@@ -27,6 +27,8 @@ DATABASE_SHARDS = 1024
 
 
 class AlertStore(Protocol):
+    """Where the live rules keep their alerts."""
+
     def sink(self, rule: str) -> BatchSink:
         """Where the one stream that applies ``rule`` writes rows of ``schemas.ALERT_VERSION``."""
 

@@ -50,6 +50,7 @@ class Archive:
         return read_parquet(self.folder, self.schema)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files: one per partition, or several where a partition is large."""
         self._require_batch_written()
         append_parquet(self._as_stored(rows), self.folder, self.partition_by)
 
@@ -143,6 +144,7 @@ class TableDescription:
 
 
 def describe_table(spark: SparkSession, table: str) -> TableDescription:
+    """The catalog's entry for ``table``."""
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table})
     details = json.loads(described.first()[0])
     return TableDescription(

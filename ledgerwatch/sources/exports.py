@@ -13,6 +13,8 @@ from ledgerwatch.sources.parquet import FILES_OF_ANY_AGE, read_parquet, stream_p
 
 
 class Exports(Protocol):
+    """A place where CSV exports arrive."""
+
     def read(self) -> DataFrame:
         """The numbered lines of all exports."""
 

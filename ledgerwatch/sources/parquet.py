@@ -17,6 +17,7 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*columns).where(F.lit(False))
 
@@ -39,6 +40,7 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def append_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the folder, in few files per partition."""
     with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
         writer = clustered(rows, partition_by).write.mode("append")
         writer.partitionBy(*partition_by).parquet(folder.path)

@@ -18,6 +18,8 @@ from ledgerwatch.sources.parquet import append_parquet, no_rows, read_parquet
 
 
 class BatchSink(Protocol):
+    """What a stream hands its batches to."""
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of a stream, or raise. The same batch may be handed over again."""
 
@@ -36,6 +38,7 @@ class Versions:
         self.folder = folder
 
     def current(self) -> Folder:
+        """The newest version's folder. It is an error if there is none."""
         numbers = self.folder.numbered(self.PREFIX)
         if not numbers:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
@@ -56,6 +59,7 @@ class SnapshotTable:
         self.partition_by = partition_by
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table. If that fails, readers keep the earlier rows."""
         with self.versions.draft() as draft:
             append_parquet(rows.select(*self.schema.names), draft, self.partition_by)
 
@@ -137,6 +141,7 @@ class MergingTable:
         self._fold_every = fold_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's changes, and save the merged rows if that is due."""
         self.log.write(rows, batch_id)
         if (batch_id + 1) % self._fold_every == 0 and self._is_worth_folding():
             self.fold()
@@ -149,6 +154,7 @@ class MergingTable:
                 append_parquet(self._merged(fold, unfolded), draft)
 
     def read(self) -> DataFrame:
+        """The table with all changes so far merged in."""
         return self._merged(*self._parts(before=None))
 
     def changes(self, before: int) -> DataFrame:

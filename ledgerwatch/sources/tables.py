@@ -27,6 +27,7 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table called ``name``, with its declared schema."""
     return read_parquet(table_folder(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
@@ -41,4 +42,5 @@ def recorded_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic
 
 
 def recorded_exports(spark: SparkSession, data_dir: str) -> ExportTable:
+    """The table of CSV lines, as exports to load."""
     return ExportTable(table_folder(spark, data_dir, "csv_lines"))

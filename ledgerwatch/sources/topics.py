@@ -35,6 +35,8 @@ class DeliveryError(RuntimeError):
 
 
 class Topic(Protocol):
+    """A log of messages that producers add to and any number of streams read."""
+
     def read(self) -> DataFrame:
         """Everything that the topic holds now, as a bounded table."""
 

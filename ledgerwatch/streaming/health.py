@@ -50,6 +50,7 @@ class HealthLog:
         return read_parquet(self.folder, BATCH_HEALTH)
 
     def record(self, stream: Stream, batches: list[StreamingQueryProgress]) -> None:
+        """Store a row for each of the finished ``batches`` of a stream that reads one topic."""
         if stream.topic is None:
             return
         if self._consumed is None:

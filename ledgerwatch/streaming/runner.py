@@ -56,6 +56,7 @@ class Stream:
     on_commit: Callable[[list[StreamingQueryProgress]], None] | None = None
 
     def start(self) -> StreamingQuery:
+        """Start the stream in the background. `run_streams` also watches and stops it."""
         if self.pace.is_live:
             writer = self.writer.trigger(processingTime=duration(self.pace.interval_seconds))
         else:

@@ -45,6 +45,7 @@ class CaseTable(LiveTable):
         super().__init__(folder, CASE_VERSION, current_cases)
 
     def stream(self, versions: Folder, pace: Pace = LIVE.monitors) -> Stream:
+        """The stream that merges in the Parquet files which appear in ``versions``."""
         def upsert(batch: DataFrame, batch_id: int) -> None:
             self.write(current_cases(batch), batch_id)
 
@@ -66,6 +67,7 @@ class VelocityTable(LiveTable):
         limits: Limits = DEFAULT_LIMITS,
         lateness_days: float | None = None,
     ) -> Stream:
+        """The stream that counts the windows, and forgets those older than ``lateness_days``."""
         windows = behaviour.velocity_windows(usable_messages(subscribe(clean, pace)), limits, lateness_days)
         writer = windows.writeStream.outputMode("update").foreachBatch(self.write)
         return Stream("velocity", writer, self.checkpoint, pace, clean)
@@ -83,6 +85,7 @@ class SessionTable(LiveTable):
         self.gap_seconds = gap_seconds
 
     def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
+        """The stream that adds the usable messages of the ``clean`` topic."""
         def upsert(batch: DataFrame, batch_id: int) -> None:
             self.write(behaviour.sessions(batch, self.gap_seconds), batch_id)
 
@@ -107,6 +110,7 @@ class DailyCloseTable(LiveTable):
         self.limits = limits
 
     def stream(self, clean: Topic, pace: Pace = LIVE.monitors) -> Stream:
+        """The stream that books the usable messages of the ``clean`` topic."""
         is_late = F.date_diff(F.col("received_at").cast("date"), "txn_day") > self.grace_days
         shares = {
             "transaction_count": (~is_late).cast("int"),
@@ -140,6 +144,7 @@ class ThroughputTable(LiveTable):
         super().__init__(folder, TOPIC_MINUTE, latest)
 
     def stream(self, topics: Mapping[str, Topic], pace: Pace = LIVE.monitors) -> Stream:
+        """The one stream that follows all ``topics``, each under the name given."""
         feeds = {name: topic.read_stream(pace.max_messages) for name, topic in sorted(topics.items())}
         writer = messages.throughput(messages.all_messages(feeds)).writeStream.outputMode("update")
         return Stream("throughput", writer.foreachBatch(self.write), self.checkpoint, pace)

@@ -21,6 +21,10 @@ BUDGETS = {
     "top_alerted_customers": (1, 1),
     "alert_summary": (1, 1),
     "latest_cases": (1, 1),
+    "quarantine_reasons": (1, 1),
+    "rule_case_outcomes": (1, 2),
+    "rule_overlap": (1, 2),
+    "weekly_amount_drift": (1, 3),
     "approx_amount_quantiles": (1, 1),
     "approx_active_customers": (1, 2),
     "high_amount_rate_cube": (1, 2),
