@@ -30,7 +30,8 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot_keys = HotKeys.find(probe(rows) if probed is None else probed, *self.keys)
-        return hot_keys.join(rows, self.table, how)
+        # Left to itself, Spark would go by its estimate of the size, which may be far too low.
+        return hot_keys.join(rows, self.table.hint("merge"), how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -87,6 +87,12 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark, length, is_br
         assert joined.count() == 20
 
 
+def test_a_lookup_that_spark_takes_for_small_is_not_broadcast_if_it_is_large(spark):
+    table = spark.range(20).withColumn("note", F.lit("x" * 1000))
+    with preferring(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+        assert "Broadcast" not in physical_plan(Lookup(table, "id").attach(spark.range(100)))
+
+
 def test_trailing_windows_against_brute_force(spark):
     seconds = Random(5).sample(range(-200, 200), 120)
     moments = frame(spark, [{"key": "k", "at": after(seconds=at), "value": at} for at in seconds], EVENT)

@@ -8,10 +8,22 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.schemas import MESSAGE
+from ledgerwatch.settings import Pace
+from ledgerwatch.sources.stores import BatchLog
 from ledgerwatch.sources.topics import DeliveryError, FolderTopic, KafkaTopic
+from ledgerwatch.streaming.health import HealthLog
+from ledgerwatch.streaming.runner import Stream, run_streams, subscribe
 from tests.rows import column, data_files
 
 
@@ -45,6 +57,16 @@ def kafka(spark, tmp_path) -> KafkaTopic:
             arrival = datetime(2024, 7, 1, 12, tzinfo=UTC)
             yield None, json.dumps(self.options).encode(), "topic", 2, 7, arrival, 0
 
+    class StreamReader(Reader, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"payments": {"2": 7}}
+
+        def latestOffset(self):
+            return {"payments": {"2": 8}}
+
+        def partitions(self, start, end):
+            return [InputPartition(2)]
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
@@ -62,6 +84,9 @@ def kafka(spark, tmp_path) -> KafkaTopic:
         def reader(self, schema):
             return Reader(self.options)
 
+        def streamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -106,6 +131,16 @@ def test_kafka_records_are_read_from_the_start_as_messages_in_utc(kafka):
     assert options["maxrecordsperpartition"] == "1000000"
 
 
+def test_a_kafka_stream_is_given_its_batch_limit_and_reports_its_health(kafka, folder):
+    pace, health = Pace(max_messages=5000), HealthLog(folder / "health")
+    stored = BatchLog(folder / "messages", MESSAGE)
+    writer = subscribe(kafka, pace).writeStream.foreachBatch(stored.write)
+    run_streams(Stream("copy", writer, folder / "checkpoint", pace, kafka), watcher=health.record)
+    [options] = map(json.loads, column(stored.read(), "payload"))
+    assert options.items() >= {"maxoffsetspertrigger": "5000", "failondataloss": "true"}.items()
+    assert health.read().select("input_rows", "backlog_messages").collect() == [(1, 0)]
+
+
 def test_kafka_gets_keyless_messages_with_full_acknowledgement_and_three_retries(spark, kafka, tmp_path):
     kafka.publish(payloads(spark, 2).coalesce(1), "only")
     [(options, sent)] = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
