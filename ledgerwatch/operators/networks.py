@@ -1,9 +1,9 @@
 """Customers connected through merchants: rings, and the spread of risk."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.folders import checkpointed
+from ledgerwatch.folders import Folder, checkpointed, scratch_folder
 from ledgerwatch.functions.fields import is_blank
 from ledgerwatch.functions.times import start_of_hour
 from ledgerwatch.operators.cases import confirmed_customers
@@ -41,32 +41,41 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     with the lowest hash. The graph shrinks by a constant factor each time, so even a long chain
     takes a logarithmic number of steps.
     """
-    edges = _both_ways(pairs.toDF("node", "peer"))
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        ends = [_ranked(end, seed=len(merges)) for end in edges.columns]
-        merge = Lookup(edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component")), "node")
-        merges.append(merge.table)
-        # Each edge is there both ways, so both ends have the same hot nodes.
-        probed = probe(edges)
-        for _ in range(2):
-            edges = merge.attach(edges, probed=probed).select("peer", "component").toDF("node", "peer")
-        edges = _both_ways(edges)
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    with scratch_folder(pairs.sparkSession, "components").staging() as work:
+        edges = _both_ways(pairs.toDF("node", "peer"), work / "0")
+        while not edges.isEmpty():
+            merge, merged_edges = _contracted(edges, seed=len(merges))
+            merges.append(merge)
+            edges = _both_ways(merged_edges, work / str(len(merges)))
+    labels = merges.pop() if merges else pairs.limit(0).toDF("node", "component")
     for earlier in reversed(merges):
         joined = Lookup(labels.toDF("component", "final"), "component").attach(earlier, "left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return checkpointed(labels)
 
 
-def _ranked(name: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+def _contracted(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` that each ``node`` merges into, and the edges between those."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
+    merge = Lookup(edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component")), "node")
+    # Each edge is there both ways, so both ends have the same hot nodes.
+    probed = probe(edges)
+    for _ in range(2):
+        edges = merge.attach(edges, probed=probed).select("peer", "component").toDF("node", "peer")
+    return merge.table, edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame, folder: Folder) -> DataFrame:
+    """Each edge between two different nodes once in either direction, as a table in ``folder``.
+
+    A checkpoint would keep Spark's estimate of their size. Every step's joins cube that number,
+    and after a dozen steps the planner spends minutes on its digits.
+    """
     reverse = F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))
     proper = edges.where(F.col("node") != F.col("peer"))
-    return checkpointed(proper.select(F.inline(F.array(F.struct("node", "peer"), reverse))).distinct())
+    proper.select(F.inline(F.array(F.struct("node", "peer"), reverse))).distinct().write.parquet(folder.path)
+    return folder.spark.read.schema(edges.schema).parquet(folder.path)
 
 
 def propagate_risk(

@@ -1,5 +1,6 @@
 """Groups of linked customers, the spread of risk, and baselines without outliers."""
 
+import re
 import statistics
 from random import Random
 
@@ -22,6 +23,12 @@ def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
     assert groups == [list(range(400)), list(range(1000, 1300)), [2000, 2001]]
 
 
+def test_size_estimates_do_not_compound_from_step_to_step(spark, capsys):
+    connected_components(spark.range(60).selectExpr("id", "id + 1")).explain("cost")
+    digits = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert max(map(int, digits), default=0) < 50
+
+
 def test_a_link_needs_high_amounts_at_one_merchant_in_one_clock_hour(spark):
     visits = [
         ("b", 2e8, 0, "shop"),
