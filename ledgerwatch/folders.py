@@ -110,7 +110,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and saved where they outlive any executor."""
+    """``rows``, computed once and saved where they outlive any executor.
+
+    They keep Spark's estimate of their size, so a loop that joins them to themselves should write
+    a table instead.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(rows.sparkSession))

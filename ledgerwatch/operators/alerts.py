@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.fields import date_text, parse_leading_date
 from ledgerwatch.operators.frames import computed_once, greatest_per_key, union_all
 from ledgerwatch.operators.rules import alert_level
@@ -27,12 +28,12 @@ def batch_audit(log: DataFrame) -> DataFrame:
     written = log.select("fraud_type", "batch_id", F.lit(True).alias("is_written"))
     firsts = _with_day(log).groupBy(*ALERT_IDENTITY).agg(F.min("batch_id").alias("batch_id"))
     new = firsts.select("fraud_type", "batch_id", F.lit(True).alias("is_new"))
-    batches = (
+    batches = checkpointed(
         union_all([written, new])
         .groupBy("fraud_type", "batch_id")
         .agg(F.count("is_written").alias("alerts_written"), F.count("is_new").alias("new_alerts"))
     )
-    timeline = Timeline.plan(probe(log), ["fraud_type"], ["batch_id"])
+    timeline = Timeline.plan(probe(batches), ["fraud_type"], ["batch_id"])
     return timeline.running(batches, "written_so_far", SUM, F.col("alerts_written"))
 
 
