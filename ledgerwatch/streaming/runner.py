@@ -127,8 +127,9 @@ class _Running:
     def _report(self, is_last: bool) -> None:
         batches = self._new_batches()
         for batch in batches:
-            figures = batch.batchId, batch.numInputRows, batch.batchDuration
-            log.info("%s: batch %d took %d rows in %d ms", self.stream.name, *figures)
+            # Spark counts a row once per scan. Topics are scanned once, but exports twice.
+            size = f"{batch.numInputRows} rows in " if self.stream.topic else ""
+            log.info("%s: batch %d took %s%d ms", self.stream.name, batch.batchId, size, batch.batchDuration)
         if self._watcher and batches:
             self._watcher(self.stream, batches)
         if self.stream.on_commit and (batches or is_last):
