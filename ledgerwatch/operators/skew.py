@@ -5,14 +5,16 @@ partitioning, a small sample decides only where work is divided. Every row is pr
 result depends on which rows were sampled.
 """
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from ledgerwatch.operators.frames import cached
 from ledgerwatch.session import shuffle_width
@@ -27,8 +29,8 @@ PROBES_PER_SLICE = 16
 
 POINT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_GATHERING_TASKS = 64
-_SALT = "_salt"
+# No column of a caller's can have this name.
+_SALT = f"_salt_{uuid.uuid4().hex}"
 
 
 class Cut(NamedTuple):
@@ -45,15 +47,19 @@ def probe(rows: DataFrame) -> DataFrame:
 
 
 def find_cuts(probed: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Where to divide the hot keys, in ascending order: at most ``MAX_SLICES`` cuts."""
-    width = shuffle_width(probed.sparkSession)
-    wanted = min(width * SLICES_PER_PARTITION, MAX_SLICES) * PROBES_PER_SLICE
+    """Where to divide the hot keys, in ascending order: at most ``MAX_SLICES`` cuts.
+
+    The probed rows are dealt into lots, of which every task passes on only the first few. So however
+    large the table is, no task gathers more than the points that are wanted.
+    """
+    slices = min(shuffle_width(probed.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
+    in_lot = F.row_number().over(Window.partitionBy(F.floor(F.col("_draw") * slices)).orderBy("_draw"))
     drawn = (
         probed.select(*keys, *order, F.rand(seed=2**40).alias("_draw"))
-        .repartition(min(width, _GATHERING_TASKS), "_draw")
-        .orderBy("_draw")
-        .limit(wanted)
-        .sortWithinPartitions(*keys, *order)
+        .withColumn("_in_lot", in_lot)
+        .where(F.col("_in_lot") <= PROBES_PER_SLICE)
+        .orderBy(*keys, *order)
+        .limit(slices * PROBES_PER_SLICE)
         .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), POINT_FORMAT))
     )
     points = [Cut(*row) for row in drawn.collect()]
@@ -97,10 +103,13 @@ class HotKeys:
         return [*self.keys, _SALT] if self.parts else list(self.keys)
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        """Deal a hot key's rows to its parts by input partition, which a retried task repeats."""
+        """Deal a hot key's rows to its parts by their values and partition, as a retried task will too."""
         if not self.parts:
             return rows
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._part_count())
+        plain = (NumericType, StringType, TimestampNTZType)
+        values = [f.name for f in rows.schema if isinstance(f.dataType, plain) and f.name.isidentifier()]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._part_count()).cast("int")
+        return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def _replicated(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of a hot key once for each of its parts."""
