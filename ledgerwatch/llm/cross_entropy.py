@@ -11,13 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import checkpointed
 from ledgerwatch.llm.arrays import HashIndex, Ragged, mixed, scaled_down
-from ledgerwatch.llm.tasks import MEGABYTE, PARCELS, parcels, shard_count, text_slices, unpacked, utf8
+from ledgerwatch.llm.tasks import MEGABYTE, PARCELS, packed, parcels, shard_count, text_slices, unpacked, utf8
 from ledgerwatch.llm.words import NOT_ALPHANUMERIC, Words, as_bytes
 
 SCORES = "doc_id long, n_words long, target_entropy double, background_entropy double, score double"
@@ -73,7 +72,7 @@ def cross_entropy_difference(
         block = _Block(row, order)
         totals = np.empty((len(block.grams), 2))
         as_sent = np.argsort(scaled_down(mixed(block.grams), shards), kind="stable")
-        totals[as_sent] = unpacked(answers.sort_by("shard"), _TOTALS)["counts"]
+        totals[as_sent] = unpacked(answers.sort_by("shard"), _TOTALS).values["counts"]
         return block.scores(totals, token_kinds, smoothing)
 
     addressed = f"{PARCELS}, asker long"
@@ -111,12 +110,11 @@ def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: HashIndex) -> Iter
 def _answer(shard: pa.Table) -> pa.Table:
     """Replace each entry of each parcel by the counts of its n-gram in the whole corpus."""
     requests = unpacked(shard, _REQUEST)
-    _, gram = np.unique(requests["gram"], return_inverse=True)
-    totals = np.empty(len(requests), _TOTALS)
-    for model, counts in enumerate(requests["counts"].T):
+    _, gram = np.unique(requests.values["gram"], return_inverse=True)
+    totals = np.empty(len(gram), _TOTALS)
+    for model, counts in enumerate(requests.values["counts"].T):
         totals["counts"][:, model] = np.bincount(gram, counts)[gram]
-    sizes = pc.binary_length(shard["parcel"]).to_numpy() // _REQUEST.itemsize
-    return pa.table({"shard": shard["shard"], "parcel": Ragged(totals, sizes).to_binary(), "asker": shard["asker"]})
+    return pa.table({"shard": shard["shard"], "parcel": packed(requests.holding(totals)), "asker": shard["asker"]})
 
 
 class _Block:

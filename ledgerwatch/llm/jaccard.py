@@ -138,7 +138,7 @@ def _shared_signatures(texts: DataFrame, shingle_words: int, threshold: Fraction
             yield parcels(postings, scaled_down(routes, shards))
 
     def keep_shared(shard: pa.Table) -> pa.Table:
-        postings = _with_repeats_marked(unpacked(shard, partenum.POSTING))
+        postings = _with_repeats_marked(unpacked(shard, partenum.POSTING).values)
         shared = postings.compress(postings["is_shared"])
         others = {name: shared[name].copy() for name in ("doc_id", "spare", "in_own_band")}
         return pa.table({"signature": shared["signature"].astype(np.int64), **others})

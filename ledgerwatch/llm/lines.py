@@ -130,7 +130,7 @@ def _surviving_postings(texts: DataFrame, copies: Lookup, threshold: Fraction) -
             yield parcels(made, scaled_down(routes, shards))
 
     def sift(shard: pa.Table) -> pa.Table:
-        return prefix_filter.survivors(unpacked(shard, prefix_filter.POSTING), threshold)
+        return prefix_filter.survivors(unpacked(shard, prefix_filter.POSTING).values, threshold)
 
     sent = copies.attach(texts, "left").select("doc_id", utf8(), "copies").mapInArrow(send, PARCELS)
     return sent.groupBy("shard").applyInArrow(sift, prefix_filter.SURVIVORS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerwatch.llm.arrays import runs, slabs
+from ledgerwatch.llm.arrays import Ragged, runs, slabs
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.session import shuffle_width
 
@@ -84,10 +84,34 @@ def parcels(entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     groups = runs(shards[order])
-    packed = groups.holding(entries.take(order)).to_binary()
-    return pa.record_batch({"shard": groups.values[groups.offsets[:-1]], "parcel": packed})
+    contents = packed(groups.holding(entries.take(order)))
+    return pa.record_batch({"shard": groups.values[groups.offsets[:-1]], "parcel": contents})
 
 
-def unpacked(rows: pa.Table, entry: np.dtype) -> np.ndarray:
-    """The entries of all parcels in ``rows``, in order."""
-    return np.frombuffer(b"".join(rows["parcel"].to_numpy()), entry)
+def packed(entries: Ragged) -> pa.Array:
+    """Each row as a parcel: the first bytes of all its entries, then the second bytes, and so on.
+
+    In that order the high bytes of small numbers form runs, which the shuffle compresses away.
+    """
+    width = entries.values.itemsize
+    by_entry, by_byte = entries.values.view(np.uint8), np.empty(entries.values.nbytes, np.uint8)
+    for byte, places in enumerate(_byte_places(entries.sizes, width)):
+        by_byte[places] = by_entry[byte::width]
+    return Ragged(by_byte, entries.sizes * width).to_binary()
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch, entry: np.dtype) -> Ragged:
+    """The entries of each parcel in ``rows``."""
+    contents = rows["parcel"].to_numpy(zero_copy_only=False)
+    sizes = np.fromiter(map(len, contents), np.int64) // entry.itemsize
+    by_byte = np.frombuffer(b"".join(contents), np.uint8)
+    planes = np.stack([by_byte.take(places) for places in _byte_places(sizes, entry.itemsize)])
+    return Ragged(planes.T.ravel().view(entry), sizes)
+
+
+def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of an entry, where all entries have it in parcels of ``sizes`` entries."""
+    places, steps = Ragged.ranges((np.cumsum(sizes) - sizes) * width, sizes).values, np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += steps

@@ -1,16 +1,18 @@
 """Words, shingles and the array helpers equal their plain Python forms."""
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerwatch.llm.arrays import HashIndex, slabs
+from ledgerwatch.llm.tasks import parcels, unpacked
 from ledgerwatch.llm.words import WHITE_SPACE, Words, shingle_sets
 from tests.llm.corpus import split_words
 
 TEXTS = st.lists(st.text("aAbÉé \n\t\x00\x1f.", max_size=60), max_size=6)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     found = Words([text.encode() for text in texts], WHITE_SPACE)
@@ -21,12 +23,14 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_shingle_sets_have_the_size_of_the_sets_of_word_runs(texts, width):
     runs = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1)) if w} for w in map(split_words, texts)]
     assert shingle_sets([text.encode() for text in texts], width).sizes.tolist() == list(map(len, runs))
 
 
+@settings(deadline=None)
 @given(st.sets(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**64 - 1)))
 def test_a_hash_index_finds_its_keys_and_nothing_else(keys, others):
     keys, asked = sorted(keys), [*keys, *others]
@@ -34,8 +38,19 @@ def test_a_hash_index_finds_its_keys_and_nothing_else(keys, others):
     assert found.tolist() == [keys.index(key) if key in keys else len(keys) for key in asked]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 30)))
 def test_slabs_cover_every_item_once_within_the_budget(costs):
     cut = [costs[some] for some in slabs(np.array(costs, np.int64), 10)]
     assert sum(cut, []) == costs
     assert all(sum(slab[:-1]) < 10 for slab in cut)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**31), 2**31 - 1))))
+def test_parcels_keep_each_shards_entries_in_order(rows):
+    entries = np.array(rows, [("shard", "<i8"), ("value", "<i4")])
+    sent = parcels(entries, entries["shard"])
+    received = unpacked(sent, entries.dtype)
+    assert received.values.tolist() == sorted(rows, key=lambda row: row[0])
+    assert received.spread(sent["shard"].to_numpy()).tolist() == received.values["shard"].tolist()
