@@ -24,6 +24,9 @@ from ledgerwatch.operators.lookup import Lookup
 
 DEFAULT_SIMILARITY = 0.8
 
+_COUNTER = np.dtype("<i8")
+_COUNTER_SHARDS = 64
+
 
 def remove_similar_lines(docs: DataFrame, similarity: float = DEFAULT_SIMILARITY) -> DataFrame:
     """Take the `later_matches` out of ``text``, and add ``n_lines`` and ``removed_lines``.
@@ -57,7 +60,7 @@ def later_matches(docs: DataFrame, similarity: float = DEFAULT_SIMILARITY) -> Da
     copies = Lookup(_per_document(_literal_copies(texts), "copies"), "doc_id")
     postings = checkpointed(_surviving_postings(texts, copies, threshold))
     literal = copies.table.select("doc_id", F.explode("copies").alias("line"))
-    return literal.unionByName(_verified(postings, checkpointed(_word_sets(texts, postings)), threshold))
+    return literal.unionByName(_verified(postings, checkpointed(_line_texts(texts, postings)), threshold))
 
 
 def _lines() -> Column:
@@ -104,17 +107,22 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
     """How many words of the corpus fall into each of the rarity cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(prefix_filter.RARITY_CELLS, np.int64)
+        counts = np.zeros(prefix_filter.RARITY_CELLS, _COUNTER)
         for batch in text_slices(batches):
             words = Words(as_bytes(batch["text"]), WHITE_SPACE).hashes()
             np.add.at(counts, prefix_filter.rarity_cells(words.values), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts).astype(np.int32), "words": counts[counts > 0]})
+        if counts.any():
+            yield parcels(counts, np.arange(len(counts)) * _COUNTER_SHARDS // len(counts))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = 0
+        for batch in batches:
+            counts += unpacked(batch, _COUNTER).values.reshape(len(batch), -1).sum(axis=0)
+        yield parcels(counts, np.full(len(counts), batch["shard"][0].as_py()))
 
-    partial = texts.select(utf8()).mapInArrow(count, "cell int, words long")
-    totals = partial.groupBy("cell").agg(F.sum("words").alias("words")).toArrow()
-    counts = np.zeros(prefix_filter.RARITY_CELLS, np.int64)
-    counts[totals["cell"].to_numpy()] = totals["words"].to_numpy()
-    return counts
+    partial = texts.select(utf8()).mapInArrow(count, PARCELS)
+    totals = partial.groupBy("shard").applyInArrow(add_up, PARCELS).toArrow().sort_by("shard")
+    return unpacked(totals, _COUNTER).values if len(totals) else np.zeros(prefix_filter.RARITY_CELLS, _COUNTER)
 
 
 def _surviving_postings(texts: DataFrame, copies: Lookup, threshold: Fraction) -> DataFrame:
@@ -143,18 +151,16 @@ def _blanked(text: bytes, numbers: list[int] | None) -> bytes:
     return b"\n".join(b"" if number in gone else line for number, line in enumerate(text.split(b"\n")))
 
 
-def _word_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``place`` and distinct ``words`` of every line that has one of ``postings``."""
+def _line_texts(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``place`` and ``text`` of every line that has one of ``postings``."""
     wanted = Lookup(_per_document(postings.select("doc_id", "line").distinct(), "numbers"), "doc_id")
-    split = computed_once(wanted.attach(texts).dropDuplicates(["doc_id"]), lines=_lines())
+    split = computed_once(wanted.attach(texts), lines=_lines())
     chosen = F.transform("numbers", lambda n: F.struct(n.cast("long"), F.get("lines", n)))
-    return split.select("doc_id", F.inline(chosen).alias("line", "text")).select(
-        F.struct("doc_id", "line").alias("place"),
-        F.array_distinct(words_of("text", WHITE_SPACE)).alias("words"),
-    )
+    lines = split.select("doc_id", F.inline(chosen).alias("line", "text")).distinct()
+    return lines.select(F.struct("doc_id", "line").alias("place"), "text")
 
 
-def _verified(survivors: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(survivors: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines with an earlier match: by their guess, among the open lines, and at last among all."""
     postings = survivors.select(
         "word",
@@ -166,8 +172,10 @@ def _verified(survivors: DataFrame, word_sets: DataFrame, threshold: Fraction) -
     )
 
     def confirmed(pairs: DataFrame) -> Lookup:
-        spelled = pairs.join(word_sets, "place").join(word_sets.toDF("earlier", "earlier_words"), "earlier")
-        return Lookup(spelled.where(are_similar("words", "earlier_words", threshold)).select("place"), "place")
+        spelled = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_text"), "earlier")
+        word_sets = (F.array_distinct(words_of(text, WHITE_SPACE)) for text in ("text", "earlier_text"))
+        worded = computed_once(spelled, **dict(zip(("words", "earlier_words"), word_sets)))
+        return Lookup(worded.where(are_similar("words", "earlier_words", threshold)).select("place"), "place")
 
     by_guess = confirmed(_nearest(postings.where(F.col("distance").isNotNull())))
     still_open = checkpointed(by_guess.attach(postings.where("is_open"), "left_anti"))
