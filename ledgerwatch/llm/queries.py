@@ -175,4 +175,4 @@ def _texts(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
 
 def _examples(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return _texts(spark, data_dir).join(labels.where(~held_out), "doc_id")
+    return Lookup(labels.where(~held_out).distinct(), "doc_id").attach(_texts(spark, data_dir))
