@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerwatch.functions.times import epoch_seconds
-from ledgerwatch.operators.frames import computed_once
+from ledgerwatch.operators.frames import computed_once, union_all
 from ledgerwatch.operators.skew import POINT_FORMAT, Cut, find_cuts
 from ledgerwatch.session import shuffle_width
 
 _SLICE = "_slice"
 _PASSED = "_passed"
 _TASK = "_task"
+_COPIES = "_copies"
+_COPIES_AT_ONCE = 10_000
 
 
 class Fold(NamedTuple):
@@ -64,27 +66,23 @@ class Timeline:
     ) -> DataFrame:
         """Add window ``columns`` that compare a row with at most ``count`` rows before it.
 
-        Rows that are equal in key and order must be copies of each other. A copy that follows
-        ``count`` others has nothing but itself to compare with and need not be returned.
+        Rows that are equal in key and order must be copies of each other. All copies that follow
+        ``count`` others get the same result, so on a cut it is computed once and then repeated.
         """
         if not self.cuts:
             return rows.withColumns(columns(self._window()))
         sliced, own = self._sliced(rows), F.col(_SLICE)
         tails = last_rows(sliced.where(self._is_hot), [*self.keys, _SLICE], self.order, count)
         # Every second slice holds a cut's own row, so a tail is needed 2 * count slices on at most.
-        reach = F.sequence(F.when(self._is_on_cut, own).otherwise(own + 1), own + 2 * count)
-        handed_on = (
-            tails.withColumn("_target", F.explode(reach))
-            .withColumns({"_is_own": F.col("_target") == own, _SLICE: F.col("_target")})
-            .drop("_target")
-        )
-        inner = sliced.where(~self._is_on_cut).withColumn("_is_own", F.lit(True))
-        return (
-            self._dealt(inner.unionByName(handed_on))
-            .withColumns(columns(self._window(_TASK, _SLICE)))
-            .where("_is_own")
-            .drop("_is_own", _TASK, _SLICE)
+        handed_on = tails.withColumn(_SLICE, F.explode(F.sequence(own + 1, own + 2 * count)))
+        inner = sliced.where(~self._is_on_cut).withColumn(_COPIES, F.lit(1))
+        tied = _stand_ins(sliced.where(self._is_on_cut), count)
+        compared = (
+            self._dealt(union_all([inner, tied, handed_on]))
+            .withColumns(columns(self._window(_TASK, _SLICE).orderBy(*self.order, _COPIES)))
+            .where(F.col(_COPIES).isNotNull())
         )
+        return _repeated(compared).drop(_TASK, _SLICE)
 
     def running(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
         """Add ``name``: ``value`` folded over the key's rows up to this one, ties included."""
@@ -148,6 +146,21 @@ class Timeline:
         return computed_once(searched, **{_SLICE: F.zeroifnull(number)}).drop(_PASSED)
 
 
+def _stand_ins(tied: DataFrame, count: int) -> DataFrame:
+    """Of equal rows, ``count`` that stand for themselves and one that stands for all other copies."""
+    counted = tied.groupBy(*tied.columns).agg(F.count("*").alias(_COPIES))
+    singles = F.least(F.col(_COPIES) - 1, F.lit(count)).cast("int")
+    shares = F.array_append(F.array_repeat(F.lit(1).cast("bigint"), singles), F.col(_COPIES) - singles)
+    return counted.withColumn(_COPIES, F.explode(shares))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as it stands for, in two steps so that no array grows with that number."""
+    lots = rows.withColumn(_COPIES, F.explode(F.sequence(_COPIES, F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    in_lot = F.sequence(F.lit(1), F.least(_COPIES, F.lit(_COPIES_AT_ONCE)))
+    return lots.withColumn(_COPIES, F.explode(in_lot)).drop(_COPIES)
+
+
 def trailing(moments: DataFrame, key: str, time: str, seconds: int, **columns: tuple[Fold, str]) -> DataFrame:
     """Add ``columns``, each a fold of a column over the ``seconds`` that end with the row's own.
 

@@ -60,9 +60,10 @@ def test_looking_back_also_further_than_a_slice_is_long(events, count):
 
     result = Timeline.plan(events, ["key"], ["at", "value"]).look_back(events, count, earlier)
     plain = events.withColumns(earlier(Window.partitionBy("key").orderBy("at", "value")))
-    stands_out = ~F.col("excess").eqNullSafe(0)
-    assert_same_rows(result.where(stands_out), plain.where(stands_out))
-    assert largest_task(result) < 1200
+    assert_same_rows(result, plain)
+    # Copies on a cut are compared as one row, and repeated afterwards.
+    compared = result.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas().drop_duplicates()
+    assert compared["task"].value_counts().max() < 1200
 
 
 @pytest.mark.parametrize("how", ["left", "anti"])
@@ -74,6 +75,12 @@ def test_salted_joins(spark, events, how):
     assert largest_task(result) < 1200
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark):
+    rows = spark.range(0, 4000, 1, 1).withColumn("key", F.col("id") % 1)
+    with preferring(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(HotKeys.find(rows, "key").join(rows, spark.range(3).toDF("key"))) < 1500
+
+
 def test_evenly_spread_keys_need_no_cuts(spark):
     assert Timeline.plan(spark.range(5000).withColumn("at", F.lit(1)), ["id"], ["at"]).cuts == []
 
