@@ -65,6 +65,9 @@ def _trim_by_aggregates(amounts: DataFrame, limits: Limits, max_passes: int) ->
     # What earlier passes kept is always the range between the lowest and highest kept amount.
     is_kept = F.col("amount").between(F.col("lowest"), F.col("highest")) & ~_is_outlier(limits)
     for _ in range(max_passes):
+        extremes = summaries.withColumn("amount", F.explode(F.array("lowest", "highest")))
+        if extremes.where(_is_outlier(limits)).isEmpty():
+            break
         # One row per hot customer, and there are at most `skew.MAX_SLICES` of those.
         compared = amounts.join(F.broadcast(summaries), "customer_id")
         summaries = checkpointed(_summaries(compared.where(is_kept), "all_count"))

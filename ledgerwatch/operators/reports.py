@@ -13,9 +13,11 @@ from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 def type_share(alerts: DataFrame) -> DataFrame:
     """How many alerts each rule raised, and its percentage of all; the busiest rule first."""
     counts = alerts.groupBy("fraud_type").agg(F.count("*").alias("alert_count"))
-    total = counts.agg(F.sum("alert_count")).scalar()
-    shares = counts.withColumn("percentage", F.bround(F.col("alert_count") * 100 / total, 2))
-    return shares.orderBy(F.desc("alert_count"), "fraud_type")
+    # There is one row per rule, so a single task adds them up and orders them.
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("alert_count"), *counts.columns)))
+    rules = counts.coalesce(1).agg(ranked.alias("rules"), F.sum("alert_count").alias("total"))
+    percentage = F.bround(F.col("alert_count") * 100 / F.col("total"), 2).alias("percentage")
+    return rules.select(F.inline("rules"), "total").select(*counts.columns, percentage)
 
 
 def top_customers(alerts: DataFrame, k: int = 10) -> DataFrame:

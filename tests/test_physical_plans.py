@@ -33,8 +33,9 @@ BUDGETS = {
     "trimmed_customer_baselines": (1, 1),
     "rule_threshold_sweep": (1, 3),
     "rolling_day_count_alerts": (1, 3),
-    "pattern_anomaly_alerts": (2, 2),
-    "location_change_alerts": (2, 2),
+    "pattern_anomaly_alerts": (3, 3),
+    "location_change_alerts": (3, 3),
+    "alert_type_share": (1, 1),
     "customer_running_balance": (2, 3),
     "customer_risk_profile": (3, 3),
 }
