@@ -1,11 +1,12 @@
 """Spark session settings. Results depend on none of them; they only affect speed."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -23,8 +24,13 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with this library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAppName(name).setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
+    """A session with ``settings``, and with this library's defaults where nothing else is set."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Under spark-submit, SparkConf shows its settings only once Python has attached to the JVM.
+        SparkContext._ensure_initialized()
+    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    for key, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
