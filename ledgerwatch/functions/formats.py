@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL_AND_COMMA = rf'({_OPEN_CELL}"|[^,]*+),'
+# A quote is special only at the start of a cell.
+_CELL = rf'(?:{_OPEN_CELL}"|(?!")[^,]*+)'
 
 
 def csv_cells(line: Column) -> Column:
@@ -16,6 +19,16 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the beginning of a CSV record stops inside a quoted cell."""
+    return text.contains('"') & text.rlike(rf"\A(?:{_CELL}[^,]*+,)*+{_OPEN_CELL}\z")
+
+
+def is_whole_record(text: Column) -> Column:
+    """Whether every quoted cell is closed, and closed right at its end."""
+    return text.rlike(rf"\A(?:{_CELL},)*+{_CELL}\z")
+
+
 def payload_keys(name: str) -> Column:
     """The top-level keys of a payload; null unless it is a complete JSON object."""
     return F.json_object_keys(F.col(name).cast("string"))

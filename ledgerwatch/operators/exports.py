@@ -3,11 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.formats import csv_cells
+from ledgerwatch.folders import checkpointed
+from ledgerwatch.functions.formats import csv_cells, ends_in_quotes, is_whole_record
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.operators.lookup import Lookup
+from ledgerwatch.operators.skew import probe
+from ledgerwatch.operators.timeline import MAX, MIN, SUM, Timeline
 from ledgerwatch.schemas import CORE_FIELDS, WIRE
 
+# A quote that stays open for more lines than this is taken for a stray one.
+MAX_RECORD_LINES = 10_000
+
+
+def rejoin_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record whose quoted cells hold line breaks, which become line feeds.
+
+    Only files with such a line are shuffled, and even one huge file is worked on by many tasks. Lines
+    that a stray quote would tie together stay records of their own.
+    """
+    torn = Lookup(lines.where(ends_in_quotes(F.col("line_text"))).select("file_name").distinct(), "file_name")
+    if torn.table.isEmpty():
+        return lines
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts")
+    records = _with_record_ends(checkpointed(torn.attach(lines, "semi"))).groupBy("file_name", "end").agg(in_order)
+    text = F.array_join("parts.line_text", "\n")
+    joined = F.array(F.struct(F.col("parts")[0]["line_no"].alias("line_no"), text.alias("line_text")))
+    mended = records.select("file_name", F.inline(F.when(is_whole_record(text), joined).otherwise(F.col("parts"))))
+    return torn.attach(lines, "anti").unionByName(checkpointed(mended))
+
 
 def export_records(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and the core fields of every record, as unchanged text.
@@ -39,3 +62,23 @@ def _under_headers(lines: DataFrame, names: Column) -> DataFrame:
     filled = Lookup(headers, "file_name").attach(lines.where(F.col("line_text") != ""))
     records = filled.where(F.col("line_no") > F.col("header_no"))
     return computed_once(records, cells=csv_cells(F.col("line_text")))
+
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """Add ``end``, a number that the lines of one record share.
+
+    Whether a line ends inside quotes may depend on whether it began there. It either keeps that state,
+    flips it or sets it. So the state is the one last set, flipped once for each flipping line since.
+    """
+    text, position = F.col("line_text"), F.col("position")
+    lines = computed_once(lines, opens=ends_in_quotes(text), stays_open=ends_in_quotes(F.concat(F.lit('"'), text)))
+    forwards = Timeline.plan(probe(lines), ["file_name"], ["line_no"])
+    # A line adds two to the position, or three if it flips the state, so its parity counts the flips.
+    flips = (F.col("opens") & ~F.col("stays_open")).cast("int")
+    placed = forwards.running(lines, "position", SUM, 2 + flips)
+    setting = F.when(F.col("opens") == F.col("stays_open"), 2 * position + (position + F.col("opens").cast("int")) % 2)
+    stated = checkpointed(forwards.running(placed, "last_set", MAX, setting).withColumn("from_end", -position))
+    backwards = Timeline.plan(probe(stated), ["file_name"], ["from_end"])
+    ended = backwards.running(stated, "end", MIN, F.when((F.zeroifnull("last_set") + position) % 2 == 0, position))
+    is_near = F.col("end") - position <= 3 * MAX_RECORD_LINES
+    return ended.withColumn("end", F.when(is_near, F.col("end")).otherwise(position))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.functions.positions import row_in_task
+from ledgerwatch.operators.exports import rejoin_records
 from ledgerwatch.schemas import EXPORT_LINE
 from ledgerwatch.sources.parquet import FILES_OF_ANY_AGE, read_parquet, stream_parquet
 
@@ -27,7 +28,7 @@ class Exports(Protocol):
 
 @dataclass(frozen=True)
 class ExportFiles:
-    """A UTF-8 CSV file, or a folder of them, with one record per line.
+    """A UTF-8 CSV file, or a folder of them. A record with quoted line breaks comes as one line.
 
     Large files are read in parallel splits. Move a file into the folder only when it is complete.
     """
@@ -44,7 +45,7 @@ class ExportFiles:
     def numbered(self, batch: DataFrame) -> DataFrame:
         # A split has no more lines than bytes, so these numbers rise through a file, with gaps.
         line_no = F.col("split_start") + row_in_task() + 1
-        return batch.select("file_name", line_no.alias("line_no"), "line_text")
+        return rejoin_records(batch.select("file_name", line_no.alias("line_no"), "line_text"))
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:

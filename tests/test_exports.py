@@ -6,6 +6,8 @@ import json
 import os
 from itertools import product
 
+import pytest
+
 from ledgerwatch.operators.exports import export_messages, export_records
 from ledgerwatch.schemas import CORE_FIELDS
 from ledgerwatch.session import preferring
@@ -71,3 +73,15 @@ def test_an_old_export_that_is_moved_in_late_is_loaded_too(folder, tmp_path):
         os.utime(file, changed_at)
         run_streams(load_stream(ExportFiles(exports), raw, folder / "checkpoint", DRAIN))
     assert sorted(column(raw.read(), "payload")) == [b'{"id":"new"}', b'{"id":"old"}']
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_like_python_does_across_many_splits(spark, folder, tmp_path, as_if_huge, ending):
+    cells = ["", "a", "two\nlines", "\n", "\n\n,", '"\n"', ',"\n', 'x\n",y\n']
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([["x", "y\nz", "w"], *product(cells, repeat=3)])
+    (tmp_path / "b.csv").write_text("x\none line\n")
+    with open(tmp_path / "a.csv", newline="") as file:
+        expected = [*csv.DictReader(file), {"x": "one line"}]
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert sorted(messages_in(folder), key=str) == sorted(expected, key=str)
