@@ -46,7 +46,12 @@ class Ledger:
 
         If the merge fails, the table stays as it was.
         """
-        table, corrections = _table_in(self._loads.current()), self._accepted(exported)
+        self.apply(self.accepted(exported))
+
+    def apply(self, corrections: DataFrame) -> None:
+        """The second half of a `merge`: store the corrections that were `accepted`."""
+        table = _table_in(self._loads.current())
+        table.recover()
         stored, corrected_ids = table.read(), Lookup(corrections.select("transaction_id"), "transaction_id")
         known = corrected_ids.attach(stored.select("transaction_id", "origin", "filed_date"))
         is_new = F.col("origin").isNull()
@@ -59,7 +64,7 @@ class Ledger:
         with table.replacing_dates() as draft:
             draft.append(corrected_ids.attach(concerned, "anti").unionByName(applied))
 
-    def _accepted(self, exported: DataFrame) -> DataFrame:
+    def accepted(self, exported: DataFrame) -> DataFrame:
         """The last valid record of each id. The invalid ones are set aside."""
         is_valid = ~is_blank("transaction_id") & ~has_null() & parse_amount("amount").isNotNull()
         with cached(exported):

@@ -10,6 +10,7 @@ from ledgerwatch.folders import scratch_folder
 from ledgerwatch.functions.aggregates import money_sum
 from ledgerwatch.functions.fields import is_finite
 from ledgerwatch.jobs import archive_care
+from ledgerwatch.jobs.alert_refresh import LedgerAlerts
 from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.operators.exports import export_records
 from ledgerwatch.operators.frames import union_labelled
@@ -17,9 +18,9 @@ from ledgerwatch.operators.transactions import decode_raw, has_null, normalize
 from ledgerwatch.plans import sql
 from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, record
 from ledgerwatch.session import concurrently
+from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.archive import BY_DATE, Archive, repair_table
 from ledgerwatch.sources.tables import read_table
-from ledgerwatch.streaming.replay import instalment_number
 
 SECOND_LOAD_FROM = "2024-12-01"
 AUDIT_START = datetime(2024, 11, 1, 9)
@@ -51,7 +52,7 @@ def register_and_repair_archive(
 
 REGISTER_AND_REPAIR_ARCHIVE_SQL = f"""
 WITH {sql.HISTORY}
-SELECT nullif(txn_date, '') AS txn_date, count(*) AS row_count,
+SELECT {sql.FILED_DATE} AS txn_date, count(*) AS row_count,
     count(*) - count(amount) AS null_amounts
 FROM history GROUP BY 1
 """
@@ -85,7 +86,7 @@ def reload_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 RELOAD_ARCHIVE_DAYS_SQL = f"""
 WITH {sql.HISTORY}, {sql.EXPORTED},
 fresh AS (SELECT txn_date, amount, true AS reloaded FROM exported WHERE txn_time IS NOT NULL),
-kept AS (SELECT nullif(txn_date, ''), amount, false FROM history ANTI JOIN fresh USING (txn_date))
+kept AS (SELECT {sql.FILED_DATE}, amount, false FROM history ANTI JOIN fresh USING (txn_date))
 SELECT txn_date, count(*) AS row_count, fsum(amount) FILTER (isfinite(amount)) AS amount_total,
     reloaded
 FROM (FROM fresh UNION ALL FROM kept) GROUP BY ALL
@@ -104,8 +105,7 @@ def upsert_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFra
     return ledger.read()
 
 
-UPSERT_CORRECTED_TRANSACTIONS_SQL = f"""
-WITH {sql.EXPORTED},
+_STORED_AND_FIXES = f"""{sql.EXPORTED},
 stored AS (
     SELECT {sql.CORE} FROM bank_transactions WHERE NOT {sql.blank("transaction_id")}
     QUALIFY row_number() OVER (
@@ -115,7 +115,10 @@ stored AS (
 fixes AS (
     SELECT * REPLACE (amount_text AS amount) FROM exported
     WHERE NOT {sql.blank("transaction_id")} AND {sql.IS_CLEAN}
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_name DESC, line_no DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_name DESC, line_no DESC) = 1)"""
+
+UPSERT_CORRECTED_TRANSACTIONS_SQL = f"""
+WITH {_STORED_AND_FIXES}
 SELECT {sql.CORE}, 'history' AS origin FROM stored ANTI JOIN fixes USING (transaction_id)
 UNION ALL
 SELECT {sql.CORE}, if(transaction_id IN (SELECT transaction_id FROM stored), 'updated', 'inserted')
@@ -123,6 +126,44 @@ FROM fixes
 """
 
 
+def refresh_alerts_after_corrections(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Merge the exports' corrections, bring the stored alerts up to date, and return what changed.
+
+    The amount and the count rule run again only on the customer-days that a correction leaves or enters.
+    Each row is an alert that was ``raised``, ``changed`` or ``withdrawn``, with its value before and after.
+    """
+    work = scratch_folder(spark, "ledger")
+    ledger = Ledger(work)
+    ledger.load_history(read_table(spark, data_dir, "bank_transactions"))
+    alerts = LedgerAlerts(ledger, work / "alerts", limits)
+    alerts.raise_all()
+    alerts.merge(export_records(read_table(spark, data_dir, "csv_lines")))
+    return alerts.trail().drop("batch_id")
+
+
+REFRESH_ALERTS_AFTER_CORRECTIONS_SQL = f"""
+WITH {_STORED_AND_FIXES},
+states AS (
+    SELECT false AS is_new, * FROM stored
+    UNION ALL SELECT true, * FROM stored ANTI JOIN fixes USING (transaction_id)
+    UNION ALL SELECT true, {sql.CORE} FROM fixes),
+clean AS (SELECT * FROM {sql.typed("states")} WHERE {sql.IS_CLEAN}),
+alerts (is_new, fraud_type, customer_id, txn_date, transaction_id, worth) AS (
+    SELECT is_new, 'HIGH_AMOUNT', customer_id, txn_date, transaction_id, amount FROM clean WHERE amount > 1e8
+    UNION ALL
+    SELECT is_new, 'HIGH_TRANSACTION_COUNT', customer_id, txn_date, 'DAILY_AGG', count(*)
+    FROM clean GROUP BY is_new, customer_id, txn_date HAVING count(*) > 100)
+SELECT * EXCLUDE (old_value, new_value),
+    CASE WHEN old_value IS NULL THEN 'raised' WHEN new_value IS NULL THEN 'withdrawn' ELSE 'changed' END
+        AS change_kind, old_value, new_value
+FROM (
+    SELECT fraud_type, customer_id, txn_date, transaction_id,
+        max(worth) FILTER (NOT is_new) AS old_value, max(worth) FILTER (is_new) AS new_value
+    FROM alerts GROUP BY ALL)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw topic by date and hour, and count each partition's rows, files and bytes.
 
@@ -153,7 +194,7 @@ def compact_archive_files(spark: SparkSession, data_dir: str, appends: int = 3)
     """
     messages = read_table(spark, data_dir, "raw_messages")
     archive = Archive(scratch_folder(spark, "compaction"))
-    instalment = instalment_number(messages, "received_at", appends)
+    instalment = F.pmod("msg_offset", F.lit(appends))
     for number in range(appends):
         archive.append(normalize(decode_raw(messages.where(instalment == number))))
     archive_care.compact(archive)

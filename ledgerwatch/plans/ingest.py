@@ -137,7 +137,7 @@ def reconcile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_STAGE_COUNTS_SQL = f"""
 WITH {sql.RAW}
-SELECT nullif(txn_date, '') AS txn_date, count(*) AS raw_count, count(*) AS archived_count,
+SELECT {sql.FILED_DATE} AS txn_date, count(*) AS raw_count, count(*) AS archived_count,
     count(*) FILTER ({sql.IS_CLEAN}) AS clean_count,
     count(*) FILTER (NOT {sql.IS_CLEAN}) AS invalid_count, 0::BIGINT AS surplus
 FROM raw GROUP BY 1
@@ -157,6 +157,6 @@ def verify_stage_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERIFY_STAGE_CONTENTS_SQL = f"""
 WITH {sql.RAW}
-SELECT nullif(txn_date, '') AS txn_date, count(*) AS raw_count, true AS archive_agrees, true AS routes_agree
+SELECT {sql.FILED_DATE} AS txn_date, count(*) AS raw_count, true AS archive_agrees, true AS routes_agree
 FROM raw GROUP BY 1
 """

@@ -6,7 +6,10 @@ from ledgerwatch.sources.tables import TOPIC_TABLES
 CORE = ", ".join(CORE_FIELDS)
 IS_CLEAN = "(" + " AND ".join(f"{name} IS NOT NULL" for name in CORE_FIELDS) + ")"
 ALERT_CURRENCY = "coalesce(nullif(currency, ''), 'IRR') AS currency"
-AS_ARCHIVED = f"{CORE}, nullif(txn_date, '') AS txn_date, nullif(txn_hour, '') AS txn_hour"
+FILED_DATE, FILED_HOUR = (
+    f"if({name} IN ('', '._COPYING_') OR contains({name}, chr(0)), NULL, {name})" for name in ("txn_date", "txn_hour")
+)
+AS_ARCHIVED = f"{CORE}, {FILED_DATE} AS txn_date, {FILED_HOUR} AS txn_hour"
 
 
 def blank(text: str) -> str:

@@ -1,8 +1,9 @@
 """Partitioned Parquet tables of transactions, and their entries in the catalog."""
 
 import json
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerwatch.folders import Folder
-from ledgerwatch.functions.fields import as_partition
 from ledgerwatch.schemas import TRANSACTION
-from ledgerwatch.sources.parquet import append_parquet, clustered, read_parquet
+from ledgerwatch.sources.parquet import append_parquet, clustered, no_rows, read_parquet, with_folder_names
 
 BY_DATE = ("txn_date",)
 BY_HOUR = ("txn_date", "txn_hour")
 
 _DATE_PREFIX = "txn_date="
 _REPLACED = "_replaced"
+_SWITCHING = "_switching"
+_ADDED = "_added"
+_ABANDONED = "_abandoned"
+_PARTITIONS_PER_STATEMENT = 100
 
 
 class Archive:
@@ -44,15 +48,22 @@ class Archive:
         """The archive in ``folder``, with the partitioning that it has."""
         if not is_archive(folder):
             raise FileNotFoundError(f"{folder.path} holds no archive")
-        return cls(folder, BY_HOUR if folder.count(f"{_DATE_PREFIX}*/txn_hour=*") else BY_DATE)
+        return cls(folder, BY_HOUR if _holds(folder, f"{_DATE_PREFIX}*/txn_hour=*") else BY_DATE)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.folder, self.schema)
+        """All rows. While a switch of dates is not committed, they are the rows from before it."""
+        switch = self.folder / _SWITCHING
+        if not switch.exists():
+            return read_parquet(self.folder, self.schema)
+        former = self._dates_in(switch)
+        in_place = self._dates_in(self.folder) - former - self._dates_in(switch / _ADDED)
+        return self._read_dates(self.folder, in_place).unionByName(self._read_dates(switch, former))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files: one per partition, or several where a partition is large."""
         self._require_batch_written()
-        append_parquet(self._as_stored(rows), self.folder, self.partition_by)
+        self.recover()
+        append_parquet(rows.select(*self.schema.names), self.folder, self.partition_by)
 
     def dates_of(self, rows: DataFrame) -> list[str | None]:
         """The dates under which ``rows`` are filed: one value per folder, as in any listing."""
@@ -67,17 +78,19 @@ class Archive:
         """A draft archive. If the block succeeds, its dates take the place of the same dates here.
 
         The files of other dates are not touched. Those of replaced dates are kept in a numbered
-        folder under ``_replaced``. If the switch fails, all dates get their former files back.
+        folder under ``_replaced``. The switch takes effect with its last rename. If the job dies
+        before, `read` gives the former rows, and the next write or `register` puts them back.
         """
         self._require_batch_written()
-        self._undo_interruption()
+        self.recover()
         with self.folder.staging() as draft:
             yield Archive(draft, self.partition_by, self.schema)
             self._switch_to(draft)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
-        writer = clustered(self._as_stored(rows), self.partition_by).writeStream.format("parquet")
+        stored = with_folder_names(rows.select(*self.schema.names), self.partition_by)
+        writer = clustered(stored, self.partition_by).writeStream.format("parquet")
         return writer.partitionBy(*self.partition_by).option("path", self.folder.path)
 
     def register(self, table: str) -> None:
@@ -91,38 +104,65 @@ class Archive:
         if found != declared:
             raise ValueError(f"table {table} already exists as {found}")
         self.folder.create()
+        self.recover()
         repair_table(spark, table)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        values = {name: as_partition(F.col(name)) for name in self.partition_by}
-        return rows.withColumns(values).select(*self.schema.names)
+    def add_partitions(self, table: str, partitions: Sequence[Sequence[str | None]]) -> None:
+        """Make the given partitions visible in the registered ``table``, without listing the others."""
+        specs = [
+            ", ".join(f"{name} = {_literal(value)}" for name, value in zip(self.partition_by, values))
+            for values in partitions
+        ]
+        for start in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
+            listed = " ".join(f"PARTITION ({spec})" for spec in specs[start : start + _PARTITIONS_PER_STATEMENT])
+            self.folder.spark.sql(f"ALTER TABLE {quoted_name(table)} ADD IF NOT EXISTS {listed}")
+
+    def _dates_in(self, folder: Folder) -> set[str]:
+        return {name for name in folder.children() if name.startswith(f"{self.partition_by[0]}=")}
+
+    def _read_dates(self, folder: Folder, dates: set[str]) -> DataFrame:
+        if not dates:
+            return no_rows(folder.spark, self.schema)
+        paths = [(folder / re.sub(r"([{}\[\]*?\\])", r"\\\1", name)).path for name in dates]
+        reader = folder.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _switch_to(self, draft: Folder) -> None:
-        dates = [name for name in draft.children() if name.startswith(f"{self.partition_by[0]}=")]
-        former = self._replacement(self._last_replacement() + 1)
-        with ExitStack() as undo:
-            for name in dates:
-                place = self.folder / name
-                if place.exists():
-                    former.create()
-                    place.publish_as(former / name)
-                    undo.callback((former / name).publish_as, place)
-                (draft / name).publish_as(place)
-                undo.callback(place.publish_as, draft / name)
-            undo.pop_all()
-
-    def _last_replacement(self) -> int:
-        return max((self.folder / _REPLACED).numbered(""), default=0)
-
-    def _replacement(self, number: int) -> Folder:
-        return self.folder / _REPLACED / str(number)
-
-    def _undo_interruption(self) -> None:
-        """Bring back a date that a killed job moved aside, and whose successor never arrived."""
-        former = self._replacement(self._last_replacement())
-        for name in former.children():
-            if not (self.folder / name).exists():
-                (former / name).publish_as(self.folder / name)
+        dates, switch, record = self._dates_in(draft), self.folder / _SWITCHING, draft / _SWITCHING
+        if not dates:
+            return
+        added = dates - self._dates_in(self.folder)
+        record.create()
+        for name in added:
+            (record / _ADDED / name).create()
+        record.publish_as(switch)
+        try:
+            for name in sorted(dates):
+                if name not in added:
+                    (self.folder / name).publish_as(switch / name)
+                (draft / name).publish_as(self.folder / name)
+            self._close(switch)
+        finally:
+            self.recover()
+
+    def recover(self) -> None:
+        """Undo a switch that was not committed. This too may be interrupted and done again."""
+        switch = self.folder / _SWITCHING
+        if not switch.exists():
+            return
+        former = self._dates_in(switch)
+        (switch / _ABANDONED).create()
+        for name in former | self._dates_in(switch / _ADDED):
+            if (self.folder / name).exists():
+                (self.folder / name).publish_as(switch / _ABANDONED / name)
+            if name in former:
+                (switch / name).publish_as(self.folder / name)
+        self._close(switch)
+
+    def _close(self, switch: Folder) -> None:
+        replaced = self.folder / _REPLACED
+        replaced.create()
+        switch.publish_as(replaced / str(max(replaced.numbered(""), default=0) + 1))
 
     def _require_batch_written(self) -> None:
         # Readers of a stream's folder follow its file log and would miss any other write.
@@ -131,7 +171,22 @@ class Archive:
 
 
 def is_archive(folder: Folder) -> bool:
-    return folder.count(f"{_DATE_PREFIX}*") > 0
+    return _holds(folder, f"{_DATE_PREFIX}*")
+
+
+def quoted_name(table: str) -> str:
+    """A table's name, which may be qualified, as SQL."""
+    return ".".join(f"`{part.strip('`').replace('`', '``')}`" for part in table.split("."))
+
+
+def _holds(folder: Folder, pattern: str) -> bool:
+    return any(place.count(pattern) for place in (folder, folder / _SWITCHING))
+
+
+def _literal(text: str | None) -> str:
+    if text is None:
+        return "NULL"
+    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.functions.fields import as_partition
 from ledgerwatch.session import preferring
 
 # A task opens its files one after another, so many small partitions are best left in many tasks.
@@ -39,8 +40,14 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def with_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows, with null for each partition's text after which no folder can be named."""
+    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
+    return rows.withColumns({name: as_partition(F.col(name)) for name in texts})
+
+
 def append_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to the folder, in few files per partition."""
     with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
-        writer = clustered(rows, partition_by).write.mode("append")
+        writer = clustered(with_folder_names(rows, partition_by), partition_by).write.mode("append")
         writer.partitionBy(*partition_by).parquet(folder.path)

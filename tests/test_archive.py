@@ -1,5 +1,6 @@
 """Registering, compacting, reloading and reading archives."""
 
+import shutil
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.jobs import archive_care
+from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.operators.transactions import normalize
 from ledgerwatch.plans import archive as plans
 from ledgerwatch.plans import sql
@@ -91,7 +93,7 @@ def test_file_statistics_are_those_on_disk(spark, odd_bank, folder):
 
 
 def test_file_statistics_count_every_raw_message(spark, odd_bank):
-    partition = "nullif(txn_date, ''), nullif(txn_hour, '')"
+    partition = f"{sql.FILED_DATE}, {sql.FILED_HOUR}"
     counts = f"WITH {sql.RAW} SELECT {partition}, count(*) FROM raw GROUP BY ALL"
     stats = plans.archive_file_stats(spark, odd_bank)
     assert_same_rows(stats.select("txn_date", "txn_hour", "row_count"), run_sql(odd_bank, counts)[1])
@@ -103,7 +105,7 @@ def test_the_space_saving_sets_the_bytes_sent_against_those_on_disk(spark, odd_b
     stored = Counter()
     for file in data_files(folder):
         stored[unquote(file.parts[-3].removeprefix("txn_date="))] += file.stat().st_size
-    statement = f"""WITH {sql.RAW} SELECT nullif(txn_date, ''), sum(octet_length(payload))
+    statement = f"""WITH {sql.RAW} SELECT {sql.FILED_DATE}, sum(octet_length(payload))
         FROM raw JOIN raw_messages USING (partition_no, msg_offset) GROUP BY ALL"""
     sizes = [(date, sent, stored[date or NULL_PARTITION]) for date, sent in run_sql(odd_bank, statement)[1]]
     assert_same_rows(saving, [(date, sent, kept, 1 - kept / sent) for date, sent, kept in sizes])
@@ -151,12 +153,39 @@ def test_a_switch_that_fails_is_undone(archive, monkeypatch, failing_date):
     assert data_files(archive.folder) == files
 
 
-def test_a_date_that_a_killed_job_left_aside_comes_back(archive):
-    rows, aside = archive.read().collect(), archive.folder / "_replaced" / "1"
-    aside.create()
-    (archive.folder / "txn_date=2024-12-01").publish_as(aside / "txn_date=2024-12-01")
-    archive_care.compact(archive)
-    assert_same_rows(archive.read(), rows)
+@pytest.mark.parametrize("job", ["compact", "reload", "merge"])
+def test_a_job_that_dies_after_any_rename_leaves_all_old_rows_or_all_new(spark, folder, tmp_path, monkeypatch, job):
+    records = [txn(n, after(days=n), transaction_id=f"t{n}") for n in range(2)]
+    exported = frame(spark, [txn(9, after(days=n), transaction_id=f"t{n}") for n in (1, 2)], EXPORT_RECORD)
+    table = Ledger(folder / "live") if job == "merge" else Archive(folder / "live")
+    for _ in range(2):
+        table.load_history(frame(spark, records)) if job == "merge" else load(table, *records)
+    old, publish_as, wrecks = table.read().collect(), Folder.publish_as, []
+
+    def copying_the_table_afterwards(source: Folder, target: Folder) -> None:
+        publish_as(source, target)
+        wrecks.append(folder / f"wreck-{len(wrecks)}")
+        shutil.copytree(tmp_path / "live", wrecks[-1].path)
+
+    jobs = {
+        "compact": lambda: archive_care.compact(table),
+        "reload": lambda: archive_care.reload_days(table, exported, folder / "rejects"),
+        "merge": lambda: table.merge(exported),
+    }
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "publish_as", copying_the_table_afterwards)
+        jobs[job]()
+    *uncommitted, committed = map(Ledger if job == "merge" else Archive.open, wrecks)
+    assert len(uncommitted) >= 4
+    assert_same_rows(committed.read(), table.read())
+    for wreck in uncommitted:
+        assert_same_rows(wreck.read(), old)
+        if job != "merge":
+            load(wreck, records[1])
+            assert_same_rows(wreck.read(), [*old, max(old)])
+    if job == "merge":
+        uncommitted[-2].merge(exported)
+        assert_same_rows(uncommitted[-2].read(), table.read())
 
 
 def test_a_streams_archive_is_compacted_into_another_as_it_grows(folder):
