@@ -41,8 +41,11 @@ class Folder:
 
     def stream_path(self) -> str:
         """The path to stream from. Spark expects a folder or a pattern, so a file becomes one."""
-        is_file = self.exists() and self._files.getFileStatus(self._location).isFile()
-        return (self.parent / f"{{{self.name}}}").path if is_file else self.path
+        return (self.parent / f"{{{self.name}}}").path if self._is_file() else self.path
+
+    def visible_parts(self) -> list["Folder"]:
+        """The entries that Spark would read, or the location itself if it is a file."""
+        return [self] if self._is_file() else [self / name for name in self.children() if name[0] not in "_."]
 
     def is_local(self) -> bool:
         """Whether the folder is on a mounted disk, and not on HDFS or an object store."""
@@ -95,6 +98,9 @@ class Folder:
             yield draft
             draft.publish_as(self)
 
+    def _is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._location).isFile()
+
     @cached_property
     def _location(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -2,6 +2,7 @@
 
 import ast
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -102,6 +103,7 @@ class FolderTopic:
 
     folder: Folder
     messages_per_file: int = MAX_MESSAGES_PER_FILE
+    _counted: Counter[str] = field(default_factory=Counter, init=False, repr=False, compare=False)
 
     @classmethod
     def create(cls, folder: Folder, batch_limits: Iterable[int] = ()) -> "FolderTopic":
@@ -116,6 +118,8 @@ class FolderTopic:
         options: dict[str, object] = {"ignoreMissingFiles": skip_lost}
         if max_messages:
             options["maxFilesPerTrigger"] = max(1, max_messages // self.messages_per_file)
+        if 0 < max_messages < self.messages_per_file:
+            log.warning("%s: a batch is a whole file and may exceed %d messages", self.folder.path, max_messages)
         return stream_parquet(self.folder, MESSAGE, **options)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -129,7 +133,11 @@ class FolderTopic:
                 log.warning("%s; %d retries left", failure, retries_left)
 
     def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        return max(0, self.read().count() - consumed)
+        # A delivery never changes, so each is counted once. Those counted together share one entry.
+        if new := [entry.path for entry in self.folder.visible_parts() if entry.path not in self._counted]:
+            reader = self.folder.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
+            self._counted.update(dict.fromkeys(new, 0) | {new[0]: reader.parquet(*new).count()})
+        return max(0, self._counted.total() - consumed)
 
     def _deliver(self, messages: DataFrame, target: Folder) -> None:
         if target.exists():

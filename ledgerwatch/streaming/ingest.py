@@ -1,5 +1,6 @@
 """The streams that take transactions in: load, archive, split, quarantine and deduplicate."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.functions.fields import as_partition
 from ledgerwatch.functions.times import DAY, duration, seconds_between
 from ledgerwatch.operators.exports import export_messages
 from ledgerwatch.operators.frames import cached
@@ -93,29 +95,31 @@ def dedupe_stream(
 class _CatalogEntry:
     """The catalog's ``table`` over an archive that a stream writes.
 
-    Repairing it lists the whole archive, so that is done only when a batch has written to a
-    partition which this run has not seen before.
+    Each batch adds its own partitions. Repairing the table lists the whole archive, so that is done
+    only once per run, and again if a batch's report was missed.
     """
 
     def __init__(self, archive: Archive, table: str) -> None:
         self._archive = archive
         self._table = table
         self._is_registered = False
-        self._seen: set[int] = set()
+        self._last_batch = -1
 
     def observed(self, transactions: DataFrame) -> DataFrame:
         """The same stream, with each batch reporting the partitions that it writes to."""
-        return transactions.observe("partitions", F.collect_set(F.xxhash64(*self._archive.partition_by)))
+        partition = F.array(*[as_partition(F.col(name)) for name in self._archive.partition_by])
+        return transactions.observe("partitions", F.to_json(F.collect_set(partition)))
 
     def update(self, batches: list[StreamingQueryProgress]) -> None:
-        reports = [batch.observedMetrics["partitions"] for batch in batches if batch.numInputRows]
-        written = {partition for (partitions,) in reports for partition in partitions}
-        if written - self._seen or not self._is_registered:
+        new = [batch for batch in batches if batch.batchId > self._last_batch]
+        if not self._is_registered or (new and new[0].batchId > self._last_batch + 1):
             self._archive.register(self._table)
-            self._is_registered = True
-            self._seen |= written
-        elif written:
-            self._archive.folder.spark.catalog.refreshTable(self._table)
+        else:
+            reports = [batch.observedMetrics["partitions"][0] for batch in new if batch.numInputRows]
+            written = {tuple(partition) for report in reports for partition in json.loads(report)}
+            self._archive.add_partitions(self._table, list(written))
+        self._is_registered = True
+        self._last_batch = new[-1].batchId if new else self._last_batch
 
 
 def _first_sightings(transactions: DataFrame, lateness_days: float | None) -> DataFrame:

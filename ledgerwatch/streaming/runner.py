@@ -2,13 +2,14 @@
 
 import logging
 import zlib
+from collections import deque
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
@@ -94,9 +95,14 @@ def run_streams(*streams: Stream, watcher: Watcher | None = None) -> None:
     The others are then stopped, and a failure is raised. ``watcher`` sees every finished batch.
     """
     with ExitStack() as started:
-        running = []
+        running, reports = [], _Reports()
+        if watcher and streams:
+            manager = streams[0].checkpoint.spark.streams
+            manager.addListener(reports)
+            started.callback(manager.removeListener, reports)
         for stream in streams:
-            running.append(_Running(stream, stream.start(), watcher))
+            query = stream.start()
+            running.append(_Running(stream, query, watcher, reports.of(query)))
             started.callback(running[-1].query.stop)
             log.info("%s: started from %s", stream.name, stream.checkpoint.path)
         while running:
@@ -107,8 +113,30 @@ def run_streams(*streams: Stream, watcher: Watcher | None = None) -> None:
             running = [job for job in running if job not in ended]
 
 
+class _Reports(StreamingQueryListener):
+    """Keeps the progress of some streams until it is taken. Spark itself keeps only the last hundred."""
+
+    def __init__(self) -> None:
+        self._waiting: dict[str, deque] = {}
+
+    def of(self, query: StreamingQuery) -> deque:
+        waiting = self._waiting[str(query.runId)] = deque()
+        waiting.extend(query.recentProgress)
+        return waiting
+
+    def onQueryProgress(self, event) -> None:
+        self._waiting.get(str(event.progress.runId), []).append(event.progress)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 class _Running:
-    def __init__(self, stream: Stream, query: StreamingQuery, watcher: Watcher | None) -> None:
+    def __init__(self, stream: Stream, query: StreamingQuery, watcher: Watcher | None, heard: deque) -> None:
+        self._heard = heard
         self.stream = stream
         self.query = query
         self._watcher = watcher
@@ -141,11 +169,10 @@ class _Running:
         if newest is None or newest.timestamp == self._reported_at:
             return []
         self._reported_at = newest.timestamp
-        batches = [
-            progress
-            for progress in self.query.recentProgress
-            if progress.batchId > self._reported_batch and "addBatch" in progress.durationMs
-        ]
+        # A listener hears of a batch a little later, so the newest come from the query itself.
+        reports = self.query.recentProgress + [self._heard.popleft() for _ in range(len(self._heard))]
+        by_id = {progress.batchId: progress for progress in reports if "addBatch" in progress.durationMs}
+        batches = [by_id[batch_id] for batch_id in sorted(by_id) if batch_id > self._reported_batch]
         if batches:
             self._reported_batch = batches[-1].batchId
         return batches
