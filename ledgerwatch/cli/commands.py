@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections import ChainMap
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch import schemas
 from ledgerwatch.folders import Folder
 from ledgerwatch.jobs import archive_care, monitors
+from ledgerwatch.jobs.alert_refresh import LedgerAlerts
 from ledgerwatch.jobs.backfill import backfill as backfill_history
 from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.jobs.reporting import publish_reports
 from ledgerwatch.jobs.system import System
-from ledgerwatch.models import fraud
+from ledgerwatch.models import fraud, live_scores
 from ledgerwatch.operators import alerts, cases, messages, quality
 from ledgerwatch.operators.exports import export_records
 from ledgerwatch.plans.catalog import named_queries
@@ -23,7 +25,9 @@ from ledgerwatch.settings import Settings
 from ledgerwatch.sources.archive import Archive, table_definition
 from ledgerwatch.sources.exports import ExportFiles
 from ledgerwatch.sources.parquet import read_parquet
+from ledgerwatch.sources.stores import BatchLog
 from ledgerwatch.sources.tables import read_history
+from ledgerwatch.streaming.cases import JudgedCases, LiveCases
 from ledgerwatch.streaming.tables import CaseTable
 
 TOPICS = ("raw", "clean", "invalid")
@@ -62,6 +66,11 @@ VIEWS: dict[str, Callable[[System], DataFrame]] = {
     "alert-log": lambda system: system.alerts.log(),
     "new-cases": lambda system: cases.as_cases(system.alerts.current()),
     "cases": lambda system: _case_table(system).read(),
+    "latest-cases": lambda system: cases.last_alerted(_live_cases(system).read()),
+    "recent-cases": lambda system: cases.alerted_since(_live_cases(system).read(), datetime.now(UTC).date()),
+    "judged-cases": lambda system: _judged_cases(system).read(),
+    "scores": lambda system: _scores(system).read(),
+    "set-aside": lambda system: system.counted_days.set_aside.read(),
     "reconciliation": System.reconcile,
     "verification": System.verify,
     "quarantine-reasons": lambda system: quality.quarantine_reasons(system.invalid.read()),
@@ -108,6 +117,33 @@ def follow_cases(call: Call) -> None:
     call.system.run(_case_table(call.system).stream(call.folder("versions"), call.settings.paces.monitors))
 
 
+def open_cases(call: Call) -> None:
+    """Keep a case for every alert of the two live rules."""
+    streams = _live_cases(call.system).streams(call.system.clean, call.settings.paces.monitors, call.settings.limits)
+    call.system.run(*streams)
+
+
+def follow_verdicts(call: Call) -> None:
+    """Settle the cases of a history from a folder of reviewers' verdicts."""
+    table = _judged_cases(call.system)
+    if call.options.history:
+        table.open(read_parquet(call.folder("history"), schemas.HISTORY), call.settings.limits)
+    call.system.run(table.stream(call.folder("labels"), call.settings.paces.monitors))
+
+
+def train_live(call: Call) -> None:
+    """Learn and save the model that scores live transactions."""
+    history, labels = read_history(call.folder("history")), read_parquet(call.folder("labels"), schemas.LABEL)
+    live_scores.train(history, labels, call.system.root / "models", call.settings.limits)
+
+
+def score_live(call: Call) -> None:
+    """Give each transaction on the clean topic its chance of fraud."""
+    system, pace, limits = call.system, call.settings.paces.amount_rule, call.settings.limits
+    models, checkpoint = system.root / "models", system.checkpoint("scores")
+    system.run(live_scores.scoring_stream(system.clean, models, _scores(system), checkpoint, pace, limits))
+
+
 def baselines(call: Call) -> None:
     """Store each customer's usual amounts for the deviations monitor."""
     monitors.store_baselines(call.system, read_history(call.folder("history")))
@@ -184,7 +220,13 @@ def merge(call: Call) -> None:
     ledger = Ledger(call.folder("ledger"))
     if call.options.history:
         ledger.load_history(read_parquet(call.folder("history"), schemas.HISTORY))
-    ledger.merge(_exported(call))
+    if call.options.alerts:
+        ledger_alerts = LedgerAlerts(ledger, call.folder("alerts"), call.settings.limits)
+        if call.options.history:
+            ledger_alerts.raise_all()
+        ledger_alerts.merge(_exported(call))
+    else:
+        ledger.merge(_exported(call))
     call.emit(ledger.read().groupBy("origin").count())
 
 
@@ -227,6 +269,18 @@ def _case_table(system: System) -> CaseTable:
     return CaseTable(system.table("cases"))
 
 
+def _live_cases(system: System) -> LiveCases:
+    return LiveCases(system.table("live_cases"))
+
+
+def _judged_cases(system: System) -> JudgedCases:
+    return JudgedCases(system.table("judged_cases"))
+
+
+def _scores(system: System) -> BatchLog:
+    return BatchLog(system.table("fraud_scores"), live_scores.SCORED_MESSAGE)
+
+
 def _messages_of(system: System, topics: Iterable[str]) -> DataFrame:
     return messages.all_messages({name: getattr(system, name).read() for name in topics})
 

@@ -79,6 +79,16 @@ def _add_stream_commands(add: AddCommand) -> None:
     add(commands.monitor, _stream_options).add_argument("monitors", nargs="+", choices=MONITORS)
     add(commands.follow_cases, _stream_options).add_argument("versions", help="a folder of Parquet files")
     add(commands.baselines, _root_option).add_argument("history", help=f"{_HISTORY_HELP}, or an archive")
+    add(commands.open_cases, _stream_options)
+    add(commands.score_live, _stream_options)
+
+    verdicts = add(commands.follow_verdicts, _stream_options)
+    verdicts.add_argument("labels", help="a folder of Parquet files")
+    verdicts.add_argument("--history", help=f"{_HISTORY_HELP} to open the cases from, on the first run")
+
+    train = add(commands.train_live, _root_option)
+    train.add_argument("history", help=f"{_HISTORY_HELP}, or an archive")
+    train.add_argument("labels", help="a Parquet table of verdicts to learn from")
 
     peek = add(commands.peek, _root_option, _result_options)
     peek.add_argument("topics", nargs="+", choices=commands.TOPICS)
@@ -135,6 +145,7 @@ def _add_archive_commands(add: AddCommand) -> None:
     merge.add_argument("ledger", help="the folder of the table")
     merge.add_argument("exports", help=_EXPORTS_HELP)
     merge.add_argument("--history", help=f"{_HISTORY_HELP} to start the table from")
+    merge.add_argument("--alerts", help="a folder in which to keep the table's alerts; give it from the start")
 
 
 def _root_option(command: ArgumentParser) -> None:

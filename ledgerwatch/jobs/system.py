@@ -19,6 +19,7 @@ from ledgerwatch.sources.exports import Exports
 from ledgerwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from ledgerwatch.streaming import detection, ingest
 from ledgerwatch.streaming.health import HealthLog
+from ledgerwatch.streaming.lateness import CountedDays
 from ledgerwatch.streaming.runner import Stream, run_streams
 from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
@@ -44,6 +45,7 @@ class System:
         self.archive = Archive(self.table(names.archive_table), layout)
         self.quarantine = Archive(self.table(names.quarantine_table), layout)
         self.alerts = self._alert_store()
+        self.counted_days = CountedDays(self.table("counted_days"))
         self.health = HealthLog(self.table("stream_health"))
 
     def topic(self, name: str, *readers: Pace) -> Topic:
@@ -89,15 +91,15 @@ class System:
             self.settings.paces.amount_rule,
             self.settings.limits,
         )
-        count_rule = detection.count_rule_stream(
-            self.clean,
-            self.alerts.sink(HIGH_TRANSACTION_COUNT),
-            self.checkpoint("count_rule"),
-            self.settings.paces.count_rule,
-            self.settings.limits,
-            self.settings.lateness_days,
-        )
-        return [count_rule, amount_rule, self.quarantining()]
+        return [self.counting(), amount_rule, self.quarantining()]
+
+    def counting(self) -> Stream:
+        """The count rule. With a lateness it closes old days, and sets aside what it cannot count."""
+        alerts, pace = self.alerts.sink(HIGH_TRANSACTION_COUNT), self.settings.paces.count_rule
+        if days := self.settings.lateness_days:
+            return self.counted_days.stream(self.clean, alerts, days, pace, self.settings.limits)
+        checkpoint = self.checkpoint("count_rule")
+        return detection.count_rule_stream(self.clean, alerts, checkpoint, pace, self.settings.limits)
 
     def run(self, *streams: Stream) -> None:
         """Run some of the system's streams until they have drained or one of them ends."""
@@ -143,4 +145,4 @@ class System:
         table = self.settings.names.alert_table
         if self.settings.alert_database:
             return DatabaseAlertStore(self.root.spark, table, self.settings.alert_database)
-        return FolderAlertStore(self.table(table))
+        return FolderAlertStore(self.table(table), self.settings.names.alert_view)

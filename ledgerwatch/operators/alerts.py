@@ -41,7 +41,7 @@ def sorted_by_time(alerts: DataFrame) -> DataFrame:
     """The alerts in disjoint sorted ranges of time and rule, so that readers can skip files."""
     # Without a last sort key, all alerts with the same time, or with none, would share one task.
     spread = F.xxhash64("transaction_id", "customer_id", F.spark_partition_id())
-    rows = alerts.select(*ALERT.names, spread.alias("spread"))
+    rows = alerts.drop("batch_id").withColumn("spread", spread)
     return rows.orderBy("fraud_timestamp", "fraud_type", "spread").drop("spread")
 
 

@@ -180,7 +180,7 @@ def velocity_windows(
 ) -> DataFrame:
     """The ten-minute windows, one starting every five, with too many of a customer's transactions."""
     windows = (
-        watermarked(transactions, lateness_days)
+        watermarked(transactions, lateness_days, limits)
         .groupBy("customer_id", F.window("event_time", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount"))
     )

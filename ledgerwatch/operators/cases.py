@@ -30,9 +30,10 @@ def open_cases(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame
     return as_cases(on_rows).unionByName(as_cases(on_days))
 
 
-def as_cases(alerts: DataFrame) -> DataFrame:
-    """Alerts of any rule as new cases."""
+def as_cases(alerts: DataFrame, *leading: Column) -> DataFrame:
+    """Alerts of any rule as new cases, after any ``leading`` columns such as an id."""
     return alerts.select(
+        *leading,
         F.col("customer_id").alias("account_id"),
         "fraud_type",
         "transaction_count",
@@ -73,7 +74,17 @@ def latest_cases(versions: DataFrame, k: int = 10) -> DataFrame:
 
 def recent_cases(versions: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """The cases alerted since midnight ``days`` before ``as_of``; the largest total first."""
-    cases = current_cases(versions, *CASE_FACTS).drop("version_no")
+    return alerted_since(current_cases(versions, *CASE_FACTS).drop("version_no"), as_of, days)
+
+
+def last_alerted(cases: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most recently alerted of ``cases`` whose ids say nothing about their order."""
+    ties = map(F.asc_nulls_last, ("account_id", "fraud_type", "total_amount", "transaction_count", "case_id"))
+    return cases.orderBy(F.desc("alert_timestamp"), *ties).limit(k)
+
+
+def alerted_since(cases: DataFrame, as_of: date, days: int = 7) -> DataFrame:
+    """The report of `recent_cases`, on cases that are in their current state already."""
     recent = cases.where(F.col("alert_timestamp") >= _midnight(as_of - timedelta(days=days)))
     return recent.orderBy(F.desc("total_amount"), "case_id")
 

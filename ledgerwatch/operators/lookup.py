@@ -34,6 +34,11 @@ class Lookup:
         return hot_keys.join(rows, self.table.hint("merge"), how)
 
 
+def matching(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The ``stored`` rows whose ``keys`` occur in ``batch``. Unless that is large, none is shuffled."""
+    return Lookup(batch.select(*keys).distinct(), *keys).attach(stored, "semi")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The table's uncompressed size: a fixed part per field, plus its texts and collections."""
     growing = [name for name, kind in table.dtypes if kind in ("string", "binary") or "<" in kind]

@@ -98,20 +98,14 @@ def high_amount(clean: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return _about_transaction(high.withColumn("fraud_type", F.lit(words.HIGH_AMOUNT)))
 
 
-def high_count(
-    clean: DataFrame,
-    limits: Limits = DEFAULT_LIMITS,
-    clock: Column | None = None,
-    also_by: Sequence[Column] = (),
-) -> DataFrame:
+def high_count(clean: DataFrame, limits: Limits = DEFAULT_LIMITS, clock: Column | None = None) -> DataFrame:
     """An alert for each customer and date with more already validated transactions than allowed.
 
     The alert shows ``clock`` as its time or, so that reruns agree, the day's latest transaction.
-    ``also_by`` takes the event-time window by which a stream lets go of old days.
     """
     dated = clean.where(F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull())
     stamp = F.max("txn_timestamp") if clock is None else clock.cast("string")
-    days = dated.groupBy(*CUSTOMER_DAY, *also_by).agg(
+    days = dated.groupBy(*CUSTOMER_DAY).agg(
         F.count("*").alias("transaction_count"),
         money_sum(F.when(is_finite("amount"), F.col("amount"))).alias("total_amount"),
         stamp.alias("fraud_timestamp"),
@@ -123,7 +117,8 @@ def high_count(
 def daily_stats(transactions: DataFrame, also_by: Sequence[Column] = (), **extras: Column) -> DataFrame:
     """Each customer's figures per day of usable ``transactions``: the base of the daily rules.
 
-    ``also_by`` is as in `high_count`, and ``extras`` are further aggregates.
+    ``also_by`` takes the event-time window by which a stream lets go of old days, and ``extras``
+    are further aggregates.
     """
     return transactions.groupBy("customer_id", "txn_day", *also_by).agg(
         F.count("*").alias("transaction_count"),

@@ -19,19 +19,23 @@ from ledgerwatch.functions.fields import (
     parse_amount,
     parse_time,
 )
-from ledgerwatch.functions.times import DAY, HOUR, duration, epoch_seconds, whole_seconds_between
+from ledgerwatch.functions.times import DAY, duration, epoch_seconds, seconds_between
 from ledgerwatch.operators.frames import computed_once
 from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, WIRE
-
-# How far a transaction's time may lie ahead of its arrival and still move a watermark.
-CLOCK_TOLERANCE_SECONDS = HOUR
+from ledgerwatch.settings import Limits
 
 
 def decode(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace each JSON ``payload`` by the text under its ``keys``; all are null if it is undecodable."""
     # Unlike from_json, this parses a payload once, however many filters read its fields.
-    fields = F.json_tuple(F.col("payload").cast("string"), *keys).alias(*keys)
-    return messages.select("*", fields).drop("payload")
+    text = F.col("payload").cast("string")
+    fields = messages.select("*", F.json_tuple(text, *keys).alias(*keys))
+    if "amount" in keys:
+        # A JSON number too large for a double comes back as a word in quotes that the text never had.
+        overflowed = F.col("amount").isin('"Infinity"', '"-Infinity"') & ~text.contains("Infinity\\")
+        unquoted = F.replace("amount", F.lit('"'))
+        fields = fields.withColumn("amount", F.when(overflowed, unquoted).otherwise(F.col("amount")))
+    return fields.drop("payload")
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
@@ -87,18 +91,21 @@ def with_time(transactions: DataFrame) -> DataFrame:
     return timed.withColumn("txn_day", F.col("txn_time").cast("date"))
 
 
-def watermarked(transactions: DataFrame, lateness_days: float | None) -> DataFrame:
+def is_from_future(limits: Limits) -> Column:
+    """Whether ``txn_time`` lies further ahead of the message's arrival than a sender's clock may."""
+    return seconds_between(F.col("received_at"), F.col("txn_time")) > limits.clock_ahead_seconds
+
+
+def watermarked(transactions: DataFrame, lateness_days: float | None, limits: Limits) -> DataFrame:
     """Add ``txn_time`` as ``event_time``, whose windows a stream forgets after ``lateness_days``.
 
-    With a lateness, messages whose time is invalid or lies ahead of their arrival are left out:
-    a single time in the far future would make every message after it late.
+    With a lateness, messages from the future are left out: a single one would make every message
+    after it late. The count rule's `CountedDays` stores them with that reason.
     """
     timed = transactions.withColumn("event_time", F.timestamp_seconds(epoch_seconds("txn_time")))
     if lateness_days is None:
         return timed
-    ahead = whole_seconds_between(F.col("received_at"), F.col("txn_time"))
-    plausible = timed.where(ahead <= CLOCK_TOLERANCE_SECONDS)
-    return plausible.withWatermark("event_time", duration(lateness_days * DAY))
+    return timed.where(~is_from_future(limits)).withWatermark("event_time", duration(lateness_days * DAY))
 
 
 def between_days(records: DataFrame, first: date, last: date) -> DataFrame:

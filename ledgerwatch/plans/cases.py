@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.folders import scratch_folder
 from ledgerwatch.operators import cases
+from ledgerwatch.operators.frames import union_labelled
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import stored
 from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, Limits
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.topics import FolderTopic
+from ledgerwatch.streaming.cases import JudgedCases, LiveCases
 from ledgerwatch.streaming.replay import replay
 from ledgerwatch.streaming.runner import run_streams
 from ledgerwatch.streaming.tables import CaseTable
 
 REPORT_DATE = date(2024, 9, 30)
+LIVE_REPORT_DATE = date(2025, 1, 3)
 BACKLOG_FIRST = date(2024, 7, 1)
 BACKLOG_LAST = date(2024, 10, 31)
 
@@ -181,3 +185,68 @@ SELECT fraud_type, count(*) AS case_count,
     avg(took) AS mean_hours_to_verdict, max(took) AS max_hours_to_verdict
 FROM timed GROUP BY fraud_type
 """
+
+
+def report_live_cases(
+    spark: SparkSession, data_dir: str, as_of: date = LIVE_REPORT_DATE, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Open a case for each live alert, and report the ten latest and those of the last seven days.
+
+    The streams are stopped and resumed once on the way, and a case whose count grows keeps its id.
+    ``report_name`` is ``latest`` or ``recent``; both reports show the same state of the stored cases.
+    """
+    work = scratch_folder(spark, "live_cases")
+    table, feed = LiveCases(work / "cases"), FolderTopic(work / "feed")
+    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, 2):
+        run_streams(*table.streams(feed, DRAIN, limits))
+    state = table.read()
+    reports = {"latest": cases.last_alerted(state), "recent": cases.alerted_since(state, as_of)}
+    return union_labelled(reports, "report_name")
+
+
+# The same reports without the cases' ids.
+LIVE_CASE_REPORTS_WITHOUT_IDS_SQL = f"""
+WITH {sql.CLEAN},
+cases (account_id, fraud_type, transaction_count, total_amount, alert_timestamp, investigation_status) AS (
+    SELECT customer_id, 'HIGH_AMOUNT', 1, amount, txn_time, 'OPEN' FROM clean WHERE amount > 1e8
+    UNION ALL
+    SELECT customer_id, 'HIGH_TRANSACTION_COUNT', count(*), coalesce(fsum(amount) FILTER (isfinite(amount)), 0),
+        max(txn_time), 'OPEN'
+    FROM clean WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+    GROUP BY customer_id, txn_date HAVING count(*) > 100)
+(SELECT 'latest' AS report_name, * FROM cases
+    ORDER BY alert_timestamp DESC NULLS LAST, account_id, fraud_type, total_amount, transaction_count LIMIT 10)
+UNION ALL
+SELECT 'recent', * FROM cases WHERE alert_timestamp >= DATE '{LIVE_REPORT_DATE}' - 7
+"""
+
+
+def close_cases_from_verdicts(
+    spark: SparkSession, data_dir: str, batches: int = 2, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Link the history's cases to their transactions, and settle them as the verdicts stream in.
+
+    The stream is restarted between ``batches``. An id's latest verdict counts, and fraud wins a tie, so a
+    revised verdict can overturn a status. Each case counts its ids, those judged and those found fraud.
+    """
+    work = scratch_folder(spark, "verdicts")
+    table, feed = JudgedCases(work / "cases"), work / "feed"
+    table.open(read_table(spark, data_dir, "bank_transactions"), limits)
+    for _ in replay(read_table(spark, data_dir, "fraud_labels"), "labelled_at", feed, batches):
+        run_streams(table.stream(feed, DRAIN))
+    return table.read()
+
+
+CLOSE_CASES_FROM_VERDICTS_SQL = f"""
+WITH {sql.CUSTOMER_DAYS}, {sql.VERDICTS},
+links (fraud_type, account_id, txn_day, case_transaction, transaction_id) AS (
+    SELECT 'HIGH_AMOUNT', customer_id, txn_day, transaction_id, transaction_id FROM usable WHERE amount > 1e8
+    UNION
+    SELECT unnest({sql.names_where(sql.DAILY_RULES)}), customer_id, txn_day, 'DAILY_AGG', transaction_id
+    FROM usable JOIN days USING (customer_id, txn_day))
+SELECT fraud_type, account_id, txn_day, case_transaction AS transaction_id, count(*) AS covered_ids,
+    count(verdict) AS judged_ids, count(*) FILTER (verdict = 1) AS fraud_ids,
+    CASE WHEN fraud_ids > 0 THEN 'CONFIRMED' WHEN judged_ids = covered_ids THEN 'DISMISSED'
+        WHEN judged_ids = 0 THEN 'OPEN' ELSE 'IN_REVIEW' END AS investigation_status
+FROM links LEFT JOIN verdicts USING (transaction_id) GROUP BY fraud_type, account_id, txn_day, case_transaction
+"""

@@ -5,13 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.folders import scratch_folder
+from ledgerwatch.models import live_scores
 from ledgerwatch.models.case_priority import case_priorities
 from ledgerwatch.models.forecast import forecast_volumes
 from ledgerwatch.models.fraud import train_and_score
 from ledgerwatch.models.segments import customer_segments
 from ledgerwatch.models.unusual_days import unusual_days
-from ledgerwatch.settings import DEFAULT_LIMITS, Limits
+from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, Limits
+from ledgerwatch.sources.stores import BatchLog
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.topics import FolderTopic
+from ledgerwatch.streaming.replay import replay
+from ledgerwatch.streaming.runner import run_streams
 
 SCORE_TRANSACTIONS_SINCE = date(2024, 12, 1)
 SCORE_CASES_SINCE = datetime(2024, 9, 1)
@@ -75,3 +80,18 @@ def forecast_alert_volume(
     carried on over the 28 days after them.
     """
     return forecast_volumes(read_table(spark, data_dir, "alert_log"), first, last)
+
+
+def score_live_transactions(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Give each usable message of the clean topic its chance of fraud, from a model saved beforehand.
+
+    The model learns from the verdicts on the history. The stream only loads it, and is stopped and
+    resumed once on the way.
+    """
+    work = scratch_folder(spark, "live_scores")
+    history, labels = (read_table(spark, data_dir, name) for name in ("bank_transactions", "fraud_labels"))
+    live_scores.train(history, labels, work / "models", limits)
+    feed, scores = FolderTopic(work / "feed"), BatchLog(work / "scores", live_scores.SCORED_MESSAGE)
+    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, 2):
+        run_streams(live_scores.scoring_stream(feed, work / "models", scores, work / "checkpoint", DRAIN, limits))
+    return scores.read().drop("batch_id")

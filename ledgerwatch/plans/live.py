@@ -1,19 +1,29 @@
 """The live rules, run over the recorded topics until these are drained."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.folders import scratch_folder
+from ledgerwatch.folders import checkpointed, scratch_folder
+from ledgerwatch.functions.times import moment
 from ledgerwatch.jobs import monitors
+from ledgerwatch.jobs.system import System
+from ledgerwatch.operators.frames import union_all
 from ledgerwatch.plans import sql
 from ledgerwatch.plans.scratch import monitored, monitored_in_instalments, scratch_system
 from ledgerwatch.schemas import ALERT
-from ledgerwatch.settings import DEFAULT_LIMITS, Limits
+from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN_ALL, Limits, Settings
 from ledgerwatch.sources.alert_stores import AlertStore, FolderAlertStore
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming import drills
+from ledgerwatch.streaming.lateness import COUNTED
+from ledgerwatch.streaming.replay import replay
 from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
+FIRST_READING_AT = datetime(2024, 12, 28, 15)
+
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Run the fraud job, which quarantines and applies both rules, and return the stored alerts.
@@ -95,6 +105,81 @@ FROM clean WHERE amount > 1e8
 """
 
 
+def serve_live_alert_table(
+    spark: SparkSession, data_dir: str, first_reading_at: datetime = FIRST_READING_AT, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Serve the live alerts under a catalog name, and read them three times with plain SQL.
+
+    The first reading follows the messages received before ``first_reading_at``. The second follows a
+    compaction and the other messages, one batch of which is written twice. The third follows another
+    compaction. Each sees every alert once, in its latest version, and sums them by rule and customer.
+    """
+    work, messages = scratch_folder(spark, "served_alerts"), read_table(spark, data_dir, "clean_messages")
+    store, is_early = FolderAlertStore(work / "alerts", view=work.name), F.col("received_at") < moment(first_reading_at)
+    reading = """SELECT :number AS reading_no, fraud_type, customer_id, count(*) AS alert_count,
+        sum(transaction_count) AS transaction_count, max(amount) AS max_amount
+        FROM IDENTIFIER(:view) GROUP BY fraud_type, customer_id"""
+    pauses = drills.compact_while_serving(messages.where(is_early), messages.where(~is_early), store, work, limits)
+    return union_all(
+        checkpointed(spark.sql(reading, args={"number": number, "view": store.view}))
+        for number, _ in enumerate(pauses, 1)
+    )
+
+
+SERVE_LIVE_ALERT_TABLE_SQL = f"""
+WITH {sql.CLEAN},
+seen AS (SELECT *, unnest(if(received_at < '{FIRST_READING_AT}', [1, 2, 3], [2, 3])) AS reading_no FROM clean),
+alerts (reading_no, fraud_type, customer_id, messages, amount) AS (
+    SELECT reading_no, 'HIGH_AMOUNT', customer_id, 1, amount FROM seen WHERE amount > 1e8
+    UNION ALL
+    SELECT reading_no, 'HIGH_TRANSACTION_COUNT', customer_id, count(*), 0
+    FROM seen WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+    GROUP BY reading_no, customer_id, txn_date HAVING count(*) > 100)
+SELECT reading_no, fraud_type, customer_id, count(*) AS alert_count, sum(messages)::BIGINT AS transaction_count,
+    max(amount) AS max_amount
+FROM alerts GROUP BY ALL
+"""
+
+
+def stream_count_rule_with_lateness(
+    spark: SparkSession, data_dir: str, lateness_days: float = 1, batches: int = 2, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Run the count rule with a watermark, and account for every message by customer, day and outcome.
+
+    A message is ``counted``, or set aside as ``unusable``, ``future`` or ``late``. It is late if its day
+    ended ``lateness_days`` or more before the newest transaction that had arrived earlier. The stream is
+    restarted between ``batches``. ``is_alert`` marks the days whose counted messages exceed the limit.
+    """
+    root = scratch_folder(spark, "system")
+    feed = FolderTopic(root / "feed")
+    system = System(root, Settings(limits, DRAIN_ALL, lateness_days=lateness_days), clean=feed)
+    for _ in replay(read_table(spark, data_dir, "clean_messages"), "received_at", feed.folder, batches):
+        system.run(system.counting())
+    count = F.col("transaction_count")
+    is_alert = (F.col("outcome") == COUNTED) & (count > limits.daily_count)
+    return system.counted_days.read().select(
+        "customer_id", "txn_day", "outcome", count.alias("message_count"), is_alert.alias("is_alert")
+    )
+
+
+STREAM_COUNT_RULE_WITH_LATENESS_SQL = f"""
+WITH {sql.CLEAN},
+checked AS (
+    SELECT *, CASE WHEN customer_id IS NULL OR txn_time IS NULL THEN 'unusable'
+        WHEN txn_time > received_at + INTERVAL 1 HOUR THEN 'future' END AS fault
+    FROM clean),
+marks AS (
+    SELECT received_at, max(max(txn_time) FILTER (fault IS NULL)) OVER (
+        ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOURS AS watermark
+    FROM checked GROUP BY received_at)
+SELECT customer_id, txn_day, outcome, count(*) AS message_count, outcome = 'counted' AND count(*) > 100 AS is_alert
+FROM (
+    SELECT *, coalesce(fault, if(txn_day + INTERVAL 1 DAY <= watermark, 'late', 'counted')) AS outcome
+    FROM checked JOIN marks USING (received_at))
+GROUP BY customer_id, txn_day, outcome
+"""
+
+
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise data-quality alerts from the raw topic, each pointing to its message.
 

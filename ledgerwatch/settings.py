@@ -12,7 +12,8 @@ class Limits:
     """What the fraud rules tolerate. A rule fires strictly above its limit.
 
     The pattern rule compares an amount with up to ``history`` earlier ones, needs ``min_history``
-    of them, and tolerates ``deviations`` standard deviations from their mean.
+    of them, and tolerates ``deviations`` standard deviations from their mean. Streams that forget
+    old days set aside a transaction stamped over ``clock_ahead_seconds`` after its arrival.
     """
 
     amount: float = 100_000_000
@@ -22,6 +23,7 @@ class Limits:
     history: int = 20
     min_history: int = 10
     deviations: float = 3.0
+    clock_ahead_seconds: float = 3600
 
     def __post_init__(self) -> None:
         for limit in fields(self):
@@ -74,7 +76,10 @@ class Paces:
 
 @dataclass(frozen=True)
 class Names:
-    """The names under which producers and readers know the topics and tables."""
+    """The names under which producers and readers know the topics and tables.
+
+    If ``alert_view`` is given, alerts that are kept in a folder are in the catalog under that name.
+    """
 
     raw_topic: str = "bank-transactions"
     clean_topic: str = "bank_transaction_clean"
@@ -83,6 +88,7 @@ class Names:
     archive_table: str = "transaction_raw"
     quarantine_table: str = "bank_transaction_invalid"
     alert_table: str = "fraud_alerts"
+    alert_view: str = ""
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,20 @@ the day changes; its latest version counts, and may say that the alert is withdr
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder, checkpointed
+from ledgerwatch.operators.alerts import sorted_by_time
 from ledgerwatch.operators.frames import greatest_per_key, union_all
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.schemas import ALERT_DETAIL, ALERT_VERSION, LONG, record
+from ledgerwatch.sources.archive import quoted_name
 from ledgerwatch.sources.parquet import no_rows
 from ledgerwatch.sources.stores import BatchLog, BatchSink, MergingTable
 from ledgerwatch.vocabulary import DAILY_RULES
@@ -41,23 +44,57 @@ class AlertStore(Protocol):
 
 @dataclass(frozen=True)
 class FolderAlertStore:
-    """One Parquet table, partitioned by rule and batch."""
+    """One Parquet table, partitioned by rule and batch. Old batches are folded into files sorted by time.
+
+    With a ``view``, the catalog shows the current alerts under that name to anyone's plain SQL. The
+    view names only published files and is replaced after every write, so it never shows half of one.
+    """
 
     folder: Folder
+    view: str = ""
+    _publishing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
-    def sink(self, rule: str) -> BatchLog | MergingTable:
-        if rule in DAILY_RULES:
-            return MergingTable(self._folder_of(rule), ALERT_VERSION, _latest_per_day)
-        return BatchLog(self._folder_of(rule), ALERT_VERSION)
+    def sink(self, rule: str) -> BatchSink:
+        return _Publishing(self._table(rule), self.publish_view) if self.view else self._table(rule)
+
+    def compact(self) -> None:
+        """Fold all batches now. If that fails, readers keep the files that they had."""
+        for rule in self._rules():
+            self._table(rule).fold()
+        if self.view:
+            self.publish_view()
+
+    def publish_view(self) -> None:
+        columns = ", ".join(ALERT_VERSION.names)
+        nothing = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in ALERT_VERSION)
+        with self._publishing:
+            sources = filter(None, map(self._current_as_sql, self._rules()))
+            versions = " UNION ALL ".join([f"SELECT {nothing}", *[f"SELECT {columns} FROM {s}" for s in sources]])
+            self.folder.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted_name(self.view)} AS "
+                f"SELECT {', '.join(ALERT_DETAIL.names)} FROM ({versions}) WHERE NOT is_withdrawn"
+            )
 
     def log(self) -> DataFrame:
         logs = [BatchLog(self._folder_of(rule), ALERT_VERSION).read() for rule in self._rules()]
         return union_all(logs or [self._nothing()])
 
     def current(self) -> DataFrame:
-        tables = [self.sink(rule).read() for rule in self._rules()]
+        tables = [self._table(rule).read() for rule in self._rules()]
         return _standing(union_all(tables or [self._nothing()]))
 
+    def _table(self, rule: str) -> MergingTable:
+        merge = _latest_per_day if rule in DAILY_RULES else lambda versions: versions
+        return MergingTable(self._folder_of(rule), ALERT_VERSION, merge, arrange=sorted_by_time)
+
+    def _current_as_sql(self, rule: str) -> str | None:
+        """A relation with the latest version of each of the rule's alerts, if it has any."""
+        changes = self._table(rule).changes_as_sql()
+        if changes is None or rule not in DAILY_RULES:
+            return changes
+        place = "row_number() OVER (PARTITION BY customer_id, txn_date ORDER BY batch_id DESC)"
+        return f"(SELECT * FROM (SELECT *, {place} AS place FROM {changes}) WHERE place = 1)"
+
     def _rules(self) -> list[str]:
         names = self.folder.children()
         return [name.removeprefix("rule=") for name in names if name.startswith("rule=")]
@@ -69,6 +106,16 @@ class FolderAlertStore:
         return no_rows(self.folder.spark, record(ALERT_VERSION, batch_id=LONG))
 
 
+@dataclass(frozen=True)
+class _Publishing:
+    table: MergingTable
+    publish: Callable[[], None]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.write(rows, batch_id)
+        self.publish()
+
+
 @dataclass(frozen=True)
 class DatabaseAlertStore:
     """An append-only ``table`` in an analytics database, written by the executors over JDBC.

@@ -122,6 +122,7 @@ class MergingTable:
     the table's rows and must accept its own output again. Every ``fold_every`` batches the merged
     rows are saved for readers to start from, if the changes have reached a share of the table.
     All that rewriting therefore stays in proportion to the changes, however large the table gets.
+    ``arrange`` puts the saved rows in order.
     """
 
     FOLD_PREFIX = "through-"
@@ -133,12 +134,14 @@ class MergingTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 100,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.log = BatchLog(folder, schema)
         self.schema = schema
         self._folds = folder / "_folds"
         self._merge = merge
         self._fold_every = fold_every
+        self._arrange = arrange
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's changes, and save the merged rows if that is due."""
@@ -151,7 +154,7 @@ class MergingTable:
         fold, unfolded = self._parts(before=None)
         if unfolded:
             with self._fold_folder(unfolded[-1]).written_atomically() as draft:
-                append_parquet(self._merged(fold, unfolded), draft)
+                append_parquet(self._arrange(self._merged(fold, unfolded)), draft)
 
     def read(self) -> DataFrame:
         """The table with all changes so far merged in."""
@@ -161,6 +164,16 @@ class MergingTable:
         """The table as batch ``before`` found it, not yet merged, to be narrowed down first."""
         return self._changes(*self._parts(before))
 
+    def changes_as_sql(self) -> str | None:
+        """A subquery that reads the newest fold and the batches after it straight from their files."""
+        fold, unfolded = self._parts(before=None)
+        parts = {} if fold is None else {str(fold): self._fold_folder(fold).uri}
+        if unfolded:
+            batch_id = f"bigint(regexp_extract(_metadata.file_path, '{BatchLog.PREFIX}([0-9]+)/[^/]*$'))"
+            parts[batch_id] = f"{self.log.folder.uri}/{BatchLog.PREFIX}{{{','.join(map(str, unfolded))}}}"
+        selects = [f"SELECT *, {number} AS batch_id FROM parquet.`{files}`" for number, files in parts.items()]
+        return f"({' UNION ALL '.join(selects)})" if selects else None
+
     def _is_worth_folding(self) -> bool:
         fold, unfolded = self._parts(before=None)
         changes = sum(self.log.folder_of(batch_id).size() for batch_id in unfolded)

@@ -13,15 +13,10 @@ from ledgerwatch.functions.times import utc_now
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.baselines import baseline_deviations
 from ledgerwatch.operators.frames import cached, union_all
+from ledgerwatch.operators.lookup import matching
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import Timeline, last_rows
-from ledgerwatch.operators.transactions import (
-    decode_raw,
-    decode_routed,
-    usable_messages,
-    watermarked,
-    with_time,
-)
+from ledgerwatch.operators.transactions import decode_raw, decode_routed, usable_messages, watermarked
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
 from ledgerwatch.sources.stores import BatchSink, MergingTable, SnapshotTable
@@ -65,16 +60,12 @@ def count_rule_stream(
     checkpoint: Folder,
     pace: Pace = LIVE.count_rule,
     limits: Limits = DEFAULT_LIMITS,
-    lateness_days: float | None = None,
 ) -> Stream:
     """Count each customer's messages per day, and alert in every batch that adds to a busy day.
 
-    By default no message is too late and every day's count is kept. With ``lateness_days``, older
-    days are forgotten; their stragglers then no longer count, nor do messages without a valid and
-    plausible time.
+    No message is too late and every day's count is kept. `CountedDays` closes old days instead.
     """
-    transactions = watermarked(with_time(decode_routed(subscribe(clean, pace))), lateness_days)
-    raised = rules.high_count(transactions, limits, clock=utc_now(), also_by=_day_window(lateness_days))
+    raised = rules.high_count(decode_routed(subscribe(clean, pace)), limits, clock=utc_now())
     writer = _never_withdrawn(raised, alerts).outputMode("update")
     return Stream("count_rule", writer, checkpoint, pace, clean)
 
@@ -92,7 +83,7 @@ def daily_amount_stream(
     Only a day whose positive amounts pass the limit can have had an alert, so all other days are
     left out of the store without looking into it.
     """
-    transactions = watermarked(usable_messages(subscribe(clean, pace)), lateness_days)
+    transactions = watermarked(usable_messages(subscribe(clean, pace)), lateness_days, limits)
     gross = money_sum(F.greatest("amount", F.lit(0.0)))
     days = rules.daily_stats(transactions, _day_window(lateness_days), gross_amount=gross)
     concerned = {words.SUSPICIOUS_AMOUNT: F.col("gross_amount") > limits.daily_total}
@@ -127,9 +118,7 @@ def pattern_stream(
     def compare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             recent.write(most_recent(batch), batch_id)
-            customers = batch.select("customer_id").distinct()
-            earlier = recent.changes(before=batch_id).join(customers, "customer_id", "semi")
-            amounts = union_all([batch, earlier])
+            amounts = union_all([batch, matching(recent.changes(before=batch_id), batch, "customer_id")])
             timeline = Timeline.plan(probe(batch), ["customer_id"], ARRIVAL_ORDER)
             unusual = rules.deviations(amounts, timeline, limits)
             alerts.write(unusual.where(F.col("batch_id").isNull()), batch_id)
@@ -154,7 +143,8 @@ def baseline_stream(
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            alerts.write(baseline_deviations(batch, baselines.read(), limits), batch_id)
+            usual = matching(baselines.read(), batch, "customer_id")
+            alerts.write(baseline_deviations(batch, usual, limits), batch_id)
 
     writer = usable_messages(subscribe(clean, pace)).select(*ABOUT_MESSAGE.names).writeStream
     return Stream("baseline_rule", writer.foreachBatch(compare), checkpoint, pace, clean)

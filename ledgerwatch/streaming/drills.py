@@ -1,17 +1,20 @@
 """Recovery drills: play recorded messages through a rule, interrupt it, and see what it stored."""
 
 import logging
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from ledgerwatch.folders import Folder
 from ledgerwatch.settings import DEFAULT_LIMITS, DRAIN, Limits
+from ledgerwatch.sources.alert_stores import FolderAlertStore
 from ledgerwatch.sources.stores import BatchSink
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.detection import amount_rule_stream, count_rule_stream
 from ledgerwatch.streaming.replay import replay
-from ledgerwatch.streaming.runner import run_streams
+from ledgerwatch.streaming.runner import Stream, run_streams
+from ledgerwatch.vocabulary import HIGH_AMOUNT, HIGH_TRANSACTION_COUNT
 
 log = logging.getLogger(__name__)
 
@@ -54,16 +57,35 @@ def fail_and_restart(
 ) -> None:
     """Take clean ``messages`` through the amount rule, which fails once and is started again."""
     feed, flaky = FolderTopic(work / "feed"), FailingOnce(alerts, failing_batch)
+    for _ in replay(messages, "received_at", feed.folder, batches):
+        _run_despite(flaky, lambda: amount_rule_stream(feed, flaky, work / "checkpoint", DRAIN, limits))
 
-    def run() -> None:
-        run_streams(amount_rule_stream(feed, flaky, work / "checkpoint", DRAIN, limits))
 
-    for _ in replay(messages, "received_at", feed.folder, batches):
-        had_failed = flaky.has_failed
-        try:
-            run()
-        except StreamingQueryException:
-            if had_failed or not flaky.has_failed:
-                raise
-            log.info("batch %d failed as planned; starting again", failing_batch)
-            run()
+def compact_while_serving(
+    earlier: DataFrame, later: DataFrame, store: FolderAlertStore, work: Folder, limits: Limits = DEFAULT_LIMITS
+) -> Iterator[None]:
+    """Take messages through both rules, pausing three times for the store to be read.
+
+    The pauses come after the ``earlier`` messages; after a compaction and the ``later`` ones, whose
+    write fails once; and after a second compaction.
+    """
+    feed, flaky = FolderTopic.create(work / "feed"), FailingOnce(store.sink(HIGH_AMOUNT), batch_id=1)
+    for name, messages in (("earlier", earlier), ("later", later)):
+        messages.write.parquet((feed.folder / name).path)
+        run_streams(count_rule_stream(feed, store.sink(HIGH_TRANSACTION_COUNT), work / "count_rule", DRAIN, limits))
+        _run_despite(flaky, lambda: amount_rule_stream(feed, flaky, work / "amount_rule", DRAIN, limits))
+        yield
+        store.compact()
+    yield
+
+
+def _run_despite(flaky: FailingOnce, make_stream: Callable[[], Stream]) -> None:
+    """Run the stream, and once more if the sink's planned failure ends it."""
+    had_failed = flaky.has_failed
+    try:
+        run_streams(make_stream())
+    except StreamingQueryException:
+        if had_failed or not flaky.has_failed:
+            raise
+        log.info("a batch failed as planned; starting again")
+        run_streams(make_stream())

@@ -32,6 +32,7 @@ ODD_VALUES = {
         *("2024-12-21T10:00:00", "2024-12-21 24:00:00", "2024-12-21 10:00:60", " 2024-12-21 10:00:00"),
         *("2024-12-21 10:00:00.5", "۱۴۰۳-۱۰-۰۱ ۱۰:۰۰:۰۰", "a=b%2Fc:d* ?[", "..", "_hidden {x}", "null"),
         *("1969-12-31 23:59:59", "1970-01-01 00:00:00", "2037-05-05 05:05:05", "2024-03-10 02:30:00"),
+        *("20\x0024-12-21 1\x00", "._COPYING_"),
     ],
 }
 
@@ -126,7 +127,7 @@ def _export_lines(random: Random, history: list[dict]) -> list[dict]:
 
 def _messages(random: Random, records: list[dict], encode) -> list[dict]:
     with_number = json.dumps(json.loads(encode(txn())) | {"amount": 2.5e8, "channel": "app"}).encode()
-    payloads = [*map(encode, records), *ODD_PAYLOADS, with_number]
+    payloads = [*map(encode, records), *ODD_PAYLOADS, with_number, with_number.replace(b"250000000.0", b"1e400")]
     arrivals = [0, 0.25, 61, 86_400]
     offsets = random.sample(range(65_000, 65_000 + len(payloads) * 2), len(payloads))
     return [
@@ -176,7 +177,7 @@ def _case_versions(random: Random) -> list[dict]:
         }
 
     rows = [version(case, number) for case in range(1, 80) for number in random.sample(range(9), case % 5)]
-    rows += [version(0, number) for number in range(100)]
+    rows += [version(0, number) | {"alert_timestamp": datetime(2024, 9, 23)} for number in range(100)]
     return rows + random.sample(rows, 30)
 
 

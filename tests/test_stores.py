@@ -1,7 +1,9 @@
 """Stored tables stay right when writes are repeated or fail."""
 
 import uuid
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.folders import CHECKPOINT_DIR_SETTING, checkpointed, scratch_folder
 from ledgerwatch.jobs.backfill import backfill, quarantine_table
 from ledgerwatch.jobs.corrections import Ledger
+from ledgerwatch.plans.alerts import store_alerts_sorted
 from ledgerwatch.schemas import ALERT_VERSION, EXPORT_RECORD, LONG, record
+from ledgerwatch.session import preferring
 from ledgerwatch.settings import Limits
 from ledgerwatch.sources.alert_stores import DatabaseAlertStore, FolderAlertStore
 from ledgerwatch.sources.archive import Archive
@@ -113,6 +117,28 @@ def test_a_second_backfill_replaces_both_of_its_tables(spark, folder):
     assert column(quarantine_table(folder).read(), "customer_id") == ["second"]
 
 
+def test_a_backfill_quarantines_every_invalid_row_whatever_its_time(spark, folder):
+    # Times that were corrupted for this test.
+    times = ["20\x0024", "._COPYING_", "", str(START)]
+    backfill(frame(spark, [txn(amount, time) for time in times for amount in ("", 5)]), folder)
+    assert sorted(column(quarantine_table(folder).read(), "txn_timestamp")) == sorted(times)
+
+
+def test_sorted_and_compacted_alerts_lie_in_ordered_files_that_do_not_overlap(spark, folder, odd_bank):
+    store = FolderAlertStore(folder)
+    for batch_id in range(3):
+        versions = [alert(fraud_timestamp=str(after(hours=n * 7 % 50)), is_withdrawn=False) for n in range(99)]
+        store.sink(HIGH_AMOUNT).write(frame(spark, versions, ALERT_VERSION), batch_id)
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.compact()
+        tables = [store.current(), store_alerts_sorted(spark, odd_bank)]
+    for table in tables:
+        files = [pq.read_table(urlparse(uri).path, partitioning=None).to_pylist() for uri in table.inputFiles()]
+        runs = [[(row["fraud_timestamp"], row["fraud_type"]) for row in rows] for rows in files if rows]
+        keys = sum(sorted(runs, key=lambda run: (run[0], run[-1])), [])
+        assert len(runs) > 1 and keys == sorted(keys) and len(keys) == table.count()
+
+
 def test_a_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark, folder, monkeypatch):
     def corrections(*amounts):
         return exported(spark, *[txn(amount, transaction_id=name) for name, amount in amounts])

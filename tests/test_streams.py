@@ -13,13 +13,16 @@ from ledgerwatch import vocabulary as words
 from ledgerwatch.functions.times import DAY
 from ledgerwatch.jobs import monitors
 from ledgerwatch.jobs.system import System
-from ledgerwatch.plans import ingest, live, sql, topics
+from ledgerwatch.plans import cases as case_plans
+from ledgerwatch.plans import ingest, learning, live, sql, topics
 from ledgerwatch.plans.scratch import monitored_in_instalments, own_names, scratch_system
-from ledgerwatch.schemas import CASE_VERSION
+from ledgerwatch.schemas import CASE_VERSION, LABEL
+from ledgerwatch.session import preferring
 from ledgerwatch.settings import DRAIN, DRAIN_ALL, Limits, Pace, Paces, Settings
 from ledgerwatch.sources.stores import BatchLog
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming import detection
+from ledgerwatch.streaming.cases import JudgedCases, LiveCases
 from ledgerwatch.streaming.drills import FailingOnce
 from ledgerwatch.streaming.runner import run_streams
 from ledgerwatch.streaming.tables import CaseTable, DailyCloseTable
@@ -120,15 +123,79 @@ def test_counts_survive_restarts_and_only_a_changed_day_is_written_again(folder,
     assert column(system.alerts.current(), "transaction_count") == [5]
 
 
-def test_with_a_lateness_old_days_are_forgotten_but_not_because_of_a_wild_time(folder, clean):
-    system = system_in(folder, {"clean": clean}, lateness_days=1, records_health=True)
-    runs = [(0, [START, "2037-01-01 00:00:00"]), (0, [START] * 2), (9, [after(days=9)]), (9, [START])]
-    for day, times in runs:
-        clean.send(*[txn(time=time) for time in times], received_at=after(days=day))
-        system.run(system.detecting()[0])
+def test_with_a_lateness_every_message_is_counted_or_set_aside_with_its_reason(folder, clean):
+    system, closing = system_in(folder, {"clean": clean}, lateness_days=1), after(days=2)
+    runs = [
+        (START, [START, after(hours=1), after(hours=1, seconds=1), "2037-01-01 00:00:00", "no time"]),
+        (closing, [closing]),
+        (closing, [START]),
+        (after(days=2, microseconds=1), [START, after(days=1)]),
+    ]
+    for arrival, times in runs:
+        clean.send(*[txn(time=time) for time in times], received_at=arrival)
+        system.run(system.counting())
     assert column(system.alerts.current(), "transaction_count") == [3]
-    health = system.health.read().orderBy("batch_id").collect()
-    assert (health[-1].state_rows, sum(batch.dropped_late_rows for batch in health)) == (1, 1)
+    days = system.counted_days
+    reasons = [(2, "future"), (3, "future"), (4, "unusable"), (7, "late")]
+    assert_same_rows(days.set_aside.read().select("msg_offset", "outcome"), reasons)
+    assert sorted(column(days.read().where("outcome = 'counted'"), "transaction_count")) == [1, 1, 3]
+    assert days.clock.read([3]).count() == 2
+
+
+def test_a_live_case_keeps_its_id_as_it_grows_and_a_restart_adds_none(folder, clean):
+    table, states = LiveCases(folder / "cases"), []
+    for records in ([txn(2e8), txn(2e8), txn(1.0)], [txn(1.0, after(hours=1))], []):
+        clean.send(*records)
+        run_streams(*table.streams(clean.topic, DRAIN, Limits(daily_count=2)))
+        states.append({case.case_id: case.transaction_count for case in table.read().collect()})
+    assert [sorted(state.values()) for state in states] == [[1, 1, 3], [1, 1, 4], [1, 1, 4]]
+    assert states[0].keys() == states[2].keys()
+
+
+def test_the_reports_on_live_cases(spark, bank):
+    reports = case_plans.report_live_cases(spark, bank).drop("case_id")
+    assert assert_matches_sql(reports, bank, case_plans.LIVE_CASE_REPORTS_WITHOUT_IDS_SQL) > 10
+
+
+def test_a_revised_verdict_overturns_a_case_and_an_older_one_does_not(spark, folder):
+    table, feed = JudgedCases(folder / "cases"), folder / "feed"
+    table.open(frame(spark, [txn(6e7, transaction_id=name) for name in ("a", "b", "b")]))
+    for name, is_fraud, day, status in (("a", 1, 2, "CONFIRMED"), ("a", 0, 3, "IN_REVIEW"), ("b", 0, 1, "DISMISSED")):
+        stale = {"transaction_id": "a", "is_fraud": 1, "labelled_at": START}
+        verdict = {"transaction_id": name, "is_fraud": is_fraud, "labelled_at": after(days=day)}
+        add_file(feed.path, [verdict, stale], LABEL)
+        run_streams(table.stream(feed, DRAIN))
+        assert_same_rows(table.read().select("covered_ids", "investigation_status"), [(2, status)])
+
+
+def test_live_scores_cover_every_usable_message_and_match_the_share_of_fraud(spark, bank):
+    scores = {row[:2]: row.fraud_score for row in learning.score_live_transactions(spark, bank).collect()}
+    group = "hour(txn_time) // 6, amount > 1e8"
+    _, history = run_sql(bank, f"""WITH {sql.USABLE}, {sql.VERDICTS}
+        SELECT ({group}), count(*), avg(verdict) FROM usable JOIN verdicts USING (transaction_id) GROUP BY 1""")
+    _, messages = run_sql(bank, f"""WITH {sql.LIVE}
+        SELECT ({group}), list((partition_no, msg_offset)) FROM live WHERE {sql.IS_CLEAN} GROUP BY 1""")
+    assert scores.keys() == {place for _, places in messages for place in places}
+    for kind, judged, share in history:
+        scored = [scores[place] for place in dict(messages).get(kind, [])]
+        if (size := min(judged, len(scored))) >= 50:
+            assert sum(scored) / len(scored) == pytest.approx(share, abs=0.05 + size**-0.5)
+
+
+def test_a_slow_watcher_misses_no_batch(spark, folder, clean):
+    seen = []
+
+    def watch_slowly(stream, batches) -> None:
+        seen.extend(batch.batchId for batch in batches)
+        for query in spark.streams.active:
+            query.awaitTermination()
+
+    for _ in range(12):
+        clean.send(txn())
+    stream = detection.amount_rule_stream(clean.topic, Mock(write=lambda *_: sleep(0.2)), folder / "at", FILE_BY_FILE)
+    with preferring(spark, {"spark.sql.streaming.numRecentProgressUpdates": "5"}):
+        run_streams(stream, watcher=watch_slowly)
+    assert seen == list(range(12))
 
 
 @pytest.mark.parametrize(("make_monitor", "windows"), [(monitors.daily_amounts, 1), (monitors.velocity, 2)])
@@ -248,20 +315,21 @@ def test_the_archive_table_grows_across_restarts_and_ignores_a_lost_tasks_file(s
     assert sorted(column(spark.table(system.settings.names.archive_table), "txn_hour")) == ["00", "07"]
 
 
-def test_a_live_archive_is_repaired_only_for_new_partitions_and_always_shows_all_rows(spark, folder, raw):
+def test_a_live_archive_is_repaired_only_at_the_start_and_always_shows_all_rows(spark, folder, raw):
     system = system_in(folder, {"raw": raw}, paces=Paces.uniform(Pace(0.1)))
     system.archive.register = repair = Mock(wraps=system.archive.register)
     stream, figures = system.archiving(), []
     query = stream.start()
     try:
-        for hour in (0, 0, 7):
-            raw.send(txn(time=after(hours=hour)))
+        for time in (START, START, after(hours=7), None, "it's\\${x} :a"):
+            raw.send(txn(time=time))
             query.processAllAvailable()
             stream.on_commit(query.recentProgress)
             figures.append((repair.call_count, spark.table(system.settings.names.archive_table).count()))
     finally:
         query.stop()
-    assert figures == [(1, 1), (1, 2), (2, 3)]
+    assert figures == [(1, rows) for rows in range(1, 6)]
+    assert_same_rows(spark.table(system.settings.names.archive_table), system.archive.read())
 
 
 def test_no_message_can_stop_a_stream(spark, folder, raw):

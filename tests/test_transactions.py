@@ -1,6 +1,7 @@
 """Decoding, encoding and validating transactions. The broken payloads are made up for the tests."""
 
 import json
+import math
 
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, encode, normalize, split
 from ledgerwatch.schemas import CORE_FIELDS, MESSAGE, TRANSACTION
@@ -45,3 +46,8 @@ def test_only_a_null_field_or_an_unreadable_amount_is_invalid(spark):
     clean, invalid = split(frame(spark, failing + passing))
     assert column(clean, "merchant") == ["passes"] * len(passing)
     assert column(invalid, "merchant") == [*CORE_FIELDS, "no amount"]
+
+
+def test_a_number_too_large_for_a_double_is_an_infinity_however_it_is_written(spark):
+    payloads = [b'{"amount": %s}' % text for text in (b"1e400", b'"1e400"', b"-1e400", rb'"\"Infinity\""')]
+    assert column(normalize(decoded(spark, payloads)), "amount") == [math.inf, math.inf, -math.inf, None]
