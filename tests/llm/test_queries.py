@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerwatch.llm import queries
+from ledgerwatch.llm.training import is_held_out
 from tests.llm import corpus
 from tests.llm.test_neighbours import by_brute_force
 
@@ -71,7 +72,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, samp
     texts = {
         1: first,
         2: f"{second}\n{first.splitlines()[1]}",
-        3: third.replace(" ", "### "),  # Corrupted on purpose.
+        3: labelled.where(is_held_out(4, 2)).where("quality = 0").sort("doc_id").first().text,
         4: first,
         5: first.replace("\n", " "),
         6: f"{third} {item}",
