@@ -22,7 +22,7 @@ from ledgerwatch.llm.words import as_bytes
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the more of its words and prefixes repeat.
-_SLICE_BYTES = 8 * MEGABYTE
+_SLICE_BYTES = 4 * MEGABYTE
 
 
 class Tokenizer:

@@ -43,7 +43,7 @@ def slices(values: pa.Array, budget: int = MEGABYTE) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``budget`` bytes of ``text``."""
-    return (batch[some] for batch in batches for some in slices(batch["text"], budget))
+    return (batch[some] for batch in _releasing(batches) for some in slices(batch["text"], budget))
 
 
 def computed(
@@ -53,13 +53,13 @@ def computed(
     struct = StructType.fromDDL(schema)
     arrow_struct = to_arrow_type(struct)
 
+    def compute_slice(values: pa.Array) -> pa.Array:
+        arrays = [pa.array(made, field.type) for made, field in zip(compute(values), arrow_struct)]
+        return pa.StructArray.from_arrays(arrays, fields=list(arrow_struct))
+
     @F.arrow_udf(struct)
-    def compute_in_slices(values: pa.Array) -> pa.Array:
-        parts = [pa.array([], arrow_struct)]
-        for some in slices(values, budget):
-            arrays = [pa.array(made, field.type) for made, field in zip(compute(values[some]), arrow_struct)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_struct)))
-        return pa.concat_arrays(parts)
+    def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute_slice(values[some]) for values in _releasing(batches) for some in slices(values, budget))
 
     return compute_in_slices(source)
 
@@ -115,3 +115,10 @@ def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
     for _ in range(width):
         yield places
         places += steps
+
+
+def _releasing(batches: Iterable) -> Iterator:
+    """The batches. After each, Arrow returns its free memory, which it would keep for a worker's life."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
