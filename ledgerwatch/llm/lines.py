@@ -25,7 +25,7 @@ from ledgerwatch.operators.lookup import Lookup
 DEFAULT_SIMILARITY = 0.8
 
 _COUNTER = np.dtype("<i8")
-_COUNTER_SHARDS = 64
+_COUNTER_RANGES = 64
 
 
 def remove_similar_lines(docs: DataFrame, similarity: float = DEFAULT_SIMILARITY) -> DataFrame:
@@ -112,17 +112,21 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
             words = Words(as_bytes(batch["text"]), WHITE_SPACE).hashes()
             np.add.at(counts, prefix_filter.rarity_cells(words.values), 1)
         if counts.any():
-            yield parcels(counts, np.arange(len(counts)) * _COUNTER_SHARDS // len(counts))
+            ranges = [cells.tobytes() for cells in np.split(counts, _COUNTER_RANGES)]
+            yield pa.record_batch({"range": np.arange(_COUNTER_RANGES), "counts": ranges})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = 0
+        total = 0
         for batch in batches:
-            counts += unpacked(batch, _COUNTER).values.reshape(len(batch), -1).sum(axis=0)
-        yield parcels(counts, np.full(len(counts), batch["shard"][0].as_py()))
-
-    partial = texts.select(utf8()).mapInArrow(count, PARCELS)
-    totals = partial.groupBy("shard").applyInArrow(add_up, PARCELS).toArrow().sort_by("shard")
-    return unpacked(totals, _COUNTER).values if len(totals) else np.zeros(prefix_filter.RARITY_CELLS, _COUNTER)
+            total += sum(np.frombuffer(counts.as_buffer(), _COUNTER) for counts in batch["counts"])
+        yield pa.record_batch({"range": batch["range"][:1], "counts": [total.tobytes()]})
+
+    schema = "range long, counts binary"
+    totals = texts.select(utf8()).mapInArrow(count, schema).groupBy("range").applyInArrow(add_up, schema)
+    table = np.zeros(prefix_filter.RARITY_CELLS, _COUNTER).reshape(_COUNTER_RANGES, -1)
+    for number, counts in totals.collect():
+        table[number] = np.frombuffer(counts, _COUNTER)
+    return table.ravel()
 
 
 def _surviving_postings(texts: DataFrame, copies: Lookup, threshold: Fraction) -> DataFrame:
