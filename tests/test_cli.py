@@ -3,6 +3,8 @@
 import pytest
 
 from ledgerwatch.cli.parser import build_parser, load_settings, main
+from ledgerwatch.jobs.alert_refresh import LedgerAlerts
+from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.operators.transactions import normalize
 from ledgerwatch.schemas import HISTORY, WIRE
 from ledgerwatch.settings import Pace
@@ -98,6 +100,32 @@ def test_merging_corrections(result_of, tmp_path):
     assert_same_rows(origins, [("history", 1), ("updated", 1), ("inserted", 1)])
 
 
+def test_corrections_change_alerts_once_however_often_they_are_merged(folder, tmp_path):
+    add_file(tmp_path / "history", [txn(2e8, transaction_id=name) for name in ("t1", "t2", "t3")], HISTORY)
+    amounts = {"t1": 5, "t2": 3e8, "t4": 4e8}
+    corrections = export(tmp_path / "a.csv", *[txn(amount, transaction_id=name) for name, amount in amounts.items()])
+    merging = ["merge", tmp_path / "ledger", corrections, "--alerts", tmp_path / "alerts"]
+    command(*merging, "--history", tmp_path / "history")
+    command(*merging)
+    alerts = LedgerAlerts(Ledger(folder / "ledger"), folder / "alerts")
+    changes = [("t1", "withdrawn"), ("t2", "changed"), ("t4", "raised")]
+    assert_same_rows(alerts.trail().select("transaction_id", "change_kind"), changes)
+    assert_same_rows(alerts.current().select("transaction_id", "value"), [("t2", 3e8), ("t3", 2e8), ("t4", 4e8)])
+
+
+def test_cases_verdicts_scores_and_the_alert_view_of_a_running_system(spark, result_of, odd_bank, tmp_path):
+    names = [f"--set=names.{name}=served_{name}" for name in ("archive_table", "quarantine_table", "alert_view")]
+    system = ["--root", tmp_path / "bank", *names]
+    history, labels = (f"{odd_bank}/{table}.parquet" for table in ("bank_transactions", "fraud_labels"))
+    command("run", export(tmp_path / "a.csv", txn(2e8), txn()), "--once", *system)
+    command("train-live", history, labels, *system)
+    for job in (["open-cases"], ["score-live"], ["follow-verdicts", labels, "--history", history]):
+        command(*job, "--once", *system)
+    assert column(spark.sql("SELECT * FROM served_alert_view"), "amount") == [2e8]
+    assert [result_of("show", table, *system).count() for table in ("latest-cases", "scores", "set-aside")] == [1, 2, 0]
+    assert "CONFIRMED" in column(result_of("show", "judged-cases", *system), "investigation_status")
+
+
 def test_scoring_needs_a_model_that_was_trained_before(result_of, odd_bank, tmp_path):
     scoring = ["score", f"{odd_bank}/bank_transactions.parquet", tmp_path, "--since", "2024-12-24"]
     with pytest.raises(FileNotFoundError):
