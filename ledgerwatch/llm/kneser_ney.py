@@ -2,8 +2,8 @@
 
 Two models that were estimated apart differ by chance on nearly every word, and that noise drowns the
 few words that matter. So an n-gram keeps its own count in each class only if the evidence that the
-classes differ on it outweighs the cost of a parameter (the Bayesian information criterion). For all
-others, both classes back off to the pooled count.
+classes differ on it outweighs the cost of a parameter (the Bayesian information criterion), or if
+it ends in such an n-gram. For all others, both classes back off to the pooled count.
 """
 
 from collections.abc import Iterator
@@ -34,15 +34,17 @@ class ClassModels:
     def __init__(self, texts: Ragged, labels: np.ndarray, order: int) -> None:
         classes, text_salts = texts.spread(labels.astype(np.uint8)), mixed(texts.owners())
         self._orders: list[_Order] = []
-        counted = None
-        for contexts, grams in reversed(list(_n_grams(texts, order))):
+        levels, ends_telling = list(_n_grams(texts, order)), np.zeros(len(classes), bool)
+        for length, (contexts, grams) in enumerate(levels, 1):
             keys, firsts, ids = np.unique(grams, return_index=True, return_inverse=True)
             cells = 2 * ids + classes
-            in_texts = _class_counts(cells[_first_of_each(grams + text_salts)], len(keys))
+            counts = _class_counts(cells[_first_of_each(grams + text_salts)], len(keys))
+            is_telling = _is_telling(counts) | ends_telling[firsts]
+            ends_telling = is_telling[ids]
             # The highest order counts texts. A lower one counts the different words that it follows.
-            counts = in_texts if counted is None else _class_counts(cells[counted], len(keys))
-            self._orders.insert(0, _estimated(keys, contexts[firsts], _shared(counts, _is_telling(in_texts))))
-            counted = _first_of_each(cells)
+            if length < order:
+                counts = _class_counts(cells[_first_of_each(levels[length][1] + classes)], len(keys))
+            self._orders.append(_estimated(keys, contexts[firsts], _shared(counts, is_telling)))
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each text's probability, by text and label."""

@@ -17,23 +17,27 @@ DEFAULT_SAMPLE = SampleSize(rows=2000, text_bytes=4 * MEGABYTE)
 DEFAULT_THRESHOLD = 0.7
 
 _FOLDS = 3
-# Every text counts as so many neutral words longer, which steadies the scores of very short ones.
-_NEUTRAL_WORDS = 20
+# Every text counts as so many ordinary words longer, which steadies the scores of very short ones.
+_PADDING_WORDS = 20
 # Differences beyond this many nats a word count by their logarithm, so a few cannot flatten the fit.
-_LINEAR_RANGE = 0.02
+_LINEAR_RANGE = 0.05
 
 
 class ToxicityModel(NamedTuple):
-    """The Kneser-Ney models of both classes, and the curve from their difference to a probability."""
+    """The Kneser-Ney models of both classes, and the curve from their difference to a probability.
+
+    ``usual`` is the difference per word in a typical ordinary text.
+    """
 
     classes: ClassModels
+    usual: float
     slope: float
     intercept: float
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         words = Words(texts, NOT_ALPHANUMERIC).hashes()
-        scores = sigmoid(self.slope * _evidence(self.classes, words) + self.intercept)
-        return np.where(words.sizes > 0, scores, 0.0)
+        evidence = _evidence(_differences(self.classes, words), words.sizes, self.usual)
+        return np.where(words.sizes > 0, sigmoid(self.slope * evidence + self.intercept), 0.0)
 
 
 def fit_toxicity(examples: DataFrame, sample: SampleSize = DEFAULT_SAMPLE, order: int = 2) -> ToxicityModel:
@@ -45,12 +49,14 @@ def fit_toxicity(examples: DataFrame, sample: SampleSize = DEFAULT_SAMPLE, order
     texts, labels = binary_sample(examples, sample)
     words = Words(texts, NOT_ALPHANUMERIC).hashes()
     if labels.all() or not labels.any():
-        return ToxicityModel(ClassModels(words, labels, order), 0.0, -np.inf)
-    evidence, folds = np.zeros(len(labels)), np.arange(len(labels)) % _FOLDS
+        return ToxicityModel(ClassModels(words, labels, order), 0.0, 0.0, -np.inf)
+    differences, folds = np.zeros(len(labels)), np.arange(len(labels)) % _FOLDS
     for fold in range(_FOLDS):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-        evidence[unseen] = _evidence(ClassModels(words.take(seen), labels[seen], order), words.take(unseen))
-    return ToxicityModel(ClassModels(words, labels, order), *_logistic_curve(evidence, labels))
+        differences[unseen] = _differences(ClassModels(words.take(seen), labels[seen], order), words.take(unseen))
+    usual = float(np.median((differences / np.maximum(words.sizes, 1))[labels == 0]))
+    curve = _logistic_curve(_evidence(differences, words.sizes, usual), labels)
+    return ToxicityModel(ClassModels(words, labels, order), usual, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -66,12 +72,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEF
     return with_fields(docs, computed(utf8(), judge, "score double, predicted int"))
 
 
-def _evidence(classes: ClassModels, words: Ragged) -> np.ndarray:
+def _differences(classes: ClassModels, words: Ragged) -> np.ndarray:
     ordinary, toxic = classes.log_likelihoods(words).T
-    return np.arcsinh((toxic - ordinary) / (words.sizes + _NEUTRAL_WORDS) / _LINEAR_RANGE)
+    return toxic - ordinary
+
+
+def _evidence(differences: np.ndarray, lengths: np.ndarray, usual: float) -> np.ndarray:
+    return np.arcsinh((differences - usual * lengths) / (lengths + _PADDING_WORDS) / _LINEAR_RANGE)
 
 
-def _logistic_curve(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> list[float]:
+def _logistic_curve(evidence: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> list[float]:
     """The slope and intercept of a logistic regression in which both labels weigh the same."""
     inputs = np.column_stack([evidence, np.ones(len(labels))])
     weights = len(labels) / (2 * np.bincount(labels)[labels])

@@ -14,6 +14,7 @@ from ledgerwatch.llm.quality import drop_low_quality, fit_quality, score_quality
 from ledgerwatch.llm.svm import fit_machine
 from ledgerwatch.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerwatch.llm.training import SampleSize, binary_sample
+from ledgerwatch.llm.words import WHITE_SPACE, Words
 from tests.llm import corpus
 
 # Made-up languages: two pairs of relatives that share most of their syllables.
@@ -98,6 +99,13 @@ def test_toxic_texts_are_flagged_and_others_are_not(spark):
     assert not any(found[n].predicted for n in range(1000, 1010))
 
 
+def test_an_insult_also_counts_after_a_word_that_it_followed_only_once():
+    texts, labels = zip(*map(maybe_toxic, range(300)), ("rarely blarg", 1))
+    models = ClassModels(Words([text.encode() for text in texts], WHITE_SPACE).hashes(), np.array(labels), 2)
+    [(ordinary, toxic)] = models.log_likelihoods(Words([b"rarely blarg"], WHITE_SPACE).hashes())
+    assert toxic - ordinary > 3
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_both_kneser_ney_models_give_the_next_word_a_total_probability_of_one(order):
     chance, labels = np.random.default_rng(0), np.arange(60) % 2
