@@ -159,32 +159,23 @@ def suspicious_amount(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
 
 
 def day_alerts(records: DataFrame, rules: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The alerts of `high_count` and `suspicious_amount` from one aggregation.
+    """The alerts of `high_count` and `suspicious_amount` from one scan.
 
-    The count rule sees all clean transactions of a date, the amount rule only the usable ones.
+    The count rule sees all clean transactions of a date, the amount rule only the usable ones. An alert
+    shows the greatest text among their times. Spark sorts to find a greatest text, so that is left until
+    only the alerted days and the invalid times remain.
     """
-    clean, _ = split(records)
-    seen_by = {
-        words.HIGH_TRANSACTION_COUNT: F.lit(True),
-        words.SUSPICIOUS_AMOUNT: is_finite("amount") & F.col("txn_time").isNotNull(),
-    }
-
-    def figures(rule: str) -> Column:
-        seen = seen_by[rule]
-        return F.struct(
-            F.lit(rule).alias("fraud_type"),
-            F.count_if(seen).alias("transaction_count"),
-            money_sum(F.when(seen & is_finite("amount"), F.col("amount"))).alias("total_amount"),
-            F.max(F.when(seen, F.col("txn_timestamp"))).alias("fraud_timestamp"),
-        )
-
-    if words.SUSPICIOUS_AMOUNT in rules:
-        clean = with_time(clean)
-    days = sorted_aggregate(clean, CUSTOMER_DAY, F.array(*map(figures, rules)).alias("by_rule"))
+    is_day = F.col("invalid_time").isNull()
     is_breach = any_of(
         (F.col("fraud_type") == rule) & breach for rule, breach in day_breaches(limits).items()
     )
-    return about_day(days.select(*CUSTOMER_DAY, F.inline("by_rule")).where(is_breach))
+    days = sorted_aggregate(
+        _day_figures(records, rules).where(F.when(is_day, is_breach).otherwise(F.col("transaction_count") > 0)),
+        [*CUSTOMER_DAY, "fraud_type"],
+        *[F.max(F.when(is_day, F.col(name))).alias(name) for name in ("transaction_count", "total_amount")],
+        F.max(F.coalesce("invalid_time", F.col("last_time").cast("string"))).alias("fraud_timestamp"),
+    )
+    return about_day(days.where(is_breach))
 
 
 def pattern_anomalies(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -225,6 +216,27 @@ def about_day(days: DataFrame) -> DataFrame:
     )
 
 
+def _day_figures(records: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """What each daily rule sees of each customer-day, and once more of each ``invalid_time`` in it."""
+    is_timed = F.col("txn_time").isNotNull()
+    seen_by = {words.HIGH_TRANSACTION_COUNT: F.lit(True), words.SUSPICIOUS_AMOUNT: is_finite("amount") & is_timed}
+
+    def figures(rule: str) -> Column:
+        seen = seen_by[rule]
+        return F.struct(
+            F.lit(rule).alias("fraud_type"),
+            F.count_if(seen).alias("transaction_count"),
+            money_sum(F.when(seen & is_finite("amount"), F.col("amount"))).alias("total_amount"),
+            F.max(F.when(seen, F.col("txn_time"))).alias("last_time"),
+        )
+
+    clean, _ = split(records)
+    groups = F.when(is_timed, F.array(F.lit(None))).otherwise(F.array(F.lit(None), "txn_timestamp"))
+    grouped = with_time(clean).withColumn("invalid_time", F.explode(groups)).groupBy(*CUSTOMER_DAY, "invalid_time")
+    by_rule = grouped.agg(F.array(*map(figures, rules)).alias("by_rule"))
+    return by_rule.select(*CUSTOMER_DAY, "invalid_time", F.inline("by_rule"))
+
+
 def _about_transaction(transactions: DataFrame) -> DataFrame:
     """Complete the alerts on single transactions. An alert always has an amount and a currency."""
     currency = F.col("currency")

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ledgerwatch.jobs.backfill import LIVE_RULES
 from ledgerwatch.operators.exports import export_records
+from ledgerwatch.operators.rules import detect
 from ledgerwatch.operators.transactions import decode_raw, usable
 from ledgerwatch.plans.catalog import named_queries
 from ledgerwatch.session import preferring
@@ -73,3 +75,11 @@ def test_export_lines_meet_their_headers_without_a_shuffle(spark, bank):
 def test_first_messages_are_picked_before_the_shuffle(spark, bank):
     plan = physical_plan(named_queries()["peek_topic_messages"].run(spark, bank))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_a_backfill_sorts_only_after_it_has_counted_and_filtered(spark, bank):
+    used = operators(physical_plan(detect(read_table(spark, bank, "bank_transactions"), LIVE_RULES)))
+    before_sorting = used[: used.index("Sort")]
+    reducing = [step for step in before_sorting if step in ("HashAggregate", "Exchange", "Filter")]
+    assert reducing[reducing.index("HashAggregate") :][:4] == ["HashAggregate", "Exchange", "HashAggregate", "Filter"]
+    assert before_sorting.count("Scan parquet") == used.count("Scan parquet") == 2

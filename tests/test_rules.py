@@ -45,6 +45,23 @@ def test_a_count_must_be_strictly_above_the_limit_within_one_day(spark):
     )
 
 
+def test_a_daily_alert_shows_the_greatest_text_among_the_times_that_its_rule_saw(spark):
+    clocks = {"valid last": ["09:00:00", "08:61:00"], "invalid last": ["09:00:00", "25:00"], "no valid": ["a", "b"]}
+    records = [txn(2e8, f"2024-12-01 {clock}", name) for name, times in clocks.items() for clock in times]
+    records.append(txn(2e8, "no time", "only once"))
+    found = alerts_of(spark, records, *words.DAILY_RULES, limits=Limits(daily_count=1))
+    assert_same_rows(
+        found.select("customer_id", "fraud_type", "transaction_count", "total_amount", "fraud_timestamp"),
+        [
+            ("valid last", words.HIGH_TRANSACTION_COUNT, 2, 4e8, "2024-12-01 09:00:00"),
+            ("invalid last", words.HIGH_TRANSACTION_COUNT, 2, 4e8, "2024-12-01 25:00"),
+            ("no valid", words.HIGH_TRANSACTION_COUNT, 2, 4e8, "2024-12-01 b"),
+            ("valid last", words.SUSPICIOUS_AMOUNT, 1, 2e8, "2024-12-01 09:00:00"),
+            ("invalid last", words.SUSPICIOUS_AMOUNT, 1, 2e8, "2024-12-01 09:00:00"),
+        ],
+    )
+
+
 def test_a_days_amounts_add_up_with_their_signs(spark):
     records = [
         *in_turn("twice", [60 * MILLION] * 2),
