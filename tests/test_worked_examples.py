@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerwatch.plans.catalog import named_queries
-from ledgerwatch.schemas import WIRE
+from ledgerwatch.schemas import CORE_FIELDS, WIRE
 from ledgerwatch.sources.tables import TABLE_SCHEMAS
 from tests.compare import assert_same_rows
 from tests.rows import START, add_file, after, alert, routed_payload, txn
@@ -157,3 +157,102 @@ def test_precision_and_recall_judge_ids_by_their_latest_verdict(result):
             ("HIGH_TRANSACTION_COUNT", 0, 0, 2, None, 0.0),
         ],
     )
+
+
+def test_the_scorecard_counts_each_defect_of_each_row(result):
+    history = [txn(5), txn(5, merchant="other"), txn(" "), txn("n/a"), txn("-Infinity"), txn("-0.0")]
+    history += [txn(transaction_type="transfer"), txn(transaction_type=" "), txn(time="2024-02-30 00:00:00")]
+    history += [txn(time=None)] * 3
+    assert_same_rows(
+        result("daily_quality_scorecard", bank_transactions=history),
+        [(DAY, 8, 2, 0.25, 2, 2, 1, 1, 1), (None, 4, 3, 0.75, 3, 0, 0, 0, 2)],
+    )
+
+
+def test_no_source_of_a_customers_profile_inflates_another(result):
+    history = [txn(1e8), txn(1e8 + 1, after(days=1)), txn(-1, after(days=1)), txn("NaN"), txn(customer=" ")]
+    versions = [version(1, "CONFIRMED", 0), version(2, "OPEN", 1), *[version(1, "CONFIRMED", 0, case_id=2)] * 2]
+    tables = {
+        "alert_log": [alert(), alert(), alert("C1"), alert("")],
+        "case_versions": [each | {"account_id": "c1"} for each in versions],
+    }
+    assert_same_rows(
+        result("customer_risk_profile", bank_transactions=history, **tables),
+        [("c1", 3, 2e8, 2, 1, after(days=1), 2, 2, 1), ("C1", 0, 0.0, 0, 0, None, 1, 0, 0)],
+    )
+
+
+def test_the_sweep_alerts_strictly_above_each_threshold_and_lists_the_silent_ones(result):
+    history = [txn(5e7), txn(5e7), txn(5e7 + 1, after(days=1)), txn(-3e7, after(days=1))]
+    history += [txn(1, customer="at")] * 25 + [txn(1e6, customer="above")] * 26
+    swept = result("rule_threshold_sweep", bank_transactions=history).collect()
+    assert len(swept) == 18
+    assert_same_rows(
+        [row for row in swept if row[2:] != (0, 0)],
+        [
+            ("HIGH_AMOUNT", 25_000_000, 3, 1),
+            ("HIGH_AMOUNT", 50_000_000, 1, 1),
+            ("SUSPICIOUS_AMOUNT", 25_000_000, 2, 2),
+            ("SUSPICIOUS_AMOUNT", 50_000_000, 1, 1),
+            ("HIGH_TRANSACTION_COUNT", 25, 1, 1),
+        ],
+    )
+
+
+def test_the_cube_tells_a_missing_town_from_a_subtotal(result):
+    history = [txn(1e8, after(hours=23)), txn(1e8 + 1, after(hours=23), txn_location="Town"), txn("Infinity")]
+    towns = [(0, None, 1, 0, 0.0), (0, "Town", 1, 1, 1.0), (2, None, 2, 1, 0.5)]
+    others = [(0, "Transfer", 23), (1, "Transfer", None), (4, None, 23), (5, None, None)]
+    assert_same_rows(
+        result("high_amount_rate_cube", bank_transactions=history),
+        [(level + more, kind, town, hour, *counts) for level, town, *counts in towns for more, kind, hour in others],
+    )
+
+
+def test_an_unreadable_amount_is_lacking_and_an_undecodable_message_lacks_all(result):
+    # The last payload was cut off for this test.
+    payloads = [routed_payload(txn(None)), routed_payload(txn("n/a")), routed_payload(txn(None)), b'{"amount": 1']
+    invalid = [message(hour, payload, hour) for hour, payload in zip((0, 23, 24, 25), payloads)]
+    assert_same_rows(
+        result("quarantine_reasons", invalid_messages=invalid),
+        [
+            (DAY, ["amount"], 2, START, after(hours=23)),
+            (date(2024, 12, 2), ["amount"], 1, after(hours=24), after(hours=24)),
+            (date(2024, 12, 2), list(CORE_FIELDS), 1, after(hours=25), after(hours=25)),
+        ],
+    )
+
+
+def test_evidence_is_every_usable_transaction_of_an_alerted_day(result):
+    history = [txn(6e7), txn(6e7), txn(-1), txn("NaN"), txn(5, after(days=1)), txn(1e8, customer="at")]
+    found = result("daily_alert_evidence", bank_transactions=history)
+    assert_same_rows(
+        found.select("customer_id", "txn_day", "fraud_types", "amount"),
+        [("c1", DAY, ["SUSPICIOUS_AMOUNT"], amount) for amount in (6e7, 6e7, -1.0)],
+    )
+
+
+def test_a_merchants_share_of_fraud_is_taken_among_its_judged_transactions(result):
+    sales = [("a", 1e8 + 1, "c1", "Shop"), ("b", 1e8, "c1", "Shop"), ("c", -1, "c2", "Shop"), ("d", 5, "c1", "Stall")]
+    history = [txn(amount, START, who, transaction_id=name, merchant=shop) for name, amount, who, shop in sales]
+    verdicts = [("a", 1, 0), ("a", 1, 0), ("b", 1, 0), ("b", 0, 1), ("c", None, 0)]
+    labels = [{"transaction_id": name, "is_fraud": fraud, "labelled_at": after(days=n)} for name, fraud, n in verdicts]
+    assert_same_rows(
+        result("merchant_risk_profile", bank_transactions=[*history, txn(merchant=" ")], fraud_labels=labels),
+        [("Shop", 3, 2, 2e8, 1, 2, 0.5), ("Stall", 1, 1, 5.0, 0, 0, None)],
+    )
+
+
+def test_overlap_counts_each_day_under_exactly_the_rules_that_it_breaks(result):
+    days = {"at": [1e8], "both": [1e8 + 1], "reversed": [2e8, -2e8], "summed": [6e7, 6e7], "busy": [1] * 101}
+    history = [txn(amount, customer=name) for name, amounts in days.items() for amount in amounts]
+    assert_same_rows(
+        result("rule_overlap", bank_transactions=[*history, *[txn(1, after(days=1), "busy")] * 100]),
+        [
+            ([], 2, 101),
+            (["HIGH_AMOUNT", "SUSPICIOUS_AMOUNT"], 1, 1),
+            (["HIGH_AMOUNT"], 1, 2),
+            (["SUSPICIOUS_AMOUNT"], 1, 2),
+            (["HIGH_TRANSACTION_COUNT"], 1, 101),
+        ],
+    )
