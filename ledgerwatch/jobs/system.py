@@ -142,7 +142,7 @@ class System:
         return [decode_raw(self.raw.read()), self.archive.read(), *routed]
 
     def _alert_store(self) -> AlertStore:
-        table = self.settings.names.alert_table
+        table, view = self.settings.names.alert_table, self.settings.names.alert_view
         if self.settings.alert_database:
-            return DatabaseAlertStore(self.root.spark, table, self.settings.alert_database)
-        return FolderAlertStore(self.table(table), self.settings.names.alert_view)
+            return DatabaseAlertStore(self.root.spark, table, self.settings.alert_database, view)
+        return FolderAlertStore(self.table(table), view)

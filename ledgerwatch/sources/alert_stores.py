@@ -19,6 +19,7 @@ from ledgerwatch.operators.frames import greatest_per_key, union_all
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.schemas import ALERT_DETAIL, ALERT_VERSION, LONG, record
 from ledgerwatch.sources.archive import quoted_name
+from ledgerwatch.sources.database import DatabaseView
 from ledgerwatch.sources.parquet import no_rows
 from ledgerwatch.sources.stores import BatchLog, BatchSink, MergingTable
 from ledgerwatch.vocabulary import DAILY_RULES
@@ -28,6 +29,8 @@ DATABASE_TIMEOUT_SECONDS = 15
 DATABASE_CONNECTIONS = 16
 DATABASE_SHARDS = 1024
 
+_DAILY_ALERT_KEY = ("fraud_type", "customer_id", "txn_date")
+
 
 class AlertStore(Protocol):
     """Where the live rules keep their alerts."""
@@ -125,15 +128,20 @@ class DatabaseAlertStore:
     therefore has a ``row_no`` and names the ``attempt`` that wrote it. Readers take a batch's last
     attempt, and each of its rows once. They divide the table among their connections by ``shard``;
     the option ``numPartitions`` sets how many there are.
+
+    With a ``view``, the database itself shows the current alerts under that name to anyone's plain SQL.
     """
 
     spark: SparkSession
     table: str
     options: Mapping[str, str] = field(repr=False)
+    view: str = ""
 
     def sink(self, rule: str) -> BatchSink:
         # Made here, before the streams start, because their first batches would race to make it.
         self._save(no_rows(self.spark, DATABASE_ROW), "ignore")
+        if self.view:
+            self._create_view()
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -159,6 +167,32 @@ class DatabaseAlertStore:
         log, is_daily = self.log(), F.col("fraud_type").isin(*DAILY_RULES)
         return _standing(log.where(~is_daily).unionByName(_latest_per_day(log.where(is_daily))))
 
+    def _create_view(self) -> None:
+        """State `current` in the database's own SQL. Not every database has window functions."""
+        view = DatabaseView(self.spark, self.view, self._options)
+        rule, batch, attempt, withdrawn = map(view.quoted, ("fraud_type", "batch_id", "attempt", "is_withdrawn"))
+
+        def columns(*names: str) -> str:
+            return ", ".join(f"a.{name}" for name in map(view.quoted, names))
+
+        def same(*names: str) -> str:
+            return " AND ".join(f"a.{name} = b.{name}" for name in map(view.quoted, names))
+
+        written = f"(SELECT {', '.join(map(view.comparable, DATABASE_ROW))} FROM {self.table})"
+        last = f"(SELECT {rule}, {batch}, MAX({attempt}) AS {attempt} FROM {written} w GROUP BY {rule}, {batch})"
+        log = (
+            f"(SELECT DISTINCT {columns(*ALERT_VERSION.names, 'batch_id', 'row_no')} "
+            f"FROM {written} a JOIN {last} b ON {same('fraud_type', 'batch_id', 'attempt')})"
+        )
+        newer_versions = (
+            f"SELECT 1 FROM {log} b WHERE b.{rule} IN ({', '.join(map(repr, DAILY_RULES))}) "
+            f"AND {same(*_DAILY_ALERT_KEY)} AND b.{batch} > a.{batch}"
+        )
+        view.create(
+            f"SELECT {columns(*ALERT_DETAIL.names)} FROM {log} a "
+            f"WHERE NOT a.{withdrawn} AND NOT EXISTS ({newer_versions})"
+        )
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options).mode(mode).save()
 
@@ -169,7 +203,7 @@ class DatabaseAlertStore:
 
 
 def _latest_per_day(versions: DataFrame) -> DataFrame:
-    return greatest_per_key(versions, ["fraud_type", "customer_id", "txn_date"], ["batch_id"])
+    return greatest_per_key(versions, _DAILY_ALERT_KEY, ["batch_id"])
 
 
 def _standing(versions: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def exported(spark, *records):
     return frame(spark, placed, EXPORT_RECORD)
 
 
-def embedded_database(spark) -> DatabaseAlertStore:
+def embedded_database(spark, view: str = "") -> DatabaseAlertStore:
     """A store in the Derby that Spark ships, which runs inside this process and needs no server."""
-    return DatabaseAlertStore(spark, "alerts", {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+    return DatabaseAlertStore(spark, "alerts", {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, view)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -110,6 +110,27 @@ def test_rows_that_a_repeated_task_inserted_again_are_read_once(spark):
     assert store.current().count() == 3
 
 
+def test_plain_sql_on_the_database_sees_each_standing_alert_once(spark):
+    def write(rule, batch_id, *versions):
+        state = ("transaction_count", "is_withdrawn")
+        rows = [alert(customer, rule, txn_date="", **dict(zip(state, values))) for customer, *values in versions]
+        store.sink(rule).write(frame(spark, rows, ALERT_VERSION), batch_id)
+
+    store = embedded_database(spark, view="standing_alerts")
+    write(HIGH_AMOUNT, 0, ("failed attempt", 1, False))
+    write(HIGH_AMOUNT, 0, ("thrice", 1, False), ("thrice", 1, False))
+    write(HIGH_AMOUNT, 1, ("thrice", 1, False))
+    write(SUSPICIOUS_AMOUNT, 0, ("grows", 1, False), ("reversed", 1, False), ("stays", 1, False))
+    write(SUSPICIOUS_AMOUNT, 1, ("stays", 9, False))
+    write(SUSPICIOUS_AMOUNT, 1, ("grows", 2, False), ("reversed", 2, True))
+    url = store.options["url"]
+    checkpointed(spark.read.jdbc(url, store.table)).write.jdbc(url, store.table, mode="append")
+    seen = spark.read.jdbc(url, store.view).collect()
+    assert_same_rows(seen, store.current())
+    counts = [(row.customer_id, row.transaction_count) for row in seen]
+    assert_same_rows(counts, [("grows", 2), ("stays", 1), *[("thrice", 1)] * 3])
+
+
 def test_a_second_backfill_replaces_both_of_its_tables(spark, folder):
     backfill(frame(spark, [txn(2e8, customer="first"), txn("", customer="first")]), folder)
     second = frame(spark, [txn(6.0, customer="second"), txn("", customer="second")])
