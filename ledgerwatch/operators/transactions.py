@@ -99,13 +99,16 @@ def is_from_future(limits: Limits) -> Column:
 def watermarked(transactions: DataFrame, lateness_days: float | None, limits: Limits) -> DataFrame:
     """Add ``txn_time`` as ``event_time``, whose windows a stream forgets after ``lateness_days``.
 
-    With a lateness, messages from the future are left out: a single one would make every message
-    after it late. The count rule's `CountedDays` stores them with that reason.
+    A message from the future counts in the window of its own time, which is kept until that time has
+    passed. It does not move the watermark, or a single one would make every message after it late.
     """
     timed = transactions.withColumn("event_time", F.timestamp_seconds(epoch_seconds("txn_time")))
     if lateness_days is None:
         return timed
-    return timed.where(~is_from_future(limits)).withWatermark("event_time", duration(lateness_days * DAY))
+    clocked = timed.withColumn("clock", F.when(~is_from_future(limits), F.col("event_time")))
+    clocked = clocked.withWatermark("clock", duration(lateness_days * DAY))
+    # The column's metadata tells later steps which time to hold against the watermark.
+    return clocked.withMetadata("event_time", clocked.schema["clock"].metadata).drop("clock")
 
 
 def between_days(records: DataFrame, first: date, last: date) -> DataFrame:

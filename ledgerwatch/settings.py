@@ -12,8 +12,8 @@ class Limits:
     """What the fraud rules tolerate. A rule fires strictly above its limit.
 
     The pattern rule compares an amount with up to ``history`` earlier ones, needs ``min_history``
-    of them, and tolerates ``deviations`` standard deviations from their mean. Streams that forget
-    old days set aside a transaction stamped over ``clock_ahead_seconds`` after its arrival.
+    of them, and tolerates ``deviations`` standard deviations from their mean. A transaction stamped
+    over ``clock_ahead_seconds`` after its arrival does not make streams forget old days.
     """
 
     amount: float = 100_000_000
@@ -78,7 +78,7 @@ class Paces:
 class Names:
     """The names under which producers and readers know the topics and tables.
 
-    If ``alert_view`` is given, alerts that are kept in a folder are in the catalog under that name.
+    If ``alert_view`` is given, the catalog or the alert database shows the current alerts under that name.
     """
 
     raw_topic: str = "bank-transactions"

@@ -209,6 +209,18 @@ def test_with_a_lateness_monitors_keep_old_alerts_but_not_their_state(folder, cl
     assert system.health.read().orderBy(F.desc("batch_id")).first().state_rows == windows
 
 
+@pytest.mark.parametrize(("make_monitor", "windows"), [(monitors.daily_amounts, 1), (monitors.velocity, 2)])
+def test_a_fast_clock_neither_escapes_the_monitors_nor_makes_other_messages_late(folder, clean, make_monitor, windows):
+    system = system_in(folder, {"clean": clean}, lateness_days=1)
+    monitor = make_monitor(system)
+    fast = [txn(2e8, after(hours=2), "two hours fast"), txn(2e8, after(days=900), "years fast")]
+    for records in (fast, [txn(customer="between", amount=1, time="no time")], [txn(2e8, customer="on time")]):
+        clean.send(*records * 11)
+        system.run(monitor.stream(DRAIN))
+    alerted = ["on time", "two hours fast", "years fast"]
+    assert sorted(column(monitor.read(), "customer_id")) == sorted(alerted * windows)
+
+
 def test_within_a_lateness_repeats_are_dropped_and_no_transaction_is_too_old(folder, clean):
     monitor = monitors.unique(system_in(folder, {"clean": clean}, lateness_days=1))
     for times in ([START, START], [START, "1970-01-01 00:00:00", "no time"]):
