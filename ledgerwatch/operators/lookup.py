@@ -23,11 +23,11 @@ class Lookup:
         self.table = checkpointed(table)
         self.keys = list(keys)
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = _size_in_bytes(self.table) <= limit
+        self.is_small = _size_in_bytes(self.table) <= limit
 
     def attach(self, rows: DataFrame, how: str = "inner", probed: DataFrame | None = None) -> DataFrame:
         """``rows`` joined to the table. ``probed`` may offer a cheaper `probe` of the same rows."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot_keys = HotKeys.find(probe(rows) if probed is None else probed, *self.keys)
         # Left to itself, Spark would go by its estimate of the size, which may be far too low.
