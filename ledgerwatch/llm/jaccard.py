@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.folders import checkpointed
 from ledgerwatch.llm import partenum
 from ledgerwatch.llm.arrays import mixed, runs, scaled_down, starts_run
+from ledgerwatch.llm.by_document import ByDocument
 from ledgerwatch.llm.links import components, verified_links
 from ledgerwatch.llm.tasks import (
     PARCELS,
@@ -58,16 +59,14 @@ def jaccard_join(
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     members = checkpointed(_equal_sets(texts, shingle_words))
     is_first = F.col("doc_id") == F.col("representative_id")
-    copied = Lookup(members.where("copies > 1").drop("n_shingles").distinct(), "doc_id")
-    distinct = (
-        copied.attach(texts.where(F.col("doc_id").isNotNull()), "left")
-        .where(F.col("copies").isNull() | is_first)
-        .select("doc_id", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
-    )
+    represented = ByDocument(members.where(~is_first).select("doc_id").distinct())
+    distinct = represented.attach(texts.where(F.col("doc_id").isNotNull()), "left_anti")
     features = members.where(is_first).agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     shards = shard_count(docs.sparkSession, int(features * partenum.signatures_per_feature(threshold)))
     shared = checkpointed(_shared_signatures(distinct, shingle_words, threshold, shards))
-    candidates = Lookup(_buckets(shared), "doc_id").attach(distinct).dropDuplicates(["doc_id"])
+    copies = members.where(is_first & (F.col("copies") > 1)).select("doc_id", "copies").distinct()
+    bucketed = _buckets(shared).join(copies, "doc_id", "left").fillna(1, "copies")
+    candidates = ByDocument(bucketed).attach(texts).dropDuplicates(["doc_id"])
     sets = with_fields(candidates, _shingles(shingle_words)).drop("text")
     linked = components(verified_links(sets, threshold)).withColumnRenamed("doc_id", "representative_id")
     return Lookup(linked, "representative_id").attach(members, "left").select(
@@ -84,7 +83,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of the `jaccard_join`, the document with the smallest id, unchanged."""
     later = jaccard_join(docs, shingle_words, similarity).where("doc_id != component_id").select("doc_id")
-    return Lookup(later, "doc_id").attach(docs, "left_anti").to(docs.schema)
+    return ByDocument(later).attach(docs, "left_anti").to(docs.schema)
 
 
 def _shingles(shingle_words: int) -> Column:
