@@ -61,13 +61,21 @@ class Folder:
         """How many entries under the folder match the glob ``pattern``."""
         return len(self._files.globStatus((self / pattern)._location) or ())
 
+    def named_like(self, pattern: str) -> list[str]:
+        """The `children` that match the glob ``pattern``. The others never leave the JVM."""
+        if not self.exists():
+            return []
+        entries = self._files.listStatus(self._location, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self) -> int:
         """The bytes of all files under the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers N of the entries called ``<prefix>N``, ascending."""
-        endings = [name[len(prefix) :] for name in self.children() if name.startswith(prefix)]
+    def numbered(self, prefix: str, above: int | None = None) -> list[int]:
+        """The numbers N of the entries called ``<prefix>N``, ascending: all, or those ``above`` one."""
+        names = self.children() if above is None else self.named_like(prefix + _numbers_above(above))
+        endings = [name[len(prefix) :] for name in names if name.startswith(prefix)]
         return sorted(int(ending) for ending in endings if ending.isdecimal())
 
     def create(self) -> None:
@@ -127,6 +135,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _numbers_above(number: int) -> str:
+    """A glob for the greater numbers: those with more digits, or a greater one after the same first few."""
+    digits = str(number)
+    as_long = [
+        f"{digits[:at]}[{int(digit) + 1}-9]{'?' * len(digits[at + 1 :])}"
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([*as_long, "?" * len(digits) + "?*"]) + "}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()

@@ -89,8 +89,14 @@ class BatchLog:
             if written.exists() and not target.exists():
                 written.publish_as(target)
 
-    def batch_ids(self) -> list[int]:
-        return self.folder.numbered(self.PREFIX)
+    def batch_ids(self, after: int | None = None) -> list[int]:
+        return self.folder.numbered(self.PREFIX, after)
+
+    def read_previous(self, batch_id: int) -> DataFrame:
+        """The last stored batch before ``batch_id``, if any. The log is listed only after an empty batch."""
+        if self.folder_of(batch_id - 1).exists():
+            return self.read([batch_id - 1])
+        return self.read([earlier for earlier in self.batch_ids() if earlier < batch_id][-1:])
 
     def folder_of(self, batch_id: int) -> Folder:
         return self.folder / f"{self.PREFIX}{batch_id}"
@@ -186,7 +192,7 @@ class MergingTable:
             return [number for number in numbers if before is None or number < before]
 
         fold = max(earlier(self._folds.numbered(self.FOLD_PREFIX)), default=None)
-        return fold, [n for n in earlier(self.log.batch_ids()) if fold is None or n > fold]
+        return fold, earlier(self.log.batch_ids(after=fold))
 
     def _changes(self, fold: int | None, unfolded: list[int]) -> DataFrame:
         recent = self.log.read(unfolded)

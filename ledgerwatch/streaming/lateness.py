@@ -75,7 +75,7 @@ class CountedDays(LiveTable):
         """Add ``newest``, the greatest plausible time among the messages that arrived strictly earlier."""
         next_moment = (F.col("received_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("received_at")
         readings = batch.where("is_plausible").select(next_moment, epoch_seconds("txn_time").alias("reading"))
-        carried = self.clock.read([earlier for earlier in self.clock.batch_ids() if earlier < batch_id][-1:])
+        carried = self.clock.read_previous(batch_id)
         events = union_all([batch, readings, carried.select("received_at", F.col("newest").alias("reading"))])
         events = events.withColumn("topic", F.lit(0))
         timeline = Timeline.plan(probe(events), ["topic"], ["received_at"])

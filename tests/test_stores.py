@@ -71,6 +71,21 @@ def test_folding_changes_no_rows_and_spares_readers_the_old_batches(spark, folde
     assert sorted(column(table.changes(before=3), "id")) == [11, 100]
 
 
+def test_a_log_finds_the_batches_after_any_one(folder):
+    log, stored = BatchLog(folder, NUMBER), [0, 1, 8, 9, 10, 19, 20, 89, 99, 100, 109, 110, 199, 200, 999, 1000, 12345]
+    for batch_id in stored:
+        log.folder_of(batch_id).create()
+    for last in [*stored, 5, 98, 190]:
+        assert log.batch_ids(after=last) == [batch_id for batch_id in stored if batch_id > last]
+
+
+def test_the_previous_batch_is_the_last_one_with_rows(spark, folder):
+    log = BatchLog(folder, NUMBER)
+    for batch_id, size in enumerate([1, 1, 0, 1]):
+        log.write(spark.range(size), batch_id)
+    assert [column(log.read_previous(batch_id), "batch_id") for batch_id in range(5)] == [[], [0], [1], [1], [3]]
+
+
 def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, folder):
     table = MergingTable(folder, NUMBER, lambda rows: rows.select("id").distinct(), fold_every=1)
     for batch_id, size in enumerate([50_000, 1, 1, 20_000]):
