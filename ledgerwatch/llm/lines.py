@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.folders import checkpointed
 from ledgerwatch.llm import prefix_filter
 from ledgerwatch.llm.arrays import scaled_down
+from ledgerwatch.llm.by_document import ByDocument
 from ledgerwatch.llm.tasks import PARCELS, parcels, shard_count, text_slices, unpacked, unused_name, utf8
 from ledgerwatch.llm.words import WHITE_SPACE, Words, are_similar, as_bytes, exact_threshold, words_of
 from ledgerwatch.operators.frames import computed_once
@@ -57,7 +58,7 @@ def later_matches(docs: DataFrame, similarity: float = DEFAULT_SIMILARITY) -> Da
     """
     threshold = exact_threshold(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    copies = Lookup(_per_document(_literal_copies(texts), "copies"), "doc_id")
+    copies = ByDocument(_per_document(_literal_copies(texts), "copies"))
     postings = checkpointed(_surviving_postings(texts, copies, threshold))
     literal = copies.table.select("doc_id", F.explode("copies").alias("line"))
     return literal.unionByName(_verified(postings, checkpointed(_line_texts(texts, postings)), threshold))
@@ -78,7 +79,7 @@ def _shortened(docs: DataFrame, similarity: float, removed: str) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    marked = Lookup(_per_document(later_matches(docs, similarity), removed), "doc_id").attach(docs, "left")
+    marked = ByDocument(_per_document(later_matches(docs, similarity), removed)).attach(docs, "left")
     text = F.when(F.col(removed).isNotNull(), F.transform(F.array(_lines()), without_removed)[0])
     new_text = unused_name(marked, "new_text")
     marked = computed_once(marked, **{new_text: text})
@@ -129,7 +130,7 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _surviving_postings(texts: DataFrame, copies: Lookup, threshold: Fraction) -> DataFrame:
+def _surviving_postings(texts: DataFrame, copies: ByDocument, threshold: Fraction) -> DataFrame:
     counts = _word_counts(texts)
     levels = (np.log2(counts + 1) * prefix_filter.LEVELS_PER_DOUBLING).astype(np.uint8)
     # A line has no more postings than words, and long lines have far fewer.
@@ -157,7 +158,7 @@ def _blanked(text: bytes, numbers: list[int] | None) -> bytes:
 
 def _line_texts(texts: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``place`` and ``text`` of every line that has one of ``postings``."""
-    wanted = Lookup(_per_document(postings.select("doc_id", "line").distinct(), "numbers"), "doc_id")
+    wanted = ByDocument(_per_document(postings.select("doc_id", "line").distinct(), "numbers"))
     split = computed_once(wanted.attach(texts), lines=_lines())
     chosen = F.transform("numbers", lambda n: F.struct(n.cast("long"), F.get("lines", n)))
     lines = split.select("doc_id", F.inline(chosen).alias("line", "text")).distinct()
