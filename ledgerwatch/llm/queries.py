@@ -7,6 +7,7 @@ toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), ea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.by_document import ByDocument
 from ledgerwatch.llm.convnet import Network
 from ledgerwatch.llm.cross_entropy import cross_entropy_difference
 from ledgerwatch.llm.decontamination import find_benchmark_passages
@@ -141,7 +142,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with the documents labelled as good for the target."""
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality")
-    docs = Lookup(good.distinct(), "doc_id").attach(_texts(spark, data_dir), "left")
+    docs = ByDocument(good.distinct()).attach(_texts(spark, data_dir), "left")
     return cross_entropy_difference(docs, is_target=F.col("quality").isNotNull())
 
 
