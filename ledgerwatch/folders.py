@@ -1,11 +1,13 @@
 """Folders on the cluster's shared file system, reached through Spark's Hadoop client."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,6 +120,11 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def literal_path(uri: str) -> str:
+    """The path by which a reader opens just the file that a scan reported as ``uri``, whatever its name."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder for one run, under the shared checkpoint directory."""
     return Folder(spark, _shared_root(spark)) / f"{purpose}_{uuid.uuid4().hex}"

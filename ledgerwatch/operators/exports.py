@@ -1,5 +1,7 @@
 """Records and messages from the lines of CSV exports, each file read by its own header."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,55 +17,82 @@ from ledgerwatch.schemas import CORE_FIELDS, WIRE
 MAX_RECORD_LINES = 10_000
 
 
-def rejoin_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record whose quoted cells hold line breaks, which become line feeds.
+class ExportLines(NamedTuple):
+    """All numbered ``lines`` of some exports, and the first of each file once more in ``headers``."""
+
+    lines: DataFrame
+    headers: DataFrame
+
+
+def table_lines(lines: DataFrame) -> ExportLines:
+    """The lines of a columnar table, each of which is one record.
 
-    Only files with such a line are shuffled, and even one huge file is worked on by many tasks. Lines
-    that a stray quote would tie together stay records of their own.
+    The numbers alone tell how far down a header can be, so the scan for them skips all later text.
     """
-    torn = Lookup(lines.where(ends_in_quotes(F.col("line_text"))).select("file_name").distinct(), "file_name")
-    if torn.table.isEmpty():
-        return lines
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts")
-    records = _with_record_ends(checkpointed(torn.attach(lines, "semi"))).groupBy("file_name", "end").agg(in_order)
-    text = F.array_join("parts.line_text", "\n")
-    joined = F.array(F.struct(F.col("parts")[0]["line_no"].alias("line_no"), text.alias("line_text")))
-    mended = records.select("file_name", F.inline(F.when(is_whole_record(text), joined).otherwise(F.col("parts"))))
-    return torn.attach(lines, "anti").unionByName(checkpointed(mended))
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    last_header = firsts.agg(F.max("line_no")).first()[0]
+    return ExportLines(lines, _first_lines(lines.where(F.col("line_no") <= F.lit(last_header))))
+
 
+def file_lines(lines: DataFrame) -> ExportLines:
+    """The lines of text files, joined where a record's quoted cells hold line breaks, which become line feeds.
 
-def export_records(lines: DataFrame) -> DataFrame:
+    One scan finds both the headers and the files with such a record. Only those files are shuffled, and
+    even a huge one is worked on by many tasks. Lines that a stray quote would tie together stay apart.
+    """
+    # With a set among its aggregates, Spark groups by hash. For the text alone it would sort every line.
+    endings = F.collect_set(ends_in_quotes(F.col("line_text")))
+    files = checkpointed(_first_lines(lines, F.array_max(endings).alias("is_torn")))
+    headers, torn_starts = (files.where(F.col("is_torn") == is_torn).drop("is_torn") for is_torn in (False, True))
+    if torn_starts.isEmpty():
+        return ExportLines(lines, headers)
+    torn = Lookup(torn_starts.select("file_name", F.col("line_no").alias("header_no")), "file_name")
+    mended = checkpointed(_rejoined(checkpointed(torn.attach(lines, "semi"))))
+    mended_headers = torn.attach(mended).where("line_no = header_no").drop("header_no")
+    return ExportLines(torn.attach(lines, "anti").unionByName(mended), headers.unionByName(mended_headers))
+
+
+def export_records(exports: ExportLines) -> DataFrame:
     """``file_name``, ``line_no`` and the core fields of every record, as unchanged text.
 
     An empty cell is the empty string. A cell that the line or the header lacks is null.
     """
     fields = [F.get("cells", F.col("positions")[at]).alias(name) for at, name in enumerate(CORE_FIELDS)]
-    return _under_headers(lines, F.lit(WIRE.names)).select("file_name", "line_no", *fields)
+    return _under_headers(exports, F.lit(WIRE.names)).select("file_name", "line_no", *fields)
 
 
-def export_messages(lines: DataFrame) -> DataFrame:
+def export_messages(exports: ExportLines) -> DataFrame:
     """One JSON ``payload`` per record, with all of its file's header names as keys."""
     values = F.transform("positions", lambda position: F.get("cells", position))
     payload = F.to_json(F.map_from_arrays("names", values)).cast("binary")
-    return _under_headers(lines, F.array_distinct("headings")).select(payload.alias("payload"))
+    return _under_headers(exports, F.array_distinct("headings")).select(payload.alias("payload"))
+
 
+def _first_lines(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    first = [F.min("line_no").alias("line_no"), F.min_by("line_text", lines["line_no"]).alias("line_text")]
+    return lines.groupBy("file_name").agg(*first, *aggregates)
 
-def _under_headers(lines: DataFrame, names: Column) -> DataFrame:
+
+def _under_headers(exports: ExportLines, names: Column) -> DataFrame:
     """Each non-empty line after a file's first, with its ``cells`` and the ``positions`` of ``names``."""
     positions = F.transform(names, lambda name: F.array_position("headings", name).cast("int") - 1)
-    headers = (
-        lines.groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_no"),
-            csv_cells(F.min_by("line_text", "line_no")).alias("headings"),
-        )
-        .select("file_name", "header_no", names.alias("names"), positions.alias("positions"))
+    headers = computed_once(exports.headers, headings=csv_cells(F.col("line_text"))).select(
+        "file_name", F.col("line_no").alias("header_no"), names.alias("names"), positions.alias("positions")
     )
-    filled = Lookup(headers, "file_name").attach(lines.where(F.col("line_text") != ""))
+    filled = Lookup(headers, "file_name").attach(exports.lines.where(F.col("line_text") != ""))
     records = filled.where(F.col("line_no") > F.col("header_no"))
     return computed_once(records, cells=csv_cells(F.col("line_text")))
 
 
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Each record as one line, under the number of the line on which it begins."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts")
+    records = _with_record_ends(lines).groupBy("file_name", "end").agg(in_order)
+    text = F.array_join("parts.line_text", "\n")
+    joined = F.array(F.struct(F.col("parts")[0]["line_no"].alias("line_no"), text.alias("line_text")))
+    return records.select("file_name", F.inline(F.when(is_whole_record(text), joined).otherwise(F.col("parts"))))
+
+
 def _with_record_ends(lines: DataFrame) -> DataFrame:
     """Add ``end``, a number that the lines of one record share.
 

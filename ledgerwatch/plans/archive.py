@@ -20,7 +20,7 @@ from ledgerwatch.schemas import CORE_FIELDS, TEXT, TRANSACTION, record
 from ledgerwatch.session import concurrently
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.archive import BY_DATE, Archive, repair_table
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, recorded_exports
 
 SECOND_LOAD_FROM = "2024-12-01"
 AUDIT_START = datetime(2024, 11, 1, 9)
@@ -70,7 +70,7 @@ def reload_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(work / "archive", BY_DATE, traced)
     history = normalize(read_table(spark, data_dir, "bank_transactions"))
     archive.append(history.withColumn("file_name", F.lit(None).cast(TEXT)))
-    exported = export_records(read_table(spark, data_dir, "csv_lines"))
+    exported = export_records(recorded_exports(spark, data_dir).read())
     archive_care.reload_days(archive, exported, work / "rejects")
     return (
         archive.read()
@@ -101,7 +101,7 @@ def upsert_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFra
     """
     ledger = Ledger(scratch_folder(spark, "ledger"))
     ledger.load_history(read_table(spark, data_dir, "bank_transactions"))
-    ledger.merge(export_records(read_table(spark, data_dir, "csv_lines")))
+    ledger.merge(export_records(recorded_exports(spark, data_dir).read()))
     return ledger.read()
 
 
@@ -137,7 +137,7 @@ def refresh_alerts_after_corrections(spark: SparkSession, data_dir: str, limits:
     ledger.load_history(read_table(spark, data_dir, "bank_transactions"))
     alerts = LedgerAlerts(ledger, work / "alerts", limits)
     alerts.raise_all()
-    alerts.merge(export_records(read_table(spark, data_dir, "csv_lines")))
+    alerts.merge(export_records(recorded_exports(spark, data_dir).read()))
     return alerts.trail().drop("batch_id")
 
 

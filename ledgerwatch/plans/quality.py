@@ -8,7 +8,7 @@ from ledgerwatch.operators import quality, rules
 from ledgerwatch.operators.exports import export_records
 from ledgerwatch.plans import sql
 from ledgerwatch.schemas import ALERT, CORE_FIELDS
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, recorded_exports
 from ledgerwatch.vocabulary import NEGATIVE_AMOUNT
 
 # The days that both the history and the exports cover.
@@ -152,7 +152,7 @@ def reconcile_exports_with_history(
     text. The ``finding`` is only_history, only_export or changed; repeats alone are no finding.
     """
     history = read_table(spark, data_dir, "bank_transactions")
-    exported = export_records(read_table(spark, data_dir, "csv_lines"))
+    exported = export_records(recorded_exports(spark, data_dir).read())
     return quality.reconcile_exports(history, exported, first, last)
 
 

@@ -6,23 +6,23 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.folders import Folder
+from ledgerwatch.folders import Folder, literal_path
 from ledgerwatch.functions.positions import row_in_task
-from ledgerwatch.operators.exports import rejoin_records
+from ledgerwatch.operators.exports import ExportLines, file_lines, table_lines
 from ledgerwatch.schemas import EXPORT_LINE
-from ledgerwatch.sources.parquet import FILES_OF_ANY_AGE, read_parquet, stream_parquet
+from ledgerwatch.sources.parquet import FILES_OF_ANY_AGE, no_rows, read_parquet, stream_parquet
 
 
 class Exports(Protocol):
     """A place where CSV exports arrive."""
 
-    def read(self) -> DataFrame:
+    def read(self) -> ExportLines:
         """The numbered lines of all exports."""
 
     def read_stream(self) -> DataFrame:
-        """A stream whose batches hold whole exports, each export once."""
+        """A stream whose batches stand for whole exports, each export once."""
 
-    def numbered(self, batch: DataFrame) -> DataFrame:
+    def numbered(self, batch: DataFrame) -> ExportLines:
         """The numbered lines in one batch of that stream."""
 
 
@@ -35,17 +35,17 @@ class ExportFiles:
 
     folder: Folder
 
-    def read(self) -> DataFrame:
+    def read(self) -> ExportLines:
         return self.numbered(self._located(self.folder.spark.read.text(self.folder.path)))
 
     def read_stream(self) -> DataFrame:
         reader = self.folder.spark.readStream.options(**FILES_OF_ANY_AGE)
         return self._located(reader.text(self.folder.stream_path()))
 
-    def numbered(self, batch: DataFrame) -> DataFrame:
+    def numbered(self, batch: DataFrame) -> ExportLines:
         # A split has no more lines than bytes, so these numbers rise through a file, with gaps.
         line_no = F.col("split_start") + row_in_task() + 1
-        return rejoin_records(batch.select("file_name", line_no.alias("line_no"), "line_text"))
+        return file_lines(batch.select("file_name", line_no.alias("line_no"), "line_text"))
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:
@@ -62,11 +62,13 @@ class ExportTable:
 
     folder: Folder
 
-    def read(self) -> DataFrame:
-        return read_parquet(self.folder, EXPORT_LINE)
+    def read(self) -> ExportLines:
+        return table_lines(read_parquet(self.folder, EXPORT_LINE))
 
     def read_stream(self) -> DataFrame:
-        return stream_parquet(self.folder, EXPORT_LINE)
+        # No filter on a batch reaches its scan. So the stream only names its files, which are then read as a table.
+        return stream_parquet(self.folder, EXPORT_LINE).select("_metadata.file_path")
 
-    def numbered(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def numbered(self, batch: DataFrame) -> ExportLines:
+        spark, paths = batch.sparkSession, [literal_path(uri) for (uri,) in batch.distinct().collect()]
+        return table_lines(spark.read.schema(EXPORT_LINE).parquet(*paths) if paths else no_rows(spark, EXPORT_LINE))

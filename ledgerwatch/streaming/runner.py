@@ -155,7 +155,7 @@ class _Running:
     def _report(self, is_last: bool) -> None:
         batches = self._new_batches()
         for batch in batches:
-            # Spark counts a row once per scan. Topics are scanned once, but exports twice.
+            # Spark counts a row once per scan. Topics are scanned once, but export files twice.
             size = f"{batch.numInputRows} rows in " if self.stream.topic else ""
             log.info("%s: batch %d took %s%d ms", self.stream.name, batch.batchId, size, batch.batchDuration)
         if self._watcher and batches:

@@ -6,13 +6,15 @@ import json
 import os
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerwatch.operators.exports import export_messages, export_records
 from ledgerwatch.schemas import CORE_FIELDS
 from ledgerwatch.session import preferring
 from ledgerwatch.settings import DRAIN
-from ledgerwatch.sources.exports import ExportFiles
+from ledgerwatch.sources.exports import ExportFiles, ExportTable
 from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.ingest import load_stream
 from ledgerwatch.streaming.runner import run_streams
@@ -59,9 +61,9 @@ def test_a_file_that_is_read_in_many_splits_keeps_its_header_and_order(spark, fo
     ids = [f"t{number}" for number in range(2000)]
     (tmp_path / "large.csv").write_text("\n".join(["transaction_id", *ids]))
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        lines = ExportFiles(folder / "large.csv").read()
-        assert lines.rdd.getNumPartitions() > 5
-        assert column(export_records(lines).orderBy("line_no"), "transaction_id") == ids
+        exports = ExportFiles(folder / "large.csv").read()
+        assert exports.lines.rdd.getNumPartitions() > 5
+        assert column(export_records(exports).orderBy("line_no"), "transaction_id") == ids
 
 
 def test_an_old_export_that_is_moved_in_late_is_loaded_too(folder, tmp_path):
@@ -75,6 +77,25 @@ def test_an_old_export_that_is_moved_in_late_is_loaded_too(folder, tmp_path):
     assert sorted(column(raw.read(), "payload")) == [b'{"id":"new"}', b'{"id":"old"}']
 
 
+def test_a_file_is_scanned_once_for_its_header_and_quotes_and_once_for_its_records(folder, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "t\n" * 99)
+    raw, batches = FolderTopic.create(folder / "raw"), []
+    stream = load_stream(ExportFiles(folder / "a.csv"), raw, folder / "checkpoint", DRAIN)
+    run_streams(stream, watcher=lambda _, finished: batches.extend(finished))
+    assert [batch.numInputRows for batch in batches] == [2 * 100] and raw.read().count() == 99
+
+
+def test_each_file_of_a_table_is_loaded_once_whatever_its_name_and_first_number(folder, tmp_path):
+    exports, raw = folder / "exports", FolderTopic.create(folder / "raw")
+    exports.create()
+    names = ["a1", "a[1]", "a* {b,c} %20+"]
+    for first, (name, rows) in enumerate([*[(name, 2) for name in names], ("empty", 0)], 5):
+        lines = pa.table({"file_name": [name] * 2, "line_no": [first + 1, first], "line_text": [f'"{name}"', "id"]})
+        pq.write_table(lines[:rows], tmp_path / "exports" / f"{name}.parquet")
+        run_streams(load_stream(ExportTable(exports), raw, folder / "checkpoint", DRAIN))
+    assert sorted(json.loads(payload)["id"] for payload in column(raw.read(), "payload")) == sorted(names)
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_quoted_line_breaks_are_read_like_python_does_across_many_splits(spark, folder, tmp_path, as_if_huge, ending):
     cells = ["", "a", "two\nlines", "\n", "\n\n,", '"\n"', ',"\n', 'x\n",y\n']

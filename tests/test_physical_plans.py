@@ -10,7 +10,7 @@ from ledgerwatch.operators.rules import detect
 from ledgerwatch.operators.transactions import decode_raw, usable
 from ledgerwatch.plans.catalog import named_queries
 from ledgerwatch.session import preferring
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, recorded_exports
 from tests.compare import physical_plan
 
 # The most scans and shuffles that each query may take, with its hot keys divided.
@@ -68,10 +68,14 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, bank):
 
 def test_export_lines_meet_their_headers_without_a_shuffle(spark, bank):
     with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = physical_plan(export_records(read_table(spark, bank, "csv_lines")))
+        plan = physical_plan(export_records(recorded_exports(spark, bank).read()))
     assert "Exchange" not in operators(plan)
 
 
+def test_the_scan_for_a_table_s_headers_skips_all_later_lines(spark, bank):
+    assert "LessThanOrEqual(line_no,1)" in physical_plan(recorded_exports(spark, bank).read().headers)
+
+
 def test_first_messages_are_picked_before_the_shuffle(spark, bank):
     plan = physical_plan(named_queries()["peek_topic_messages"].run(spark, bank))
     assert "row_number(), 10, Partial" in plan
