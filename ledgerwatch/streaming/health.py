@@ -1,7 +1,9 @@
 """A table of what every batch of every stream did, for monitoring."""
 
 import time
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,8 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ledgerwatch.folders import Folder
+from ledgerwatch.operators.frames import union_all
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
-from ledgerwatch.sources.parquet import append_parquet, no_rows, read_parquet
+from ledgerwatch.sources.parquet import no_rows
+from ledgerwatch.sources.stores import MergingTable
 from ledgerwatch.streaming.runner import ARRIVALS, Stream
 
 BATCH_HEALTH = record(
@@ -29,6 +33,8 @@ BATCH_HEALTH = record(
     max_delay_seconds=DOUBLE,
     delay_in_run_seconds=DOUBLE,
 )
+# A stored entry may report several batches, so their ids are kept apart from the entry's own number.
+_ENTRY = record(batch=BATCH_HEALTH)
 
 
 class HealthLog:
@@ -37,34 +43,43 @@ class HealthLog:
     The delays run from a message's arrival on its topic until its batch's output is stored. For a
     rule, that is the time from message to stored alert. ``delay_in_run_seconds`` is the longest one
     without the time before this log was opened, which tells slow work from an outage.
+
+    Each stream has a table of its own, so several applications can share the folder. Rows are stored
+    at once, since a crash is when they are needed, and are folded together for readers later.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    PREFIX = "stream="
+
+    def __init__(self, folder: Folder, fold_every: int = 100) -> None:
         self.folder = folder
+        self._fold_every = fold_every
         self._opened_at = time.time()
-        self._consumed: dict[str, int] | None = None
+        self._consumed: dict[str, int] = {}
+        self._entry_numbers: dict[str, Iterator[int]] = {}
 
     def read(self) -> DataFrame:
-        if not self.folder.exists():
-            return no_rows(self.folder.spark, BATCH_HEALTH)
-        return read_parquet(self.folder, BATCH_HEALTH)
+        names = [name.removeprefix(self.PREFIX) for name in self.folder.named_like(f"{self.PREFIX}*")]
+        entries = union_all([no_rows(self.folder.spark, _ENTRY), *[self._table(name).read() for name in names]])
+        return entries.select("batch.*")
 
     def record(self, stream: Stream, batches: list[StreamingQueryProgress]) -> None:
         """Store a row for each of the finished ``batches`` of a stream that reads one topic."""
         if stream.topic is None:
             return
-        if self._consumed is None:
-            totals = self.read().groupBy("stream_name").agg(F.sum("input_rows"))
-            self._consumed = dict(totals.collect())
-        rows = []
+        name, table, rows = stream.name, self._table(stream.name), []
+        if name not in self._consumed:
+            self._consumed[name] = table.read().agg(F.zeroifnull(F.sum("batch.input_rows"))).first()[0]
+            self._entry_numbers[name] = count(max(table.log.batch_ids(), default=-1) + 1)
         for batch in batches:
-            consumed = self._consumed.get(stream.name, 0) + batch.numInputRows
-            self._consumed[stream.name] = consumed
-            backlog = stream.topic.backlog(batch.sources[0], consumed)
-            figures = _figures(batch, self._opened_at)
-            rows.append({"stream_name": stream.name, "backlog_messages": backlog, **figures})
-        table = pa.Table.from_pylist(rows, to_arrow_schema(BATCH_HEALTH))
-        append_parquet(self.folder.spark.createDataFrame(table, BATCH_HEALTH).coalesce(1), self.folder)
+            self._consumed[name] += batch.numInputRows
+            backlog = stream.topic.backlog(batch.sources[0], self._consumed[name])
+            rows.append({"stream_name": name, "backlog_messages": backlog, **_figures(batch, self._opened_at)})
+        entry = self.folder.spark.createDataFrame(pa.table({"batch": rows}, schema=to_arrow_schema(_ENTRY)), _ENTRY)
+        table.write(entry.coalesce(1), next(self._entry_numbers[name]))
+
+    def _table(self, stream_name: str) -> MergingTable:
+        folder = self.folder / f"{self.PREFIX}{stream_name}"
+        return MergingTable(folder, _ENTRY, lambda rows: rows, self._fold_every, lambda rows: rows.hint("rebalance"))
 
 
 def _figures(batch: StreamingQueryProgress, opened_at: float) -> dict[str, object]:

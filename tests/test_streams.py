@@ -24,6 +24,7 @@ from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming import detection
 from ledgerwatch.streaming.cases import JudgedCases, LiveCases
 from ledgerwatch.streaming.drills import FailingOnce
+from ledgerwatch.streaming.health import HealthLog
 from ledgerwatch.streaming.runner import run_streams
 from ledgerwatch.streaming.tables import CaseTable, DailyCloseTable
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -403,6 +404,19 @@ def test_health_shows_each_batchs_size_backlog_state_and_delay(folder, clean):
         assert 0 < batch.duration_ms / 1000 <= batch.max_delay_seconds < elapsed
 
 
+def test_two_health_logs_share_a_folder_and_folding_keeps_every_batch(folder, clean):
+    system = system_in(folder, {"clean": clean})
+    first, second = (HealthLog(folder / "health", fold_every=2) for _ in range(2))
+    for size in (1, 2, 3):
+        clean.send(*[txn()] * size)
+        counting, amounts, _ = system.detecting()
+        run_streams(counting, watcher=first.record)
+        run_streams(amounts, watcher=second.record)
+    expected = [(name, size - 1, size, 0) for name in ("count_rule", "amount_rule") for size in (1, 2, 3)]
+    assert_same_rows(first.read().select("stream_name", "batch_id", "input_rows", "backlog_messages"), expected)
+    assert len(first.read().inputFiles()) == 4
+
+
 def test_health_accounts_for_every_message_of_every_standing_stream(spark, odd_bank):
     counts = ", ".join(f"(SELECT count(*) FROM {name}_messages)" for name in ("raw", "clean", "invalid"))
     [(raw, clean, invalid)] = run_sql(odd_bank, f"SELECT {counts}")[1]
