@@ -16,6 +16,9 @@ from ledgerwatch.folders import Folder
 from ledgerwatch.schemas import LONG, record
 from ledgerwatch.sources.parquet import append_parquet, no_rows, read_parquet
 
+# For a table that every batch reads. From 32 folders on, Spark would also start a job to list them.
+STATE_FOLD_EVERY = 20
+
 
 class BatchSink(Protocol):
     """What a stream hands its batches to."""

@@ -19,7 +19,7 @@ from ledgerwatch.operators.timeline import Timeline, last_rows
 from ledgerwatch.operators.transactions import decode_raw, decode_routed, usable_messages, watermarked
 from ledgerwatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
-from ledgerwatch.sources.stores import BatchSink, MergingTable, SnapshotTable
+from ledgerwatch.sources.stores import STATE_FOLD_EVERY, BatchSink, MergingTable, SnapshotTable
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runner import Stream, subscribe
 
@@ -113,7 +113,7 @@ def pattern_stream(
     checkpoint and not in keyed state, which would hand one task a busy customer's whole batch.
     """
     most_recent = partial(last_rows, keys=["customer_id"], order=ARRIVAL_ORDER, count=limits.history)
-    recent = MergingTable(checkpoint / "recent_amounts", RECENT_AMOUNT, most_recent)
+    recent = MergingTable(checkpoint / "recent_amounts", RECENT_AMOUNT, most_recent, STATE_FOLD_EVERY)
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

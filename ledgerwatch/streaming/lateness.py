@@ -15,7 +15,7 @@ from ledgerwatch.operators.timeline import MAX, Timeline
 from ledgerwatch.operators.transactions import decode_routed, is_from_future, with_time
 from ledgerwatch.schemas import DATE, LONG, TEXT, TIME, record
 from ledgerwatch.settings import DEFAULT_LIMITS, LIVE, Limits, Pace
-from ledgerwatch.sources.stores import BatchLog, BatchSink
+from ledgerwatch.sources.stores import STATE_FOLD_EVERY, BatchLog, BatchSink
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runner import Stream, subscribe
 from ledgerwatch.streaming.tables import LATE_MESSAGE, TOTALS, LiveTable
@@ -43,7 +43,7 @@ class CountedDays(LiveTable):
     """
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, DAY_OUTCOME, _added_up, arrange=lambda days: days.orderBy("txn_day", "customer_id"))
+        super().__init__(folder, DAY_OUTCOME, _added_up, STATE_FOLD_EVERY, _by_day)
         self.set_aside = BatchLog(folder / "set_aside", SET_ASIDE)
         self.clock = BatchLog(folder / "clock", _CLOCK_READING)
 
@@ -109,6 +109,10 @@ def _with_outcome(messages: DataFrame, lateness_days: float, limits: Limits) ->
     return messages.withColumn("outcome", outcome)
 
 
+def _by_day(days: DataFrame) -> DataFrame:
+    return days.orderBy("txn_day", "customer_id")
+
+
 def _added_up(shares: DataFrame) -> DataFrame:
     return shares.groupBy("customer_id", "txn_day", "outcome").agg(
         F.sum("transaction_count").alias("transaction_count"), money_sum("total_amount").alias("total_amount")
