@@ -97,7 +97,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataF
 
     Queries are rows like those of the index, and one is never matched with its own ``vec_id``. More
     leaves are visited if that is needed to find ``k``. Scores are inner products in double precision,
-    ranks start at 1, and ties go to the smaller ``vec_id``.
+    ranks start at 1, and ties go to the smaller ``vec_id``. Different vectors under one id are all
+    candidates, and as queries they share one ranking. Inner products must not overflow.
     """
     tree, sizes = index.tree, index.leaf_sizes
     cell_rows = _rows_within(CELL_ROWS, tree.dimensions)
@@ -194,7 +195,8 @@ def _best_matches(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) ->
     rows = _without_surplus_copies(rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")]), k, dimensions)
     query_ids, vec_ids, leaves = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     asked, held = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
-    rounding = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(held, axis=1).max(initial=0)
+    # This bound takes no squares, which would overflow or vanish long before the products do.
+    rounding = np.abs(asked) @ (1e-12 * np.abs(held).max(axis=0, initial=0))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for start in range(0, len(asked) if len(held) else 0, _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)

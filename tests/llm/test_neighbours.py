@@ -56,6 +56,18 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -3.0)]
 
 
+def test_a_tiny_query_finds_a_huge_vector(spark):
+    rows = spark.createDataFrame([(0, [2.0**-600]), (1, [2.0**600]), (2, [1.0])], ["vec_id", "embedding"])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 2.0**-600)]
+
+
+def test_vectors_under_one_id_share_a_ranking(spark):
+    rows = vectors(spark, [(0, [1, 0]), (0, [0, 1]), (1, [4, 1]), (1, [2, 3])])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 4.0), (0, 2, 1, 3.0), (0, 3, 1, 2.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     assert nearest_neighbours(vectors(spark, rows), vectors(spark, [(0, [1.0])])).collect() == []
