@@ -34,7 +34,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = DEFAULT_SIMILARITY
 
     ``n_lines`` counts the lines before, and ``removed_lines`` numbers the removed ones from 0. Every
     row is returned, with an empty text if it loses all its lines. A null text has no lines and stays
-    null. Repeated rows are one document, so they come out alike.
+    null. Rows with the same id are taken for one document, so they lose the same line numbers.
     """
     removed = unused_name(docs, "removed")
     counted = docs.withColumn("n_lines", F.zeroifnull(F.array_size(_lines())))
@@ -157,12 +157,23 @@ def _blanked(text: bytes, numbers: list[int] | None) -> bytes:
 
 
 def _line_texts(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``place`` and ``text`` of every line that has one of ``postings``."""
+    """The ``doc_id``, ``line`` and ``text`` of every line that has one of ``postings``."""
     wanted = ByDocument(_per_document(postings.select("doc_id", "line").distinct(), "numbers"))
     split = computed_once(wanted.attach(texts), lines=_lines())
     chosen = F.transform("numbers", lambda n: F.struct(n.cast("long"), F.get("lines", n)))
-    lines = split.select("doc_id", F.inline(chosen).alias("line", "text")).distinct()
-    return lines.select(F.struct("doc_id", "line").alias("place"), "text")
+    return split.select("doc_id", F.inline(chosen).alias("line", "text")).distinct()
+
+
+def _spelled(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each pair's ``text`` and ``earlier_text``.
+
+    Both joins take ``lines`` as it is, without renaming a column, so that Spark shuffles it once for the two.
+    """
+
+    def with_text(rows: DataFrame, place: str) -> DataFrame:
+        return rows.select("*", f"{place}.*").join(lines, ["doc_id", "line"]).drop("doc_id", "line")
+
+    return with_text(with_text(pairs, "earlier").withColumnRenamed("text", "earlier_text"), "place")
 
 
 def _verified(survivors: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -177,9 +188,8 @@ def _verified(survivors: DataFrame, lines: DataFrame, threshold: Fraction) -> Da
     )
 
     def confirmed(pairs: DataFrame) -> Lookup:
-        spelled = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_text"), "earlier")
         word_sets = (F.array_distinct(words_of(text, WHITE_SPACE)) for text in ("text", "earlier_text"))
-        worded = computed_once(spelled, **dict(zip(("words", "earlier_words"), word_sets)))
+        worded = computed_once(_spelled(pairs, lines), **dict(zip(("words", "earlier_words"), word_sets)))
         return Lookup(worded.where(are_similar("words", "earlier_words", threshold)).select("place"), "place")
 
     by_guess = confirmed(_nearest(postings.where(F.col("distance").isNotNull())))

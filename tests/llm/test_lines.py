@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+from ledgerwatch.folders import checkpointed
+from ledgerwatch.llm import lines as line_dedup
 from ledgerwatch.llm import prefix_filter
 from ledgerwatch.llm.lines import drop_similar_lines, remove_similar_lines
+from tests.compare import physical_plan
 from tests.llm import corpus
 
 
@@ -61,5 +64,14 @@ def test_a_document_goes_only_if_it_loses_all_its_words(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e"), (3, "a b c"), (4, ""), (5, None)]
 
 
+def test_both_lines_of_a_pair_come_from_one_shuffle(spark, as_if_huge):
+    postings = spark.createDataFrame([(5, 1), (2, 0)], ["doc_id", "line"])
+    lines = checkpointed(line_dedup._line_texts(corpus.documents(spark, [(2, "2\nb"), (5, "a\n5")]), postings))
+    places = "place struct<doc_id: long, line: long>, earlier struct<doc_id: long, line: long>"
+    spelled = line_dedup._spelled(spark.createDataFrame([((5, 1), (2, 0))], places), lines)
+    assert [(row.text, row.earlier_text) for row in spelled.collect()] == [("5", "2")]
+    assert "ReusedExchange" in physical_plan(spelled)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(corpus.documents(spark, [])).collect() == []
