@@ -4,30 +4,40 @@ A target and a background n-gram model share their vocabulary, order and smoothi
 background's counts are scaled to the size of the target. Both are counted over all their documents,
 so they are too large to broadcast. Instead the corpus is cut into blocks. Each block sends the counts
 of its distinct n-grams to their shards, and gets the totals back. However common an n-gram is, it
-costs one entry per block.
+costs one entry per block. The vocabulary grows with the target too, so it is never gathered in one place:
+each block first sends its distinct words to their shards, and gets their ids back.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import checkpointed
-from ledgerwatch.llm.arrays import HashIndex, Ragged, mixed, scaled_down
+from ledgerwatch.llm.arrays import Ragged, mixed, scaled_down
 from ledgerwatch.llm.tasks import MEGABYTE, PARCELS, packed, parcels, shard_count, text_slices, unpacked, utf8
 from ledgerwatch.llm.words import NOT_ALPHANUMERIC, Words, as_bytes
 
 SCORES = "doc_id long, n_words long, target_entropy double, background_entropy double, score double"
 BLOCK_BYTES = 4 * MEGABYTE
 
-# An n-gram is the ids of its tokens side by side. Ids start at 1, so no two lengths share a number.
-_ID_BITS = 21
 _MAX_ORDER = 3
-_END_OF_TEXT = 1
-_BLOCKS = "doc_ids array<long>, is_target array<boolean>, sizes array<long>, tokens binary, n_tokens long"
-_REQUEST = np.dtype([("gram", "<i8"), ("counts", "<u4", 2)])
+_MIN_USES = 2
+# An n-gram is the number whose digits are the ids of its tokens. Ids start at 1, so no two lengths share
+# a number. Where that number could exceed 64 bits, a 64-bit hash stands for it, as one does for each word.
+_END_OF_TEXT, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_BLOCKS = (
+    "doc_ids array<long>, is_target array<boolean>, sizes array<long>, "
+    "words binary, n_words long, tokens binary, n_tokens long"
+)
+_ADDRESSED = f"{PARCELS}, asker long"
+_WORD = np.dtype([("hash", "<u8"), ("target_uses", "<u4")])
+_PLACE = np.dtype("<i4")
+_ID = np.dtype("<u8")
+_REQUEST = np.dtype([("gram", "<u8"), ("counts", "<u4", 2)])
 _TOTALS = np.dtype([("counts", "<i8", 2)])
 
 
@@ -35,7 +45,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = 2,
-    min_word_share: float = 1e-6,
     smoothing: float = 1000.0,
 ) -> DataFrame:
     """How much better the model of the ``is_target`` documents predicts each text than that of all.
@@ -44,67 +53,98 @@ def cross_entropy_difference(
     per token, and their difference as ``score``. The lower, the more it is like the target. A row's own
     counts are left out when it is scored, so target documents are judged like any other.
 
-    The vocabulary is the words that occur twice or more in the target and make up ``min_word_share``
-    of it, so it has at most ``1 / min_word_share``. All others are one unknown word. Each context is
-    smoothed with ``smoothing`` tokens' worth of the next lower order.
+    The vocabulary is all words that occur twice or more in the target, whatever its size. All others are
+    one unknown word. Each context is smoothed with ``smoothing`` tokens' worth of the next lower order.
 
     The end of a text is a token, which is all that a null or empty text has. Repeated rows count each,
     and a null ``is_target`` is false. Without target documents every score is 0.
     """
-    if not 1 <= order <= _MAX_ORDER or min_word_share * 2**_ID_BITS < 2 or smoothing <= 0:
-        raise ValueError("need an order of 1 to 3, a word share of at least 1e-6 and positive smoothing")
+    if not 1 <= order <= _MAX_ORDER or smoothing <= 0:
+        raise ValueError("need an order of 1 to 3 and positive smoothing")
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
-    texts = docs.select(F.col("doc_id").cast("long"), flag, utf8())
-    vocabulary = _vocabulary(texts.where("is_target"), min_word_share)
-    blocks = texts.mapInArrow(lambda batches: _tokenised(batches, vocabulary), _BLOCKS)
+    blocks = docs.select(F.col("doc_id").cast("long"), flag, utf8()).mapInArrow(_tokenised, _BLOCKS)
     blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    tokens, words = blocks.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("n_words"))).first()
+    ids, token_kinds, id_limit = _vocabulary(blocks, shard_count(docs.sparkSession, words))
     shards = shard_count(docs.sparkSession, tokens * max(order - 1, 1))
-    token_kinds = vocabulary.absent + 2
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
-            requests = _Block(row, order).requests()
-            packed = parcels(requests, scaled_down(mixed(requests["gram"]), shards))
-            yield packed.append_column("asker", pa.repeat(row["block"][0], len(packed)))
+    def ask(row: pa.Table, word_ids: pa.Table) -> pa.Table:
+        requests = _Block(row, word_ids, order, id_limit).requests()
+        return pa.table(_addressed(requests, scaled_down(mixed(requests["gram"]), shards), row["block"][0]))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(row, order)
+        word_ids, counts = answers.filter(answers["has_ids"]), answers.filter(pc.invert(answers["has_ids"]))
+        block = _Block(row, word_ids, order, id_limit)
         totals = np.empty((len(block.grams), 2))
         as_sent = np.argsort(scaled_down(mixed(block.grams), shards), kind="stable")
-        totals[as_sent] = unpacked(answers.sort_by("shard"), _TOTALS).values["counts"]
+        totals[as_sent] = unpacked(counts.sort_by("shard"), _TOTALS).values["counts"]
         return block.scores(totals, token_kinds, smoothing)
 
-    addressed = f"{PARCELS}, asker long"
-    answers = blocks.mapInArrow(ask, addressed).groupBy("shard").applyInArrow(_answer, addressed)
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+    # Asking and scoring group the blocks alike, so that one shuffle of them serves both.
+    by_block = blocks.drop("words").groupBy("block")
+    requests = by_block.cogroup(ids.groupBy("asker")).applyInArrow(ask, _ADDRESSED)
+    counts = requests.groupBy("shard").applyInArrow(_answer, _ADDRESSED)
+    answers = ids.withColumn("has_ids", F.lit(True)).unionByName(counts.withColumn("has_ids", F.lit(False)))
+    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block. Its tokens are places in its sorted ``words``, from 1 on, and 0 for the end of a text."""
+    for batch in text_slices(batches, BLOCK_BYTES):
+        texts = Words(as_bytes(batch["text"]), NOT_ALPHANUMERIC).hashes()
+        hashes, places = np.unique(texts.values, return_inverse=True)
+        in_target = texts.spread(batch["is_target"].to_numpy(zero_copy_only=False))
+        words = np.empty(len(hashes), _WORD)
+        words["hash"], words["target_uses"] = hashes, np.bincount(places[in_target], minlength=len(hashes))
+        tokens = np.insert(places + 1, texts.offsets[1:], 0).astype(_PLACE)
+        lists = {"doc_ids": batch["doc_id"], "is_target": batch["is_target"], "sizes": texts.sizes + 1}
+        lists = {name: Ragged(values, [len(batch)]).to_arrow() for name, values in lists.items()}
+        yield pa.record_batch({**lists, **_compressed("words", words), **_compressed("tokens", tokens)})
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> HashIndex:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, BLOCK_BYTES):
-            words, counts = np.unique(_word_hashes(batch).values, return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
+def _compressed(name: str, entries: np.ndarray) -> dict[str, list]:
+    """A block's columns for ``entries`` and their number. Bytes compress better in the order that parcels use."""
+    by_byte = entries.view(np.uint8).reshape(len(entries), entries.itemsize).T.tobytes()
+    return {name: [pa.compress(by_byte, "zstd", asbytes=True)], f"n_{name}": [len(entries)]}
 
-    partial = target.select("text").mapInArrow(count, "word long, uses long")
-    words = checkpointed(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    total = words.agg(F.zeroifnull(F.sum("uses"))).first()[0]
-    known = words.where(F.col("uses") >= max(2.0, min_share * total)).select("word").toArrow()
-    return HashIndex(np.sort(known["word"].to_numpy().view(np.uint64)))
 
+def _decompressed(row: pa.Table | pa.RecordBatch, name: str, entry: np.dtype) -> np.ndarray:
+    count = row[f"n_{name}"][0].as_py()
+    by_byte = pa.decompress(row[name][0].as_buffer(), count * entry.itemsize, "zstd")
+    return np.frombuffer(by_byte, np.uint8).reshape(entry.itemsize, count).T.ravel().view(entry)
 
-def _word_hashes(batch: pa.RecordBatch) -> Ragged:
-    return Words(as_bytes(batch["text"]), NOT_ALPHANUMERIC).hashes()
 
+def _vocabulary(blocks: DataFrame, shards: int) -> tuple[DataFrame, int, int]:
+    """Parcels with the ids of each block's words, how many kinds of token there are, and a number above all ids."""
 
-def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: HashIndex) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, BLOCK_BYTES):
-        words = _word_hashes(batch)
-        tokens = np.insert(vocabulary.find(words.values) + _END_OF_TEXT + 1, words.offsets[1:], _END_OF_TEXT)
-        lists = {"doc_ids": batch["doc_id"], "is_target": batch["is_target"], "sizes": words.sizes + 1}
-        lists = {name: Ragged(values, [len(batch)]).to_arrow() for name, values in lists.items()}
-        packed = pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True)
-        yield pa.record_batch({**lists, "tokens": [packed], "n_tokens": [len(tokens)]})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
+            words = _decompressed(row, "words", _WORD)
+            yield _addressed(words, scaled_down(words["hash"], shards), row["block"][0])
+
+    def answer(shard: pa.Table) -> pa.Table:
+        requests = unpacked(shard, _WORD)
+        _, word = np.unique(requests.values["hash"], return_inverse=True)
+        known = np.bincount(word, requests.values["target_uses"]) >= _MIN_USES
+        # The shards take ids in turn, so none needs to know how many words the others hold.
+        ids = np.where(known, _FIRST_WORD + (np.cumsum(known) - 1) * shards + shard["shard"][0].as_py(), _UNKNOWN)
+        answers = _replies(shard, requests.holding(ids[word].astype(_ID)))
+        return answers.append_column("n_known", pa.repeat(int(known.sum()), len(answers)))
+
+    requests = blocks.select("block", "words", "n_words").mapInArrow(ask, _ADDRESSED)
+    answers = checkpointed(requests.groupBy("shard").applyInArrow(answer, f"{_ADDRESSED}, n_known long"))
+    sizes = answers.select("shard", "n_known").distinct()
+    total, most = sizes.agg(F.zeroifnull(F.sum("n_known")), F.zeroifnull(F.max("n_known"))).first()
+    return answers.drop("n_known"), total + 2, _FIRST_WORD + most * shards
+
+
+def _addressed(entries: np.ndarray, shards: np.ndarray, asker: pa.Scalar) -> pa.RecordBatch:
+    rows = parcels(entries, shards)
+    return rows.append_column("asker", pa.repeat(asker, len(rows)))
+
+
+def _replies(shard: pa.Table, entries: Ragged) -> pa.Table:
+    return pa.table({"shard": shard["shard"], "parcel": packed(entries), "asker": shard["asker"]})
 
 
 def _answer(shard: pa.Table) -> pa.Table:
@@ -114,26 +154,28 @@ def _answer(shard: pa.Table) -> pa.Table:
     totals = np.empty(len(gram), _TOTALS)
     for model, counts in enumerate(requests.values["counts"].T):
         totals["counts"][:, model] = np.bincount(gram, counts)[gram]
-    return pa.table({"shard": shard["shard"], "parcel": packed(requests.holding(totals)), "asker": shard["asker"]})
+    return _replies(shard, requests.holding(totals))
 
 
 class _Block:
     """The distinct n-grams of a block's texts, from the empty one, which every token ends, to the longest."""
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int) -> None:
+    def __init__(self, row: pa.Table, word_ids: pa.Table, order: int, id_limit: int) -> None:
         doc_ids, is_target, sizes = (row[name][0].values for name in ("doc_ids", "is_target", "sizes"))
-        raw = pa.decompress(row["tokens"][0].as_buffer(), 4 * row["n_tokens"][0].as_py(), "zstd")
+        # Sorted words went to ascending shards, so this is their order in the block.
+        ids = np.insert(unpacked(word_ids.sort_by("shard"), _ID).values, 0, _END_OF_TEXT)
         self._doc_ids = doc_ids
-        self._texts = Ragged(np.frombuffer(raw, "<i4").astype(np.int64), sizes.to_numpy())
+        self._texts = Ragged(ids[_decompressed(row, "tokens", _PLACE)], sizes.to_numpy())
         self._in_target = self._texts.spread(is_target.to_numpy(zero_copy_only=False))
         # Before a text's first token comes the end of a text.
         self._before = np.arange(len(self._in_target)) - 1
         self._before[self._texts.offsets[:-1]] = self._texts.offsets[1:] - 1
 
-        grams, self.grams = np.zeros_like(self._before), np.zeros(1, np.int64)
-        self._ending = [grams]
-        for _ in range(order):
-            grams = grams[self._before] << _ID_BITS | self._texts.values
+        grams, self.grams = np.zeros_like(self._texts.values), np.zeros(1, np.uint64)
+        self._ending = [np.zeros_like(self._before)]
+        for length in range(1, order + 1):
+            contexts, fits = grams[self._before], id_limit**length <= 2**64
+            grams = (contexts * np.uint64(id_limit) if fits else mixed(contexts)) + self._texts.values
             distinct, numbers = np.unique(grams, return_inverse=True)
             self._ending.append(numbers + len(self.grams))
             self.grams = np.concatenate([self.grams, distinct])

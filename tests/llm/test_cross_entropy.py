@@ -57,6 +57,41 @@ def test_entropies_equal_brute_force(spark, monkeypatch, order):
         assert row.score == pytest.approx(row.target_entropy - row.background_entropy)
 
 
+def test_a_word_seen_twice_is_known_in_a_target_of_millions_of_words(spark):
+    # Made-up texts. Those with an id below 3 are the target.
+    texts = ["ta mo ka " * 700_000, "ta twice once", "mo twice", "ta twice", "ta once", "ta never"]
+    rows = list(enumerate(texts))
+    scored = cross_entropy_difference(corpus.documents(spark, rows), F.col("doc_id") < 3, smoothing=SMOOTHING)
+    found = [(row.target_entropy, row.background_entropy) for row in sorted(scored.collect())]
+    assert found[3] != found[4] == found[5]
+    assert found == [pytest.approx(entropies) for entropies in by_brute_force(rows, lambda n: n < 3, 2)]
+
+
+def test_millions_of_known_words_keep_their_own_trigrams(spark):
+    # Each made-up text occurs twice and shares no word with the rest. Three ids overflow 64 bits.
+    pairs, length = 2700, 1000
+    words = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda n: F.concat_ws("w", F.col("id") % pairs, n))
+    docs = spark.range(2 * pairs).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    found = cross_entropy_difference(docs, F.lit(True), 3, smoothing=SMOOTHING).collect()
+
+    def seen_once(lower_order, contexts=1):
+        return (1 + SMOOTHING * lower_order) / (contexts + SMOOTHING)
+
+    others, kinds = 2 * pairs - 1, pairs * length + 2
+    word, end = ((count + 1) / (others * (length + 1) + kinds) for count in (1, others))
+    chances = [seen_once(word, others), *[seen_once(seen_once(word))] * (length - 1), seen_once(seen_once(end))]
+    entropy = -sum(map(math.log2, chances)) / len(chances)
+    assert [row.target_entropy for row in found] == pytest.approx([entropy] * 2 * pairs)
+    assert [row.background_entropy for row in found] == pytest.approx([entropy] * 2 * pairs)
+
+
+def test_texts_without_any_word_are_scored(spark):
+    rows = [(0, None), (1, ""), (2, "?!")]
+    found = sorted(cross_entropy_difference(corpus.documents(spark, rows), F.lit(True), smoothing=SMOOTHING).collect())
+    expected = [pytest.approx(entropies) for entropies in by_brute_force(rows, lambda n: True, 2)]
+    assert [(row.target_entropy, row.background_entropy) for row in found] == expected
+
+
 def test_unmarked_documents_of_the_target_kind_score_lowest(spark):
     rows = [(n, corpus.prose(n, 200, ["ta", "mo"] if n % 2 else ["ta", "mo", "pi"])) for n in range(60)]
     found = cross_entropy_difference(corpus.documents(spark, rows), F.col("doc_id") % 4 == 1)
