@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder, checkpointed
+from ledgerwatch.functions.fields import date_text
 from ledgerwatch.jobs.backfill import LIVE_RULES
 from ledgerwatch.jobs.corrections import Ledger
 from ledgerwatch.operators.frames import greatest_per_key, union_all
 from ledgerwatch.operators.lookup import Lookup
 from ledgerwatch.operators.rules import CUSTOMER_DAY, detect
-from ledgerwatch.operators.transactions import normalize
-from ledgerwatch.schemas import DOUBLE, TEXT, record
+from ledgerwatch.operators.skew import probe
+from ledgerwatch.schemas import CORE_FIELDS, DOUBLE, TEXT, record
 from ledgerwatch.settings import DEFAULT_LIMITS, Limits
 from ledgerwatch.sources.stores import MergingTable
 from ledgerwatch.vocabulary import HIGH_AMOUNT
@@ -45,10 +46,10 @@ class LedgerAlerts:
         """
         corrections, stored = self._ledger.accepted(exported), self._ledger.read()
         corrected_ids = Lookup(corrections.select("transaction_id"), "transaction_id")
-        left_or_entered = normalize(union_all([corrected_ids.attach(stored, "semi"), corrections]))
+        left_or_entered = _dated(union_all([corrected_ids.pick(stored), corrections]))
         days = Lookup(left_or_entered.select(*CUSTOMER_DAY).distinct(), *CUSTOMER_DAY)
-        corrected = normalize(union_all([corrected_ids.attach(stored, "anti"), corrections]))
-        new = self._alerts_on(checkpointed(days.attach(corrected, "semi")))
+        kept = corrected_ids.attach(days.pick(_dated(stored)).select(*CORE_FIELDS), "anti", probed=probe(stored))
+        new = self._alerts_on(union_all([checkpointed(kept), corrections]))
         old = days.attach(self.current(), "semi").withColumnRenamed("value", "old_value")
         next_batch = max(self._changes.log.batch_ids(), default=0) + 1
         self._changes.write(_as_changes(old.join(new, list(ALERT_KEY), "full")), next_batch)
@@ -68,6 +69,10 @@ class LedgerAlerts:
         return detect(transactions, LIVE_RULES, self._limits).select(*ALERT_KEY, value.alias("new_value"))
 
 
+def _dated(records: DataFrame) -> DataFrame:
+    return records.withColumn("txn_date", date_text("txn_timestamp"))
+
+
 def _as_changes(values: DataFrame) -> DataFrame:
     old, new = F.col("old_value"), F.col("new_value")
     kind = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").otherwise("changed")

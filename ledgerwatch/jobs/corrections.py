@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.folders import Folder, checkpointed
 from ledgerwatch.functions.fields import is_blank, parse_amount
 from ledgerwatch.operators.frames import cached, greatest_per_key
-from ledgerwatch.operators.lookup import Lookup
+from ledgerwatch.operators.lookup import KeyFilter, Lookup
 from ledgerwatch.operators.transactions import has_null, stored_date
 from ledgerwatch.schemas import CORE_FIELDS, CORE_TEXT, EXPORT_RECORD, TEXT, record
 from ledgerwatch.sources.archive import Archive
@@ -36,7 +36,7 @@ class Ledger:
     def load_history(self, history: DataFrame) -> None:
         """Start the table afresh from the stored records that have an id."""
         identified = history.select(*CORE_FIELDS).where(~is_blank("transaction_id"))
-        rows = greatest_per_key(identified, ["transaction_id"], PRECEDENCE)
+        rows = _one_per_id(identified)
         marks = {"origin": F.lit("history"), "filed_date": stored_date()}
         with self._loads.draft() as draft:
             _table_in(draft).append(rows.withColumns(marks))
@@ -53,7 +53,7 @@ class Ledger:
         table = _table_in(self._loads.current())
         table.recover()
         stored, corrected_ids = table.read(), Lookup(corrections.select("transaction_id"), "transaction_id")
-        known = corrected_ids.attach(stored.select("transaction_id", "origin", "filed_date"))
+        known = corrected_ids.pick(stored.select("transaction_id", "origin", "filed_date"), "inner")
         is_new = F.col("origin").isNull()
         marks = {
             "origin": F.when(is_new, "inserted").otherwise("updated"),
@@ -73,5 +73,14 @@ class Ledger:
             return checkpointed(latest.select(*CORE_FIELDS))
 
 
+def _one_per_id(records: DataFrame) -> DataFrame:
+    """The record of each id that takes precedence. Hashes show which ids repeat, so the rest need no sorting."""
+    hashed = records.withColumn("id_hash", F.xxhash64("transaction_id"))
+    repeated = checkpointed(hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash"))
+    contested, single = KeyFilter(repeated, "id_hash").split(hashed)
+    winners = greatest_per_key(contested.drop("id_hash"), ["transaction_id"], PRECEDENCE)
+    return winners.unionByName(single.drop("id_hash"))
+
+
 def _table_in(folder: Folder) -> Archive:
     return Archive(folder, ("filed_date",), LEDGER_ROW)
