@@ -5,13 +5,15 @@ import gzip
 import json
 import os
 from itertools import product
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerwatch.operators import exports as operators
 from ledgerwatch.operators.exports import export_messages, export_records
-from ledgerwatch.schemas import CORE_FIELDS
+from ledgerwatch.schemas import CORE_FIELDS, EXPORT_LINE
 from ledgerwatch.session import preferring
 from ledgerwatch.settings import DRAIN
 from ledgerwatch.sources.exports import ExportFiles, ExportTable
@@ -19,7 +21,7 @@ from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming.ingest import load_stream
 from ledgerwatch.streaming.runner import run_streams
 from tests.compare import assert_same_rows
-from tests.rows import column
+from tests.rows import column, frame
 
 
 def messages_in(folder) -> list[dict]:
@@ -106,3 +108,47 @@ def test_quoted_line_breaks_are_read_like_python_does_across_many_splits(spark,
         expected = [*csv.DictReader(file), {"x": "one line"}]
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         assert sorted(messages_in(folder), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("broken_every", [1, 20_000])
+def test_only_lines_near_the_edges_of_splits_are_shuffled(spark, folder, tmp_path, monkeypatch, broken_every):
+    def counting(lines):
+        shuffled.append(lines.count())
+        return rejoined(lines)
+
+    shuffled, rejoined = [], operators._rejoined
+    monkeypatch.setattr(operators, "_rejoined", counting)
+    monkeypatch.setattr(operators, "MAX_RECORD_LINES", 10)
+    rows = [[f"{number:05}", "plain" if number % broken_every else "three\nshort\nlines"] for number in range(20_000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["id", "note"], *rows])
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert sorted([message["id"], message["note"]] for message in messages_in(folder)) == rows
+    assert sum(shuffled) < 200
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("1m", "10000"), ("1k", "7")])
+def test_malformed_files_read_alike_however_divided(spark, folder, tmp_path, monkeypatch, split_bytes, batch_rows):
+    monkeypatch.setattr(operators, "MAX_RECORD_LINES", 4)
+    random, pieces, lines = Random(4), ['"', '"', '""', ',"', '",', ",", "é", "\n", "\n", "\n", "x\n" * 11], []
+    for name in ("a.csv", "b.csv", "c.csv"):
+        text = '"x\ny",z\n' + "".join(random.choices(pieces, k=4000)) + "end"
+        (tmp_path / name).write_text(text, "utf-8")
+        lines += [{"file_name": name, "line_no": at, "line_text": line} for at, line in enumerate(text.split("\n"))]
+    expected = operators._rejoined(frame(spark, lines, EXPORT_LINE)).orderBy("file_name", "line_no")
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with preferring(spark, sizes):
+        found = ExportFiles(folder).read().lines.orderBy("file_name", "line_no")
+        assert column(found, "line_text") == column(expected, "line_text")
+
+
+def test_lines_stay_apart_if_their_quote_is_closed_too_late(folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(operators, "MAX_RECORD_LINES", 10)
+    notes = ['"stray', *map(str, range(100)), '5" nail']
+    (tmp_path / "a.csv").write_text("\n".join(["note", *notes]))
+    assert sorted(message["note"] for message in messages_in(folder)) == sorted(notes)
