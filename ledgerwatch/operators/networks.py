@@ -1,6 +1,8 @@
 """Customers connected through merchants: rings, and the spread of risk."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder, checkpointed, scratch_folder
@@ -87,20 +89,46 @@ def propagate_risk(
     ``damping`` times the mean of their merchants, and the rest from their own verdict.
     """
     pairs = usable(records).where(~is_blank("merchant")).select("customer_id", "merchant")
-    pairs = checkpointed(pairs.distinct())
-    busy_customers = HotKeys.find(probe(pairs), "customer_id")
-    busy_merchants = HotKeys.find(probe(pairs), "merchant")
-    confirmed = confirmed_customers(case_versions).withColumn("base", F.lit(1.0))
-    links = checkpointed(busy_customers.join(pairs, confirmed, "left").fillna({"base": 0.0}))
-    base = F.max("base")
-    scores = links.groupBy("customer_id").agg((base > 0).alias("is_confirmed"), base.alias("risk_score"))
-    with busy_customers.held(pairs) as with_customers, busy_merchants.held(links) as with_merchants:
-        for step in range(1, steps + 1):
-            merchants = with_customers(scores).groupBy("merchant").agg(F.avg("risk_score").alias("exposure"))
-            scores = with_merchants(merchants).groupBy("customer_id").agg(
-                (base > 0).alias("is_confirmed"),
-                ((1 - damping) * base + damping * F.avg("exposure")).alias("risk_score"),
-            )
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                scores = checkpointed(scores)
-    return scores
+    customers, merchants = _neighbour_lists(checkpointed(pairs.distinct()))
+    confirmed, base = confirmed_customers(case_versions).withColumn("base", F.lit(1.0)), F.col("base")
+    customers = checkpointed(customers.join(confirmed, "customer_id", "left").fillna({"base": 0.0}))
+    scored = customers.withColumn("risk_score", base)
+    for step in range(1, steps + 1):
+        exposed = merchants.hint("merge").join(_passed_on(scored, "risk_score"), "node")
+        means = _passed_on(exposed, "mean")
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+            means = checkpointed(means)
+        score = (1 - damping) * base + damping * F.col("mean")
+        scored = customers.hint("merge").join(means, "node").withColumn("risk_score", score)
+    return scored.select("customer_id", (base > 0).alias("is_confirmed"), "risk_score").distinct()
+
+
+def _neighbour_lists(pairs: DataFrame) -> list[DataFrame]:
+    """For either side of the pairs: its names, each with a number as ``node`` and those of its ``peers``.
+
+    A step then joins one row per node, not one per pair, and handles no text. A busy node has several rows.
+    The numbers are hashes, which are drawn again in the rare case that two names share one.
+    """
+    sides = {name: HotKeys.find(probe(pairs), name) for name in pairs.columns}
+    for seed in count():
+        lists = []
+        for name, other in (pairs.columns, reversed(pairs.columns)):
+            links = pairs.select(name, _node(other, seed).alias("peer"))
+            listed = sides[name].aggregate_parts(links, F.collect_list("peer").alias("peers"))
+            lists.append(checkpointed(listed.withColumn("node", _node(name, seed))))
+        if not any(map(_shares_a_node, lists)):
+            return lists
+
+
+def _shares_a_node(lists: DataFrame) -> bool:
+    names = lists.drop("peers").repartition("node").distinct()
+    return not names.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+
+
+def _node(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), name)
+
+
+def _passed_on(nodes: DataFrame, value: str) -> DataFrame:
+    """For each ``node`` of the other side, the ``mean`` of its peers' ``value``."""
+    return nodes.select(F.explode("peers").alias("node"), value).groupBy("node").agg(F.avg(value).alias("mean"))

@@ -5,11 +5,14 @@ import statistics
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
+from ledgerwatch.operators import networks
 from ledgerwatch.operators.baselines import trimmed_baselines
 from ledgerwatch.operators.networks import connected_components, linked_groups, propagate_risk
 from ledgerwatch.schemas import CASE_VERSION, LONG, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import after, frame, txn
 
 
@@ -58,6 +61,38 @@ def test_one_step_of_spreading_risk(spark):
     )
 
 
+def assert_risk_spreads_as_by_hand(spark, steps):
+    random = Random(2)
+    pairs = {(f"c{number}", "busy") for number in range(150)} | {("c0", f"m{number}") for number in range(150)}
+    pairs |= {(f"c{random.randrange(200)}", f"m{random.randrange(200)}") for _ in range(300)}
+    scores = base = {who: float(who == "c1") for who, _ in pairs}
+    for _ in range(steps):
+        exposure = {at: statistics.fmean(scores[who] for who, where in pairs if where == at) for _, at in pairs}
+        means = {own: statistics.fmean(exposure[where] for who, where in pairs if who == own) for own in base}
+        scores = {who: 0.15 * base[who] + 0.85 * mean for who, mean in means.items()}
+    records = frame(spark, [txn(customer=who, merchant=where) for who, where in sorted(pairs)])
+    versions = [{"case_id": 1, "version_no": 1, "account_id": "c1", "investigation_status": "CONFIRMED"}]
+    result = propagate_risk(records, frame(spark, versions, CASE_VERSION), steps)
+    assert_same_rows(result, [(who, who == "c1", score) for who, score in scores.items()])
+
+
+def test_steps_of_spreading_risk_shuffle_no_names(spark, as_if_huge, monkeypatch):
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    plans = []
+    monkeypatch.setattr(networks, "checkpointed", noting_the_plan)
+    assert_risk_spreads_as_by_hand(spark, steps=4)
+    assert set(re.findall(r"hashpartitioning\((\w+)", plans[-1])) == {"node"}
+
+
+def test_names_with_one_hash_keep_their_own_risk(spark, monkeypatch):
+    node = networks._node
+    monkeypatch.setattr(networks, "_node", lambda name, seed: node(name, seed) if seed else F.xxhash64(name) % 5)
+    assert_risk_spreads_as_by_hand(spark, steps=1)
+
+
 @pytest.mark.parametrize("is_hot", [False, True])
 def test_trimming_stops_after_its_last_pass(spark, request, is_hot):
     if is_hot:
