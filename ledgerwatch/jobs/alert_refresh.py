@@ -44,16 +44,17 @@ class LedgerAlerts:
 
         The alerts are changed first, so a merge that fails at any point is simply repeated.
         """
-        corrections, stored = self._ledger.accepted(exported), self._ledger.read()
-        corrected_ids = Lookup(corrections.select("transaction_id"), "transaction_id")
-        left_or_entered = _dated(union_all([corrected_ids.pick(stored), corrections]))
+        corrections = self._ledger.accepted(exported)
+        matches = self._ledger.matches(corrections, "customer_id", "txn_timestamp")
+        left_or_entered = _dated(union_all([matches.replaced, corrections]))
         days = Lookup(left_or_entered.select(*CUSTOMER_DAY).distinct(), *CUSTOMER_DAY)
-        kept = corrected_ids.attach(days.pick(_dated(stored)).select(*CORE_FIELDS), "anti", probed=probe(stored))
+        stored = self._ledger.read(days.table)
+        kept = matches.ids.attach(days.pick(_dated(stored)).select(*CORE_FIELDS), "anti", probed=probe(stored))
         new = self._alerts_on(union_all([checkpointed(kept), corrections]))
         old = days.attach(self.current(), "semi").withColumnRenamed("value", "old_value")
         next_batch = max(self._changes.log.batch_ids(), default=0) + 1
         self._changes.write(_as_changes(old.join(new, list(ALERT_KEY), "full")), next_batch)
-        self._ledger.apply(corrections)
+        self._ledger.apply(corrections, matches)
 
     def current(self) -> DataFrame:
         """The alerts that stand, each with its ``value``."""

@@ -1,12 +1,15 @@
 """A table with one row per transaction, kept right by merging corrected exports into it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.folders import Folder, checkpointed
-from ledgerwatch.functions.fields import is_blank, parse_amount
+from ledgerwatch.functions.fields import is_blank, parse_amount, parse_leading_date
 from ledgerwatch.operators.frames import cached, greatest_per_key
 from ledgerwatch.operators.lookup import KeyFilter, Lookup
+from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.transactions import has_null, stored_date
 from ledgerwatch.schemas import CORE_FIELDS, CORE_TEXT, EXPORT_RECORD, TEXT, record
 from ledgerwatch.sources.archive import Archive
@@ -18,6 +21,13 @@ LEDGER_ROW = record(CORE_TEXT, origin=TEXT, filed_date=TEXT)
 PRECEDENCE = ("txn_timestamp", "customer_id", "transaction_type", "amount", "currency")
 
 
+class Matches(NamedTuple):
+    """The ``ids`` of some corrections, and the stored rows that are to be ``replaced`` by them."""
+
+    ids: Lookup
+    replaced: DataFrame
+
+
 class Ledger:
     """The transactions, and the records that the last merge ``rejected``.
 
@@ -29,9 +39,20 @@ class Ledger:
         self._loads = Versions(folder / "transactions")
         self.rejected = SnapshotTable(folder / "rejected", EXPORT_RECORD)
 
-    def read(self) -> DataFrame:
-        """The core fields of every transaction as text, with the row's ``origin``."""
-        return _table_in(self._loads.current()).read().drop("filed_date")
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """The core fields of every transaction as text, with the row's ``origin``.
+
+        With ``days``, rows whose date is no ``txn_date`` there may be left out. Only an update takes a row away
+        from the date that it is filed under, so files of other real dates are skipped unless they hold such a row.
+        """
+        table = _table_in(self._loads.current())
+        stored = table.read()
+        if days is not None:
+            dates = table.dates_of(days.select(parse_leading_date("txn_date").cast(TEXT).alias("filed_date")))
+            is_concerned = table.is_among(dates) | parse_leading_date("filed_date").isNull()
+            updated_elsewhere = stored.where(~is_concerned & (F.col("origin") == "updated"))
+            stored = stored.where(is_concerned).unionByName(updated_elsewhere)
+        return stored.drop("filed_date")
 
     def load_history(self, history: DataFrame) -> None:
         """Start the table afresh from the stored records that have an id."""
@@ -48,12 +69,22 @@ class Ledger:
         """
         self.apply(self.accepted(exported))
 
-    def apply(self, corrections: DataFrame) -> None:
-        """The second half of a `merge`: store the corrections that were `accepted`."""
+    def matches(self, corrections: DataFrame, *fields: str) -> Matches:
+        """Find where the corrected ids are filed, and their stored ``fields``. This holds until the next write."""
+        ids = Lookup(corrections.select("transaction_id"), "transaction_id")
+        stored = _table_in(self._loads.current()).read().select("transaction_id", "origin", "filed_date", *fields)
+        # No id is stored twice, so the table need not be scanned for hot ones.
+        return Matches(ids, checkpointed(ids.pick(stored, "inner", probed=probe(ids.table))))
+
+    def apply(self, corrections: DataFrame, matches: Matches | None = None) -> None:
+        """The second half of a `merge`: store the corrections that were `accepted`.
+
+        A caller that has their `matches` already can pass them on, which saves a scan of the table.
+        """
         table = _table_in(self._loads.current())
         table.recover()
-        stored, corrected_ids = table.read(), Lookup(corrections.select("transaction_id"), "transaction_id")
-        known = corrected_ids.pick(stored.select("transaction_id", "origin", "filed_date"), "inner")
+        corrected_ids, replaced = matches or self.matches(corrections)
+        stored, known = table.read(), replaced.select("transaction_id", "origin", "filed_date")
         is_new = F.col("origin").isNull()
         marks = {
             "origin": F.when(is_new, "inserted").otherwise("updated"),

@@ -9,9 +9,10 @@ from ledgerwatch.operators import lookup
 from ledgerwatch.operators.frames import greatest_per_key
 from ledgerwatch.operators.skew import HotKeys
 from ledgerwatch.schemas import EXPORT_RECORD
+from ledgerwatch.session import preferring
 from ledgerwatch.settings import Limits
 from tests.compare import assert_same_rows, physical_plan
-from tests.rows import frame, txn
+from tests.rows import after, frame, txn
 
 HISTORY = [txn(1, customer=f"c{number // 2}", transaction_id=f"t{number}") for number in range(2000)]
 
@@ -51,6 +52,46 @@ def test_corrections_too_many_to_broadcast_do_not_shuffle_the_ledger(spark, fold
     assert [count for count in shuffled if count > 100] == [len(HISTORY)] * 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"], ids=["few corrections", "many corrections"])
+def test_a_refresh_reads_the_ledger_once_and_then_only_the_dates_concerned(spark, folder, monkeypatch, broadcast_bytes):
+    def counting(action):
+        def counted(rows):
+            result, leaves = action(rows), rows._jdf.queryExecution().executedPlan().collectLeaves()
+            scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+            scanned.extend(scan.metrics().apply("numOutputRows").value() for scan in scans)
+            return result
+
+        return counted
+
+    scanned, ledger = [], Ledger(folder)
+    history = frame(spark, [txn(1, after(days=number % 20), transaction_id=f"t{number}") for number in range(2000)])
+    ledger.load_history(history)
+    alerts = LedgerAlerts(ledger, folder / "alerts")
+    alerts.raise_all()
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(type(history), name, counting(getattr(type(history), name)))
+    with preferring(spark, {"spark.sql.adaptive.enabled": "false", lookup.BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        alerts.merge(frame(spark, [txn(1, after(days=1), transaction_id="t0")], EXPORT_RECORD))
+    assert 2000 <= sum(scanned) < 3000
+    assert_same_rows(alerts.trail().select("txn_date", "change_kind", "new_value"), [("2024-12-02", "raised", 101.0)])
+
+
+# The broken times are made up for the test.
+@pytest.mark.parametrize("time", [after(days=5), "", "05/12/2024 10:00", "a\0%41"])
+def test_a_refresh_counts_the_rows_that_an_earlier_correction_moved_into_the_day(spark, folder, time):
+    ledger = Ledger(folder)
+    ignored = [txn(1, time, transaction_id=None), txn(1, time, None, transaction_id="t8"), txn(1, None)]
+    history = [txn(1, transaction_id="moves"), *[txn(1, time, transaction_id="stays")] * 2, *ignored]
+    ledger.load_history(frame(spark, history))
+    alerts = LedgerAlerts(ledger, folder / "alerts", Limits(daily_count=1))
+    alerts.raise_all()
+    for name, new_time in [("moves", time), ("new", time), ("stays", after(days=9))]:
+        alerts.merge(frame(spark, [*[txn(1, new_time, transaction_id=name)] * 2, *ignored], EXPORT_RECORD))
+    changes = [(1, "raised", None, 2.0), (2, "changed", 2.0, 3.0), (3, "changed", 3.0, 2.0)]
+    assert_same_rows(alerts.trail().select("batch_id", "change_kind", "old_value", "new_value"), changes)
+    assert_same_rows(alerts.current().select("txn_date", "value"), [(str(time)[:10], 2.0)])
+
+
 @pytest.mark.parametrize("how", ["semi", "inner"])
 def test_picked_rows_pass_the_filter_before_they_are_shuffled(spark, as_if_huge, how):
     picked = lookup.Lookup(spark.range(0, 5000, 50), "id").pick(spark.range(5000), how)
