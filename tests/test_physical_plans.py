@@ -9,9 +9,11 @@ from ledgerwatch.operators.exports import export_records
 from ledgerwatch.operators.rules import detect
 from ledgerwatch.operators.transactions import decode_raw, usable
 from ledgerwatch.plans.catalog import named_queries
+from ledgerwatch.schemas import HISTORY
 from ledgerwatch.session import preferring
 from ledgerwatch.sources.tables import read_table, recorded_exports
 from tests.compare import physical_plan
+from tests.rows import add_file, after, txn
 
 # The most scans and shuffles that each query may take, with its hot keys divided.
 BUDGETS = {
@@ -81,6 +83,12 @@ def test_first_messages_are_picked_before_the_shuffle(spark, bank):
     assert "row_number(), 10, Partial" in plan
 
 
+@pytest.mark.parametrize(("copies", "scans"), [(0, 4), (400, 5)])
+def test_the_rules_scan_for_copies_of_a_row_only_where_there_are_many(spark, tmp_path, as_if_huge, copies, scans):
+    add_file(tmp_path, [txn(number, after(minutes=number)) for number in range(400)] + [txn()] * copies, HISTORY)
+    assert operators(physical_plan(detect(spark.read.parquet(str(tmp_path))))).count("Scan parquet") == scans
+
+
 def test_a_backfill_sorts_only_after_it_has_counted_and_filtered(spark, bank):
     used = operators(physical_plan(detect(read_table(spark, bank, "bank_transactions"), LIVE_RULES)))
     before_sorting = used[: used.index("Sort")]

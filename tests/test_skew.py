@@ -66,6 +66,18 @@ def test_looking_back_also_further_than_a_slice_is_long(events, count):
     assert compared["task"].value_counts().max() < 1200
 
 
+def test_looking_back_over_copies_that_the_sample_missed_is_exact_in_two_scans(events):
+    def earlier(ordered):
+        return {"total": F.sum("value").over(ordered.rowsBetween(-3, -1))}
+
+    timeline = Timeline.plan(events.distinct(), ["key"], ["at", "value"])
+    rows = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5)))).drop("copy")
+    result = timeline.look_back(rows, 3, earlier)
+    assert physical_plan(result).count(") Scan parquet") == (2 if timeline.cuts else 1)
+    assert_same_rows(result, rows.withColumns(earlier(Window.partitionBy("key").orderBy("at", "value"))))
+    assert timeline.look_back(rows.where("value < 0"), 3, earlier).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["left", "anti"])
 def test_salted_joins(spark, events, how):
     notes = [{"key": key, "note": key} for key in ("hot", "k1", "k2")]
