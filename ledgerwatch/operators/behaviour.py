rolling_day_count_alerts: window only the days around a busy one

Symptom: Every transaction was shuffled once per second and twice more for the 24-hour window, although most customer-days are far too quiet to break the limit.
Evidence: 64 MB of input shuffled 273 MB. The window's exchange alone carried 5,801,816 rows (199 MB) for 625 alerts.
Fix: Count rows per customer and date first, from two columns. A breach needs over half the limit on one of two adjacent dates, so only those days and their neighbours are parsed and windowed. They are picked by the existing Bloom filter, whose size is bounded for any input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 732 -> 441 s, shuffle 2.72 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.80 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 587 -> 235 MB; at 6 GB of input CPU 3013 -> 1361 s, shuffle 15.94 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 4.83 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 587 -> 605 MB; with hot keys, at 1 GB of input CPU 707 -> 482 s, shuffle 2.53 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.79 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 587 -> 336 MB.

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerwatch.folders import checkpointed
 from ledgerwatch.functions.aggregates import money_sum
-from ledgerwatch.functions.fields import is_blank
+from ledgerwatch.functions.fields import date_text, is_blank, parse_leading_date
 from ledgerwatch.functions.times import DAY, HOUR, MINUTE, epoch_seconds, in_utc, whole_seconds_between
-from ledgerwatch.operators.lookup import Lookup
+from ledgerwatch.operators.lookup import KeyFilter, Lookup
+from ledgerwatch.operators.rules import CUSTOMER_DAY
 from ledgerwatch.operators.skew import probe
 from ledgerwatch.operators.timeline import MAX, MIN, SUM, Timeline, trailing
 from ledgerwatch.operators.transactions import usable, watermarked
@@ -16,7 +18,8 @@ from ledgerwatch.vocabulary import DEPOSIT, OUTFLOW_TYPES
 
 def rolling_day_counts(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The customer-days on which the last 24 hours held more transactions than a day may."""
-    moments = _per_second(usable(records))
+    # Any 24 hours lie within two dates, so a breach needs over half of the limit on one of them.
+    moments = _per_second(usable(_around_busy_days(records, limits.daily_count / 2)))
     counted = trailing(moments, "customer_id", "txn_time", DAY, rolling=(SUM, "rows"))
     breach = F.when(F.col("rolling") > limits.daily_count, F.col("txn_time"))
     days = counted.groupBy("customer_id", F.col("txn_time").cast("date").alias("txn_day")).agg(
@@ -193,6 +196,19 @@ def velocity_windows(
     )
 
 
+def _around_busy_days(records: DataFrame, busy_above: float) -> DataFrame:
+    """The records of each customer-day with over ``busy_above`` of them, and of the day before and after it.
+
+    A few other customer-days come along, each as a whole, because the filter's size is bounded.
+    """
+    dated = records.withColumn("txn_date", date_text("txn_timestamp"))
+    busy = dated.groupBy(*CUSTOMER_DAY).count().where(F.col("count") > busy_above)
+    dates = F.array(*[F.date_add(parse_leading_date("txn_date"), days).cast("string") for days in (-1, 0, 1)])
+    wanted = checkpointed(busy.select("customer_id", F.explode(dates).alias("txn_date")))
+    candidates, _ = KeyFilter(wanted, *CUSTOMER_DAY).split(dated)
+    return candidates
+
+
 def _per_second(transactions: DataFrame) -> DataFrame:
     moments = transactions.groupBy("customer_id", "txn_time")
     return moments.agg(F.count("*").alias("rows"), money_sum("amount").alias("moved"))

@@ -1,7 +1,13 @@
 """The rules on the course of transactions, one second inside and outside their windows."""
 
-from ledgerwatch.operators import behaviour
+from random import Random
+
+import pytest
+
+from ledgerwatch.operators import behaviour, lookup
+from ledgerwatch.operators.timeline import trailing
 from ledgerwatch.operators.transactions import usable
+from ledgerwatch.settings import Limits
 from tests.compare import assert_same_rows
 from tests.rows import MILLION, START, after, column, frame, txn
 
@@ -15,6 +21,48 @@ def test_a_rolling_day_leaves_out_what_lies_exactly_24_hours_back(spark):
     assert_same_rows(alerts, [("inside", breach.date(), 120, breach, 60)])
 
 
+def test_only_the_days_around_a_busy_one_are_counted_second_by_second(spark, monkeypatch):
+    def counting(moments, *arguments, **columns):
+        shuffled.append(moments.count())
+        return trailing(moments, *arguments, **columns)
+
+    shuffled = []
+    monkeypatch.setattr(behaviour, "trailing", counting)
+    quiet = [txn(time=after(days=day), customer=f"c{number}") for day in range(2, 52) for number in range(40)]
+    burst = [txn(time=after(seconds=second)) for second in range(101)]
+    alerts = behaviour.rolling_day_counts(frame(spark, quiet + burst))
+    assert_same_rows(alerts, [("c1", START.date(), 101, after(seconds=100), 101)])
+    assert sum(shuffled) < 300
+
+
+def test_a_rolling_day_counts_repeats_but_no_unusable_rows_wherever_midnight_falls(spark):
+    def burst(customer, before, later):
+        return [txn(time=after(seconds=-1), customer=customer)] * before + [txn(customer=customer)] * later
+
+    # The broken values are made up for the test.
+    defects = [{"time": None}, {"time": ""}, {"time": "2024-12-01 25:00:00"}, {"amount": "NaN"}, {"currency": None}]
+    records = [txn(customer="on the limit", **defect) for defect in defects] * 101 + burst("on the limit", 49, 51)
+    records += burst("early", 100, 1) + burst("late", 1, 100) + burst("", 51, 50) + burst(None, 101, 101)
+    breaches = [(name, START.date(), 101, START, count) for name, count in [("early", 1), ("late", 100), ("", 50)]]
+    assert_same_rows(behaviour.rolling_day_counts(frame(spark, records)), breaches)
+
+
+@pytest.mark.parametrize(("limit", "filter_words"), [(0, 1000), (4, 1000), (5, 1000), (5, 10)])
+def test_rolling_days_against_brute_force_also_with_a_crowded_filter(spark, monkeypatch, limit, filter_words):
+    monkeypatch.setattr(lookup, "MAX_FILTER_WORDS", filter_words)
+    random = Random(7)
+    hours = [random.randrange(400 * 24) for _ in range(700)]
+    expected = []
+    for day in range(400):
+        counted = [(hour, sum(hour - 24 < other <= hour for other in hours)) for hour in hours if hour // 24 == day]
+        if breaches := {hour: count for hour, count in counted if count > limit}:
+            first = after(hours=min(breaches))
+            expected.append(("c1", first.date(), max(breaches.values()), first, len(counted)))
+    records = frame(spark, [txn(time=after(hours=hour)) for hour in hours])
+    assert_same_rows(behaviour.rolling_day_counts(records, Limits(daily_count=limit)), expected)
+    assert expected
+
+
 def test_amounts_just_under_the_limit_count_for_72_hours_inclusive(spark):
     def run(customer, last_amount, seconds):
         earlier = [txn(90 * MILLION, START, customer), txn(95 * MILLION, after(hours=1), customer)]
